@@ -67,6 +67,11 @@ def stash(rows: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     return write_table(rows, filesystem.join(parent, f"table-{uuid.uuid4().hex}"), partition_by)
 
 
+def keep(rows: DataFrame) -> DataFrame:
+    """Like ``stash``, for a table that must outlast the present ``scratch_space``."""
+    return write_table(rows, output_folder(rows.sparkSession))
+
+
 def write_table(rows: DataFrame, location: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it, read back. An existing one is never overwritten."""
     rows.write.partitionBy(*partition_by).parquet(location)
@@ -101,10 +106,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to fill the cluster. A larger one is left unshuffled."""
+def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows whose ``scan`` is too small to fill the cluster. Others are left unshuffled."""
+    scan = rows if scan is None else scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return rows.repartition(cores) if is_small else rows
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

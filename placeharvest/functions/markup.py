@@ -8,6 +8,7 @@ import re
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -46,115 +47,119 @@ _MAX_DEPTH = 512
 # The JVM's XML parser refuses a whole document for one longer name or more attributes.
 _MAX_NAME_LENGTH = 1000
 _MAX_ATTRIBUTES = 10_000
-_MAX_CACHED_TAG_LENGTH = 400
+_MAX_CACHED_LENGTH = 400
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+)*+"""
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+[^>=]*+)*+"""
+_TEXT_ELEMENT = "|".join(
+    rf"{name}(?=[\s/>]){_TAG_REST}(?<!/)>(?:[^<]++|<(?!/{name}[\s/>]))*+"
+    for name in _RAW_TEXT + _ESCAPABLE_TEXT
+)
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?"
+_FLAGS = re.ASCII | re.DOTALL
 _MARKUP = re.compile(
-    r"(<(?:!--(?:-?>|.*?(?:--!?>|\Z))|"
-    + "|".join(
-        rf"{name}(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?=</{name}[\s/>]|\Z)"
-        for name in _RAW_TEXT + _ESCAPABLE_TEXT
-    )
-    + rf"|/?[a-z]{_TAG_REST}>?|[!?/][^>]*+>?))",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+    rf"(<(?:/[^>]*+>?|(?=[stST])(?i:{_TEXT_ELEMENT})|[a-zA-Z]{_TAG_REST}>?|{_COMMENT}))", _FLAGS
 )
-_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_REST})>(.*)", re.ASCII | re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""", re.ASCII)
-_ENTITY = re.compile(r"&(?:#0*[0-9]{1,8}(?![0-9])|#[xX][0-9a-fA-F]+|([a-zA-Z][a-zA-Z0-9]*))[;=]?")
+_PROLOG = re.compile(rf"\ufeff?(?:\s++|<(?:{_COMMENT}))*+(?:<(?i:html)(\s{_TAG_REST})?>)?", _FLAGS)
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_REST})>(.*)", _FLAGS)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
+_ENTITY = re.compile(r"&(?:#0*[0-9]{1,8}(?![0-9])|#[xX][0-9a-fA-F]+|([a-zA-Z]\w{,31}))[;=]?", _FLAGS)
 _NOT_XML_TEXT = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
-_NOT_XML_NAME = re.compile(r"^[^a-z_]|[^a-z0-9_.-]")
+_NOT_XML_NAME = re.compile(r"^[^a-z_]|^x(?=mlns)|[^a-z0-9_.-]")
 
-_OPEN, _CLOSE, _LEAF = "open", "close", "leaf"
 
+def repair_html(html: Column | str, only: str | None = None) -> Column:
+    """Well-formed XML with a single ``html`` root, whatever the input; null reads as empty.
 
-def repair_html(html: Column | str) -> Column:
-    """Well-formed XML with a single ``html`` root, whatever the input; null reads as empty."""
-    cluster.ship_package(SparkSession.active())
-    return F.arrow_udf(_repair, StringType())(html)
+    If ``only`` is given, just the elements whose XML start tag matches that pattern are kept,
+    with everything in them.
+    """
 
+    def repair(pages: pa.Array) -> pa.Array:
+        encoded = pages.fill_null("").dictionary_encode()
+        repaired = [well_formed(page, only) for page in encoded.dictionary.to_pylist()]
+        return pa.array(repaired, pages.type).take(encoded.indices)
 
-def _repair(pages: pa.Array) -> pa.Array:
-    return pa.array([well_formed(page or "") for page in pages.to_pylist()], pa.string())
+    cluster.ship_package(SparkSession.active())
+    return F.arrow_udf(repair, StringType())(html)
 
 
-def well_formed(html: str) -> str:
+def well_formed(html: str, only: str | None = None) -> str:
     """Balance the tags of one page and escape its text."""
-    html = _xml_characters(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n"))
-    pieces = iter(_MARKUP.split(html))
-    out = ["<html>", _outer_text(next(pieces))]
-    open_names: list[str] = []
-    for markup, text in zip(pieces, pieces):
-        read = _read_short_markup if len(markup) <= _MAX_CACHED_TAG_LENGTH else _read_markup
-        kind, name, xml, implied_ends = read(markup)
-        for ended, barriers in implied_ends:
-            if not ended.isdisjoint(open_names):
-                out.append(_close(open_names, ended, barriers))
-        if kind is _CLOSE:
-            if open_names and open_names[-1] == name:
-                open_names.pop()
-                out.append(xml)
-            else:
-                out.append(_close(open_names, {name}, _LISTS if name == "li" else {"table"}))
-        elif kind is _LEAF:
-            out.append(xml)
-        elif name == "html":
-            out[0] = xml
-        else:
-            if len(open_names) == _MAX_DEPTH:
-                out.append(f"</{open_names.pop()}>")
-            open_names.append(name)
-            out.append(xml)
-        if text:
-            out.append(_text(text) if open_names else _outer_text(text))
-    out.extend(f"</{name}>" for name in reversed(open_names))
-    out.append("</html>")
-    return "".join(out)
-
-
-def _close(open_names: list[str], names, barriers) -> str:
-    """End the innermost open element among ``names``, unless a barrier lies within it."""
-    for depth in range(len(open_names) - 1, -1, -1):
-        if open_names[depth] in names:
-            ends = "".join(f"</{name}>" for name in reversed(open_names[depth:]))
-            del open_names[depth:]
-            return ends
-        if open_names[depth] in barriers:
-            break
-    return ""
-
-
-def _read_markup(markup: str) -> tuple:
-    """The kind, element name, XML form and implied end tags of one piece of markup."""
+    html = _xml_characters(html.replace("\r\n", "\n").replace("\r", "\n"))
+    prolog = _PROLOG.match(html)
+    first_text, *pieces = _MARKUP.split(html[prolog.end() :])
+    tags, texts = [f"<html{_attributes(prolog[1] or '')}>"], ["" if only else first_text]
+    path, n_hidden = "", 0
+    for markup, text in batched(pieces, 2):
+        rewrite = _rewrite_common if len(markup) + len(path) <= _MAX_CACHED_LENGTH else _rewrite
+        xml, shows_text, path, n_hidden = rewrite(markup, path, n_hidden, only)
+        if xml or shows_text:
+            tags.append(xml)
+            texts.append(text if shows_text else "")
+    # No text holds a NUL any more, so all of it is escaped in one go.
+    body = "".join(map(str.__add__, tags, _text("\0".join(texts)).split("\0")))
+    return f"{body}{_end_tags(path.split()[n_hidden:])}</html>"
+
+
+def _rewrite(markup: str, path: str, n_hidden: int, only: str | None) -> tuple:
+    """The XML for one piece of markup, whether the text after it is kept, and the new state.
+
+    ``path`` names the open elements, of which the outer ``n_hidden`` are left out of the result.
+    """
+    was_open = path.split()
+    stay_open, opened, xml = _balance(markup, was_open)
+    ends = _end_tags(was_open[max(len(stay_open), n_hidden) :])
+    now_open = stay_open + opened
+    if only and len(stay_open) <= n_hidden and not re.match(only, xml):
+        return ends, False, " ".join(now_open), len(now_open)
+    n_hidden = min(n_hidden, len(stay_open))
+    return ends + xml, not only or len(now_open) > n_hidden, " ".join(now_open), n_hidden
+
+
+# The pages of a site repeat the same tags in the same places.
+_rewrite_common = lru_cache(maxsize=16_384)(_rewrite)
+
+
+def _balance(markup: str, was_open: list[str]) -> tuple[list[str], list[str], str]:
+    """The elements that stay open, the one that the markup opens if any, and its own XML."""
     tag = _TAG.match(markup)
     if tag is None:
-        splits_text = markup[1] in "!?" and markup[2:9].lower() != "doctype"
-        return _LEAF, None, "<!---->" if splits_text else "", ()
+        return was_open, [], "<!---->" if markup[1] in "!?" else ""
     slash, name, attributes, content = tag.groups()
     name = _xml_name(name)
-    if slash:
-        return _CLOSE, name, f"</{name}>", ()
+    if slash or name == "html":
+        return _outside(was_open, {name}, _LISTS if name == "li" else {"table"}), [], ""
+    stay_open = was_open[: _MAX_DEPTH - 1]
+    for starts, ended, barriers in _IMPLIED_ENDS:
+        if name in starts:
+            stay_open = _outside(stay_open, ended, barriers)
     start = f"<{name}{_attributes(attributes)}>"
     if name in _RAW_TEXT:
-        return _LEAF, name, f"{start}{_escape(content)}</{name}>", ()
-    if name in _ESCAPABLE_TEXT or name in _VOID or _SELF_CLOSING.search(attributes):
-        return _LEAF, name, f"{start}{_text(content)}</{name}>", _implied_ends(name)
-    return _OPEN, name, start, _implied_ends(name)
+        return stay_open, [], f"{start}{_escape(content)}</{name}>"
+    if name in _ESCAPABLE_TEXT or name in _VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
+        return stay_open, [], f"{start}{_text(content)}</{name}>"
+    return stay_open, [name], start
 
 
-_read_short_markup = lru_cache(maxsize=8192)(_read_markup)
+def _outside(open_names: list[str], names, barriers) -> list[str]:
+    """What stays open once the innermost of ``names`` ends, unless a barrier lies within it."""
+    for depth in reversed(range(len(open_names))):
+        if open_names[depth] in names:
+            return open_names[:depth]
+        if open_names[depth] in barriers:
+            break
+    return open_names
 
 
-@lru_cache(maxsize=512)
-def _implied_ends(name: str) -> tuple:
-    return tuple((ended, barriers) for starts, ended, barriers in _IMPLIED_ENDS if name in starts)
+def _end_tags(names: list[str]) -> str:
+    return f"</{'></'.join(reversed(names))}>" if names else ""
 
 
 def _attributes(source: str) -> str:
     values: dict[str, str] = {}
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source)[:_MAX_ATTRIBUTES]:
         values.setdefault(_xml_name(name), double_quoted or single_quoted or bare)
-    return "".join(f' {name}="{_attribute_value(value)}"' for name, value in values.items())
+    return "".join([f' {name}="{_attribute_value(value)}"' for name, value in values.items()])
 
 
 def _attribute_value(value: str) -> str:
@@ -170,15 +175,16 @@ def _attribute_entity(entity: re.Match) -> str:
 
 
 def _text_entity(entity: re.Match) -> str:
-    return _xml_characters(unescape(re.sub(r"^&#0+(?=[0-9])", "&#", entity[0])))
+    return _decoded(entity[0])
 
 
-def _text(text: str) -> str:
-    return _escape(_ENTITY.sub(_text_entity, text) if "&" in text else text)
+@lru_cache(maxsize=16_384)
+def _decoded(entity: str) -> str:
+    return _xml_characters(unescape(re.sub(r"^&#0+(?=[0-9])", "&#", entity)))
 
 
-def _outer_text(text: str) -> str:
-    return _text(text) if text.strip(" \t\n") else ""
+def _text(text: str) -> str:
+    return _escape(_ENTITY.sub(_text_entity, text))
 
 
 def _escape(text: str) -> str:

@@ -27,8 +27,9 @@ MISSING_VALUES = (
     "null",
 )
 
-# Scheme, host, port, path and query of a web address.
-_WEB_URL = r"(?s)\A((?i:https?)://)([A-Za-z0-9.-]++)(:[0-9]++)?(?=[/?#]|\z)([^?#]*+)([^#]*+)"
+# A web address: its origin, the host within that, and what follows up to the fragment.
+_WEB_URL = r"\A((?i:https?)://([A-Za-z0-9.-]++)(?::[0-9]++)?)(?=[/?#]|\z)/?([^#]*+)"
+_DEFAULT_PORT = r"\A(?:(http://[^:]++):80|(https://[^:]++):443)\z"
 # Scheme, authority, path and query of any URI (RFC 3986, appendix B), each with its delimiter.
 _URI = r"\A([A-Za-z][A-Za-z0-9+.-]*+:)?(//[^/?#]*+)?([^?#]*+)(\?[^#]*+)?"
 _STRAY_BRACKET = r"\A//(?!(?:[^\[\]]*@)?\[[^\[\]]+\](?::[0-9]*)?\z).*[\[\]]"
@@ -46,23 +47,15 @@ def url_host(link: Column | str) -> Column:
 
 def canonical_url(link: Column | str) -> Column:
     """One spelling per URL: no padding, default port or fragment. Null if it is no URL."""
-    scheme, host, port, path, query = _groups(strip(link), _WEB_URL, 5)
-    scheme = ascii_lower(scheme)
-    is_default_port = F.concat(scheme, port).isin("http://:80", "https://:443")
-    parts = [
-        scheme,
-        ascii_lower(host),
-        F.when(is_default_port, "").otherwise(port),
-        F.when(path == "", "/").otherwise(path),
-        query,
-    ]
-    return F.when(host != "", F.concat(*parts))
+    origin, rest = (F.regexp_extract(strip(link), _WEB_URL, group) for group in (1, 3))
+    plain_origin = F.regexp_replace(ascii_lower(origin), _DEFAULT_PORT, "$1$2")
+    return F.concat(F.nullif(plain_origin, F.lit("")), F.lit("/"), rest)
 
 
 def uri_parts(uri: Column | str) -> Column:
     """A struct of scheme, authority, path and query. An absent part is empty."""
-    names = ("scheme", "authority", "path", "query")
-    return F.struct(*(part.alias(name) for name, part in zip(names, _groups(uri, _URI, 4))))
+    groups = enumerate(("scheme", "authority", "path", "query"), 1)
+    return F.struct(*(F.regexp_extract(uri, _URI, group).alias(name) for group, name in groups))
 
 
 def resolve_uri(base: Column, relative: Column) -> Column:
@@ -99,7 +92,3 @@ def _without_dot_segments(path: Column) -> Column:
     segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
     kept = F.aggregate(segments, F.array().cast("array<string>"), step)
     return F.when(path.contains("/."), F.array_join(kept, "/")).otherwise(path)
-
-
-def _groups(text: Column | str, pattern: str, count: int) -> list[Column]:
-    return [F.regexp_extract(text, pattern, group) for group in range(1, count + 1)]

@@ -1,11 +1,12 @@
 """Evaluate many XPath expressions on a page for the price of one.
 
 Each of Spark's ``xpath`` calls parses its document anew, which costs more than a path does.
-So several paths are joined in a single ``concat()``, and its result is split again.
+So several paths are joined in a single ``concat()``, and its result is split again. And what
+no path can reach need not be in the document at all.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +21,11 @@ _OPERATOR = re.compile(r"//|::|[/\[(@|*+<>=!.$-]|\b(?:and|or|div|mod)\b(?![\[/])
 _GROUP = re.compile(r"(?:(?<![\w-])|\b(?:and|or|div|mod))\(")
 
 _LITERAL = re.compile(r""""[^"]*"|'[^']*'""")
-_LEADING_SEARCH = re.compile(r"\A//(?=[a-z][a-z0-9]*(?:\[@[a-z-]+='[^']*'\])?/)")
+# A search for an element by its name and perhaps an attribute, and steps that stay within it.
+_SEARCH = re.compile(r"""//([a-z][a-z0-9]*)(?:\[@([a-z-]+)=(['"])([\w .:/-]*)\3\])?(?=/)""")
+_INWARD_STEPS = re.compile(
+    r"(?://?(?:text\(\)|@?(?:\*|[\w-]+))(?:\[(?:[0-9]+|last\(\)|@[\w-]+(?:='')?)\])*)+"
+)
 
 
 def first_matches(xml: Column, paths: Sequence[str]) -> Column:
@@ -38,6 +43,24 @@ def all_matches(xml: Column, path: str) -> Column:
     return F.xpath(xml, F.lit(_direct(path)))
 
 
+def reachable_elements(paths: Iterable[str]) -> str | None:
+    """A pattern for the start tags of the elements that the paths stay within, if they all do.
+
+    This is projection as in Marian and Simeon, "Projecting XML Documents" (2003).
+    """
+    patterns = []
+    for path in paths:
+        search = _SEARCH.match(path)
+        if not search or search[1] == "html":
+            return None
+        if not _INWARD_STEPS.fullmatch(without_literals(path[search.end() :])):
+            return None
+        name, attribute, _, value = search.groups()
+        condition = f'[^>]* {attribute}="{re.escape(value)}"' if attribute else ""
+        patterns.append(f"<{name}(?=[ >]){condition}")
+    return "|".join(dict.fromkeys(patterns)) or None
+
+
 def evaluated_once(value: Column) -> Column:
     """Keep the optimizer from copying a costly expression into the filters that use it."""
     return F.explode(F.array(value))
@@ -49,7 +72,7 @@ def without_literals(path: str) -> str:
 
 def _direct(path: str) -> str:
     """Spell a leading ``//`` as the cheaper descendant axis where no position tells them apart."""
-    return _LEADING_SEARCH.sub("/descendant::", path)
+    return "/descendant::" + path[2:] if _SEARCH.match(path) else path
 
 
 def _strings(xml: Column, expressions: Sequence[str]) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from placeharvest.learning.classifiers import is_held_out, predict_class
 from placeharvest.operators.skew import skew_join
 
-# Start tags, class attributes, and the opening words of top headings.
-_LANDMARK = r"""(?i)(?<=<h[12]>)[^<]+|<[a-z][a-z0-9]*|class=(?:"[^"<>]*"|'[^'<>]*'|[^\s<>]+)"""
-# Pairs of Chinese characters, which are written without spaces, and words in other scripts.
-_WORD = r"\p{IsHan}{1,2}|[\p{L}&&\P{IsHan}]{3,}"
+# Start tags and class attributes.
+_LANDMARK = r"""<[a-zA-Z][a-zA-Z0-9]*+|class=(?:"[^"<>]*+"|'[^'<>]*+'|[^\s<>]++)"""
+# Pairs of Chinese characters, which are written without spaces, and words in alphabets.
+_WORD = r"[\u4e00-\u9fff]{1,2}|[a-zA-Z\u00c0-\u1fff]{3,}+"
 
 
 def classify_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:

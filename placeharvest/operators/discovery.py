@@ -10,13 +10,15 @@ from placeharvest.functions.urls import resolve_uri, uri_parts
 from placeharvest.operators.extraction import pages_of, repair_pages
 from placeharvest.operators.graphs import breadth_first
 
+_HREFS = "//a/@href"
+
 
 def page_links(responses: DataFrame) -> DataFrame:
     """``url``, ``fetched_at`` and the absolute ``target`` of each link to another web page."""
-    hrefs = F.array_distinct(xpath.all_matches(F.col("xml"), "//a/@href"))
+    hrefs = F.array_distinct(xpath.all_matches(F.col("xml"), _HREFS))
     page = ("url", "fetched_at")
     return (
-        repair_pages(pages_of(responses, *page))
+        repair_pages(pages_of(responses, *page), [_HREFS])
         .select(*page, uri_parts("url").alias("base"), "xml")
         .select(*page, "base", F.explode(hrefs).alias("href"))
         .select(*page, "base", xpath.evaluated_once(uri_parts(strip("href"))).alias("relative"))

@@ -36,7 +36,8 @@ def similar_pairs(records: DataFrame, threshold: Fraction = Fraction(7, 10)) ->
     )
     texts = cluster.stash(
         listings.groupBy("city", "text")
-        .agg(F.min("link").alias("id"), F.count("*").alias("n_links"))
+        .agg(F.count("*").alias("n_links"))
+        .withColumn("id", F.monotonically_increasing_id())
         .withColumns({"block": F.col("city"), "tokens": character_grams("text", 2)})
     )
     repeated = texts.where("n_links > 1").selectExpr("id AS id_a", "id AS id_b", "1D AS similarity")

@@ -7,7 +7,7 @@ A table of *pages* has an ``html`` column, or an ``xml`` column if it was repair
 Its other columns are passed through.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +42,14 @@ def pages_of(responses: DataFrame, *columns: Column | str) -> DataFrame:
     return responses.where(has_page()).select("response_id", *columns, html)
 
 
-def repair_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by well-formed ``xml``, unless that has been done."""
+def repair_pages(pages: DataFrame, for_paths: Iterable[str] = ()) -> DataFrame:
+    """Replace ``html`` by well-formed ``xml``, unless that has been done.
+
+    If it is wanted only ``for_paths``, the parts that they can't reach may be left out.
+    """
     if "xml" in pages.columns:
         return pages
-    return pages.withColumn("xml", repair_html("html")).drop("html")
+    return pages.withColumn("xml", repair_html("html", xpath.reachable_elements(for_paths))).drop("html")
 
 
 def extract_fields(pages: DataFrame, paths: Mapping[str, str]) -> DataFrame:
@@ -55,7 +58,7 @@ def extract_fields(pages: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     Raises ``ValueError`` for an unusable path before any page is read.
     """
     require_usable(pages.sparkSession, paths)
-    pages = repair_pages(pages)
+    pages = repair_pages(pages, paths.values())
     found = xpath.first_matches(F.col("xml"), list(paths.values()))
     fields = {field: strip(F.get("_found", index)) for index, field in enumerate(paths)}
     with_matches = pages.withColumn("_found", xpath.evaluated_once(found)).drop("xml")
@@ -69,9 +72,11 @@ def extract_places(pages: DataFrame, paths: Mapping[str, str] = PLACE_PATHS) ->
     return fields.withColumn("poi", nested_place()).drop(*PLACE_FIELDS)
 
 
-def places_of(responses: DataFrame, *columns: Column | str) -> DataFrame:
+def places_of(
+    responses: DataFrame, *columns: Column | str, paths: Mapping[str, str] = PLACE_PATHS
+) -> DataFrame:
     """One ``poi`` per distinct response with a page, beside any further ``columns``."""
-    return extract_places(pages_of(responses, *columns)).distinct()
+    return extract_places(pages_of(responses, *columns), paths).distinct()
 
 
 def named_visits(responses: DataFrame) -> DataFrame:
@@ -81,8 +86,9 @@ def named_visits(responses: DataFrame) -> DataFrame:
 
 def count_matches(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
     """``selector_id`` and ``n_matches`` for each distinct page and each selector."""
-    counts = xpath.match_counts(F.col("xml"), [selector.xpath for selector in selectors])
-    found = repair_pages(pages).withColumn("_found", xpath.evaluated_once(counts))
+    paths = [selector.xpath for selector in selectors]
+    counts = xpath.evaluated_once(xpath.match_counts(F.col("xml"), paths))
+    found = repair_pages(pages, paths).withColumn("_found", counts)
     return _per_selector(found, selectors, "n_matches")
 
 
@@ -100,7 +106,7 @@ def extract_matches(pages: DataFrame, selectors: Sequence[Selector]) -> DataFram
         at_most_one = F.slice("_glance.firsts", index + 1, count)
         matches.append(F.when(count > 1, xpath.all_matches(xml, path)).otherwise(at_most_one))
     found = (
-        repair_pages(pages)
+        repair_pages(pages, paths)
         .withColumn("_glance", xpath.evaluated_once(glance))
         .withColumn("_found", xpath.evaluated_once(F.array(*matches).cast("array<array<string>>")))
         .drop("_glance")
@@ -128,8 +134,9 @@ def extract_with_fallback(pages: DataFrame, selectors: Sequence[Selector]) -> Da
     winners = winners.cast(
         "array<struct<field: string, winner: struct<value: string, selector_id: bigint>>>"
     )
-    firsts = xpath.first_matches(F.col("xml"), [selector.xpath for selector in ranked])
-    found = repair_pages(pages).withColumn("_found", F.transform(firsts, strip)).drop("xml")
+    paths = [selector.xpath for selector in ranked]
+    firsts = F.transform(xpath.first_matches(F.col("xml"), paths), strip)
+    found = repair_pages(pages, paths).withColumn("_found", firsts).drop("xml")
     return (
         found.distinct()
         .select("*", F.inline(winners))

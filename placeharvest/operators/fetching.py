@@ -1,24 +1,26 @@
 """Give link rows their outcomes, pages and place records."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions.status import NOT_FOUND, PAGE_STATUS, has_page
-from placeharvest.operators.extraction import places_of
+from placeharvest.operators.extraction import PLACE_PATHS, places_of
 from placeharvest.operators.skew import greatest_per_key, skew_join
 from placeharvest.schemas import VISIT_ORDER
 from placeharvest.sources.web import Web
 
 
-def fetch_places(rows: DataFrame, web: Web) -> DataFrame:
+def fetch_places(rows: DataFrame, web: Web, paths: Mapping[str, str] = PLACE_PATHS) -> DataFrame:
     """Add the outcome of each row's ``link`` and, if it succeeded, its record ``poi``.
 
     A link is requested once however many rows hold it, and a page is parsed once however many
     links end there.
     """
-    fetched = web.fetch(rows)
-    per_link = skew_join(fetched.outcomes, places_of(fetched.responses), ["response_id"], "left")
+    outcomes, responses = web.fetch(rows)
+    per_link = skew_join(outcomes, places_of(responses, paths=paths), ["response_id"], "left")
     return with_outcomes(rows, per_link)
 
 
@@ -46,7 +48,12 @@ def stored_places(rows: DataFrame, responses: DataFrame) -> DataFrame:
     visits = responses.where(has_page()).select(F.col("url").alias("link"), *VISIT_ORDER)
     newest = greatest_per_key(visits, ["link"], VISIT_ORDER).drop("fetched_at")
     chosen = cluster.stash(newest.join(rows.select("link").distinct(), "link", "left_semi"))
-    bodies = cluster.use_all_cores(responses.select("response_id", "url", "http_status", "body"))
-    wanted = skew_join(bodies, chosen.select("response_id"), ["response_id"], "left_semi")
-    places = places_of(wanted, F.col("url").alias("link")).drop("response_id")
+    pages = chosen_pages(responses.select("response_id", "url", "http_status", "body"), chosen)
+    places = places_of(pages, F.col("url").alias("link")).drop("response_id")
     return skew_join(rows, places, ["link"], "left")
+
+
+def chosen_pages(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The successful responses whose ``response_id`` is in ``chosen``, ready to be parsed."""
+    pages, ids = responses.where(has_page()), chosen.select("response_id").distinct()
+    return cluster.use_all_cores(skew_join(pages, ids, ["response_id"], "left_semi"), scan=pages)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeharvest import cluster
 from placeharvest.functions.urls import canonical_url, is_valid_link, url_host
 from placeharvest.operators.ordering import stretches, with_position
 from placeharvest.operators.skew import skew_join
@@ -50,15 +51,12 @@ def pending_ranges(links: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def canonical_links(links: DataFrame) -> DataFrame:
     """Each row's ``host`` and ``canonical`` URL, and whether it ``is_first`` to list that URL."""
-    rows = links.select(*ROW_KEY, canonical_url("link").alias("canonical"))
+    parts = url_host("link").alias("host"), canonical_url("link").alias("canonical")
+    rows = cluster.checkpoint(links.select(*ROW_KEY, *parts))
     key = F.struct(*ROW_KEY)
     firsts = rows.groupBy("canonical").agg(F.min(key).alias("first"))
-    return skew_join(rows, firsts, ["canonical"], "left").select(
-        *ROW_KEY,
-        url_host("canonical").alias("host"),
-        "canonical",
-        key.eqNullSafe(F.col("first")).alias("is_first"),
-    )
+    is_first = key.eqNullSafe(F.col("first")).alias("is_first")
+    return skew_join(rows, firsts, ["canonical"], "left").select(*rows.columns, is_first)
 
 
 def plan_waves(pending: DataFrame, per_host: int = 3) -> DataFrame:

@@ -100,7 +100,8 @@ def _windows(keys, order) -> tuple[WindowSpec, WindowSpec]:
 def _slices(rows: DataFrame, keys, order, **local: Column) -> DataFrame:
     # The cut points come from a sample, so the slices are stored before anything reads them twice.
     sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    return cluster.checkpoint(sliced.withColumns(local))
+    one_per_task = sliced.repartitionById(cluster.task_count(rows.sparkSession), _SLICE)
+    return cluster.checkpoint(one_per_task.withColumns(local))
 
 
 def _beyond_border(value: Column, step: int, across: WindowSpec) -> Column:

@@ -26,7 +26,7 @@ _CALLABLE = frozenset(
 
 _NAME = r"[^\W\d][\w.-]*+"
 _CALL = re.compile(rf"({_NAME})\s*\(")
-_VARIABLE_OR_PREFIX = re.compile(r"\$|(?<!:):(?!:)")
+_FORBIDDEN = re.compile(r"\$|(?<!:):(?!:)|/\s+/")
 _INNERMOST_PREDICATE = re.compile(r"\[([^\[\]]*)\]")
 _SHORT_CIRCUIT = re.compile(r"(?:(?<=[\w*.])\s+|(?<=[)'])\s*)(?:and|or)(?![\w.-])")
 
@@ -71,8 +71,8 @@ def judge_path(spark: SparkSession, path: str | None) -> str:
     if path is None or not path.strip(WHITE_SPACE):
         return MISSING
     bare = xpath.without_literals(path)
-    # The JVM would accept prefixes and the functions of XSLT.
-    if _VARIABLE_OR_PREFIX.search(bare) or not _CALLABLE.issuperset(_CALL.findall(bare)):
+    # The JVM would accept variables, prefixes, a split // and the functions of XSLT.
+    if _FORBIDDEN.search(bare) or not _CALLABLE.issuperset(_CALL.findall(bare)):
         return INVALID
     outline, predicates = _take_predicates(bare)
     # A predicate runs only on pages that reach it, so each is tried on its own, all of it.

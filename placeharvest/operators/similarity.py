@@ -7,7 +7,7 @@ are joined on, so common tokens, such as a chain's name, bring no candidates.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
@@ -34,31 +34,25 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .distinct()
     )
     for side in "ab":
-        tokens = _suffixed(sets.select("id", "tokens"), side, "id", "tokens")
-        candidates = skew_join(candidates, tokens, [f"id_{side}"])
+        content = _suffixed(sets.select("id", "block", "tokens"), side, "id", "block", "tokens")
+        candidates = skew_join(candidates, content, [f"id_{side}"])
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     either = F.size("tokens_a") + F.size("tokens_b") - shared
-    similar = candidates.where(_reaches(shared, either, threshold))
+    similar = candidates.where("block_a = block_b").where(_reaches(shared, either, threshold))
     return similar.select("id_a", "id_b", (shared / either).alias("similarity"))
 
 
 def _leading_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's rarest tokens, with ``rest``, the number of its tokens from that one on."""
     members = sets.select("id", "block", F.explode("tokens").alias("value"))
-    frequencies = members.groupBy("block", "value").agg(F.count("*").alias("frequency"))
+    members = members.select("id", F.xxhash64("block", "value").alias("token"))
+    frequencies = members.groupBy("token").agg(F.count("*").alias("frequency"))
+    own_set = Window.partitionBy("id")
+    commonest_first = own_set.orderBy(F.desc("frequency"), F.desc("token"))
     return (
-        skew_join(members, frequencies, ["block", "value"])
-        .groupBy("id", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "value"))).alias("ranked"))
-        .withColumn("size", F.size("ranked"))
-        .select("id", "block", "size", F.posexplode("ranked").alias("rank", "member"))
-        .select(
-            "id",
-            "size",
-            (F.col("size") - F.col("rank")).alias("rest"),
-            F.struct("block", "member.value").alias("token"),
-            "member.frequency",
-        )
+        skew_join(members, frequencies, ["token"])
+        .withColumn("rest", F.row_number().over(commonest_first))
+        .withColumn("size", F.count("*").over(own_set))
         .where((F.col("frequency") > 1) & _reaches(F.col("rest"), F.col("size"), threshold))
     )
 

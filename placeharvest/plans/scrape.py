@@ -1,7 +1,7 @@
 """The scrape: pending link rows -> pages -> place records -> ledger -> detail files."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
+from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.operators.fetching import fetch_places
 from placeharvest.operators.ledger import failed_links, flat_records
 from placeharvest.operators.links import pending_links, valid_links
+from placeharvest.operators.selectors import require_usable
 from placeharvest.operators.skew import skew_join
-from placeharvest.schemas import ROW_KEY
+from placeharvest.schemas import PLACE_FIELDS, ROW_KEY
 from placeharvest.sources import filesystem
 from placeharvest.sources.detail_files import read_details, write_details
 from placeharvest.sources.ledger import Ledger
@@ -62,6 +64,8 @@ class Scraper:
     Outcomes are committed in portions of about ``links_per_commit`` (by default, what ``web``
     suggests). A run may be stopped at any point. The next one repeats at most one portion, and
     also finishes an export that was cut short. Without an ``out_dir`` nothing is exported.
+
+    ``paths`` gives the XPath of each of the six fields. A bad one is refused before any request.
     """
 
     def __init__(
@@ -70,7 +74,10 @@ class Scraper:
         web: Web,
         out_dir: str | None = None,
         links_per_commit: int | None = None,
+        paths: Mapping[str, str] = PLACE_PATHS,
     ):
+        self._paths = {field: paths[field] for field in PLACE_FIELDS}
+        require_usable(state.spark, self._paths)
         self.state = state
         self._spark = state.spark
         self._web = web
@@ -136,7 +143,7 @@ class Scraper:
             n_rows = rows.count()
             for portion in self._portions(rows, n_rows):
                 with cluster.scratch_space(self._spark):
-                    ledger.record(fetch_places(portion, self._web), run_id)
+                    ledger.record(fetch_places(portion, self._web, self._paths), run_id)
         return Run(run_id, n_rows, ledger.read(after_version=earlier_version))
 
     def _portions(self, rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:

@@ -14,7 +14,7 @@ from placeharvest.queries.links import valid_links
 from placeharvest.schemas import ROW_KEY
 from placeharvest.sources import filesystem
 from placeharvest.sources.detail_files import read_details
-from placeharvest.sources.recorded_web import RecordedWeb
+from placeharvest.sources.recorded_web import recorded_web
 from placeharvest.sources.tables import read_table
 
 OUTCOME = ("status", "http_status", "attempts")
@@ -74,10 +74,6 @@ def scrape_retry_failed(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def recorded_web(spark: SparkSession, data_dir: str) -> RecordedWeb:
-    return RecordedWeb(read_table(spark, data_dir, "http_responses"))
-
-
 def _continuing_scraper(spark: SparkSession, data_dir: str, out_dir: str | None) -> Scraper:
     """A scraper with ``state`` and ``details`` in ``out_dir``, whose ledger starts as the input's."""
     folder = cluster.output_folder(spark, out_dir)

@@ -27,10 +27,14 @@ class LinkFiles:
 
     @classmethod
     def below(
-        cls, spark: SparkSession, roots: Iterable[str | None], base_dir: str | None = None
+        cls,
+        spark: SparkSession,
+        roots: Iterable[str | None],
+        base_dir: str | None = None,
+        column: str = LINK_COLUMN,
     ) -> Self:
         roots = list(roots)
-        return cls(scan_files(spark, roots, base_dir), roots)
+        return cls(scan_files(spark, roots, base_dir), roots, column)
 
     def load(self, path: str | None = None) -> DataFrame:
         """Write ``source_file``, ``row_no`` and ``link`` to a table, by default a stashed one.

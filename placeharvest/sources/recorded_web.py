@@ -1,85 +1,115 @@
 """Answer requests from a table of recorded HTTP exchanges, with joins in place of a network."""
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions import status
+from placeharvest.operators.fetching import chosen_pages
 from placeharvest.operators.graphs import follow_chains
 from placeharvest.operators.skew import least_per_key, skew_join
 from placeharvest.schemas import VISIT_ORDER
+from placeharvest.sources.tables import read_table
 from placeharvest.sources.web import FIRST_ATTEMPTS, OUTCOME_COLUMNS, Fetched
 
-_ANSWER = ("response_id", "http_status", "error")
+# Whoever goes past the first attempts tends to go on, so this many times as many are prepared.
+_LOOK_AHEAD = 8
+
+
+class _Index(NamedTuple):
+    """Each URL's ``answers`` in order, and where its redirects end in each of the ``attempts``."""
+
+    attempts: range
+    answers: DataFrame
+    redirects: DataFrame
 
 
 class RecordedWeb:
     """In attempt n, a URL gives its n-th recorded response, or its last if it has fewer.
 
-    An unknown URL answers 404. Outcomes are worked out on the narrow columns alone, once for all
-    later fetches; bodies are read only by whoever uses the successful responses.
+    An unknown URL answers 404. The recording is indexed once, on its narrow columns, for all
+    later fetches. Bodies are read only by whoever uses the successful responses.
     """
 
     links_per_commit = None
 
     def __init__(self, responses: DataFrame):
         self._responses = responses
-        self._outcomes: dict[range, DataFrame] = {}
+        self._index: _Index | None = None
 
     def fetch(self, links: DataFrame, attempts: range = FIRST_ATTEMPTS) -> Fetched:
-        if attempts not in self._outcomes:
-            self._outcomes[attempts] = cluster.checkpoint(self._last_attempts(attempts))
-        asked = links.select("link").distinct().join(self._outcomes[attempts], "link", "left")
-        is_unknown = F.col("attempts").isNull()
-        http_status = F.when(is_unknown, status.NOT_FOUND).otherwise(F.col("http_status"))
-        outcomes = (
-            asked.withColumn("http_status", http_status)
-            .withColumn("attempts", F.coalesce("attempts", F.lit(attempts[-1])))
-            .withColumn("status", status.outcome_status())
-            .withColumn("final_url", F.when(status.has_page(), F.col("final_url")))
-            .select(*OUTCOME_COLUMNS)
-        )
-        outcomes = cluster.stash(outcomes)
-        pages = self._responses.where(status.has_page())
-        pages = cluster.use_all_cores(pages.select("response_id", "http_status", "body"))
-        reached = outcomes.where(status.is_ok()).select("response_id").distinct()
-        return Fetched(outcomes, skew_join(pages, reached, ["response_id"], "left_semi"))
-
-    def _last_attempts(self, attempts: range) -> DataFrame:
-        """For every recorded URL, how its first successful attempt ends, or else its last."""
-        ends = _follow_redirects(cluster.stash(self._answers(attempts)))
-        deciding = ends.where(status.has_page() | (F.col("attempts") == attempts[-1]))
-        return least_per_key(deciding, ["link"], ["attempts"])
-
-    def _answers(self, attempts: range) -> DataFrame:
-        """What each URL (``source``) answers in each attempt, and where it redirects to."""
-        target = F.when(status.is_redirect(), F.col("redirect_to")).alias("target")
-        distinct = self._responses.select("url", "fetched_at", *_ANSWER, target).distinct()
-        # Spark applies a limit on the rank before the shuffle too, so a hot URL sends few rows.
-        rank = F.row_number().over(Window.partitionBy("url").orderBy(*VISIT_ORDER))
-        earliest = distinct.withColumn("rank", rank).where(F.col("rank") <= attempts[-1])
-        is_last = F.col("rank") == F.max("rank").over(Window.partitionBy("url"))
-        answered = F.sequence("rank", F.when(F.col("is_last"), attempts[-1]).otherwise(F.col("rank")))
-        return (
-            earliest.withColumn("is_last", is_last)
-            .withColumn("attempts", F.explode(answered))
-            .where(F.col("attempts") >= attempts[0])
-            .select("attempts", F.col("url").alias("source"), "target", *_ANSWER)
-        )
+        if self._index is None or not set(attempts) <= set(self._index.attempts):
+            last = max(attempts[-1], (attempts[0] - 1) * _LOOK_AHEAD)
+            self._index = _build_index(self._responses, range(attempts[0], last + 1))
+        outcomes = cluster.stash(_outcomes(links.select("link").distinct(), attempts, self._index))
+        bodies = self._responses.select("response_id", "http_status", "body")
+        return Fetched(outcomes, chosen_pages(bodies, outcomes.where(status.is_ok())))
+
+
+def recorded_web(spark: SparkSession, data_dir: str) -> RecordedWeb:
+    return RecordedWeb(read_table(spark, data_dir, "http_responses"))
 
 
-def _follow_redirects(answers: DataFrame) -> DataFrame:
-    """The ``final_url`` and final answer of each ``link`` in each attempt."""
-    moves = F.col("target").isNotNull()
-    direct = answers.where(~moves).select("attempts", F.col("source").alias("final_url"), *_ANSWER)
-    chains = follow_chains(answers.where(moves), ["attempts"], status.MAX_REDIRECTS)
-    chains = chains.select("attempts", "source", "target").toDF("attempts", "link", "final_url")
-    is_endless = F.col("final_url").isNull()
-    is_unknown = ~is_endless & F.col("response_id").isNull()
-    redirected = skew_join(chains, direct, ["attempts", "final_url"], "left").withColumns(
-        {
-            "http_status": F.when(is_unknown, status.NOT_FOUND).otherwise(F.col("http_status")),
-            "error": F.when(is_endless, "too many redirects").otherwise(F.col("error")),
-        }
+def _build_index(responses: DataFrame, attempts: range) -> _Index:
+    answer = ("response_id", "http_status", "error", "target")
+    visits = responses.withColumn("target", F.when(status.is_redirect(), F.col("redirect_to")))
+    # Spark applies the limit on the rank before the shuffle too, so a hot URL sends few rows.
+    rank = F.row_number().over(Window.partitionBy("url").orderBy(*VISIT_ORDER))
+    answers = cluster.keep(
+        visits.select("url", "fetched_at", *answer)
+        .distinct()
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= attempts[-1])
+        .groupBy("url")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", *answer))).alias("answers"))
     )
-    return direct.withColumn("link", F.col("final_url")).unionByName(redirected)
+    steps = (
+        answers.where("exists(answers, answer -> answer.target IS NOT NULL)")
+        .withColumn("attempts", _each_of(attempts))
+        .select("attempts", F.col("url").alias("source"), _answer()["target"].alias("target"))
+        .where(F.col("target").isNotNull())
+    )
+    chains = follow_chains(steps, ["attempts"], status.MAX_REDIRECTS)
+    redirects = chains.selectExpr("source AS link", "attempts", "struct(target) AS redirect")
+    return _Index(attempts, answers, cluster.keep(redirects))
+
+
+def _outcomes(links: DataFrame, attempts: range, index: _Index) -> DataFrame:
+    """How each link's first successful attempt ends, or else its last attempt."""
+    url = F.when(F.col("redirect").isNull(), F.col("link")).otherwise(F.col("redirect.target"))
+    requests = (
+        links.withColumn("attempts", _each_of(attempts))
+        .join(index.redirects, ["link", "attempts"], "left")
+        .select("link", "attempts", url.alias("url"))
+    )
+    is_endless = F.col("url").isNull()
+    is_unknown = ~is_endless & F.col("answers").isNull()
+    answered = (
+        skew_join(requests, index.answers, ["url"], "left")
+        .withColumn("answer", _answer())
+        .select(
+            "link",
+            "attempts",
+            "url",
+            "answer.response_id",
+            F.coalesce(F.when(is_unknown, status.NOT_FOUND), "answer.http_status").alias("http_status"),
+            F.coalesce(F.when(is_endless, "too many redirects"), "answer.error").alias("error"),
+        )
+    )
+    deciding = answered.where(status.has_page() | (F.col("attempts") == attempts[-1]))
+    return (
+        least_per_key(deciding, ["link"], ["attempts"])
+        .withColumn("status", status.outcome_status())
+        .withColumn("final_url", F.when(status.has_page(), F.col("url")))
+        .select(*OUTCOME_COLUMNS)
+    )
+
+
+def _each_of(attempts: range) -> Column:
+    return F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1])))
+
+
+def _answer() -> Column:
+    return F.expr("get(answers, least(attempts, size(answers)) - 1)")

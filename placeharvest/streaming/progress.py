@@ -1,98 +1,80 @@
 """A live table of how far each source has come."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from placeharvest import cluster
 from placeharvest.functions.status import is_ok
+from placeharvest.operators.skew import skew_join
 from placeharvest.sources import filesystem
 from placeharvest.sources.store import KeyedTable
 from placeharvest.streaming import micro_batches
 
-_ROWS_PER_BLOCK = 1024
+ROWS_PER_BLOCK = 256
 
 _COUNTS = ("n_ok", "n_failed", "n_attempts")
 _MAXIMA = ("last_row", "last_logged_at")
-_TOTALS = "source_file string, n_ok bigint, n_failed bigint, n_attempts bigint, last_row bigint"
-_BLOCK_STATE = "row_no array<bigint>, run_id array<bigint>, is_ok array<boolean>"
+_TOTALS = (
+    "source_file string, n_ok bigint, n_failed bigint, n_attempts bigint, last_row bigint,"
+    " last_logged_at timestamp"
+)
 
 
 class SourceProgress:
     """Counts each source's rows by their latest outcome, in whatever order entries arrive.
 
-    Entries are remembered in blocks of neighbouring rows, so a large source is spread over many
-    state keys. A block reports only how its counts moved, and that is added to the stored table.
+    The stream's state is the set of entries per block of neighbouring rows. So a repeated entry
+    changes nothing, and a large source is spread over many small keys. A source's totals are
+    summed from those of its blocks.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self._location = filesystem.qualify(spark, state_dir)
-        schema = f"{_TOTALS}, last_logged_at timestamp"
-        self._sources = KeyedTable(spark, f"{self._location}/sources", schema, ["source_file"])
+        self._sources = KeyedTable(spark, f"{self._location}/sources", _TOTALS, ["source_file"])
+        self._blocks = KeyedTable(
+            spark, f"{self._location}/blocks", f"{_TOTALS}, block bigint", ["source_file", "block"]
+        )
 
     def start(self, ledger: DataFrame, every: str | None = None) -> StreamingQuery:
-        cluster.ship_package(ledger.sparkSession)
-        entries = ledger.select(
-            "source_file",
-            F.expr(f"row_no div {_ROWS_PER_BLOCK}").alias("block"),
-            "row_no",
-            "run_id",
-            is_ok().alias("is_ok"),
-            "attempts",
-            F.unix_micros("logged_at").alias("logged_at"),
+        block = F.expr(f"row_no div {ROWS_PER_BLOCK}").alias("block")
+        entry = F.struct("row_no", "run_id", is_ok().alias("is_ok"), "attempts")
+        blocks = ledger.groupBy("source_file", block).agg(
+            F.sort_array(F.collect_set(entry)).alias("entries"),
+            F.max("row_no").alias("last_row"),
+            F.max("logged_at").alias("last_logged_at"),
         )
-        moves = entries.groupBy("source_file", "block").applyInPandasWithState(
-            _count_moves,
-            f"{_TOTALS}, last_logged_at bigint",
-            _BLOCK_STATE,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        moves = moves.withColumn("last_logged_at", F.timestamp_micros("last_logged_at"))
-        return micro_batches.start(moves, self._apply, self._location, every)
+        totals = blocks.withColumns(_counts(F.col("entries"))).drop("entries")
+        return micro_batches.start(totals, self._apply, self._location, every, "update")
 
     def read(self) -> DataFrame:
         return self._sources.read()
 
-    def _apply(self, moves: DataFrame, version: int) -> None:
-        if self._sources.version() >= version:
-            return
-        totals = (
-            moves.unionByName(self._sources.lookup(moves))
-            .groupBy("source_file")
-            .agg(
-                *(F.sum(name).alias(name) for name in _COUNTS),
-                *(F.max(name).alias(name) for name in _MAXIMA),
+    def _apply(self, blocks: DataFrame, version: int) -> None:
+        if self._blocks.version() < version:
+            self._blocks.upsert(blocks, version)
+        if self._sources.version() < version:
+            touched = blocks.select("source_file").distinct()
+            totals = (
+                skew_join(self._blocks.read(), touched, ["source_file"], "left_semi")
+                .groupBy("source_file")
+                .agg(
+                    *(F.sum(name).alias(name) for name in _COUNTS),
+                    *(F.max(name).alias(name) for name in _MAXIMA),
+                )
             )
-        )
-        self._sources.upsert(totals, version)
+            self._sources.upsert(totals, version)
 
 
-def _count_moves(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    seen = set(zip(*state.get)) if state.exists else set()
-    ok_before, failed_before = _tally(seen)
-    n_attempts, logged = 0, []
-    for batch in batches:
-        logged.append(batch["logged_at"].max())
-        entries = zip(*(batch[name].tolist() for name in ("row_no", "run_id", "is_ok")))
-        attempts = dict(zip(entries, batch["attempts"].tolist()))
-        n_attempts += sum(attempts[entry] for entry in attempts.keys() - seen)
-        seen.update(attempts)
-    state.update(tuple(map(list, zip(*seen))))
-    n_ok, n_failed = _tally(seen)
-    moved = n_ok - ok_before, n_failed - failed_before, n_attempts
-    row = key[0], *moved, max(seen)[0], max(logged)
-    yield pd.DataFrame([row], columns=["source_file", *_COUNTS, *_MAXIMA])
+def _counts(entries: Column) -> dict[str, Column]:
+    """Tally entries sorted by row and run. Each row counts by the last of its own."""
 
+    def is_current(entry: Column, index: Column) -> Column:
+        return ~entry["row_no"].eqNullSafe(F.get(entries, index + 1)["row_no"])
 
-def _tally(entries: set[tuple[int, int, bool]]) -> tuple[int, int]:
-    """How many rows succeeded and how many failed in their latest run."""
-    latest = {row_no: succeeded for row_no, _, succeeded in sorted(entries)}
-    n_ok = sum(latest.values())
-    return n_ok, len(latest) - n_ok
+    succeeded = F.filter(entries, is_current)["is_ok"]
+    zero = F.lit(0).cast("bigint")
+    return {
+        "n_ok": F.size(F.array_remove(succeeded, False)),
+        "n_failed": F.size(F.array_remove(succeeded, True)),
+        "n_attempts": F.aggregate(entries["attempts"], zero, lambda total, n: total + n),
+    }

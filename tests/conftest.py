@@ -6,6 +6,7 @@ import pytest
 from tests.support import odd_tables
 from tests.support.frames import local_session
 from tests.support.model import Model
+from tests.support.site import Site
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +23,8 @@ def data_root() -> Path:
 def model(request, data_root, tmp_path_factory) -> Model:
     """A folder of input tables, with what a plain reading of them says the jobs should give."""
     return Model(odd_tables.folder(request.param, data_root, tmp_path_factory))
+
+
+@pytest.fixture
+def site(tmp_path) -> Site:
+    return Site(tmp_path / "requests")

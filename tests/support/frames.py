@@ -1,7 +1,8 @@
 """Build, read and compare small DataFrames."""
 
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from placeharvest.schemas import TABLES
 
 
+class Stop(Exception):
+    """Stands for the death of a job."""
+
+
+def stop(*_arguments, **_options):
+    raise Stop
+
+
 def local_session() -> SparkSession:
     settings = {
         "spark.ui.enabled": "false",
@@ -60,6 +69,12 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(actual, rows(expected))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def write_tree(folder: Path, files: dict[str, bytes | str]) -> str:
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
