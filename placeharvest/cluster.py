@@ -19,17 +19,21 @@ from pyspark.sql.types import StructType
 from placeharvest.sources import filesystem
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_applied_settings: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which outlives any executor."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and _applied_settings.get(context) != configured:
+        context.setCheckpointDir(configured)
+        _applied_settings[context] = configured
+    elif context.getCheckpointDir() is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="placeharvest-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="placeharvest-"))
     return context.getCheckpointDir()
 
 

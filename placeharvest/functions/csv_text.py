@@ -1,6 +1,6 @@
 """Render rows as CSV that spreadsheets open correctly."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,18 +9,23 @@ from placeharvest.functions.text import or_empty
 
 LINE_END = "\r\n"
 
+_SPECIAL = '[,"\r\n]'
+
 
 def csv_header(names: Iterable[str]) -> bytes:
     """The header line, after the byte order mark by which spreadsheets recognize UTF-8."""
     return (",".join(names) + LINE_END).encode("utf-8-sig")
 
 
-def csv_line(columns: Iterable[str]) -> Column:
+def csv_line(columns: Sequence[str]) -> Column:
     """One record with its line end. Unlike Spark's writer, it leaves inner line breaks alone."""
-    return F.concat(F.concat_ws(",", *(_quoted(or_empty(c)) for c in columns)), F.lit(LINE_END))
+    # Alone on its line, a blank value would not be read as a record.
+    needs_quotes = _SPECIAL if len(columns) > 1 else rf"{_SPECIAL}|\A[ \t]*\z"
+    fields = (_quoted(or_empty(column), needs_quotes) for column in columns)
+    return F.concat(F.concat_ws(",", *fields), F.lit(LINE_END))
 
 
-def _quoted(value: Column) -> Column:
+def _quoted(value: Column, needs_quotes: str) -> Column:
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
-    return F.when(value.rlike('[,"\r\n]'), quoted).otherwise(value)
+    return F.when(value.rlike(needs_quotes), quoted).otherwise(value)

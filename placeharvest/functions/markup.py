@@ -9,6 +9,7 @@ from functools import lru_cache
 from html import unescape
 from html.entities import html5
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -62,17 +63,20 @@ _MARKUP = re.compile(
 _PROLOG = re.compile(rf"\ufeff?(?:\s++|<(?:{_COMMENT}))*+(?:<(?i:html)(\s{_TAG_REST})?>)?", _FLAGS)
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_REST})>(.*)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
-_ENTITY = re.compile(r"&(?:#0*[0-9]{1,8}(?![0-9])|#[xX][0-9a-fA-F]+|([a-zA-Z]\w{,31}))[;=]?", _FLAGS)
+_ENTITY = re.compile(r"&(?:#0*\d{1,8}(?!\d)|#[xX][\da-fA-F]+|([a-zA-Z]\w{,31}))[;=]?", _FLAGS)
 _NOT_XML_TEXT = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 _NOT_XML_NAME = re.compile(r"^[^a-z_]|^x(?=mlns)|[^a-z0-9_.-]")
 
 
-def repair_html(html: Column | str, only: str | None = None) -> Column:
-    """Well-formed XML with a single ``html`` root, whatever the input; null reads as empty.
+class Parts(NamedTuple):
+    """Patterns for the XML start tags of elements to keep: alone, or with their later siblings."""
 
-    If ``only`` is given, just the elements whose XML start tag matches that pattern are kept,
-    with everything in them.
-    """
+    elements: str
+    with_siblings: str = ""
+
+
+def repair_html(html: Column | str, only: Parts | None = None) -> Column:
+    """Well-formed XML with a single ``html`` root, whatever the input; null reads as empty."""
 
     def repair(pages: pa.Array) -> pa.Array:
         encoded = pages.fill_null("").dictionary_encode()
@@ -83,13 +87,13 @@ def repair_html(html: Column | str, only: str | None = None) -> Column:
     return F.arrow_udf(repair, StringType())(html)
 
 
-def well_formed(html: str, only: str | None = None) -> str:
+def well_formed(html: str, only: Parts | None = None) -> str:
     """Balance the tags of one page and escape its text."""
     html = _xml_characters(html.replace("\r\n", "\n").replace("\r", "\n"))
     prolog = _PROLOG.match(html)
     first_text, *pieces = _MARKUP.split(html[prolog.end() :])
     tags, texts = [f"<html{_attributes(prolog[1] or '')}>"], ["" if only else first_text]
-    path, n_hidden = "", 0
+    path, n_hidden = "html", 1 if only else 0
     for markup, text in batched(pieces, 2):
         rewrite = _rewrite_common if len(markup) + len(path) <= _MAX_CACHED_LENGTH else _rewrite
         xml, shows_text, path, n_hidden = rewrite(markup, path, n_hidden, only)
@@ -98,22 +102,26 @@ def well_formed(html: str, only: str | None = None) -> str:
             texts.append(text if shows_text else "")
     # No text holds a NUL any more, so all of it is escaped in one go.
     body = "".join(map(str.__add__, tags, _text("\0".join(texts)).split("\0")))
-    return f"{body}{_end_tags(path.split()[n_hidden:])}</html>"
+    return f"{body}{_end_tags(path.split()[max(n_hidden, 1) :])}</html>"
 
 
-def _rewrite(markup: str, path: str, n_hidden: int, only: str | None) -> tuple:
+def _rewrite(markup: str, path: str, n_hidden: int, only: Parts | None) -> tuple:
     """The XML for one piece of markup, whether the text after it is kept, and the new state.
 
     ``path`` names the open elements, of which the outer ``n_hidden`` are left out of the result.
     """
     was_open = path.split()
     stay_open, opened, xml = _balance(markup, was_open)
-    ends = _end_tags(was_open[max(len(stay_open), n_hidden) :])
-    now_open = stay_open + opened
-    if only and len(stay_open) <= n_hidden and not re.match(only, xml):
-        return ends, False, " ".join(now_open), len(now_open)
-    n_hidden = min(n_hidden, len(stay_open))
-    return ends + xml, not only or len(now_open) > n_hidden, " ".join(now_open), n_hidden
+    depth, now_open = len(stay_open), stay_open + opened
+    ends = _end_tags(was_open[max(depth, n_hidden) :])
+    if only and depth <= n_hidden:
+        if only.with_siblings and re.match(only.with_siblings, xml):
+            xml, n_hidden = f"<{stay_open[-1]}>{xml}" if depth > 1 else xml, depth - 1
+        elif only.elements and re.match(only.elements, xml):
+            n_hidden = depth
+        else:
+            xml, n_hidden = "", len(now_open)
+    return ends + xml, len(now_open) > n_hidden, " ".join(now_open), n_hidden
 
 
 # The pages of a site repeat the same tags in the same places.
@@ -127,7 +135,9 @@ def _balance(markup: str, was_open: list[str]) -> tuple[list[str], list[str], st
         return was_open, [], "<!---->" if markup[1] in "!?" else ""
     slash, name, attributes, content = tag.groups()
     name = _xml_name(name)
-    if slash or name == "html":
+    if name == "html":
+        return was_open, [], ""
+    if slash:
         return _outside(was_open, {name}, _LISTS if name == "li" else {"table"}), [], ""
     stay_open = was_open[: _MAX_DEPTH - 1]
     for starts, ended, barriers in _IMPLIED_ENDS:

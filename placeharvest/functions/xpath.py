@@ -11,6 +11,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placeharvest.functions.markup import Parts
+
 # XML forbids this character, so no value can hold it.
 _SEPARATOR = "\x01"
 
@@ -21,11 +23,13 @@ _OPERATOR = re.compile(r"//|::|[/\[(@|*+<>=!.$-]|\b(?:and|or|div|mod)\b(?![\[/])
 _GROUP = re.compile(r"(?:(?<![\w-])|\b(?:and|or|div|mod))\(")
 
 _LITERAL = re.compile(r""""[^"]*"|'[^']*'""")
-# A search for an element by its name and perhaps an attribute, and steps that stay within it.
-_SEARCH = re.compile(r"""//([a-z][a-z0-9]*)(?:\[@([a-z-]+)=(['"])([\w .:/-]*)\3\])?(?=/)""")
-_INWARD_STEPS = re.compile(
-    r"(?://?(?:text\(\)|@?(?:\*|[\w-]+))(?:\[(?:[0-9]+|last\(\)|@[\w-]+(?:='')?)\])*)+"
-)
+# A search for elements by name, perhaps with a test that needs no position, and the steps that
+# stay within such an element. Literals are blanked before these are applied.
+_TEST = r"(?:@[\w-]+|text\(\))(?:='')?|contains\(@[\w-]+, ?''\)"
+_SEARCH = re.compile(rf"//([a-z][a-z0-9]*)(?:\[(?:{_TEST})\])?(?=/)")
+_STEP = rf"(?:text\(\)|@?(?:\*|[\w-]+))(?:\[(?:[0-9]+|last\(\)|{_TEST})\])*"
+_LOCAL_PATH = re.compile(rf"{_SEARCH.pattern}(/following-sibling::{_STEP})?(?://?{_STEP})+")
+_ATTRIBUTE_TEST = re.compile(r"""//\w+\[(?:contains\()?@([\w-]+)[=, ]+(['"])([\w .:/-]*)\2""")
 
 
 def first_matches(xml: Column, paths: Sequence[str]) -> Column:
@@ -43,27 +47,21 @@ def all_matches(xml: Column, path: str) -> Column:
     return F.xpath(xml, F.lit(_direct(path)))
 
 
-def reachable_elements(paths: Iterable[str]) -> str | None:
-    """A pattern for the start tags of the elements that the paths stay within, if they all do.
+def reachable_parts(paths: Iterable[str]) -> Parts | None:
+    """The parts of a page outside of which the paths see nothing, or None if any may look around.
 
     This is projection as in Marian and Simeon, "Projecting XML Documents" (2003).
     """
-    patterns = []
+    elements, with_siblings = [], []
     for path in paths:
-        search = _SEARCH.match(path)
-        if not search or search[1] == "html":
-            return None
-        if not _INWARD_STEPS.fullmatch(without_literals(path[search.end() :])):
+        local = _LOCAL_PATH.fullmatch(without_literals(path))
+        if not local or local[1] == "html":
             return None
-        name, attribute, _, value = search.groups()
-        condition = f'[^>]* {attribute}="{re.escape(value)}"' if attribute else ""
-        patterns.append(f"<{name}(?=[ >]){condition}")
-    return "|".join(dict.fromkeys(patterns)) or None
-
-
-def evaluated_once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into the filters that use it."""
-    return F.explode(F.array(value))
+        test = _ATTRIBUTE_TEST.match(path)
+        attribute = f'[^>]* {test[1]}="[^"]*{re.escape(test[3])}' if test else ""
+        (with_siblings if local[2] else elements).append(f"<{local[1]}(?=[ >]){attribute}")
+    parts = Parts(*("|".join(sorted(set(tags))) for tags in (elements, with_siblings)))
+    return parts if any(parts) else None
 
 
 def without_literals(path: str) -> str:
@@ -72,7 +70,7 @@ def without_literals(path: str) -> str:
 
 def _direct(path: str) -> str:
     """Spell a leading ``//`` as the cheaper descendant axis where no position tells them apart."""
-    return "/descendant::" + path[2:] if _SEARCH.match(path) else path
+    return "/descendant::" + path[2:] if _SEARCH.match(without_literals(path)) else path
 
 
 def _strings(xml: Column, expressions: Sequence[str]) -> Column:

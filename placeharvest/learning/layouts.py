@@ -16,7 +16,8 @@ from placeharvest.operators.graphs import follow_chains
 from placeharvest.operators.skew import skew_join
 
 _CLASSED_TAG = r'<([\w.-]+)[^<>]*? class="([^"]*)"'
-_STRUCTURAL_TAG = r"<(article|aside|dl|footer|form|header|iframe|main|nav|table)(?=[ >])(?![^<>]* class=)"
+_STRUCTURAL_NAMES = "article|aside|dl|footer|form|header|iframe|main|nav|table"
+_STRUCTURAL_TAG = rf"<({_STRUCTURAL_NAMES})(?=[ >])(?![^<>]* class=)"
 
 
 def assign_layouts(pages: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def assign_layouts(pages: DataFrame) -> DataFrame:
 
 
 def describe_layouts(assigned: DataFrame) -> DataFrame:
-    """Per layout: its size, span and landmarks, and whether the selectors miss most of its pages."""
+    """Per layout: its size, span and landmarks, and whether the selectors mostly miss it."""
     typical = F.when(F.col("shape") == F.col("layout_id"), F.struct("response_id", "landmarks"))
     return assigned.groupBy("layout_id").agg(
         F.array_join(F.min(typical)["landmarks"], " ").alias("landmarks"),

@@ -30,12 +30,13 @@ def score_failures(ledger: DataFrame) -> DataFrame:
         "host": url_host("link"),
         "is_canonical": F.col("link") == canonical_url("link"),
     }
+    terms = [F.concat_ws("=", F.lit(name), trait) for name, trait in traits.items()]
     described = failures.select(
         *entry,
         "next_ok",
         is_held_out("row_no").alias("held_out"),
         F.when(~is_held_out("row_no"), F.col("next_ok")).alias("label"),
-        F.array(*(F.concat_ws("=", F.lit(name), trait) for name, trait in traits.items())).alias("traits"),
+        F.array(*terms).alias("traits"),
     )
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_N_FEATURES)
     return predict_probability(hashing.transform(described).drop("traits"))

@@ -58,7 +58,7 @@ def learn_selectors(pages: DataFrame, records: DataFrame) -> DataFrame:
 
 def _missed_pages(pages: DataFrame, records: DataFrame) -> DataFrame:
     values = F.map_from_arrays(F.lit(list(PLACE_FIELDS)), F.array(*PLACE_FIELDS))
-    known = records.where(F.col("name") != "").select(F.col("link").alias("url"), values.alias("known"))
+    known = records.where(F.col("name") != "").select("link", values).toDF("url", "known")
     name = xpath.first_matches(F.col("xml"), [PLACE_PATHS["name"]])
     # All visits to a URL fall on one side, so that held-out pages show places never voted on.
     held_out = F.pmod(F.xxhash64("url"), F.lit(HOLD_OUT_EVERY)) == 0

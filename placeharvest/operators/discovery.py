@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest.functions import xpath
+from placeharvest.functions.evaluation import evaluated_once
 from placeharvest.functions.status import has_page, is_redirect
 from placeharvest.functions.text import strip
 from placeharvest.functions.urls import resolve_uri, uri_parts
@@ -17,12 +18,13 @@ def page_links(responses: DataFrame) -> DataFrame:
     """``url``, ``fetched_at`` and the absolute ``target`` of each link to another web page."""
     hrefs = F.array_distinct(xpath.all_matches(F.col("xml"), _HREFS))
     page = ("url", "fetched_at")
+    target = resolve_uri(F.col("base"), F.col("relative"))
     return (
         repair_pages(pages_of(responses, *page), [_HREFS])
         .select(*page, uri_parts("url").alias("base"), "xml")
         .select(*page, "base", F.explode(hrefs).alias("href"))
-        .select(*page, "base", xpath.evaluated_once(uri_parts(strip("href"))).alias("relative"))
-        .select(*page, xpath.evaluated_once(resolve_uri(F.col("base"), F.col("relative"))).alias("target"))
+        .select(*page, "base", evaluated_once(uri_parts(strip("href"))).alias("relative"))
+        .select(*page, evaluated_once(target).alias("target"))
         .where(F.col("target").rlike(r"\Ahttps?://") & (F.col("target") != F.col("url")))
     )
 
@@ -34,15 +36,14 @@ def discover_links(links: DataFrame, responses: DataFrame, known: DataFrame) ->
     )
     stored = responses.where(has_page()).select(F.col("url").alias("link")).distinct()
     return (
-        targets.join(known.select("link").distinct().withColumn("known", F.lit(True)), "link", "left")
-        .where(F.col("known").isNull())
+        targets.join(known.select("link").distinct(), "link", "left_anti")
         .join(stored.withColumn("stored", F.lit(True)), "link", "left")
         .select(*targets.columns, F.col("stored").isNotNull().alias("stored"))
     )
 
 
 def crawl_depth(seeds: DataFrame, links: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each ``url`` that ``page_links`` and redirects lead to from the seeds, by its shortest way."""
+    """Each ``url`` that ``page_links`` and redirects reach from the seeds, by its shortest way."""
     redirects = responses.where(is_redirect()).select("url", "redirect_to")
     steps = links.select("url", "target").union(redirects).toDF("source", "target")
     reached = breadth_first(seeds.select(F.col("link").alias("node")).distinct(), steps)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
+from placeharvest.functions.evaluation import evaluated_once
 from placeharvest.functions.places import filled_field_count, phone_numbers
 from placeharvest.functions.text import character_grams, fold
-from placeharvest.functions.xpath import evaluated_once
 from placeharvest.operators.graphs import connected_components
 from placeharvest.operators.similarity import similar_sets
 from placeharvest.operators.skew import fan_out_join, least_per_key, skew_join

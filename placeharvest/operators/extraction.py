@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest.functions import xpath
+from placeharvest.functions.evaluation import evaluated_once
 from placeharvest.functions.markup import repair_html
 from placeharvest.functions.places import NO_PHONE, blank_placeholders, nested_place
 from placeharvest.functions.status import has_page
@@ -49,7 +50,8 @@ def repair_pages(pages: DataFrame, for_paths: Iterable[str] = ()) -> DataFrame:
     """
     if "xml" in pages.columns:
         return pages
-    return pages.withColumn("xml", repair_html("html", xpath.reachable_elements(for_paths))).drop("html")
+    xml = repair_html("html", only=xpath.reachable_parts(for_paths))
+    return pages.withColumn("xml", xml).drop("html")
 
 
 def extract_fields(pages: DataFrame, paths: Mapping[str, str]) -> DataFrame:
@@ -61,7 +63,7 @@ def extract_fields(pages: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     pages = repair_pages(pages, paths.values())
     found = xpath.first_matches(F.col("xml"), list(paths.values()))
     fields = {field: strip(F.get("_found", index)) for index, field in enumerate(paths)}
-    with_matches = pages.withColumn("_found", xpath.evaluated_once(found)).drop("xml")
+    with_matches = pages.withColumn("_found", evaluated_once(found)).drop("xml")
     return with_matches.withColumns(fields).drop("_found")
 
 
@@ -87,7 +89,7 @@ def named_visits(responses: DataFrame) -> DataFrame:
 def count_matches(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
     """``selector_id`` and ``n_matches`` for each distinct page and each selector."""
     paths = [selector.xpath for selector in selectors]
-    counts = xpath.evaluated_once(xpath.match_counts(F.col("xml"), paths))
+    counts = evaluated_once(xpath.match_counts(F.col("xml"), paths))
     found = repair_pages(pages, paths).withColumn("_found", counts)
     return _per_selector(found, selectors, "n_matches")
 
@@ -107,8 +109,8 @@ def extract_matches(pages: DataFrame, selectors: Sequence[Selector]) -> DataFram
         matches.append(F.when(count > 1, xpath.all_matches(xml, path)).otherwise(at_most_one))
     found = (
         repair_pages(pages, paths)
-        .withColumn("_glance", xpath.evaluated_once(glance))
-        .withColumn("_found", xpath.evaluated_once(F.array(*matches).cast("array<array<string>>")))
+        .withColumn("_glance", evaluated_once(glance))
+        .withColumn("_found", evaluated_once(F.array(*matches).cast("array<array<string>>")))
         .drop("_glance")
     )
     return (

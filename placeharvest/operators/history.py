@@ -1,4 +1,4 @@
-"""How places change between visits. A visit has ``url``, ``fetched_at``, ``response_id``, ``poi``."""
+"""How places change between visits, which are the rows of ``extraction.named_visits``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,5 +1,7 @@
 """Link rows: which are worth a request, which are still to do, and in what order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,10 +70,11 @@ def plan_waves(pending: DataFrame, per_host: int = 3) -> DataFrame:
         .where(F.col("host").isNotNull())
     )
     queued = with_position(urls, ["host"], ["first_listed_at", "link"])
-    return _in_groups(queued, per_host, "wave", "slot").withColumn("slot", F.col("slot").cast("int"))
+    waves = _in_groups(queued, per_host, "wave", "slot")
+    return waves.withColumn("slot", F.col("slot").cast("int"))
 
 
-def cut_into_lists(links: DataFrame, order: list[str], links_per_file: int) -> DataFrame:
+def cut_into_lists(links: DataFrame, order: Sequence[str], links_per_file: int) -> DataFrame:
     """Add ``file_no`` and ``row_no``, both from 1, for link lists filled in ``order``."""
     return _in_groups(with_position(links, [], order), links_per_file, "file_no", "row_no")
 

@@ -42,6 +42,19 @@ def with_next(
     return _with_neighbour(rows, keys, order, columns, "next", 1)
 
 
+def as_of_join(
+    rows: DataFrame, marks: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """Add ``value`` from the key's last mark at or before each row, or null if there is none."""
+    merged = rows.withColumn("_is_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    order = [*order, "_is_row"]
+    within, across = _windows(keys, order)
+    sliced = _slices(merged, keys, order, _near=F.last(value, ignorenulls=True).over(within))
+    far = F.last(_beyond_border(F.col("_near"), -1, across), ignorenulls=True).over(across)
+    corrected = _with_corrections(sliced, keys, order, ["_near"], _far=far).where("_is_row")
+    return corrected.select(*rows.columns, F.coalesce("_near", "_far").alias(value))
+
+
 def stretches(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, **totals: Column
 ) -> DataFrame:

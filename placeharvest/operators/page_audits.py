@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
+from placeharvest.functions.charsets import decode_as_declared, header_charset, is_utf8
+from placeharvest.functions.evaluation import evaluated_once
 from placeharvest.functions.places import filled_field_count, place_fields
 from placeharvest.functions.status import has_page
-from placeharvest.functions.text import ascii_lower, or_empty
 from placeharvest.functions.times import utc_day
 from placeharvest.operators.extraction import (
     PLACE_PATHS,
@@ -44,7 +45,7 @@ def selector_report(pages: DataFrame, selectors: Sequence[Selector]) -> DataFram
 def selector_drift(
     responses: DataFrame, prior_days: int = 7, min_pages: int = 3, min_prior_pages: int = 10
 ) -> DataFrame:
-    """Per host and day, the share of pages with a name, and whether it fell below half the usual."""
+    """Per host and day, the share of pages with a name, and whether it has more than halved."""
     pages = pages_of(responses, "host", utc_day("fetched_at").alias("day"))
     daily = (
         extract_fields(pages, {"name": PLACE_PATHS["name"]})
@@ -58,6 +59,7 @@ def selector_drift(
         for name in ("n_pages", "n_named", "prior_pages", "prior_named")
     )
     has_halved = n_named * prior_pages * 2 < prior_named * n_pages
+    has_evidence = (n_pages >= min_pages) & (prior_pages >= min_prior_pages)
     return (
         daily.withColumn("prior_pages", F.coalesce(F.sum("n_pages").over(prior), F.lit(0)))
         .withColumn("prior_named", F.coalesce(F.sum("n_named").over(prior), F.lit(0)))
@@ -66,7 +68,7 @@ def selector_drift(
             (F.col("n_named") / F.col("n_pages")).alias("named_rate"),
             "prior_pages",
             F.try_divide("prior_named", "prior_pages").alias("prior_rate"),
-            ((n_pages >= min_pages) & (prior_pages >= min_prior_pages) & has_halved).alias("drifted"),
+            (has_evidence & has_halved).alias("drifted"),
         )
     )
 
@@ -93,17 +95,28 @@ def blank_pages(responses: DataFrame) -> DataFrame:
 
 def charset_audit(responses: DataFrame) -> DataFrame:
     """Per host and declared charset, the share of pages that are not valid UTF-8."""
-    declared = F.regexp_extract(or_empty("content_type"), "(?i)charset=([^;]*)", 1)
     return (
         responses.where(has_page())
         .select(
             "response_id",
             "host",
-            ascii_lower(declared, without=" '\"").alias("charset"),
-            F.is_valid_utf8(F.col("body").cast("string")).alias("is_utf8"),
+            header_charset("content_type").alias("charset"),
+            is_utf8(F.col("body")).alias("is_utf8"),
         )
         .distinct()
         .groupBy("host", "charset")
         .agg(F.count("*").alias("n_pages"), F.count_if(~F.col("is_utf8")).alias("n_not_utf8"))
         .withColumn("not_utf8_rate", F.col("n_not_utf8") / F.col("n_pages"))
     )
+
+
+def recover_garbled(responses: DataFrame) -> DataFrame:
+    """The records of the pages that are not UTF-8 but are valid in a ``charset`` they declare."""
+    decoded = evaluated_once(decode_as_declared(F.col("body"), F.col("content_type")))
+    pages = (
+        responses.where(has_page() & ~is_utf8(F.col("body")))
+        .select("response_id", "url", decoded.alias("decoded"))
+        .select("response_id", "url", "decoded.charset", F.col("decoded.text").alias("html"))
+        .where(F.col("charset").isNotNull())
+    )
+    return extract_places(pages).distinct().select("response_id", "url", "charset", *place_fields())

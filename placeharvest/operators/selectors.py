@@ -26,7 +26,7 @@ _CALLABLE = frozenset(
 
 _NAME = r"[^\W\d][\w.-]*+"
 _CALL = re.compile(rf"({_NAME})\s*\(")
-_FORBIDDEN = re.compile(r"\$|(?<!:):(?!:)|/\s+/")
+_FORBIDDEN = re.compile(r"[^\w \t\r\n'()\[\].@,:/|+=!<>*-]|(?<!:):(?!:)|/\s+/")
 _INNERMOST_PREDICATE = re.compile(r"\[([^\[\]]*)\]")
 _SHORT_CIRCUIT = re.compile(r"(?:(?<=[\w*.])\s+|(?<=[)'])\s*)(?:and|or)(?![\w.-])")
 
@@ -71,7 +71,7 @@ def judge_path(spark: SparkSession, path: str | None) -> str:
     if path is None or not path.strip(WHITE_SPACE):
         return MISSING
     bare = xpath.without_literals(path)
-    # The JVM would accept variables, prefixes, a split // and the functions of XSLT.
+    # The JVM would accept stray characters, prefixes, a split // and the functions of XSLT.
     if _FORBIDDEN.search(bare) or not _CALLABLE.issuperset(_CALL.findall(bare)):
         return INVALID
     outline, predicates = _take_predicates(bare)

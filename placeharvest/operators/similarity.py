@@ -22,9 +22,9 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     postings = cluster.stash(_leading_tokens(sets, threshold))
     larger, smaller = (_suffixed(postings, side, "id", "size", "rest") for side in "ab")
-    # The smaller set of a pair must have more of itself in common, so its lead is shorter.
-    smaller = smaller.where(_reaches(F.col("rest_b"), F.col("size_b"), 2 * threshold / (1 + threshold)))
     size_a, size_b = F.col("size_a"), F.col("size_b")
+    # The smaller set of a pair must have more of itself in common, so its lead is shorter.
+    smaller = smaller.where(_reaches(F.col("rest_b"), size_b, 2 * threshold / (1 + threshold)))
     most_shared = F.least("rest_a", "rest_b")
     candidates = (
         fan_out_join(larger, smaller, ["token"], right_size="frequency", right_id="id_b")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
@@ -10,7 +10,7 @@ from placeharvest.functions import status
 from placeharvest.functions.times import shifted
 from placeharvest.operators.graphs import follow_chains
 from placeharvest.operators.links import rows_per_link
-from placeharvest.operators.ordering import stretches, with_next
+from placeharvest.operators.ordering import as_of_join, stretches, with_next
 from placeharvest.operators.skew import greatest_per_key, skew_join
 from placeharvest.schemas import VISIT_ORDER
 from placeharvest.sources.web import MAX_ATTEMPTS
@@ -67,21 +67,36 @@ def retry_yield(responses: DataFrame, within: timedelta = timedelta(seconds=60))
 
 def host_outages(responses: DataFrame) -> DataFrame:
     """The stretches in which a host failed more often in a row than one link is attempted."""
-    visits = responses.where(F.col("host").isNotNull()).select(
-        "host", *VISIT_ORDER, "url", status.is_down().alias("is_down")
-    )
     n_urls = F.count_distinct(F.when(F.col("is_down"), F.col("url")))
+    return _outages(responses, n_urls=n_urls).select(
+        "host",
+        F.col("first.response_id").alias("first_response_id"),
+        F.col("first.fetched_at").alias("started_at"),
+        F.col("last.fetched_at").alias("ended_at"),
+        F.col("n_rows").alias("n_responses"),
+        "n_urls",
+        F.col("next.fetched_at").alias("recovered_at"),
+    )
+
+
+def urls_hit_by_outages(responses: DataFrame) -> DataFrame:
+    """The URLs whose newest request fell into an outage of their host, with that outage.
+
+    A host's outages don't overlap, so each request needs only the one that began last before it.
+    """
+    visits = responses.select("url", *VISIT_ORDER, "host", "http_status")
+    unanswered = greatest_per_key(visits, ["url"], VISIT_ORDER).where(status.is_down())
+    span = F.struct("first", "last").alias("outage")
+    outages = _outages(responses).select("host", "first.*", span)
     return (
-        stretches(visits.distinct(), ["host"], VISIT_ORDER, "is_down", n_urls=n_urls)
-        .where(F.col("is_down") & (F.col("n_rows") > MAX_ATTEMPTS))
+        as_of_join(unanswered, outages, ["host"], VISIT_ORDER, "outage")
+        .where(F.struct(*VISIT_ORDER) <= F.col("outage.last"))
         .select(
+            F.col("url").alias("link"),
             "host",
-            F.col("first.response_id").alias("first_response_id"),
-            F.col("first.fetched_at").alias("started_at"),
-            F.col("last.fetched_at").alias("ended_at"),
-            F.col("n_rows").alias("n_responses"),
-            "n_urls",
-            F.col("next.fetched_at").alias("recovered_at"),
+            F.col("fetched_at").alias("last_tried_at"),
+            F.col("outage.first.fetched_at").alias("outage_started_at"),
+            F.col("outage.last.fetched_at").alias("outage_ended_at"),
         )
     )
 
@@ -92,7 +107,7 @@ def resolve_redirects(responses: DataFrame) -> DataFrame:
     visits = responses.select(F.col("url").alias("source"), *VISIT_ORDER, "http_status", target)
     newest = cluster.stash(greatest_per_key(visits, ["source"], VISIT_ORDER).drop("fetched_at"))
     moves = F.col("target").isNotNull()
-    ends = newest.where(~moves).select(F.col("source").alias("target"), "response_id", "http_status")
+    ends = newest.where(~moves).selectExpr("source AS target", "response_id", "http_status")
     outcome = (
         F.when(F.col("hops").isNull(), "loop")
         .when(F.col("hops") > status.MAX_REDIRECTS, "too_long")
@@ -106,3 +121,11 @@ def resolve_redirects(responses: DataFrame) -> DataFrame:
         F.col("hops").cast("int"),
         F.col("http_status").alias("final_status"),
     )
+
+
+def _outages(responses: DataFrame, **totals: Column) -> DataFrame:
+    visits = responses.where(F.col("host").isNotNull()).select(
+        "host", *VISIT_ORDER, "url", status.is_down().alias("is_down")
+    )
+    runs = stretches(visits.distinct(), ["host"], VISIT_ORDER, "is_down", **totals)
+    return runs.where(F.col("is_down") & (F.col("n_rows") > MAX_ATTEMPTS))

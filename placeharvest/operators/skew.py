@@ -27,7 +27,9 @@ def least_per_key(
     return _pick(F.min_by, rows, keys, order, totals)
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing

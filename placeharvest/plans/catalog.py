@@ -42,5 +42,6 @@ class PlaceCatalog(KeyedTable):
         return self.upsert(
             updates.join(known, "link", "left")
             .where(is_new | (F.col("fetched_at") > F.col("as_of")))
-            .select("link", *place_fields(), F.col("fetched_at").alias("as_of"), action.alias("action"))
+            .withColumn("action", action)
+            .select("link", *place_fields(), F.col("fetched_at").alias("as_of"), "action")
         )

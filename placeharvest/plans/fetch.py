@@ -22,8 +22,9 @@ def fetch_and_store(rows: DataFrame, web: Web, out_dir: str) -> Fetched:
     out_dir = filesystem.qualify(rows.sparkSession, out_dir)
     with cluster.scratch_space(rows.sparkSession):
         outcomes, responses = web.fetch(rows)
+        per_row = with_outcomes(rows, outcomes)
         return Fetched(
-            cluster.write_table(with_outcomes(rows, outcomes), filesystem.join(out_dir, "outcomes")),
+            cluster.write_table(per_row, filesystem.join(out_dir, "outcomes")),
             cluster.write_table(responses.distinct(), filesystem.join(out_dir, "bodies")),
         )
 

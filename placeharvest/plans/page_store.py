@@ -25,7 +25,7 @@ class PageStore(KeyedTable):
         and neither a failure nor an older page displaces the stored one.
         """
         identity = F.struct("first_checked_at", "last_response_id", "page_response_id")
-        stored = self.lookup(responses.select("url").distinct()).withColumn("was", identity)
+        stored = self.lookup(responses).withColumn("was", identity)
         merged = (
             _as_store_rows(responses)
             .unionByName(stored, allowMissingColumns=True)

@@ -64,8 +64,9 @@ class LogResumer:
             files = files_in(self._spark, folder).withColumnRenamed("file_name", "file")
             return files.join(names, "file", "left_semi")
 
-        details = detail_files.detail_file_ends(affected(self._detail_dir, detail_files.detail_name))
-        return details.unionByName(file_ends(affected(self._log_dir, done_logs.log_name), "\n"))
+        details = affected(self._detail_dir, detail_files.detail_name)
+        logs = affected(self._log_dir, done_logs.log_name)
+        return detail_files.detail_file_ends(details).unionByName(file_ends(logs, "\n"))
 
 
 def migrate_logs(state: ScrapeState, lists: LinkFiles, log_dir: str) -> DataFrame:
@@ -114,6 +115,7 @@ def reconcile(lists: LinkFiles, log_dir: str, detail_dir: str) -> DataFrame:
 
 def _against_offsets(links: DataFrame, offsets: DataFrame) -> DataFrame:
     """The valid rows with their log's columns, and whether the row ``is_logged`` as done."""
-    rows = links.where(is_valid_link(F.col("link"))).withColumn("base_name", base_name("source_file"))
+    valid = links.where(is_valid_link(F.col("link")))
+    rows = valid.withColumn("base_name", base_name("source_file"))
     is_logged = F.col("row_no") <= F.coalesce("last_row", F.lit(0))
     return skew_join(rows, offsets, ["base_name"], "left").withColumn("is_logged", is_logged)

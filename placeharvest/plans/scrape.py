@@ -12,7 +12,8 @@ from placeharvest import cluster
 from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.operators.fetching import fetch_places
 from placeharvest.operators.ledger import failed_links, flat_records
-from placeharvest.operators.links import pending_links, valid_links
+from placeharvest.operators.links import done_rows, valid_links
+from placeharvest.operators.ordering import with_position
 from placeharvest.operators.selectors import require_usable
 from placeharvest.operators.skew import skew_join
 from placeharvest.schemas import PLACE_FIELDS, ROW_KEY
@@ -43,10 +44,10 @@ class ScrapeState:
 
     def pending(self, links: DataFrame) -> DataFrame:
         """The rows that neither the ledger nor a migrated progress log has marked as done."""
-        for done in (self.ledger, self.migrated_rows):
-            if done.version():
-                links = pending_links(links, done.read())
-        return links
+        marks = [table.read().select(*ROW_KEY) for table in (self.ledger, self.migrated_rows)]
+        # For few links Spark applies this join in the scan, so a large ledger is not shuffled.
+        done = done_rows(marks[0].union(marks[1])).join(links, list(ROW_KEY), "left_semi")
+        return links.join(done, list(ROW_KEY), "left_anti")
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ class Run:
 class Scraper:
     """Fetches what is still to do and keeps the detail files in ``out_dir`` up to date.
 
-    Outcomes are committed in portions of about ``links_per_commit`` (by default, what ``web``
+    Outcomes are committed in portions of ``rows_per_commit`` (by default, what ``web``
     suggests). A run may be stopped at any point. The next one repeats at most one portion, and
     also finishes an export that was cut short. Without an ``out_dir`` nothing is exported.
 
@@ -73,7 +74,7 @@ class Scraper:
         state: ScrapeState,
         web: Web,
         out_dir: str | None = None,
-        links_per_commit: int | None = None,
+        rows_per_commit: int | None = None,
         paths: Mapping[str, str] = PLACE_PATHS,
     ):
         self._paths = {field: paths[field] for field in PLACE_FIELDS}
@@ -81,7 +82,7 @@ class Scraper:
         self.state = state
         self._spark = state.spark
         self._web = web
-        self._links_per_commit = links_per_commit or web.links_per_commit
+        self._rows_per_commit = rows_per_commit or web.rows_per_commit
         self._out_dir = out_dir and filesystem.qualify(self._spark, out_dir)
 
     def scrape_folders(self, roots: Iterable[str | None], base_dir: str | None = None) -> Run:
@@ -144,16 +145,18 @@ class Scraper:
             for portion in self._portions(rows, n_rows):
                 with cluster.scratch_space(self._spark):
                     ledger.record(fetch_places(portion, self._web, self._paths), run_id)
-        return Run(run_id, n_rows, ledger.read(after_version=earlier_version))
+        entries = ledger.read(after_version=earlier_version).where(F.col("run_id") == run_id)
+        return Run(run_id, n_rows, entries)
 
     def _portions(self, rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
-        """Split by link, so that a link listed in many rows is still requested once."""
-        n_portions = math.ceil(n_rows / (self._links_per_commit or max(n_rows, 1)))
-        if n_portions == 1:
-            yield rows
-        elif n_portions:
-            portion = F.pmod(F.xxhash64("link", F.lit("portion")), F.lit(n_portions))
-            dealt = rows.withColumn("portion", portion).hint("rebalance", "portion")
-            dealt = cluster.stash(dealt, partition_by=["portion"])
-            for number in range(n_portions):
+        """Cut by a hash of the link, which keeps equal links together and mixes the hosts."""
+        size = self._rows_per_commit
+        if size and n_rows > size:
+            hashed = rows.withColumn("hash", F.xxhash64("link"))
+            portion = F.expr(f"(position - 1) div {size:d}").alias("portion")
+            numbered = with_position(hashed, [], ["hash", *ROW_KEY]).select(*rows.columns, portion)
+            dealt = cluster.stash(numbered, partition_by=["portion"])
+            for number in range(math.ceil(n_rows / size)):
                 yield dealt.where(F.col("portion") == number).drop("portion")
+        elif n_rows:
+            yield rows

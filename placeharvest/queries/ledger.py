@@ -61,7 +61,9 @@ def predict_retry_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_failures(_entries(spark, data_dir))
 
 
-def export_detail_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_detail_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write each source's records as one CSV file, and return the files' sizes and checksums."""
     records = flatten_records(spark, data_dir)
     manifest = write_details(records, cluster.output_folder(spark, out_dir))

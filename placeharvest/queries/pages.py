@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions import xpath
+from placeharvest.functions.evaluation import evaluated_once
 from placeharvest.functions.places import place_fields
 from placeharvest.functions.text import REPLACEMENT_CHARACTER
 from placeharvest.learning import layouts, page_kinds, selector_induction
@@ -37,14 +38,16 @@ def decode_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
-def normalize_page_markup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def normalize_page_markup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write every page as well-formed ``xml``, and return its size and node counts.
 
     The extraction operators take that table in place of raw pages, and then run no Python.
     """
     repaired = extraction.repair_pages(_pages(spark, data_dir, "url", "host", "fetched_at"))
     stored = cluster.write_table(repaired.distinct(), cluster.output_folder(spark, out_dir))
-    counts = xpath.evaluated_once(xpath.match_counts(F.col("xml"), ["//*", "//text()"]))
+    counts = evaluated_once(xpath.match_counts(F.col("xml"), ["//*", "//text()"]))
     return stored.withColumn("counts", counts).select(
         "response_id",
         "url",
@@ -103,6 +106,11 @@ def charset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_audits.charset_audit(read_table(spark, data_dir, "http_responses"))
 
 
+def recover_garbled_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true records of the pages that UTF-8 garbles, read by the charset they declare."""
+    return page_audits.recover_garbled(read_table(spark, data_dir, "http_responses"))
+
+
 def place_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the versions of each place, with their periods of validity."""
     versions = history.place_versions(extraction.named_visits(read_for_parsing(spark, data_dir)))

@@ -16,8 +16,10 @@ def distinct_places(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return cluster.write_table(directory, cluster.output_folder(spark, out_dir))
 
 
-def upsert_place_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the stored pages' records into the catalog in ``out_dir``, which starts as the ledger's."""
+def upsert_place_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the pages' records into the catalog in ``out_dir``, which starts from the ledger."""
     catalog = PlaceCatalog(spark, cluster.output_folder(spark, out_dir))
     catalog.start_from(read_table(spark, data_dir, "run_ledger"))
     catalog.merge(read_for_parsing(spark, data_dir))

@@ -27,7 +27,9 @@ def fetch_with_retry(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return outcomes.drop("final_url")
 
 
-def fetch_place_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fetch_place_details(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the nested record of each distinct link, requested once, and return it flat."""
     links = cluster.checkpoint(rows_per_link(valid_links(spark, data_dir)))
     places = fetching.fetch_places(links, recorded_web(spark, data_dir))
@@ -35,7 +37,9 @@ def fetch_place_details(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored.select("link", "n_rows", *OUTCOME, "final_url", *place_fields())
 
 
-def retry_until_settled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def retry_until_settled(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each distinct link's outcome once further attempts recover nothing."""
     links, web = valid_links(spark, data_dir), recorded_web(spark, data_dir)
     return fetch.retry_until_settled(links, web, cluster.output_folder(spark, out_dir))
@@ -47,10 +51,13 @@ def lookup_stored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.lookup_pages(valid_links(spark, data_dir), responses)
 
 
-def scrape_stored_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scrape_stored_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild the detail files from stored pages, and return the records in them."""
     rows, responses = valid_links(spark, data_dir), read_table(spark, data_dir, "http_responses")
-    return read_details(fetch.rebuild_details(rows, responses, cluster.output_folder(spark, out_dir)))
+    manifest = fetch.rebuild_details(rows, responses, cluster.output_folder(spark, out_dir))
+    return read_details(manifest)
 
 
 def scrape_resume_from_ledger(
@@ -62,7 +69,9 @@ def scrape_resume_from_ledger(
     return run.entries.select(*ROW_KEY, "link", "run_id", *OUTCOME, *place_fields())
 
 
-def scrape_retry_failed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scrape_retry_failed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Attempt the failed rows again, and return their new entries beside the earlier status."""
     scraper = _continuing_scraper(spark, data_dir, out_dir)
     earlier = failed_links(scraper.state.ledger.read()).select(
@@ -75,7 +84,7 @@ def scrape_retry_failed(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _continuing_scraper(spark: SparkSession, data_dir: str, out_dir: str | None) -> Scraper:
-    """A scraper with ``state`` and ``details`` in ``out_dir``, whose ledger starts as the input's."""
+    """A scraper with ``state`` and ``details`` in ``out_dir``, going on from the input ledger."""
     folder = cluster.output_folder(spark, out_dir)
     state = ScrapeState(spark, filesystem.join(folder, "state"))
     state.ledger.start_from(read_table(spark, data_dir, "run_ledger"))

@@ -1,12 +1,15 @@
 """What the recorded exchanges tell about the site: health, redirects and pages not yet listed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.operators import discovery, site_health, sketches
 from placeharvest.operators.links import cut_into_lists
+from placeharvest.operators.list_cleaning import revise_links
 from placeharvest.queries.ledger import LINKS_PER_LIST
 from placeharvest.queries.links import valid_links
+from placeharvest.schemas import ROW_KEY
 from placeharvest.sources.link_files import write_link_files
 from placeharvest.sources.tables import read_for_parsing, read_table
 
@@ -26,11 +29,25 @@ def host_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_health.host_outages(_responses(spark, data_dir))
 
 
+def links_hit_by_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs that were last tried while their host was down, and so deserve another try."""
+    return site_health.urls_hit_by_outages(_responses(spark, data_dir))
+
+
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end of each moved URL's redirects, for updating link lists and exposing loops."""
     return site_health.resolve_redirects(_responses(spark, data_dir))
 
 
+def clean_link_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write lists with each living page once, at its present URL, and return each row's fate."""
+    revised = revise_links(valid_links(spark, data_dir), _responses(spark, data_dir))
+    kept = revised.select(*ROW_KEY, F.col("new_link").alias("link")).dropna()
+    lists = cut_into_lists(kept, ROW_KEY, LINKS_PER_LIST)
+    write_link_files(lists, cluster.output_folder(spark, out_dir))
+    return revised
+
+
 def discover_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the unlisted URLs that stored pages link to as link lists, and return them."""
     listed, logged = (read_table(spark, data_dir, name) for name in ("link_rows", "run_ledger"))
@@ -51,7 +68,9 @@ def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.crawl_depth(valid_links(spark, data_dir), links, _responses(spark, data_dir))
 
 
-def approx_distinct_urls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_distinct_urls(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write a mergeable summary of URLs per host and day, and return the estimates from it."""
     summaries = sketches.url_sketches(_responses(spark, data_dir))
     stored = cluster.write_table(summaries, cluster.output_folder(spark, out_dir))

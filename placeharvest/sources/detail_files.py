@@ -61,7 +61,8 @@ def detail_file_ends(files: DataFrame) -> DataFrame:
     """Where to go on in detail files. A quote left open is closed, or it would swallow the rest."""
     cut_off = CsvFiles(files).facts().select("file", "open_quote")
     seam = F.when(F.col("open_quote"), f'"{LINE_END}').otherwise(F.col("seam"))
-    return file_ends(files, LINE_END).join(cut_off, "file").withColumn("seam", seam).drop("open_quote")
+    ends = file_ends(files, LINE_END).join(cut_off, "file")
+    return ends.withColumn("seam", seam).drop("open_quote")
 
 
 def read_details(manifest: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ REJECTED = "kind string, path string, reason string"
 class LinkFiles:
     """The link rows and the unusable files among the result of ``scan_files``."""
 
-    def __init__(self, files: DataFrame, roots: Iterable[str | None] = (), column: str = LINK_COLUMN):
+    def __init__(
+        self, files: DataFrame, roots: Iterable[str | None] = (), column: str = LINK_COLUMN
+    ):
         self.files = files
         self._roots, self._column = list(roots), column
         self._csv = CsvFiles(files.withColumnRenamed("source_file", "file"))

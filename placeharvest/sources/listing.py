@@ -45,9 +45,8 @@ def scan_files(
         if unvisited.isEmpty():
             break
         folders = unvisited.repartition(cluster.task_count(spark), "location")
-    return reduce(DataFrame.unionByName, passes).select(
-        "source_file", base_name("source_file").alias("base_name"), "root_dir", "n_bytes", "location"
-    )
+    files = reduce(DataFrame.unionByName, passes).withColumn("base_name", base_name("source_file"))
+    return files.select("source_file", "base_name", "root_dir", "n_bytes", "location")
 
 
 def files_in(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ USER_AGENT = (
     "Chrome/89.0.4389.90 Safari/537.36"
 )
 
-_LINKS_PER_TASK_AND_COMMIT = 2_000
+_ROWS_PER_TASK_AND_COMMIT = 2_000
 _PAGES_PER_BATCH = 64
 _EXCHANGE = (
     "link string, attempts int, http_status int, error string, final_url string, body binary"
@@ -53,8 +53,8 @@ class LiveWeb:
     open_session: Callable[[], Any] = open_http_session
 
     @property
-    def links_per_commit(self) -> int:
-        return self.max_in_flight * _LINKS_PER_TASK_AND_COMMIT
+    def rows_per_commit(self) -> int:
+        return self.max_in_flight * _ROWS_PER_TASK_AND_COMMIT
 
     def fetch(self, links: DataFrame, attempts: range = FIRST_ATTEMPTS) -> Fetched:
         lane = [F.col("link")]

@@ -33,7 +33,7 @@ class RecordedWeb:
     later fetches. Bodies are read only by whoever uses the successful responses.
     """
 
-    links_per_commit = None
+    rows_per_commit = None
 
     def __init__(self, responses: DataFrame):
         self._responses = responses
@@ -86,17 +86,13 @@ def _outcomes(links: DataFrame, attempts: range, index: _Index) -> DataFrame:
     )
     is_endless = F.col("url").isNull()
     is_unknown = ~is_endless & F.col("answers").isNull()
+    http_status = F.when(is_unknown, status.NOT_FOUND).otherwise(F.col("answer.http_status"))
+    error = F.when(is_endless, "too many redirects").otherwise(F.col("answer.error"))
     answered = (
         skew_join(requests, index.answers, ["url"], "left")
         .withColumn("answer", _answer())
-        .select(
-            "link",
-            "attempts",
-            "url",
-            "answer.response_id",
-            F.coalesce(F.when(is_unknown, status.NOT_FOUND), "answer.http_status").alias("http_status"),
-            F.coalesce(F.when(is_endless, "too many redirects"), "answer.error").alias("error"),
-        )
+        .withColumns({"http_status": http_status, "error": error})
+        .select("link", "attempts", "url", "answer.response_id", "http_status", "error")
     )
     deciding = answered.where(status.has_page() | (F.col("attempts") == attempts[-1]))
     return (

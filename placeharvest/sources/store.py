@@ -1,13 +1,16 @@
 """Parquet tables that a stop can't leave half-written.
 
 Every write goes to a new subfolder, and counts only once an empty file of the same name has
-appeared in ``_commits``. No folder is overwritten or renamed, so this also holds on object stores.
-A table has one writer at a time.
+appeared in ``_commits``. The name gives the range of versions that the folder holds, and it
+supersedes all folders within that range. No folder is overwritten, renamed or deleted, so this
+also holds on object stores. A table has one writer at a time.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,89 +21,106 @@ from placeharvest import cluster
 from placeharvest.operators.skew import greatest_per_key
 from placeharvest.sources import filesystem
 
-# Readers list and open every live commit, so long-running writers merge them at this many.
-MAX_LIVE_COMMITS = 64
+# This many commits of one size class are merged into one of the next. So even an endless stream
+# leaves few folders to read, and rewrites each row only a logarithmic number of times.
+COMMITS_PER_MERGE = 16
 
-_APPEND, _SNAPSHOT = "append", "snapshot"
-_COMMIT_NAME = re.compile(rf"([0-9]+)-({_APPEND}|{_SNAPSHOT})-[0-9a-f]+")
+_COMMIT_NAME = re.compile(r"([0-9]+)-([0-9]+)-[0-9a-f]+")
 
 
 class _Commit(NamedTuple):
-    version: int
-    kind: str
+    first: int
+    last: int
     name: str
 
+    @property
+    def size_class(self) -> int:
+        return round(math.log(self.last - self.first + 1, COMMITS_PER_MERGE))
+
 
 class Table:
-    """A table that is its last snapshot plus everything appended since."""
+    """Writers may choose rising ``version`` numbers, to tell later what they have committed."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.location = filesystem.qualify(spark, path)
-        self._ddl = schema
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
 
     def version(self) -> int:
         """The number of the last commit, or 0 if there is none."""
-        return max((commit.version for commit in self._commits()), default=0)
+        return max((commit.last for commit in self._live_commits()), default=0)
 
     def read(self, after_version: int = 0) -> DataFrame:
-        """The rows as of now; later commits don't change the DataFrame."""
-        return self._read([c.name for c in self._live_commits() if c.version > after_version])
+        """The rows as of now. ``after_version`` skips the folders that hold only older rows."""
+        return self._read([c.name for c in self._live_commits() if c.last > after_version])
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add all of ``rows`` or none, and return them read back. Absent columns are null."""
-        return self._commit(rows, _APPEND, version)
+        version = self._next_version(version)
+        written = self._commit(self._stamped(rows, version), version, version)
+        self._merge_small_commits()
+        return written
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its whole content."""
-        return self._commit(rows, _SNAPSHOT, version)
-
-    def compact_if_fragmented(self) -> None:
-        """Merge the live commits into one, under the same version, once there are many."""
-        if len(self._live_commits()) > MAX_LIVE_COMMITS:
-            self.replace(self.read(), self.version())
+        version = self._next_version(version)
+        return self._commit(self._stamped(rows, version), 1, version)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which an operator may delete when no job is running."""
         in_use = {commit.name for commit in self._live_commits()}
         names = {entry.name for entry in filesystem.list_folder(self.location)} - in_use
-        return sorted(filesystem.join(self.location, n) for n in names if _COMMIT_NAME.fullmatch(n))
-
-    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
-        version = version or self.version() + 1
-        name = f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows = self._stamped(rows, version)
-        absent = dict.fromkeys(set(self._schema.names) - set(rows.columns), F.lit(None))
-        rows.withColumns(absent).to(self._schema).write.parquet(filesystem.join(self.location, name))
+        return sorted(self._at(name) for name in names if _COMMIT_NAME.fullmatch(name))
+
+    def _next_version(self, wanted: int | None) -> int:
+        current = self.version()
+        if wanted is not None and wanted <= current:
+            raise ValueError(f"{self.location} is already at version {current}")
+        return wanted or current + 1
+
+    def _merge_small_commits(self) -> None:
+        newest, *older = reversed(self._live_commits())
+        alike = [newest, *takewhile(lambda commit: commit.size_class <= newest.size_class, older)]
+        if len(alike) >= COMMITS_PER_MERGE:
+            rows = self._stamped(self._read([commit.name for commit in alike]), newest.last)
+            self._commit(rows, alike[-1].first, newest.last)
+            self._merge_small_commits()
+
+    def _commit(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+        name = f"{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
+        schema = StructType.fromDDL(self._schema)
+        absent = dict.fromkeys(set(schema.names) - set(rows.columns), F.lit(None))
+        rows.withColumns(absent).to(schema).write.parquet(self._at(name))
         self._mark_committed(name)
         return self._read([name])
 
     def _mark_committed(self, name: str) -> None:
-        filesystem.write_bytes(filesystem.join(self.location, "_commits", name), b"")
+        filesystem.write_bytes(self._at("_commits", name), b"")
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows
 
     def _read(self, names: list[str]) -> DataFrame:
         if not names:
-            return cluster.local_table(self.spark, [], self._ddl)
-        folders = [filesystem.join(self.location, name) for name in names]
-        return cluster.read_parquet(self.spark, self._schema, *folders)
+            return cluster.local_table(self.spark, [], self._schema)
+        return cluster.read_parquet(self.spark, self._schema, *map(self._at, names))
 
-    def _commits(self) -> list[_Commit]:
-        entries = filesystem.list_folder(filesystem.join(self.location, "_commits"))
+    def _live_commits(self) -> list[_Commit]:
+        entries = filesystem.list_folder(self._at("_commits"))
         names = filter(None, (_COMMIT_NAME.fullmatch(entry.name) for entry in entries))
-        return sorted(_Commit(int(name[1]), name[2], name[0]) for name in names)
+        commits = [_Commit(int(name[1]), int(name[2]), name[0]) for name in names]
+        live: list[_Commit] = []
+        for commit in sorted(commits, key=lambda commit: (commit.first, -commit.last)):
+            if not live or commit.first > live[-1].last:
+                live.append(commit)
+        return live
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = (index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT)
-        return commits[max(snapshots, default=0) :]
+    def _at(self, *names: str) -> str:
+        return filesystem.join(self.location, *names)
 
 
 class KeyedTable(Table):
-    """A table with one row per key, in which an appended row supersedes the key's earlier one.
+    """A table with one row per key, in which a new row supersedes the key's earlier one.
 
     A write costs only as much as it changes. Readers pick each key's latest row.
     """
@@ -110,20 +130,18 @@ class KeyedTable(Table):
         self._keys = list(keys)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        written = self.append(rows, version)
-        self.compact_if_fragmented()
-        return written.drop("_version")
-
-    def read(self, after_version: int = 0) -> DataFrame:
-        return self._latest(super().read(after_version))
+        """Insert or update ``rows``, which have distinct keys, and return them read back."""
+        return self.append(rows, version)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose keys occur in ``wanted``, which are all that gets shuffled."""
-        keys = wanted.select(*self._keys)
-        return self._latest(super().read().join(keys, self._keys, "left_semi"))
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        if len(self._live_commits()) > 1:
+        """The rows whose keys occur in ``wanted``. Others are dropped before picking the latest."""
+        return self._read([commit.name for commit in self._live_commits()], wanted)
+
+    def _read(self, names: list[str], wanted: DataFrame | None = None) -> DataFrame:
+        rows = super()._read(names)
+        if wanted is not None:
+            rows = rows.join(wanted.select(*self._keys).distinct(), self._keys, "left_semi")
+        if len(names) > 1:
             rows = greatest_per_key(rows, self._keys, ["_version"])
         return rows.drop("_version")
 

@@ -24,7 +24,7 @@ class Fetched(NamedTuple):
 
 class Web(Protocol):
     @property
-    def links_per_commit(self) -> int | None:
+    def rows_per_commit(self) -> int | None:
         """How much work a stop may cost, or None if all of it is cheap to do again."""
 
     def fetch(self, links: DataFrame, attempts: range = FIRST_ATTEMPTS) -> Fetched:

@@ -44,7 +44,6 @@ class PlaceChanges:
     def _apply(self, visits: DataFrame, version: int) -> None:
         if self._visits.version() < version:
             self._visits.append(visits.distinct(), version)
-            self._visits.compact_if_fragmented()
         if self._changes.version() < version:
             compared = with_previous(self._around(visits), ["url"], VISIT_ORDER, ["poi"])
             later = compared.where(F.col("previous").isNotNull())

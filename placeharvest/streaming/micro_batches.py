@@ -1,6 +1,7 @@
 """Read folders of Parquet files as streams, and hand micro-batches to batch code."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,14 @@ from placeharvest.sources import filesystem
 
 MAX_FILES_PER_BATCH = 10_000
 
+# No stream here drops a row for being late, so state grows with the input and belongs on disk.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, path: str, table: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
@@ -48,10 +57,24 @@ def start(
             apply_batch(cluster.read_parquet(spark, batch.schema, location), batch_id + 1)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", filesystem.join(state_location, "checkpoint"))
-        .trigger(**trigger)
-        .foreachBatch(handle)
-        .start()
-    )
+    with _state_off_the_heap(spark):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", filesystem.join(state_location, "checkpoint"))
+            .trigger(**trigger)
+            .foreachBatch(handle)
+            .start()
+        )
+
+
+@contextmanager
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """Apply ``_STATE_STORE`` to queries started meanwhile, where the session has no preference."""
+    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_STORE[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -21,12 +21,13 @@ _ARRIVALS_PER_NOTICE = 10_000
 _NOTICES_PER_BATCH = 100
 
 
-def scrape_queue(scraper: Scraper, link_rows: DataFrame, every: str | None = None) -> StreamingQuery:
+def scrape_queue(
+    scraper: Scraper, link_rows: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Enter a stream of link rows in the ledger. ``scraper.publish()`` exports them."""
 
     def attempt(rows: DataFrame, _version: int) -> None:
         scraper.attempt_pending(rows)
-        scraper.state.ledger.compact_if_fragmented()
 
     location = filesystem.join(scraper.state.location, "queue")
     return micro_batches.start(link_rows, attempt, location, every)
@@ -67,7 +68,5 @@ class ArrivingFiles:
         if files.isEmpty():
             return
         lists, rejected = LinkFiles(files), self._scraper.state.rejected_inputs
-        rejected.append(lists.rejected_inputs().join(rejected.read(), ["kind", "path"], "left_anti"))
+        rejected.append(lists.rejected_inputs().join(rejected.read(), "path", "left_anti"))
         self._scraper.scrape_links(lists.load())
-        for table in (rejected, self._scraper.state.ledger):
-            table.compact_if_fragmented()

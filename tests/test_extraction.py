@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from placeharvest.cluster import local_table
 from placeharvest.functions import xpath
-from placeharvest.functions.markup import repair_html, well_formed
+from placeharvest.functions.markup import Parts, repair_html, well_formed
 from placeharvest.functions.places import place_fields
 from placeharvest.functions.text import WHITE_SPACE
 from placeharvest.operators import extraction
@@ -20,7 +20,7 @@ from placeharvest.queries import pages as page_queries
 from tests.support.frames import assert_rows, plan_of, rows
 from tests.support.odd_tables import place_page
 
-RECORD = ("苹果 & 树", "芜湖", "镜湖区", "长街 1 号", "0553-1", "摄影")
+RECORD = ("枫叶 & 石", "东城", "南区", "长街 1 号", "0001-2", "茶饮")
 PAGE = place_page(*RECORD)
 
 FRAGMENTS = [
@@ -84,19 +84,27 @@ def test_repair(html, xml):
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join))
 def test_any_text_is_repaired_to_well_formed_xml(html):
-    for only in (None, "<(?:li|br|title)[ >]"):
+    for only in (None, Parts("<(?:li|br|title)[ >]"), Parts("<div", "<[pb]")):
         assert ElementTree.fromstring(well_formed(html, only)).tag == "html"
 
 
 def test_leaving_out_unreachable_parts_changes_no_match(spark):
     dice = random.Random(0)
-    soups = ["".join(dice.choices(FRAGMENTS[:16] * 3 + FRAGMENTS[-12:] * 3 + FRAGMENTS, k=50)) for _ in range(600)]
-    paths = ["//div[@class='k']//li[2]/text()", "//ul/li[last()]/text()[1]", "//a/@href", "//b/text()"]
+    fragments = FRAGMENTS + [tag for tag in FRAGMENTS if tag.strip("</")[:1] in set("dulpbA")] * 6
+    soups = ["".join(dice.choices(fragments, k=60)) for _ in range(1_500)]
+    paths = [
+        "//div[@class='k']//li[2]/text()",
+        "//ul[contains(@class, 'k')]/li[last()]/text()[1]",
+        "//a/@href",
+        "//b[text()]/text()",
+        "//li/following-sibling::li[1]//text()",
+        "//p[text()]/following-sibling::*[2]/text()",
+    ]
     pairs = [
         F.struct(
-            xpath.all_matches(repair_html("html", xpath.reachable_elements([path])), path),
+            xpath.all_matches(repair_html("html", xpath.reachable_parts([path])), path),
             F.xpath(repair_html("html"), F.lit(path)),
-            xpath.first_matches(repair_html("html", xpath.reachable_elements(paths)), paths)[index],
+            xpath.first_matches(repair_html("html", xpath.reachable_parts(paths)), paths)[index],
         )
         for index, path in enumerate(paths)
     ]
@@ -109,10 +117,10 @@ def test_leaving_out_unreachable_parts_changes_no_match(spark):
 @pytest.mark.parametrize(
     "path",
     ["//li[2]/text()", "//a/../text()", "//a/b[//c]/text()", "/html/p/text()", "//html/text()",
-     "//dt/following-sibling::dd/text()", "//a/text() | //b/text()"],
+     "//dt/preceding-sibling::dd/text()", "//a/text() | //b/text()"],
 )
 def test_paths_that_look_around_get_the_whole_page(path):
-    assert xpath.reachable_elements(["//h1/text()", path]) is None
+    assert xpath.reachable_parts(["//h1/text()", path]) is None
 
 
 def test_extreme_pages_fail_no_job_and_are_read_to_the_end(spark):
@@ -144,6 +152,7 @@ def test_more_fields_than_one_expression_can_hold(spark):
             "//a[", "//a/txt()", "//a[$x]/text()", "//x:a/text()", "//a[current()]/text()",
             "//a[lower-case(.)]/text()", "//a[@b='c]/text()", "//a/text()/", "/ /a/text()",
             "//a[count(1)]/text()", "//a[@b and sum('c')]/text()", "//a/text(), //b/text()",
+            "//a[@b=‘c’]/text()", "\u3000//a/text()",
         ],
         "not_text": [
             "//h1", "count(//a/@href)", "'text()'", "//a/text() | //b", "//a/@href/..", "//text",

@@ -24,7 +24,9 @@ def any_block_size(request, monkeypatch):
 
 
 @pytest.mark.parametrize("entries_per_task", [1, listing.ENTRIES_PER_TASK])
-def test_every_file_is_listed_once_under_its_longest_root(spark, tmp_path, monkeypatch, entries_per_task):
+def test_every_file_is_listed_once_under_its_longest_root(
+    spark, tmp_path, monkeypatch, entries_per_task
+):
     monkeypatch.setattr(listing, "ENTRIES_PER_TASK", entries_per_task)
     roots_of = {"a/_x": "a", "a/.b/k=1/[*] +%20:北": "a", "a/c/d/x": "a/c", "e/f/x": "e/f"}
     write_tree(tmp_path, dict.fromkeys([*roots_of, "ab/x"], ""))

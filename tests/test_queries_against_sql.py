@@ -28,6 +28,7 @@ QUERIES = [
     web.dead_links,
     web.retry_yield,
     web.host_outages,
+    web.links_hit_by_outages,
     web.resolve_redirects,
 ]
 

@@ -56,6 +56,17 @@ def test_neighbours_are_found_across_slices(series):
     assert_rows(following, [pair for own in times for pair in zip(own[1:], own[2:])])
 
 
+def test_the_last_mark_is_carried_across_slices(series):
+    table, groups = series
+    marks = table.where("at % 90 = 3").selectExpr("key", "at", "at AS mark")
+    expected = [
+        (*row, max((at for _, at, _ in group if at % 90 == 3 and at <= row[1]), default=None))
+        for group in groups
+        for row in group
+    ]
+    assert_rows(ordering.as_of_join(table, marks, ["key"], ["at"], "mark"), expected)
+
+
 def test_stretches_span_slices(series):
     table, groups = series
     expected = []

@@ -64,7 +64,7 @@ def test_stops_lose_and_double_nothing(new_scraper, site, tmp_path, monkeypatch)
     write_tree(tmp_path, {"in/x": link_list(*names)})
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_in_second_ledger_commit(patch)
-        new_scraper(links_per_commit=8).scrape_folders(["in"], tmp_path)
+        new_scraper(rows_per_commit=8).scrape_folders(["in"], tmp_path)
     committed = [name for (name,) in rows(new_scraper().state.ledger.read().select("poi.name"))]
     assert 0 < len(committed) < site.counts().total() < len(names)
 
@@ -96,7 +96,7 @@ def test_resuming_from_logs_extends_files_once_despite_stops(spark, site, tmp_pa
         "out/detail_z": "",
     }
     write_tree(tmp_path, files)
-    monkeypatch.setattr(type(site.web()), "links_per_commit", 4)
+    monkeypatch.setattr(type(site.web()), "rows_per_commit", 4)
 
     def resume():
         state = ScrapeState(spark, tmp_path / "state")

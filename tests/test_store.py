@@ -38,13 +38,17 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(spark, tmp_path):
     assert_rows(before, [(0,), (1,)])
 
 
-def test_upserts_keep_the_latest_row_and_are_merged_when_many(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_LIVE_COMMITS", 2)
-    table = store.KeyedTable(spark, tmp_path, "key string, value int", ["key"])
-    for value, keys in enumerate([["a", "b", None], ["b"], [None, "c"], ["c"]]):
-        table.upsert(cluster.local_table(spark, [(key, value) for key in keys], "key string, value int"))
-    assert_rows(table.read(), [("a", 0), ("b", 1), (None, 2), ("c", 3)])
-    assert (table.version(), len(table.unused_folders())) == (4, 3)
+def test_upserts_keep_the_latest_row_and_are_merged_by_size_class(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMMITS_PER_MERGE", 2)
+    schema = "key string, value int"
+    table = store.KeyedTable(spark, tmp_path, schema, ["key"])
+    for value, keys in enumerate([["a", "b", None], ["b"], [None, "c"], ["c"], ["d"], ["b"]]):
+        table.upsert(cluster.local_table(spark, [(key, value) for key in keys], schema))
+    assert_rows(table.read(), [("a", 0), ("b", 5), (None, 2), ("c", 3), ("d", 4)])
+    assert_rows(table.read(after_version=4), [("b", 5), ("d", 4)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    with pytest.raises(ValueError, match="version 6"):
+        table.upsert(table.read(), version=6)
 
 
 def test_compaction_changes_no_answer_and_keeps_counting(spark, tmp_path, data_root):

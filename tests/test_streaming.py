@@ -84,7 +84,9 @@ def test_queued_rows_are_attempted_once(scraper, site, deliver, with_replay):
     assert site.counts() == dict(a=1, b=3, c=1)
 
 
-def test_arriving_files_are_read_once_whatever_their_name_or_age(scraper, site, tmp_path, with_replay):
+def test_arriving_files_are_read_once_whatever_their_name_or_age(
+    scraper, site, tmp_path, with_replay
+):
     arrivals = ArrivingFiles(scraper, ["in"], tmp_path)
     write_tree(tmp_path, {"in/_x": link_list("a", "b"), "in/empty": ""})
     arrivals.announce()
@@ -123,7 +125,9 @@ def test_a_late_visit_corrects_and_withdraws_changes(spark, tmp_path, deliver, w
 
 
 @pytest.mark.parametrize("max_lateness, first_hour", [(None, (3, 1, 1, 1, 20)), ("7 days", (1, 1, 0, 0, 10))])
-def test_late_responses_count_in_their_hour(spark, tmp_path, deliver, with_replay, max_lateness, first_hour):
+def test_late_responses_count_in_their_hour(
+    spark, tmp_path, deliver, with_replay, max_lateness, first_hour
+):
     job = HostHealth(spark, tmp_path / "state", max_lateness)
     first = [visit(1, 0), visit(9, 90)]
     with_replay(job.start, deliver("http_responses", *first))
