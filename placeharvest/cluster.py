@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         context.setCheckpointDir(configured)
         _applied_settings[context] = configured
     elif context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="placeharvest-"))
     return context.getCheckpointDir()
@@ -105,9 +105,11 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a stage whose rows are small but costly, such as names of files."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """How many tasks to give a stage that adaptive execution can't size, such as reading files."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_one_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
@@ -144,5 +146,9 @@ def map_rows(
     return rows.mapInArrow(run, struct)
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _record_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(list(schema))))

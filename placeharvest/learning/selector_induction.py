@@ -22,13 +22,15 @@ from placeharvest.schemas import PLACE_FIELDS
 
 CANDIDATES_PER_FIELD = 3
 
-_CANDIDATE = "selector_id bigint, field string, xpath string, n_votes bigint"
+_CANDIDATE = "selector_id bigint, field string, xpath string"
 
 
 def learn_selectors(pages: DataFrame, records: DataFrame) -> DataFrame:
-    """Rows for a selector table, best ``priority`` first, with their support and accuracy.
+    """Rows for a selector table, with ``priority`` 1 for the path that is right most often.
 
     ``pages`` needs ``response_id`` and ``url``; ``records`` has one flat record per ``link``.
+    ``agreement`` is the share of a path's values that equal the known one. Places change, so
+    even the right path stays below 1.
     """
     examples = cluster.stash(_missed_pages(pages, records))
     candidates = _best_supported(examples.where(~F.col("held_out")))
@@ -36,23 +38,24 @@ def learn_selectors(pages: DataFrame, records: DataFrame) -> DataFrame:
     found = xpath.first_matches(F.col("xml"), [candidate[2] for candidate in candidates])
     expected = F.try_element_at("known", F.get(fields, "index"))
     is_right = (strip("value") == expected).cast("int")
-    accuracy = (
+    in_training = F.when(~F.col("held_out"), is_right)
+    scores = (
         examples.select("held_out", "known", F.posexplode(found).alias("index", "value"))
-        .where(expected != "")
+        .where((expected != "") & (strip("value") != ""))
         .groupBy((F.col("index") + 1).cast("bigint").alias("selector_id"))
         .agg(
-            F.avg(F.when(~F.col("held_out"), is_right)).alias("accuracy"),
+            F.sum(in_training).alias("n_agreeing"),
+            F.avg(in_training).alias("agreement"),
             F.count_if(F.col("held_out")).alias("n_held_out"),
-            F.avg(F.when(F.col("held_out"), is_right)).alias("held_out_accuracy"),
+            F.avg(F.when(F.col("held_out"), is_right)).alias("held_out_agreement"),
         )
     )
-    best_first = Window.partitionBy("field").orderBy(F.desc("accuracy"), "selector_id")
+    best_first = Window.partitionBy("field").orderBy(F.desc("n_agreeing"), "selector_id")
     return (
         cluster.local_table(pages.sparkSession, candidates, _CANDIDATE)
-        .join(accuracy, "selector_id")
-        .where(F.col("accuracy") > 0)
+        .join(scores.where(F.col("n_agreeing") > 0), "selector_id")
         .withColumn("priority", F.row_number().over(best_first))
-        .select("selector_id", "field", "priority", "xpath", "n_votes", *accuracy.columns[1:])
+        .select("selector_id", "field", "priority", "xpath", *scores.columns[1:])
     )
 
 
@@ -83,7 +86,7 @@ def _best_supported(examples: DataFrame) -> list[tuple]:
     )
     leaders.sort(key=lambda row: (PLACE_FIELDS.index(row.field), row.rank))
     usable = [row for row in leaders if judge_path(examples.sparkSession, row.xpath) == USABLE]
-    return [(number, row.field, row.xpath, row["count"]) for number, row in enumerate(usable, 1)]
+    return [(number, row.field, row.xpath) for number, row in enumerate(usable, 1)]
 
 
 def _vote(examples: Iterator[dict]) -> Iterator[tuple]:

@@ -11,7 +11,7 @@ from placeharvest.functions.places import filled_field_count, phone_numbers
 from placeharvest.functions.text import character_grams, fold
 from placeharvest.operators.graphs import connected_components
 from placeharvest.operators.similarity import similar_sets
-from placeharvest.operators.skew import fan_out_join, least_per_key, skew_join
+from placeharvest.operators.skew import fan_out_join, least_per_key, skew_join, with_key_totals
 from placeharvest.schemas import PLACE_FIELDS
 
 
@@ -74,11 +74,10 @@ def cluster_places(records: DataFrame) -> DataFrame:
     )
     keyed = (
         places.where(F.col("city") != "")
-        .select("link", "city", F.explode(traits).alias("traits"))
+        .select(F.col("link").alias("source"), "city", F.explode(traits).alias("traits"))
         .where(F.size(F.array_remove("traits", "")) == 2)
     )
-    hubs = keyed.groupBy("city", "traits").agg(F.min("link").alias("target"))
-    edges = skew_join(keyed, hubs, ["city", "traits"]).withColumnRenamed("link", "source")
+    edges = with_key_totals(keyed, ["city", "traits"], target=F.min("source"))
     merged = connected_components(edges).toDF("link", "cluster_link")
     sizes = merged.groupBy("cluster_link").agg((F.count("*") + 1).alias("cluster_size"))
     labelled = places.select("link").join(merged, "link", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placeharvest import cluster
 from placeharvest.functions.urls import canonical_url, is_valid_link, url_host
 from placeharvest.operators.ordering import stretches, with_position
-from placeharvest.operators.skew import skew_join
+from placeharvest.operators.skew import with_key_totals
 from placeharvest.schemas import ROW_KEY
 
 
@@ -56,9 +56,8 @@ def canonical_links(links: DataFrame) -> DataFrame:
     parts = url_host("link").alias("host"), canonical_url("link").alias("canonical")
     rows = cluster.checkpoint(links.select(*ROW_KEY, *parts))
     key = F.struct(*ROW_KEY)
-    firsts = rows.groupBy("canonical").agg(F.min(key).alias("first"))
     is_first = key.eqNullSafe(F.col("first")).alias("is_first")
-    return skew_join(rows, firsts, ["canonical"], "left").select(*rows.columns, is_first)
+    return with_key_totals(rows, ["canonical"], first=F.min(key)).select(*rows.columns, is_first)
 
 
 def plan_waves(pending: DataFrame, per_host: int = 3) -> DataFrame:

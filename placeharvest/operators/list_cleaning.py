@@ -7,7 +7,7 @@ from placeharvest import cluster
 from placeharvest.functions.status import GONE_STATUSES
 from placeharvest.functions.urls import canonical_url
 from placeharvest.operators.site_health import dead_links, resolve_redirects
-from placeharvest.operators.skew import skew_join
+from placeharvest.operators.skew import skew_join, with_key_totals
 from placeharvest.schemas import ROW_KEY
 
 _FRONT_PAGE = r"\Ahttps?://[^/]+/\z"
@@ -41,9 +41,8 @@ def revise_links(links: DataFrame, responses: DataFrame) -> DataFrame:
         .select(*ROW_KEY, "link", "verdict", F.when(is_alive, target).alias("new_link"))
     )
     key = F.struct(*ROW_KEY)
-    firsts = judged.groupBy("new_link").agg(F.min(key).alias("first"))
     is_duplicate = key != F.col("first")
-    return skew_join(judged, firsts, ["new_link"], "left").select(
+    return with_key_totals(judged, ["new_link"], first=F.min(key)).select(
         *ROW_KEY,
         "link",
         F.when(is_duplicate, "duplicate").otherwise(F.col("verdict")).alias("verdict"),

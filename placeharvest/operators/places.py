@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placeharvest import cluster
 from placeharvest.functions.places import categories, phone_numbers
 from placeharvest.functions.text import REPLACEMENT_CHARACTER
-from placeharvest.operators.skew import skew_join
+from placeharvest.operators.skew import with_key_totals
 from placeharvest.schemas import PLACE_FIELDS
 
 
@@ -33,8 +33,7 @@ def split_phones(records: DataFrame) -> DataFrame:
     """A row per link and single ``phone``, with the number of links that share it."""
     numbers = F.posexplode(phone_numbers("phone_number")).alias("position", "phone")
     phones = cluster.checkpoint(records.select("link", numbers))
-    sharing = phones.groupBy("phone").agg(F.count("*").alias("n_links"))
-    return skew_join(phones, sharing, ["phone"]).select(
+    return with_key_totals(phones, ["phone"], n_links=F.count("*")).select(
         "link", "phone", (F.col("position") + 1).alias("position"), "n_links"
     )
 

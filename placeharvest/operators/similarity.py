@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
-from placeharvest.operators.skew import fan_out_join, skew_join
+from placeharvest.operators.skew import fan_out_join, skew_join, with_key_totals
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -46,11 +46,10 @@ def _leading_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's rarest tokens, with ``rest``, the number of its tokens from that one on."""
     members = sets.select("id", "block", F.explode("tokens").alias("value"))
     members = members.select("id", F.xxhash64("block", "value").alias("token"))
-    frequencies = members.groupBy("token").agg(F.count("*").alias("frequency"))
     own_set = Window.partitionBy("id")
     commonest_first = own_set.orderBy(F.desc("frequency"), F.desc("token"))
     return (
-        skew_join(members, frequencies, ["token"])
+        with_key_totals(members, ["token"], frequency=F.count("*"))
         .withColumn("rest", F.row_number().over(commonest_first))
         .withColumn("size", F.count("*").over(own_set))
         .where((F.col("frequency") > 1) & _reaches(F.col("rest"), F.col("size"), threshold))

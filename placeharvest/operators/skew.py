@@ -27,6 +27,15 @@ def least_per_key(
     return _pick(F.min_by, rows, keys, order, totals)
 
 
+def with_key_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates over each row's key, as a window would, but with no task per key.
+
+    ``rows`` is read twice, so it should be stored. Rows with a null key get null totals.
+    """
+    per_key = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return skew_join(rows, per_key, keys, "left")
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

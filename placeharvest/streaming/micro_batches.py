@@ -57,7 +57,7 @@ def start(
             apply_batch(cluster.read_parquet(spark, batch.schema, location), batch_id + 1)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_off_the_heap(spark):
+    with _state_settings(spark):
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", filesystem.join(state_location, "checkpoint"))
@@ -68,13 +68,18 @@ def start(
 
 
 @contextmanager
-def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
-    """Apply ``_STATE_STORE`` to queries started meanwhile, where the session has no preference."""
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE[key])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Size and place the state of a query that is started meanwhile, which copies the settings."""
+    partitions = "spark.sql.shuffle.partitions"
+    earlier = {key: spark.conf.get(key, None) for key in (*_STATE_STORE, partitions)}
+    spark.conf.set(partitions, cluster.task_count(spark))
+    for key, default in _STATE_STORE.items():
+        spark.conf.set(key, earlier[key] or default)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

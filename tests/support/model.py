@@ -60,7 +60,9 @@ def first_match(html: str, path: str) -> str:
 @cache
 def place(html: str) -> tuple:
     fields = {field: first_match(html, path) for field, path in PLACE_PATHS.items()}
-    return tuple("" if (f, value) == ("phone_number", "无，") else value for f, value in fields.items())
+    return tuple(
+        "" if (f, value) == ("phone_number", "无，") else value for f, value in fields.items()
+    )
 
 
 def record_of(outcome: Outcome) -> tuple:
@@ -136,7 +138,9 @@ class Model:
     def records(self) -> list[Record]:
         """The newest record of each link."""
         newest = {}
-        for entry in sorted(self.current_entries.values(), key=lambda e: (e.run_id, e.logged_at, e[:2])):
+        for entry in sorted(
+            self.current_entries.values(), key=lambda e: (e.run_id, e.logged_at, e[:2])
+        ):
             if entry.status == "ok":
                 values = {**(entry.poi or {}), **((entry.poi or {}).get("address") or {})}
                 if (values.get("phone_number") or "").strip() == "无，":
@@ -147,7 +151,9 @@ class Model:
 
     @cached_property
     def responses(self) -> list:
-        return sorted(set(self.table("http_responses")), key=lambda r: (r.fetched_at, r.response_id))
+        return sorted(
+            set(self.table("http_responses")), key=lambda r: (r.fetched_at, r.response_id)
+        )
 
     @cached_property
     def pages(self) -> list:

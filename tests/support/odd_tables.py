@@ -1,4 +1,4 @@
-"""Small input tables full of ties, repeats, nulls and damage. All of it is made up for the tests."""
+"""Small input tables full of ties, repeats, nulls and damage, all made up for the tests."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -111,7 +111,13 @@ def _place(dice: random.Random) -> list[str]:
 
 
 def _body(dice: random.Random, url: str) -> bytes | None:
-    hrefs = [f"../p/{dice.randrange(90)}", f" /new/{dice.randrange(9)}#x", "?a=1,2", "#", "mailto:x"]
+    hrefs = [
+        f"../p/{dice.randrange(90)}",
+        f" /new/{dice.randrange(9)}#x",
+        "?a=1,2",
+        "#",
+        "mailto:x",
+    ]
     anchors = "".join(f'<a href="{href}">more</a>' for href in dice.sample(hrefs, 2))
     page = place_page(*_place(random.Random(f"{url}{dice.random() < 0.3}")), extra=anchors)
     damaged = [
@@ -160,7 +166,9 @@ def _ledger(dice: random.Random, link_rows: list[tuple], urls: list[str]) -> lis
     for source, row_no, link in rows:
         for run_id in dice.sample([1, 2, 5, 9], dice.randint(1, 3)):
             name, *address, phone, kind = (dice.choice([v] * 9 + [None]) for v in _place(dice))
-            poi = dice.choice([(name, tuple(address), phone, kind)] * 9 + [(name, None, None, kind), None])
+            poi = dice.choice(
+                [(name, tuple(address), phone, kind)] * 9 + [(name, None, None, kind), None]
+            )
             outcome = dice.choice(["ok", "ok", "ok", "failed", "OK"]), dice.choice([200, 404, None])
             logged_link = link if link and dice.random() < 0.9 else dice.choice(urls)
             details = dice.randint(1, 3), dice.choice([None, "timeout"]), poi, _moment(dice)
@@ -170,8 +178,12 @@ def _ledger(dice: random.Random, link_rows: list[tuple], urls: list[str]) -> lis
 
 def _files(dice: random.Random, links: list[str | None]) -> dict[str, list[tuple]]:
     def lines(count: int, end: str = "\n") -> str:
-        cells = ('"' + (link or "").replace('"', '""') + '"' for link in dice.choices(links, k=count))
-        return "".join(f"{n},{cell}{dice.choice(['', ',x', end + ' '])}{end}" for n, cell in enumerate(cells))
+        cells = (
+            '"' + (link or "").replace('"', '""') + '"' for link in dice.choices(links, k=count)
+        )
+        return "".join(
+            f"{n},{cell}{dice.choice(['', ',x', end + ' '])}{end}" for n, cell in enumerate(cells)
+        )
 
     lists = {
         "in/a.csv": "id,link\n" + lines(60),
@@ -187,7 +199,12 @@ def _files(dice: random.Random, links: list[str | None]) -> dict[str, list[tuple
         "inner/outside.csv": "id,link\n" + lines(3),
     }
     contents = {path: text.encode() for path, text in lists.items()} | {"in/deep/c": b"link\n\xff"}
-    logs = {"a.csv": "1\n1\r\n 9\xa0\n3\n007\r\n", "c": "4\n\n", "_b [1]+%20=.gz": "2\r5", "gone": ""}
+    logs = {
+        "a.csv": "1\n1\r\n 9\xa0\n3\n007\r\n",
+        "c": "4\n\n",
+        "_b [1]+%20=.gz": "2\r5",
+        "gone": "",
+    }
     details = {
         "detail_a.csv": f'\ufeff{HEADER}\r\n,,,,,\r\n\ufeff{HEADER}\r\na,"b\nc",NA,,无，,f\r\na,"b',
         "detail_c": "a,b\n\na,b,c,d,e,f,g\na,b,c,d,e,f",

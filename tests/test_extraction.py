@@ -25,8 +25,9 @@ PAGE = place_page(*RECORD)
 
 FRAGMENTS = [
     *"<div> </div> <ul> </ul> <li> </li> <p> </p> <table> <tr> <td> </table> <b> </b>".split(),
-    *"<br> <br/> <i/> <html> </html> <script> </script> <title> </title> <!-- --> <?x <o:p>".split(),
-    *"&amp &nbsp; &#0; &#13; &#xD800; &#99999999999; &bogus; ]]> < > \" ' = / a 甲 \x08 \uffff".split(),
+    *"<br> <br/> <i/> <html> </html> <script> </script> <title> </title> <o:p>".split(),
+    *"<!-- --> <?x ]]> < > \" ' = / a 甲 \x08 \uffff".split(),
+    *"&amp &nbsp; &#0; &#13; &#xD800; &#99999999999; &bogus;".split(),
     *("<div class='k'>", "<ul class=k>", "<A HREF='x' href=y @z 1=2 xmlns=u>", " ", "\r\n", "\x00"),
 ]
 
@@ -65,7 +66,10 @@ def test_place_fields_on_variants_of_the_layout(spark):
 @pytest.mark.parametrize(
     "html, xml",
     [
-        ("<ul><li>a<ul><li>b<li>c</ul><li>d", "<ul><li>a<ul><li>b</li><li>c</li></ul></li><li>d</li></ul>"),
+        (
+            "<ul><li>a<ul><li>b<li>c</ul><li>d",
+            "<ul><li>a<ul><li>b</li><li>c</li></ul></li><li>d</li></ul>",
+        ),
         ("<table><tr><td>a<td>b<tr>c", "<table><tr><td>a</td><td>b</td></tr><tr>c</tr></table>"),
         ("<p><b>a<p>b<div>c", "<p><b>a</b></p><p>b</p><div>c</div>"),
         ("<dl><dt>a<dd>b<dt>c", "<dl><dt>a</dt><dd>b</dd><dt>c</dt></dl>"),
@@ -116,8 +120,15 @@ def test_leaving_out_unreachable_parts_changes_no_match(spark):
 
 @pytest.mark.parametrize(
     "path",
-    ["//li[2]/text()", "//a/../text()", "//a/b[//c]/text()", "/html/p/text()", "//html/text()",
-     "//dt/preceding-sibling::dd/text()", "//a/text() | //b/text()"],
+    [
+        "//li[2]/text()",
+        "//a/../text()",
+        "//a/b[//c]/text()",
+        "/html/p/text()",
+        "//html/text()",
+        "//dt/preceding-sibling::dd/text()",
+        "//a/text() | //b/text()",
+    ],
 )
 def test_paths_that_look_around_get_the_whole_page(path):
     assert xpath.reachable_parts(["//h1/text()", path]) is None
@@ -133,7 +144,9 @@ def test_extreme_pages_fail_no_job_and_are_read_to_the_end(spark):
     ]
     table = pages_table(spark, [page + "<h1>end</h1>" for page in pages])
     for path in ("//h1/text()", "//*[name()='h1']/text()"):
-        assert_rows(extraction.extract_fields(table, {"h": path}).select("h"), [("end",)] * len(pages))
+        assert_rows(
+            extraction.extract_fields(table, {"h": path}).select("h"), [("end",)] * len(pages)
+        )
 
 
 def test_more_fields_than_one_expression_can_hold(spark):
@@ -149,18 +162,41 @@ def test_more_fields_than_one_expression_can_hold(spark):
     {
         "missing": [None, "", " \u3000"],
         "invalid": [
-            "//a[", "//a/txt()", "//a[$x]/text()", "//x:a/text()", "//a[current()]/text()",
-            "//a[lower-case(.)]/text()", "//a[@b='c]/text()", "//a/text()/", "/ /a/text()",
-            "//a[count(1)]/text()", "//a[@b and sum('c')]/text()", "//a/text(), //b/text()",
-            "//a[@b=‘c’]/text()", "\u3000//a/text()",
+            "//a[",
+            "//a/txt()",
+            "//a[$x]/text()",
+            "//x:a/text()",
+            "//a[current()]/text()",
+            "//a[lower-case(.)]/text()",
+            "//a[@b='c]/text()",
+            "//a/text()/",
+            "/ /a/text()",
+            "//a[count(1)]/text()",
+            "//a[@b and sum('c')]/text()",
+            "//a/text(), //b/text()",
+            "//a[@b=‘c’]/text()",
+            "\u3000//a/text()",
         ],
         "not_text": [
-            "//h1", "count(//a/@href)", "'text()'", "//a/text() | //b", "//a/@href/..", "//text",
-            "//a/text() = //b/text()", "//a/node()", "(//a)[1]/text()", "//a[text()]",
+            "//h1",
+            "count(//a/@href)",
+            "'text()'",
+            "//a/text() | //b",
+            "//a/@href/..",
+            "//text",
+            "//a/text() = //b/text()",
+            "//a/node()",
+            "(//a)[1]/text()",
+            "//a[text()]",
         ],
         "usable": [
-            "text()", " //a / @* ", "//a/attribute::href", "//a/text()|//b/@c", "//or[and or div]/@x",
-            "//a[@b='$x:y(|]']/descendant::text()[last()]", "//a[b[c and(d)]]/../text ( )",
+            "text()",
+            " //a / @* ",
+            "//a/attribute::href",
+            "//a/text()|//b/@c",
+            "//or[and or div]/@x",
+            "//a[@b='$x:y(|]']/descendant::text()[last()]",
+            "//a[b[c and(d)]]/../text ( )",
         ],
     }.items(),
 )
@@ -183,7 +219,9 @@ def test_stored_markup_gives_the_same_records_without_python(spark, data_root, t
 
 def test_only_status_200_is_decoded_and_bad_bytes_become_replacements(spark):
     dice = random.Random(0)
-    bodies = [bytes(dice.choices(b"a\x80\x9f\xa0\xbf\xc2\xe0\xed\xf0\xf4\xff", k=5)) for _ in range(500)]
+    bodies = [
+        bytes(dice.choices(b"a\x80\x9f\xa0\xbf\xc2\xe0\xed\xf0\xf4\xff", k=5)) for _ in range(500)
+    ]
     responses = [*((200, body) for body in bodies), (200, None), (204, b"a"), (None, b"a")]
     decoded = extraction.decode_pages(local_table(spark, responses, "http_status int, body binary"))
     expected = [(200, body.decode("utf-8", "replace")) for body in bodies]

@@ -39,7 +39,7 @@ def test_every_file_is_listed_once_under_its_longest_root(
 
 def test_links_are_found_by_name_and_every_record_takes_a_number(spark, tmp_path):
     lists = {
-        "north/a.csv": 'id,link,note\n1,u1,plain\n2,,none\n\n3,"   ",\n4,NA\n5,"u,5","two\nlines"\n6',
+        "north/a.csv": 'id,link,note\n1,u1,x\n2,,x\n\n3,"   ",\n4,NA\n5,"u,5","two\nlines"\n6',
         "south/a.csv": '\ufefflink,link\r\n"a""b"c\\"d,x,y\r\n',
         "south/wide": ",".join(["x"] * 99 + ["link\r"] + [""] * 98 + ["u" * 200_000]),
     }
@@ -53,9 +53,10 @@ def test_cutting_files_into_blocks_changes_nothing(spark, tmp_path, any_block_si
     starts = [b"link\n", b"x,link\r\n", b'\xef\xbb\xbf\n"a\n\nb",link\r', b"\xef\xbb\xbflink,", b""]
     pieces = [b'"', b'"', b",", b",", b"\n", b"\n", b"\r\n", b"\r", b" ", b"a", "甲".encode()]
     contents = {
-        f"in/{n}": dice.choice(starts) + b"".join(dice.choices(pieces, k=n % 40)) + b"\xff" * (n > 295)
+        f"in/{n}": dice.choice(starts) + b"".join(dice.choices(pieces, k=n % 40))
         for n in range(300)
     }
+    contents |= {f"in/{n}": contents[f"in/{n}"] + b"\xff" for n in range(296, 300)}
     lists = LinkFiles.below(spark, ["in"], write_tree(tmp_path, contents))
     read = {path: link_file(content) for path, content in contents.items()}
     assert len({reason for reason, _ in read.values()}) == 5
@@ -64,13 +65,17 @@ def test_cutting_files_into_blocks_changes_nothing(spark, tmp_path, any_block_si
 
 
 def test_files_that_change_after_the_listing_stop_nothing(spark, tmp_path):
-    write_tree(tmp_path, {"in/grows": "link\na\n", "in/goes": "link\nb\n", os.fsdecode(b"in/\xff"): "link"})
+    write_tree(
+        tmp_path, {"in/grows": "link\na\n", "in/goes": "link\nb\n", os.fsdecode(b"in/\xff"): "link"}
+    )
     files = listing.scan_files(spark, ["in"], tmp_path)
     (tmp_path / "in/grows").write_text('link\na\n"half written')
     (tmp_path / "in/goes").unlink()
     lists = LinkFiles(files)
     assert_rows(lists.load(), [("in/grows", 1, "a")])
-    assert_rows(lists.rejected_inputs(), [("file", p, "unreadable") for p in ("in/goes", "in/\ufffd")])
+    assert_rows(
+        lists.rejected_inputs(), [("file", p, "unreadable") for p in ("in/goes", "in/\ufffd")]
+    )
 
 
 def test_a_detail_file_has_exactly_the_bytes_that_spreadsheets_expect(spark, tmp_path):
@@ -78,12 +83,19 @@ def test_a_detail_file_has_exactly_the_bytes_that_spreadsheets_expect(spark, tmp
         ("a/x.csv", 9, 'a "b"', "c,d", "e\nf", "g\rh", " i ", "NA"),
         ("a/x.csv", 2, "枫叶照相馆", "东城", "", "", "", "照相、冲印"),
     ]
-    expected = f'\ufeff{HEADER}\r\n枫叶照相馆,东城,,,,照相、冲印\r\n"a ""b""","c,d","e\nf","g\rh", i ,NA\r\n'.encode()
+    lines = [HEADER, "枫叶照相馆,东城,,,,照相、冲印", '"a ""b""","c,d","e\nf","g\rh", i ,NA']
+    expected = b"\xef\xbb\xbf" + "".join(f"{line}\r\n" for line in lines).encode()
     for _ in range(2):
         manifest = detail_files.write_details(local_table(spark, records, RECORDS), tmp_path)
         (written,) = (path for path in tmp_path.rglob("*") if path.is_file())
         assert (written.name, written.read_bytes()) == ("detail_x.csv", expected)
-        measures = ("a/x.csv", f"file:{written}", 2, len(expected), hashlib.sha256(expected).hexdigest())
+        measures = (
+            "a/x.csv",
+            f"file:{written}",
+            2,
+            len(expected),
+            hashlib.sha256(expected).hexdigest(),
+        )
         assert_rows(manifest, [measures])
 
 
@@ -105,10 +117,14 @@ def test_a_source_written_in_many_pieces_reads_back_in_order(spark, tmp_path, mo
 
 
 def test_import_skips_headers_and_quarantines_torn_records(spark, tmp_path, any_block_size):
-    content = f'\ufeff{HEADER}\r\n,,,,,\r\na,b\r\n\ufeff{HEADER}\r\na,"\n{HEADER}\n",c,d,e,type\r\na,"b'
+    header = f"\ufeff{HEADER}"
+    content = "\r\n".join([header, ",,,,,", "a,b", header, f'a,"\n{HEADER}\n",c,d,e,type', 'a,"b'])
     folder = write_tree(tmp_path / "old", {"detail_a": content, "detail_empty": ""})
     detail_files.import_folder(spark, folder, str(tmp_path))
-    good = [("detail_a", 1, "ok", *[""] * 6), ("detail_a", 3, "ok", "a", f"\n{HEADER}\n", *"cde", "type")]
+    good = [
+        ("detail_a", 1, "ok", *[""] * 6),
+        ("detail_a", 3, "ok", "a", f"\n{HEADER}\n", *"cde", "type"),
+    ]
     assert_rows(spark.read.parquet(str(tmp_path / "records")), good)
     bad = [("detail_a", 2, "wrong_width"), ("detail_a", 4, "open_quote")]
     assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), bad)
@@ -116,10 +132,23 @@ def test_import_skips_headers_and_quarantines_torn_records(spark, tmp_path, any_
 
 def test_only_the_last_line_of_a_log_is_its_offset(spark, tmp_path):
     offsets = {"1\n": 1, "1\n5\n6": 6, "6\r\n1\r\n": 1, "9\r0\r": 0, "1\n2" + "\u3000" * 999: 2}
-    damaged = ["", "\n", "1\nx\n", "5\n\n", "5\n\r", "+5", "5.0", "５", "1" * 19, "x" + " " * 999 + "5"]
+    damaged = [
+        "",
+        "\n",
+        "1\nx\n",
+        "5\n\n",
+        "5\n\r",
+        "+5",
+        "5.0",
+        "５",
+        "1" * 19,
+        "x" + " " * 999 + "5",
+    ]
     contents = [*offsets, *damaged]
     logs = {f"done_{number}.log": content for number, content in enumerate(contents)}
-    folder = write_tree(tmp_path, logs | dict.fromkeys(["done_.log", "Done_a.log", "done_a.log~"], "1"))
+    folder = write_tree(
+        tmp_path, logs | dict.fromkeys(["done_.log", "Done_a.log", "done_a.log~"], "1")
+    )
     expected = [(str(n), offsets.get(text, 0), text in offsets) for n, text in enumerate(contents)]
     assert_rows(done_logs.read_offsets(done_logs.list_logs(spark, folder)), expected)
 

@@ -23,8 +23,10 @@ def large(data_root) -> Model:
 
 
 def error_ratio(outcomes: list[tuple]) -> float:
-    """Held-out errors of (held_out, label, predicted), against always giving the commonest label."""
-    commonest = Counter(label for held_out, label, _ in outcomes if not held_out).most_common(1)[0][0]
+    """Held-out errors in (held_out, label, predicted), relative to the commonest label's."""
+    commonest = Counter(
+        label for held_out, label, _ in outcomes if not held_out
+    ).most_common(1)[0][0]
     tested = [(label, predicted) for held_out, label, predicted in outcomes if held_out]
     assert len(tested) >= 200
     return sum(a != b for a, b in tested) / sum(label != commonest for label, _ in tested)
@@ -33,13 +35,17 @@ def error_ratio(outcomes: list[tuple]) -> float:
 def test_page_kinds_beat_the_commonest_kind(spark, large):
     kinds = dict(large.table("page_labels"))
     predicted = rows(pages.classify_page_kind(spark, large.data_dir))
-    outcomes = [(held, kinds[number], kind) for number, held, kind, _ in predicted if kinds.get(number)]
+    outcomes = [
+        (held, kinds[number], kind) for number, held, kind, _ in predicted if kinds.get(number)
+    ]
     assert error_ratio(outcomes) <= 1 / 3
 
 
 def test_place_types_beat_the_commonest_type(spark, large):
     predicted = rows(places.predict_place_type(spark, large.data_dir))
-    assert error_ratio([(held, kind, guess) for _, kind, held, guess, _ in predicted if kind]) <= 0.5
+    assert error_ratio(
+        [(held, kind, guess) for _, kind, held, guess, _ in predicted if kind]
+    ) <= 0.5
 
 
 def test_matches_beat_the_commoner_answer(spark, large):
@@ -63,7 +69,11 @@ def test_every_row_gets_one_score(spark, model):
         (pages.classify_page_kind, [page[:1] for page in model.pages], "confidence"),
         (places.predict_place_type, [r[:1] for r in model.records if r.name], "confidence"),
         (ledger.predict_retry_success, failures, "probability"),
-        (places.match_places, [p[:1] for p in model.table("match_labels") if linked >= set(p[1:3])], "probability"),
+        (
+            places.match_places,
+            [p[:1] for p in model.table("match_labels") if linked >= set(p[1:3])],
+            "probability",
+        ),
     ):
         result = query(spark, model.data_dir)
         key_columns = result.columns[: len(next(iter(keys), [None]))]
@@ -76,10 +86,14 @@ def test_held_out_labels_and_the_order_of_a_pair_change_nothing(spark, data_root
     records = ledger.latest_record_per_link(spark, data_dir)
 
     def spoiled(table, number, label, wrong):
-        return table.withColumn(label, F.when(F.col(number) % 5 == 0, wrong).otherwise(F.col(label)))
+        return table.withColumn(
+            label, F.when(F.col(number) % 5 == 0, wrong).otherwise(F.col(label))
+        )
 
     pairs = read_table(spark, data_dir, "match_labels")
-    swapped = spoiled(pairs, "pair_id", "same_place", True).toDF("pair_id", "link_b", "link_a", "same_place")
+    swapped = spoiled(pairs, "pair_id", "same_place", True).toDF(
+        "pair_id", "link_b", "link_a", "same_place"
+    )
     assert_rows(matching.score_pairs(records, swapped), rows(matching.score_pairs(records, pairs)))
 
     retyped = place_types.predict_types(spoiled(records, "row_no", "type", "other"))
@@ -100,15 +114,23 @@ def test_page_kinds_with_no_or_one_kind_to_learn(spark, labels, answer):
 
 def test_layouts_ignore_optional_blocks_and_a_bare_page_joins_no_two(spark):
     dice = random.Random(0)
-    bodies = {"place": place_page("店"), "list": "<table class=list></table>", "gone": "<p class=tip>"}
+    bodies = {
+        "place": place_page("店"),
+        "list": "<table class=list></table>",
+        "gone": "<p class=tip>",
+    }
     kinds = [kind for kind, n_pages in zip(bodies, (90, 60, 40)) for _ in range(n_pages)]
     made = [
         (n, kind, START, bodies[kind] + dice.choice(["", "", "", f"<div class=ad{n}>"]))
         for n, kind in enumerate(kinds)
     ]
     schema = "response_id bigint, host string, fetched_at timestamp, html string"
-    assigned = layouts.assign_layouts(local_table(spark, [*made, *made, (-1, "list", START, "")], schema))
-    found = layouts.describe_layouts(assigned).select("landmarks", "n_pages", "n_hosts", "is_missed")
+    assigned = layouts.assign_layouts(
+        local_table(spark, [*made, *made, (-1, "list", START, "")], schema)
+    )
+    found = layouts.describe_layouts(assigned).select(
+        "landmarks", "n_pages", "n_hosts", "is_missed"
+    )
     assert_rows(
         found,
         [

@@ -33,11 +33,14 @@ def test_each_link_gets_up_to_three_attempts_and_an_outcome(spark, site):
         "s/a": ("failed", 3, None, "MissingSchema", None),
     }
     fetched = fetch_places(links_table(spark, [*outcomes] * 2), site.web(timeout=7))
-    found = fetched.selectExpr("link", "status", "attempts", "http_status", "split(error, ':')[0]", "poi.name")
+    found = fetched.selectExpr(
+        "link", "status", "attempts", "http_status", "split(error, ':')[0]", "poi.name"
+    )
     for _ in range(2):
         assert_rows(found, [(link, *outcome) for link, outcome in outcomes.items()] * 2)
     assert site.counts() == dict(a=1, b=2, c=3, d=3, e=3, f=3, g=1, moved=1, loop=93)
-    assert {(request["agent"], request["timeout"]) for request in site.requests()} == {(USER_AGENT, 7)}
+    for request in site.requests():
+        assert (request["agent"], request["timeout"]) == (USER_AGENT, 7)
 
 
 def test_attempts_are_spaced_while_other_links_go_ahead(site, monkeypatch):

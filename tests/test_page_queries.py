@@ -18,7 +18,11 @@ def test_decode_pages(spark, model):
         return len(text), text.count("\ufffd"), hashlib.sha256(text.encode()).hexdigest()
 
     expected = [
-        (r.response_id, r.http_status, *(measures(text_of(r)) if r.http_status == 200 else [None] * 3))
+        (
+            r.response_id,
+            r.http_status,
+            *(measures(text_of(r)) if r.http_status == 200 else [None] * 3),
+        )
         for r in model.responses
     ]
     assert_rows(pages.decode_pages(spark, model.data_dir), expected)
@@ -72,9 +76,12 @@ def test_selector_drift(spark, model):
     for (host, day), today in named.items():
         prior = [n for ago in range(1, 8) for n in named.get((host, day - timedelta(ago)), [])]
         rate = Fraction(sum(today), len(today))
-        drifted = len(today) >= 3 and len(prior) >= 10 and rate < Fraction(sum(prior), 2 * len(prior))
+        has_evidence = len(today) >= 3 and len(prior) >= 10
+        drifted = has_evidence and rate < Fraction(sum(prior), 2 * len(prior))
         prior_rate = sum(prior) / len(prior) if prior else None
-        expected.append((host, day, len(today), sum(today), float(rate), len(prior), prior_rate, drifted))
+        expected.append(
+            (host, day, len(today), sum(today), float(rate), len(prior), prior_rate, drifted)
+        )
     assert_rows(pages.selector_drift(spark, model.data_dir), expected)
 
 

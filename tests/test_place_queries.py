@@ -45,7 +45,11 @@ def test_similar_place_pairs_misses_none(spark, model):
 
 def test_cluster_duplicate_places(spark, model):
     traits = {
-        record: ({fold(record.name)} - {""}, {fold(record.street)} - {""}, set(phones(record.phone_number)))
+        record: (
+            {fold(record.name)} - {""},
+            {fold(record.street)} - {""},
+            set(phones(record.phone_number)),
+        )
         for record in model.records
     }
     clusters = {record.link: {record.link} for record in model.records}

@@ -50,7 +50,10 @@ def test_each_row_gets_a_verdict_and_each_page_one_row(spark):
     }
     responses = local_table(
         spark,
-        [(n, f"http://s/{name}", START, *answer) for n, (name, answer) in enumerate(answers.items())],
+        [
+            (n, f"http://s/{name}", START, *answer)
+            for n, (name, answer) in enumerate(answers.items())
+        ],
         "response_id bigint, url string, fetched_at timestamp, http_status int, redirect_to string",
     )
     fates = [

@@ -20,7 +20,8 @@ EDGES = "source bigint, target bigint"
 
 
 @pytest.fixture
-def many_slices(spark):
+def many_slices(spark, monkeypatch):
+    monkeypatch.setattr("placeharvest.cluster.task_count", lambda _spark: 23)
     settings = {
         "spark.sql.shuffle.partitions": "23",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -76,7 +77,10 @@ def test_stretches_span_slices(series):
             after = runs[number][0][1] if number < len(runs) else None
             expected.append((*run[0], number, len(run), run[-1][1], after))
     found = ordering.stretches(table, ["key"], ["at"], "value")
-    assert_rows(found.select("key", "first.at", "value", "stretch_no", "n_rows", "last.at", "next.at"), expected)
+    assert_rows(
+        found.select("key", "first.at", "value", "stretch_no", "n_rows", "last.at", "next.at"),
+        expected,
+    )
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
@@ -91,7 +95,9 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
     sizes = table.groupBy("key").count()
 
     def largest_share(joined):
-        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("id"), F.max("id"), F.max("count"))
+        tasks = joined.groupBy(F.spark_partition_id()).agg(
+            F.count("id"), F.max("id"), F.max("count")
+        )
         return max(row[1] for row in rows(tasks)) / 90_000
 
     with configured(spark, as_if_large):
@@ -101,8 +107,14 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
 
 def test_a_key_frequent_on_both_sides_is_joined_by_many_tasks(spark, many_slices, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 2)
-    left, right = (spark.range(200).selectExpr(f"id AS {n}", "id * 0 AS key", "200 AS size") for n in "ab")
-    joined = rows(skew.fan_out_join(left, right, ["key"], "size", "b").select("a", "b", F.spark_partition_id()))
+    left, right = (
+        spark.range(200).selectExpr(f"id AS {n}", "id * 0 AS key", "200 AS size") for n in "ab"
+    )
+    joined = rows(
+        skew.fan_out_join(left, right, ["key"], "size", "b").select(
+            "a", "b", F.spark_partition_id()
+        )
+    )
     assert sorted(row[:2] for row in joined) == [(a, b) for a in range(200) for b in range(200)]
     assert max(map(len, grouped(joined, lambda row: row[2]).values())) < len(joined) / 5
 
@@ -142,8 +154,12 @@ def test_similar_sets_equal_brute_force(spark, monkeypatch, threshold):
         if block_a == block_b
         and (similarity := Fraction(len({*x} & {*y}), len({*x, *y}))) >= threshold
     ]
-    pairs = similar_sets(local_table(spark, sets, "id int, block int, tokens array<int>"), threshold)
-    assert_rows(pairs.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "similarity"), expected)
+    pairs = similar_sets(
+        local_table(spark, sets, "id int, block int, tokens array<int>"), threshold
+    )
+    assert_rows(
+        pairs.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "similarity"), expected
+    )
 
 
 def test_a_page_is_parsed_once_and_never_shuffled(spark, data_root):

@@ -19,7 +19,9 @@ from tests.support.site import detail_bytes, detail_lines, exported, link_list
 @pytest.fixture
 def new_scraper(spark, site, tmp_path):
     def build(**options) -> Scraper:
-        return Scraper(ScrapeState(spark, tmp_path / "state"), site.web(), tmp_path / "out", **options)
+        return Scraper(
+            ScrapeState(spark, tmp_path / "state"), site.web(), tmp_path / "out", **options
+        )
 
     return build
 
@@ -141,7 +143,8 @@ def test_the_command_line_scrapes_a_recording(spark, data_root, tmp_path, capsys
     cli.main(["compact", *state])
     summary, superseded = capsys.readouterr().out.splitlines()
     assert summary == "run 1: 1 rows ok, 1 failed"
-    assert Path(superseded.removeprefix("file:")).is_dir() and list(exported(tmp_path / "out")) == ["x"]
+    assert Path(superseded.removeprefix("file:")).is_dir()
+    assert list(exported(tmp_path / "out")) == ["x"]
 
     saved = str(tmp_path / "summary")
     cli.main(["query", "run_summary", "--data-dir", str(data_root / "sf0.001"), "--save", saved])

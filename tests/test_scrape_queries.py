@@ -33,8 +33,12 @@ def test_fetch_place_details(spark, model):
 def test_retry_until_settled(spark, model):
     settled, failing = {}, {row.link for row in model.links}
     for number in count(1):
-        outcomes = {link: model.fetch(link, range(3 * number - 2, 3 * number + 1)) for link in failing}
-        settled |= {link: (o.status, number, o.attempts, o.http_status) for link, o in outcomes.items()}
+        outcomes = {
+            link: model.fetch(link, range(3 * number - 2, 3 * number + 1)) for link in failing
+        }
+        settled |= {
+            link: (o.status, number, o.attempts, o.http_status) for link, o in outcomes.items()
+        }
         failing = {link for link, outcome in outcomes.items() if outcome.status != "ok"}
         if len(failing) in (0, len(outcomes)):
             break

@@ -70,8 +70,12 @@ def test_the_page_store_keeps_the_newest_good_page_in_any_order(spark, tmp_path)
         for day, answer in enumerate([(200, b"old"), (200, b"new"), (None, b"error")])
     )
     pages = PageStore(spark, tmp_path)
-    assert [pages.merge(batch).count() for batch in (new, failure, old, new, old)] == [1, 1, 1, 0, 0]
-    assert_rows(pages.read().select("first_checked_at", "last_status", "body"), [(START, None, b"new")])
+    assert [
+        pages.merge(batch).count() for batch in (new, failure, old, new, old)
+    ] == [1, 1, 1, 0, 0]
+    assert_rows(
+        pages.read().select("first_checked_at", "last_status", "body"), [(START, None, b"new")]
+    )
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder_and_is_given_back(spark):

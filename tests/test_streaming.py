@@ -116,15 +116,24 @@ def test_a_late_visit_corrects_and_withdraws_changes(spark, tmp_path, deliver, w
     def feed():
         return job.read().select("response_id", "field", "old_value", "new_value")
 
-    early = [visit(1, 1, "a", "x"), visit(2, 2, "b", "x"), visit(5, 5, "d", "y"), visit(6, 6, "d", "z")]
+    early = [
+        visit(1, 1, "a", "x"),
+        visit(2, 2, "b", "x"),
+        visit(5, 5, "d", "y"),
+        visit(6, 6, "d", "z"),
+    ]
     job.start(deliver("http_responses", *early)).awaitTermination()
     lasting = [(2, "name", "a", "b"), (6, "city", "y", "z")]
     assert_rows(feed(), [*lasting, (5, "name", "b", "d"), (5, "city", "x", "y")])
     with_replay(job.start, deliver("http_responses", visit(9, 3, "c", "y"), visit(8, 4), early[1]))
-    assert_rows(feed(), [*lasting, (9, "name", "b", "c"), (9, "city", "x", "y"), (5, "name", "c", "d")])
+    assert_rows(
+        feed(), [*lasting, (9, "name", "b", "c"), (9, "city", "x", "y"), (5, "name", "c", "d")]
+    )
 
 
-@pytest.mark.parametrize("max_lateness, first_hour", [(None, (3, 1, 1, 1, 20)), ("7 days", (1, 1, 0, 0, 10))])
+@pytest.mark.parametrize(
+    "max_lateness, first_hour", [(None, (3, 1, 1, 1, 20)), ("7 days", (1, 1, 0, 0, 10))]
+)
 def test_late_responses_count_in_their_hour(
     spark, tmp_path, deliver, with_replay, max_lateness, first_hour
 ):
@@ -138,7 +147,11 @@ def test_late_responses_count_in_their_hour(
 
 def test_retried_rows_move_between_failed_and_ok(spark, tmp_path, deliver, with_replay):
     job = SourceProgress(spark, tmp_path / "state")
-    first = [("x", 1, 1, "failed", 3, day(1)), ("x", 9_000, 5, "ok", 1, day(5)), ("y", 1, 1, "?", 2, day(1))]
+    first = [
+        ("x", 1, 1, "failed", 3, day(1)),
+        ("x", 9_000, 5, "ok", 1, day(5)),
+        ("y", 1, 1, "?", 2, day(1)),
+    ]
     job.start(deliver("run_ledger", *first)).awaitTermination()
     assert_rows(job.read(), [("x", 1, 1, 4, 9_000, day(5)), ("y", 0, 1, 2, 1, day(1))])
     later = [first[0], ("x", 1, 2, "ok", 2, day(2)), ("x", 9_000, 4, "failed", 3, day(4))]
@@ -150,7 +163,10 @@ def test_rows_become_overdue_and_a_late_entry_clears_them(spark, tmp_path, deliv
     job = OverdueLinks(spark, tmp_path / "state")
 
     def streams(listed: dict, attempted: dict):
-        link_rows = [("x", row_no, f"u{row_no}" if row_no else None, day(at)) for row_no, at in listed.items()]
+        link_rows = [
+            ("x", row_no, f"u{row_no}" if row_no else None, day(at))
+            for row_no, at in listed.items()
+        ]
         entries = [("x", row_no, 1, "failed", 3, day(at)) for row_no, at in attempted.items()]
         return deliver("link_rows", *link_rows), deliver("run_ledger", *entries)
 

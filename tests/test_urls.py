@@ -56,6 +56,7 @@ def test_canonical_urls_are_their_own_canonical_form(spark):
         "http://a:8080/:80": "http://a:8080/:80",
         **dict.fromkeys(["https://", "http://a:/", "http://u@a/", "http://店/", "ftp://a", "a/b"]),
     }
-    links = local_table(spark, zip(canonical), "link string").withColumn("once", canonical_url("link"))
-    twice = links.withColumn("twice", canonical_url("once"))
+    links = local_table(spark, zip(canonical), "link string")
+    once = links.withColumn("once", canonical_url("link"))
+    twice = once.withColumn("twice", canonical_url("once"))
     assert_rows(twice, [(link, url, url) for link, url in canonical.items()])
