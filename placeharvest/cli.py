@@ -8,10 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from placeharvest import cluster
+from placeharvest.operators.extraction import PLACE_PATHS
+from placeharvest.operators.selectors import field_map, judge_selectors
 from placeharvest.plans.progress_logs import LogResumer, migrate_logs
 from placeharvest.plans.scrape import Run, Scraper, ScrapeState
 from placeharvest.queries import ledger, links, pages, places, scrape, web
-from placeharvest.schemas import HTTP_RESPONSES
+from placeharvest.schemas import HTTP_RESPONSES, TABLES
 from placeharvest.sources.link_files import LinkFiles
 from placeharvest.sources.live_web import LiveWeb
 from placeharvest.sources.recorded_web import RecordedWeb
@@ -85,13 +87,19 @@ def _queries() -> dict[str, Callable]:
 
 
 def _scraper(spark: SparkSession, options: argparse.Namespace) -> Scraper:
-    return Scraper(ScrapeState(spark, options.state_dir), _web(spark, options), options.out_dir)
+    paths = dict(PLACE_PATHS)
+    if options.selectors:
+        table = cluster.read_parquet(spark, TABLES["field_selectors"], options.selectors)
+        paths |= field_map(judge_selectors(table))
+    state = ScrapeState(spark, options.state_dir)
+    return Scraper(state, _web(spark, options), options.out_dir, paths=paths)
 
 
 def _web(spark: SparkSession, options: argparse.Namespace) -> Web:
     if options.replay:
         return RecordedWeb(cluster.read_parquet(spark, HTTP_RESPONSES, options.replay))
-    return LiveWeb(options.max_in_flight, options.max_per_host, options.timeout)
+    limits = options.max_in_flight, options.max_per_host, options.timeout
+    return LiveWeb(*limits, record_to=options.record)
 
 
 def _report(run: Run) -> None:
@@ -100,16 +108,20 @@ def _report(run: Run) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    state, lists, logs, fetch, query = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    state, lists, logs, fetch, fields, query = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
     state.add_argument("--state-dir", required=True, help="folder of the ledger")
     lists.add_argument("roots", nargs="+", help="folders of link lists")
     lists.add_argument("--base-dir", help="folder that the roots are relative to")
     logs.add_argument("--log-dir", required=True, help="folder of done_*.log files")
     fetch.add_argument("--out-dir", required=True, help="folder of the detail files")
     fetch.add_argument("--replay", help="Parquet table of responses to use in place of the web")
-    fetch.add_argument("--max-in-flight", type=int, default=LiveWeb.max_in_flight)
-    fetch.add_argument("--max-per-host", type=int)
+    fetch.add_argument("--record", help="Parquet folder to append every live exchange to")
+    fetch.add_argument("--max-in-flight", type=int, default=LiveWeb.max_in_flight, help="requests")
+    fetch.add_argument("--max-per-host", type=int, help="requests in flight to any one host")
     fetch.add_argument("--timeout", type=float, default=LiveWeb.timeout, help="in seconds")
+    fields.add_argument("--selectors", help="Parquet table of selectors for some or all fields")
     query.add_argument("name", choices=sorted(_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--data-dir", required=True, help="folder of the input tables")
     query.add_argument("--save", help="new folder for the result as Parquet")
@@ -122,10 +134,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("scrape", _scrape, lists, state, fetch)
-    watch = add("watch", _watch, lists, state, fetch)
+    add("scrape", _scrape, lists, state, fetch, fields)
+    watch = add("watch", _watch, lists, state, fetch, fields)
     watch.add_argument("--every", type=float, help="seconds between looks; by default, one look")
-    add("retry-failed", _retry_failed, state, fetch)
+    add("retry-failed", _retry_failed, state, fetch, fields)
     add("resume-logs", _resume_logs, lists, state, logs, fetch)
     add("migrate-logs", _migrate_logs, lists, state, logs)
     add("compact", _compact, state)

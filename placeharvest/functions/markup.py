@@ -4,6 +4,7 @@ Selectors such as ``li[2]/text()[4]`` count text nodes, so the repair keeps ever
 where it was: white space stays, comments stay, and entities never split a node.
 """
 
+import operator
 import re
 from functools import lru_cache
 from html import unescape
@@ -48,15 +49,19 @@ _MAX_DEPTH = 512
 # The JVM's XML parser refuses a whole document for one longer name or more attributes.
 _MAX_NAME_LENGTH = 1000
 _MAX_ATTRIBUTES = 10_000
+
 _MAX_CACHED_LENGTH = 400
 
+# What follows a tag's name, in which a quoted value may hold ">".
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+[^>=]*+)*+"""
+# A start tag with the content that is not markup, up to its end tag.
 _TEXT_ELEMENT = "|".join(
     rf"{name}(?=[\s/>]){_TAG_REST}(?<!/)>(?:[^<]++|<(?!/{name}[\s/>]))*+"
     for name in _RAW_TEXT + _ESCAPABLE_TEXT
 )
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?"
 _FLAGS = re.ASCII | re.DOTALL
+# An end tag, a text element, a start tag or a comment. The page's end may cut any of them short.
 _MARKUP = re.compile(
     rf"(<(?:/[^>]*+>?|(?=[stST])(?i:{_TEXT_ELEMENT})|[a-zA-Z]{_TAG_REST}>?|{_COMMENT}))", _FLAGS
 )
@@ -101,7 +106,7 @@ def well_formed(html: str, only: Parts | None = None) -> str:
             tags.append(xml)
             texts.append(text if shows_text else "")
     # No text holds a NUL any more, so all of it is escaped in one go.
-    body = "".join(map(str.__add__, tags, _text("\0".join(texts)).split("\0")))
+    body = "".join(map(operator.add, tags, _text("\0".join(texts)).split("\0")))
     return f"{body}{_end_tags(path.split()[max(n_hidden, 1) :])}</html>"
 
 
@@ -116,7 +121,9 @@ def _rewrite(markup: str, path: str, n_hidden: int, only: Parts | None) -> tuple
     ends = _end_tags(was_open[max(depth, n_hidden) :])
     if only and depth <= n_hidden:
         if only.with_siblings and re.match(only.with_siblings, xml):
-            xml, n_hidden = f"<{stay_open[-1]}>{xml}" if depth > 1 else xml, depth - 1
+            # From here on the parent is shown. The root's start tag is always there.
+            n_hidden = depth - 1
+            xml = f"<{stay_open[-1]}>{xml}" if n_hidden else xml
         elif only.elements and re.match(only.elements, xml):
             n_hidden = depth
         else:

@@ -7,7 +7,8 @@ A table of *pages* has an ``html`` column, or an ``xml`` column if it was repair
 Its other columns are passed through.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from placeharvest.functions.markup import repair_html
 from placeharvest.functions.places import NO_PHONE, blank_placeholders, nested_place
 from placeharvest.functions.status import has_page
 from placeharvest.functions.text import decode_utf8, or_empty, strip
-from placeharvest.operators.selectors import Selector, require_usable
+from placeharvest.operators.selectors import FieldMap, Selector, by_priority, checked_paths
 from placeharvest.schemas import PLACE_FIELDS
 
 # Where the site's place pages hold each field.
@@ -54,20 +55,25 @@ def repair_pages(pages: DataFrame, for_paths: Iterable[str] = ()) -> DataFrame:
     return pages.withColumn("xml", xml).drop("html")
 
 
-def extract_fields(pages: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    """A column per entry of ``paths``: the first match, stripped, or empty if there is none.
+def extract_fields(pages: DataFrame, paths: FieldMap) -> DataFrame:
+    """A column per field: its path's first match, stripped, or empty if there is none.
 
-    Raises ``ValueError`` for an unusable path before any page is read.
+    A field with several paths takes the first that gives a value. Raises ``ValueError`` for an
+    unusable path before any page is read.
     """
-    require_usable(pages.sparkSession, paths)
-    pages = repair_pages(pages, paths.values())
-    found = xpath.first_matches(F.col("xml"), list(paths.values()))
-    fields = {field: strip(F.get("_found", index)) for index, field in enumerate(paths)}
-    with_matches = pages.withColumn("_found", evaluated_once(found)).drop("xml")
+    choices = checked_paths(pages.sparkSession, paths)
+    distinct = list(dict.fromkeys(chain.from_iterable(choices.values())))
+    values = {path: strip(F.get("_found", index)) for index, path in enumerate(distinct)}
+    fields = {
+        field: or_empty(F.get(F.array_remove(F.array(*map(values.get, own)), ""), 0))
+        for field, own in choices.items()
+    }
+    found = evaluated_once(xpath.first_matches(F.col("xml"), distinct))
+    with_matches = repair_pages(pages, distinct).withColumn("_found", found).drop("xml")
     return with_matches.withColumns(fields).drop("_found")
 
 
-def extract_places(pages: DataFrame, paths: Mapping[str, str] = PLACE_PATHS) -> DataFrame:
+def extract_places(pages: DataFrame, paths: FieldMap = PLACE_PATHS) -> DataFrame:
     """The nested record ``poi`` of each page. Entries of ``paths`` beyond its six stay flat."""
     phone_number = blank_placeholders(F.col("phone_number"), NO_PHONE)
     fields = extract_fields(pages, paths).withColumn("phone_number", phone_number)
@@ -75,7 +81,7 @@ def extract_places(pages: DataFrame, paths: Mapping[str, str] = PLACE_PATHS) ->
 
 
 def places_of(
-    responses: DataFrame, *columns: Column | str, paths: Mapping[str, str] = PLACE_PATHS
+    responses: DataFrame, *columns: Column | str, paths: FieldMap = PLACE_PATHS
 ) -> DataFrame:
     """One ``poi`` per distinct response with a page, beside any further ``columns``."""
     return extract_places(pages_of(responses, *columns), paths).distinct()
@@ -126,7 +132,7 @@ def extract_with_fallback(pages: DataFrame, selectors: Sequence[Selector]) -> Da
 
     Selectors are tried by priority, those without one last. ``selector_id`` names the winner.
     """
-    ranked = sorted(selectors, key=lambda s: (s.priority is None, s.priority, s.selector_id))
+    ranked = by_priority(selectors)
     results: dict[str, list[Column]] = {}
     for index, selector in enumerate(ranked):
         value = F.get("_found", index)

@@ -1,19 +1,18 @@
 """Give link rows their outcomes, pages and place records."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions.status import NOT_FOUND, PAGE_STATUS, has_page
 from placeharvest.operators.extraction import PLACE_PATHS, places_of
+from placeharvest.operators.selectors import FieldMap
 from placeharvest.operators.skew import greatest_per_key, skew_join
 from placeharvest.schemas import VISIT_ORDER
 from placeharvest.sources.web import Web
 
 
-def fetch_places(rows: DataFrame, web: Web, paths: Mapping[str, str] = PLACE_PATHS) -> DataFrame:
+def fetch_places(rows: DataFrame, web: Web, paths: FieldMap = PLACE_PATHS) -> DataFrame:
     """Add the outcome of each row's ``link`` and, if it succeeded, its record ``poi``.
 
     A link is requested once however many rows hold it, and a page is parsed once however many
@@ -40,7 +39,9 @@ def lookup_pages(rows: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def stored_places(rows: DataFrame, responses: DataFrame) -> DataFrame:
+def stored_places(
+    rows: DataFrame, responses: DataFrame, paths: FieldMap = PLACE_PATHS
+) -> DataFrame:
     """Add ``poi`` from the newest stored page of each row's ``link``; null if it has none.
 
     The pages are chosen on narrow columns, and only those are parsed.
@@ -49,7 +50,7 @@ def stored_places(rows: DataFrame, responses: DataFrame) -> DataFrame:
     newest = greatest_per_key(visits, ["link"], VISIT_ORDER).drop("fetched_at")
     chosen = cluster.stash(newest.join(rows.select("link").distinct(), "link", "left_semi"))
     pages = chosen_pages(responses.select("response_id", "url", "http_status", "body"), chosen)
-    places = places_of(pages, F.col("url").alias("link")).drop("response_id")
+    places = places_of(pages, F.col("url").alias("link"), paths=paths).drop("response_id")
     return skew_join(rows, places, ["link"], "left")
 
 

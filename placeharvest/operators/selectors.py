@@ -1,7 +1,7 @@
 """Judge a user's XPath selectors before any page is read, so that none can fail a job."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -13,6 +13,9 @@ from placeharvest.functions import xpath
 from placeharvest.functions.text import WHITE_SPACE
 from placeharvest.sources.tables import collect_settings
 
+# For each field an XPath, or several to try in order.
+FieldMap = Mapping[str, str | Sequence[str]]
+
 USABLE, MISSING, INVALID, NOT_TEXT = "usable", "missing", "invalid", "not_text"
 
 # The names that XPath 1.0 allows before a parenthesis: core functions, node tests, operators.
@@ -57,11 +60,28 @@ def usable_selectors(field_selectors: DataFrame) -> list[Selector]:
     return [selector for selector in judge_selectors(field_selectors) if selector.verdict == USABLE]
 
 
-def require_usable(spark: SparkSession, paths: Mapping[str, str]) -> None:
-    for field, path in paths.items():
-        verdict = judge_path(spark, path)
-        if verdict != USABLE:
-            raise ValueError(f"the path for {field!r} is unusable ({verdict}): {path!r}")
+def by_priority(selectors: Iterable[Selector]) -> list[Selector]:
+    """Lowest priority first, those without one last, and ties by ``selector_id``."""
+    return sorted(selectors, key=lambda s: (s.priority is None, s.priority, s.selector_id))
+
+
+def field_map(selectors: Iterable[Selector]) -> dict[str, list[str]]:
+    paths: dict[str, list[str]] = {}
+    for selector in by_priority(selectors):
+        paths.setdefault(selector.field, []).append(selector.xpath)
+    return paths
+
+
+def checked_paths(spark: SparkSession, paths: FieldMap) -> dict[str, list[str]]:
+    """Each field's paths as a list. Raises ``ValueError`` unless all are usable."""
+    checked = {}
+    for field, own in paths.items():
+        checked[field] = [own] if isinstance(own, str) else list(own or [None])
+        for path in checked[field]:
+            verdict = judge_path(spark, path)
+            if verdict != USABLE:
+                raise ValueError(f"a path for {field!r} is unusable ({verdict}): {path!r}")
+    return checked
 
 
 def judge_path(spark: SparkSession, path: str | None) -> str:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from placeharvest import cluster
 from placeharvest.functions.places import place_fields
 from placeharvest.functions.status import is_ok
+from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.operators.fetching import stored_places, with_outcomes
+from placeharvest.operators.selectors import FieldMap
 from placeharvest.schemas import ROW_KEY
 from placeharvest.sources import filesystem
 from placeharvest.sources.detail_files import write_details
@@ -48,13 +50,15 @@ def retry_until_settled(links: DataFrame, web: Web, path: str) -> DataFrame:
             outcomes.upsert(fetched.outcomes.withColumn("rounds", F.lit(finished + 1)))
 
 
-def rebuild_details(rows: DataFrame, responses: DataFrame, out_dir: str) -> DataFrame:
+def rebuild_details(
+    rows: DataFrame, responses: DataFrame, out_dir: str, paths: FieldMap = PLACE_PATHS
+) -> DataFrame:
     """Write all detail files anew from stored pages, with no request, and return their manifest.
 
     The rows that have no stored page go to the table ``rows_without_page``.
     """
     with cluster.scratch_space(rows.sparkSession):
-        found = cluster.stash(stored_places(rows, responses))
+        found = cluster.stash(stored_places(rows, responses, paths))
         is_stored = F.col("poi").isNotNull()
         rows_without_page(rows.sparkSession, out_dir).replace(found.where(~is_stored))
         return write_details(found.where(is_stored).select(*ROW_KEY, *place_fields()), out_dir)

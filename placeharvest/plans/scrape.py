@@ -1,7 +1,7 @@
 """The scrape: pending link rows -> pages -> place records -> ledger -> detail files."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,9 +12,9 @@ from placeharvest import cluster
 from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.operators.fetching import fetch_places
 from placeharvest.operators.ledger import failed_links, flat_records
-from placeharvest.operators.links import done_rows, valid_links
+from placeharvest.operators.links import done_rows, pending_links, valid_links
 from placeharvest.operators.ordering import with_position
-from placeharvest.operators.selectors import require_usable
+from placeharvest.operators.selectors import FieldMap, checked_paths
 from placeharvest.operators.skew import skew_join
 from placeharvest.schemas import PLACE_FIELDS, ROW_KEY
 from placeharvest.sources import filesystem
@@ -44,11 +44,19 @@ class ScrapeState:
 
     def pending(self, links: DataFrame) -> DataFrame:
         """The rows that neither the ledger nor a migrated progress log has marked as done."""
-        marks = [table.read().select(*ROW_KEY) for table in (self.ledger, self.migrated_rows)]
+        marks = self.ledger.read().unionByName(self.migrated_rows.read(), allowMissingColumns=True)
         # For few links Spark applies this join in the scan, so a large ledger is not shuffled.
-        done = done_rows(marks[0].union(marks[1])).join(links, list(ROW_KEY), "left_semi")
+        done = done_rows(marks).join(links, list(ROW_KEY), "left_semi")
         return links.join(done, list(ROW_KEY), "left_anti")
 
+    def refresh_failed_links(self) -> None:
+        """Apply the entries that the ledger has gained since the last refresh."""
+        refreshed, version = self.failed_links.version(), self.ledger.version()
+        if refreshed < version:
+            recent = self.ledger.read(after_version=refreshed)
+            untouched = pending_links(self.failed_links.read(), recent)
+            self.failed_links.replace(untouched.unionByName(failed_links(recent)), version)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -66,7 +74,7 @@ class Scraper:
     suggests). A run may be stopped at any point. The next one repeats at most one portion, and
     also finishes an export that was cut short. Without an ``out_dir`` nothing is exported.
 
-    ``paths`` gives the XPath of each of the six fields. A bad one is refused before any request.
+    ``paths`` says where the six fields are. A bad path is refused before any request.
     """
 
     def __init__(
@@ -75,15 +83,16 @@ class Scraper:
         web: Web,
         out_dir: str | None = None,
         rows_per_commit: int | None = None,
-        paths: Mapping[str, str] = PLACE_PATHS,
+        paths: FieldMap = PLACE_PATHS,
     ):
-        self._paths = {field: paths[field] for field in PLACE_FIELDS}
-        require_usable(state.spark, self._paths)
         self.state = state
         self._spark = state.spark
         self._web = web
         self._rows_per_commit = rows_per_commit or web.rows_per_commit
         self._out_dir = out_dir and filesystem.qualify(self._spark, out_dir)
+        self._paths = checked_paths(self._spark, {name: paths.get(name) for name in PLACE_FIELDS})
+        if out_dir and self.manifest().version() > state.ledger.version():
+            raise ValueError(f"{out_dir} was written from another state folder")
 
     def scrape_folders(self, roots: Iterable[str | None], base_dir: str | None = None) -> Run:
         """Scrape the link lists below ``roots``. New files and appended rows are picked up."""
@@ -111,18 +120,16 @@ class Scraper:
 
     def publish(self) -> None:
         """Bring the failed links and the detail files up to the ledger's version."""
-        ledger, version = self.state.ledger, self.state.ledger.version()
-        if self.state.failed_links.version() < version:
-            self.state.failed_links.replace(failed_links(ledger.read()), version)
+        self.state.refresh_failed_links()
         if not self._out_dir:
             return
-        manifest = self.manifest()
-        if manifest.version() < version:
+        ledger, manifest = self.state.ledger, self.manifest()
+        if manifest.version() < ledger.version():
             entries = ledger.read()
             if manifest.version():
                 changed = ledger.read(after_version=manifest.version()).select("source_file")
                 entries = skew_join(entries, changed.distinct(), ["source_file"], "left_semi")
-            commit = partial(manifest.upsert, version=version)
+            commit = partial(manifest.upsert, version=ledger.version())
             write_details(flat_records(entries), self._out_dir, commit)
 
     def manifest(self) -> KeyedTable:

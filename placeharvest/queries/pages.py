@@ -29,11 +29,13 @@ def decode_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     responses = read_table(spark, data_dir, "http_responses")
     decoded = extraction.decode_pages(responses.select("response_id", "url", "http_status", "body"))
     stored = cluster.write_table(decoded.distinct(), cluster.output_folder(spark, out_dir))
+    mark = F.lit(REPLACEMENT_CHARACTER)
+    n_marks = F.when(~F.contains("html", mark), 0).otherwise(F.regexp_count("html", mark))
     return stored.select(
         "response_id",
         "http_status",
         F.char_length("html").cast("bigint").alias("n_chars"),
-        F.regexp_count("html", F.lit(REPLACEMENT_CHARACTER)).cast("bigint").alias("n_replacements"),
+        n_marks.cast("bigint").alias("n_replacements"),
         F.sha2("html", 256).alias("html_sha256"),
     )
 

@@ -4,8 +4,9 @@ import time
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from placeharvest import cluster
 from placeharvest.functions import status
 from placeharvest.functions.urls import url_host
+from placeharvest.schemas import HTTP_RESPONSES
+from placeharvest.sources import filesystem
 from placeharvest.sources.web import FIRST_ATTEMPTS, OUTCOME_COLUMNS, Fetched
 
-# The header value with which the site has always been asked for its desktop pages.
+# The User-Agent header with which the site serves the desktop pages that the selectors expect.
 USER_AGENT = (
     "Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) "
     "Chrome/89.0.4389.90 Safari/537.36"
@@ -23,11 +26,24 @@ USER_AGENT = (
 
 _ROWS_PER_TASK_AND_COMMIT = 2_000
 _PAGES_PER_BATCH = 64
-_EXCHANGE = (
-    "link string, attempts int, http_status int, error string, final_url string, body binary"
+_MILLISECOND = timedelta(milliseconds=1)
+_REQUESTED = (
+    "link string, attempts int, is_final boolean, url string, fetched_at timestamp, elapsed_ms int,"
+    " error string, http_status int, redirect_to string, content_type string, body binary"
 )
 
 
+class _Exchange(NamedTuple):
+    url: str
+    fetched_at: datetime
+    elapsed_ms: int
+    error: str | None = None
+    http_status: int | None = None
+    redirect_to: str | None = None
+    content_type: str | None = None
+    body: bytes | None = None
+
+
 def open_http_session() -> Any:
     import requests
 
@@ -42,6 +58,9 @@ class LiveWeb:
     default keeps a large cluster from flooding a site by accident. When it is raised for many
     sites, ``max_per_host`` limits the tasks that any one host is given to.
 
+    With ``record_to``, every exchange is appended to that Parquet folder, as the table
+    ``http_responses`` that replays, reports and streams read.
+
     A lost task is run again, so a link may be requested more often than its outcome says.
     """
 
@@ -50,6 +69,7 @@ class LiveWeb:
     timeout: float = 30.0
     retry_delay: float = 1.0
     user_agent: str = USER_AGENT
+    record_to: str | None = None
     open_session: Callable[[], Any] = open_http_session
 
     @property
@@ -62,12 +82,23 @@ class LiveWeb:
             lane = [url_host("link"), F.pmod(F.xxhash64("link"), F.lit(self.max_per_host))]
         queues = links.select("link").distinct().repartition(self.max_in_flight, *lane)
         request = partial(self.request_all, attempts)
-        exchanges = cluster.map_rows(queues, request, _EXCHANGE, _PAGES_PER_BATCH).withColumns(
-            {"response_id": F.monotonically_increasing_id(), "status": status.outcome_status()}
+        # The low 33 bits of the id count a task's rows. Interleaving the tasks leaves few gaps.
+        within_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        exchanges = cluster.stash(
+            cluster.map_rows(queues, request, _REQUESTED, _PAGES_PER_BATCH).withColumn(
+                "response_id", within_task * self.max_in_flight + F.spark_partition_id()
+            )
         )
-        exchanges = cluster.stash(exchanges)
-        pages = exchanges.where(status.has_page()).select("response_id", "http_status", "body")
-        return Fetched(exchanges.select(*OUTCOME_COLUMNS), pages)
+        if self.record_to:
+            exchanges = _recorded(exchanges, self.record_to)
+        final = exchanges.where("is_final").withColumns(
+            {
+                "status": status.outcome_status(),
+                "final_url": F.when(status.has_page(), F.col("url")),
+            }
+        )
+        pages = final.where(status.has_page()).select("response_id", "http_status", "body")
+        return Fetched(final.select(*OUTCOME_COLUMNS), pages)
 
     def request_all(self, attempts: range, rows: Iterator[dict]) -> Iterator[tuple]:
         """Work through one task's links. While a link waits for its retry, others go ahead."""
@@ -84,20 +115,48 @@ class LiveWeb:
                     time.sleep(max(due - time.monotonic(), 0))
                 else:
                     return
-                answer = self._get(session, link)
-                if answer[0] == status.PAGE_STATUS or attempt == attempts[-1]:
-                    yield link, attempt, *answer
-                else:
+                *redirects, answer = self._get(session, link)
+                is_final = answer.http_status == status.PAGE_STATUS or attempt == attempts[-1]
+                if not is_final:
                     waiting.append((time.monotonic() + self.retry_delay, link, attempt + 1))
+                for redirect in redirects:
+                    yield link, attempt, False, *redirect
+                yield link, attempt, is_final, *answer
 
-    def _get(self, session: Any, link: str) -> tuple:
-        """Status, error, final URL and body of one attempt."""
+    def _get(self, session: Any, link: str) -> list[_Exchange]:
+        """The exchanges of one attempt: its redirects, then the answer."""
         session.cookies.clear()
+        sent_at = datetime.now(UTC)
         try:
             reply = session.get(link, headers={"User-Agent": self.user_agent}, timeout=self.timeout)
-        # A link is arbitrary text, and whatever it provokes must cost only this attempt.
         except Exception as error:
-            return None, f"{type(error).__name__}: {error}", None, None
-        if reply.status_code != status.PAGE_STATUS:
-            return reply.status_code, None, None, None
-        return reply.status_code, None, reply.url, reply.content
+            # A link is arbitrary text, and whatever it provokes must cost only this attempt.
+            elapsed_ms = (datetime.now(UTC) - sent_at) // _MILLISECOND
+            return [_Exchange(link, sent_at, elapsed_ms, f"{type(error).__name__}: {error}")]
+        hops = [*reply.history, reply]
+        later_urls = [hop.url for hop in hops[1:]]
+        return [
+            _Exchange(
+                url,
+                sent_at,
+                hop.elapsed // _MILLISECOND,
+                http_status=hop.status_code,
+                redirect_to=target,
+                content_type=hop.headers.get("Content-Type"),
+                body=hop.content,
+            )
+            for hop, url, target in zip(hops, [link, *later_urls], [*later_urls, None])
+        ]
+
+
+def _recorded(exchanges: DataFrame, path: str) -> DataFrame:
+    """Append the exchanges to a recording, and return them with the ids that they have there."""
+    spark = exchanges.sparkSession
+    location = filesystem.make_folder(filesystem.qualify(spark, path))
+    recording = cluster.read_parquet(spark, HTTP_RESPONSES, location)
+    first_id = (recording.agg(F.max("response_id")).first()[0] or 0) + 1
+    exchanges = exchanges.withColumns(
+        {"response_id": F.col("response_id") + first_id, "host": url_host("url")}
+    )
+    exchanges.select(recording.columns).write.parquet(location, mode="append")
+    return exchanges

@@ -57,16 +57,15 @@ class ArrivingFiles:
             announced = cluster.read_parquet(self._spark, _ARRIVALS, self._notices)
             files = scan_files(self._spark, self._roots, self._base_dir)
             new_files = files.join(announced, "source_file", "left_anti").select(announced.columns)
-            writer = new_files.write.option("maxRecordsPerFile", _ARRIVALS_PER_NOTICE)
-            writer.parquet(self._notices, mode="append")
+            if not new_files.isEmpty():
+                writer = new_files.write.option("maxRecordsPerFile", _ARRIVALS_PER_NOTICE)
+                writer.parquet(self._notices, mode="append")
 
     def start(self, every: str | None = None) -> StreamingQuery:
         files = micro_batches.read_files(self._spark, self._notices, _ARRIVALS, _NOTICES_PER_BATCH)
         return micro_batches.start(files, self._scrape, self._location, every)
 
     def _scrape(self, files: DataFrame, _version: int) -> None:
-        if files.isEmpty():
-            return
         lists, rejected = LinkFiles(files), self._scraper.state.rejected_inputs
         rejected.append(lists.rejected_inputs().join(rejected.read(), "path", "left_anti"))
         self._scraper.scrape_links(lists.load())

@@ -26,8 +26,10 @@ def local_session() -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         # Clocks change here in March, so anything that leans on the session's zone shows up.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,6 +1,7 @@
 """A slow and simple reading of HTML and of the XPath forms that the tests use."""
 
 import re
+from functools import cached_property
 from html.parser import HTMLParser
 from itertools import count
 
@@ -22,8 +23,10 @@ class Node:
     def named(self, name: str) -> list:
         return [child for child in self.children if child.name == name]
 
-    def subtree(self) -> list:
-        return [self, *(node for child in self.children for node in child.subtree())]
+    @cached_property
+    def parents_within(self) -> list:
+        below = (node for child in self.children for node in child.parents_within)
+        return [self, *below] if self.children else []
 
 
 class _Builder(HTMLParser):
@@ -73,7 +76,7 @@ def parse(html: str) -> Node:
 def select(root: Node, path: str) -> list[str]:
     nodes = [root]
     for slashes, sideways, name, predicates in _STEP.findall(path):
-        starts = {n for node in nodes for n in node.subtree()} if slashes == "//" else nodes
+        starts = {n for node in nodes for n in node.parents_within} if slashes == "//" else nodes
         nodes = set()
         for start in starts:
             found = start.named(name)

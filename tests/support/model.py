@@ -49,6 +49,7 @@ def text_of(response) -> str:
     return (response.body or b"").decode("utf-8", "replace")
 
 
+@cache
 def matches(html: str, path: str) -> list[str]:
     return html_tree.select(_tree(html), path)
 

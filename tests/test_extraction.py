@@ -149,6 +149,12 @@ def test_extreme_pages_fail_no_job_and_are_read_to_the_end(spark):
         )
 
 
+def test_a_field_takes_the_first_of_its_paths_that_gives_a_value(spark):
+    pages = pages_table(spark, ["<h2>b</h2><h1>a", "<h1> </h1><h2>b", ""])
+    found = extraction.extract_fields(pages, {"name": ["//h1/text()", "//h2/text()"]})
+    assert_rows(found, enumerate(["a", "b", ""]))
+
+
 def test_more_fields_than_one_expression_can_hold(spark):
     conditions = ["[(@a and (@b or @c))or not(@d)]", "[position() > 0][. != '']", ""]
     paths = {f"f{n}": f"//ul/li[{n}]{conditions[n % 3]}/text()" for n in range(1, 61)}

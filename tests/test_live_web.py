@@ -1,11 +1,15 @@
 """The live fetch, through a real HTTP session whose socket is replaced."""
 
+from pyspark.sql.types import StructType
+
 from placeharvest.cluster import local_table
 from placeharvest.operators.fetching import fetch_places
 from placeharvest.plans.fetch import retry_until_settled
+from placeharvest.schemas import HTTP_RESPONSES
 from placeharvest.sources.live_web import USER_AGENT, LiveWeb
+from placeharvest.sources.recorded_web import RecordedWeb
 from placeharvest.sources.web import FIRST_ATTEMPTS
-from tests.support.frames import assert_rows
+from tests.support.frames import assert_rows, rows
 from tests.support.model import grouped
 
 
@@ -63,6 +67,18 @@ def test_requests_in_flight_are_limited_overall_and_per_host(spark, site):
         assert len({request["session"] for request in requests}) <= 2
 
 
+def test_a_recording_replays_to_the_same_outcomes(spark, site, tmp_path):
+    web, outcomes = site.web(record_to=tmp_path / "responses"), []
+    names = ["a", "b?503,200", "c?error", "d?404", "e?500,301", "f?error,error,200"]
+    links = [f"http://s/{name}" for name in names]
+    for some in (links[:3], links[3:]):
+        outcomes += rows(web.fetch(links_table(spark, some)).outcomes)
+    recording = spark.read.parquet(str(tmp_path / "responses"))
+    assert recording.schema == StructType.fromDDL(HTTP_RESPONSES)
+    assert recording.select("response_id").distinct().count() == site.counts().total()
+    assert_rows(RecordedWeb(recording).fetch(links_table(spark, links)).outcomes, outcomes)
+
+
 def test_settling_asks_only_for_what_still_fails_and_is_not_repeated(spark, site, tmp_path):
     links = links_table(spark, ["http://s/a", "http://s/b?503,503,503,503,200", "http://s/c?404"])
     for _ in range(2):

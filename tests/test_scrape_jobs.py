@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from placeharvest import cli
+from placeharvest.cluster import local_table
 from placeharvest.functions.status import has_page
 from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.plans import progress_logs, scrape
 from placeharvest.plans.scrape import Scraper, ScrapeState
+from placeharvest.schemas import TABLES
 from placeharvest.sources import done_logs, filesystem
 from placeharvest.sources.link_files import LinkFiles
 from tests.support.frames import Stop, assert_rows, rows, stop, write_tree
@@ -79,6 +81,12 @@ def test_stops_lose_and_double_nothing(new_scraper, site, tmp_path, monkeypatch)
     assert exported(tmp_path / "out") == {"x": detail_bytes(*names)}
 
 
+def test_an_output_folder_belongs_to_one_state(spark, new_scraper, site, tmp_path):
+    new_scraper().scrape_folders(["in"], write_tree(tmp_path, {"in/x": link_list("a")}))
+    with pytest.raises(ValueError, match="another state"):
+        Scraper(ScrapeState(spark, tmp_path / "other"), site.web(), tmp_path / "out")
+
+
 def test_a_bad_path_is_refused_before_any_request(new_scraper):
     with pytest.raises(ValueError, match="street"):
         new_scraper(paths=PLACE_PATHS | {"street": "//li["})
@@ -139,12 +147,16 @@ def test_the_command_line_scrapes_a_recording(spark, data_root, tmp_path, capsys
     url = always_there.where("ok").first().url
     folder = write_tree(tmp_path / "in", {"x": f"link\n{url}\nunknown\n"})
     state, out = (["--state-dir", str(tmp_path / "state")], ["--out-dir", str(tmp_path / "out")])
-    cli.main(["scrape", folder, *state, *out, "--replay", responses])
+    selectors = str(tmp_path / "selectors")
+    local_table(
+        spark, [(1, "type", 1, "/html/@lang")], TABLES["field_selectors"]
+    ).write.parquet(selectors)
+    cli.main(["scrape", folder, *state, *out, "--replay", responses, "--selectors", selectors])
     cli.main(["compact", *state])
     summary, superseded = capsys.readouterr().out.splitlines()
     assert summary == "run 1: 1 rows ok, 1 failed"
     assert Path(superseded.removeprefix("file:")).is_dir()
-    assert list(exported(tmp_path / "out")) == ["x"]
+    assert exported(tmp_path / "out")["x"].endswith(b",zh-CN\r\n")
 
     saved = str(tmp_path / "summary")
     cli.main(["query", "run_summary", "--data-dir", str(data_root / "sf0.001"), "--save", saved])
