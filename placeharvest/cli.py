@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from placeharvest import cluster
+from placeharvest.functions.status import FAILED, OK
 from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.operators.selectors import field_map, judge_selectors
 from placeharvest.plans.progress_logs import LogResumer, migrate_logs
@@ -104,7 +105,8 @@ def _web(spark: SparkSession, options: argparse.Namespace) -> Web:
 
 def _report(run: Run) -> None:
     counts = dict(run.entries.groupBy("status").count().collect())
-    print(f"run {run.run_id}: {counts.get('ok', 0)} rows ok, {counts.get('failed', 0)} failed")
+    summary = f"run {run.run_id}: {counts.get(OK, 0)} rows ok, {counts.get(FAILED, 0)} failed"
+    print(summary if run.n_rows else "no row was pending")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,6 +6,7 @@ where it was: white space stays, comments stay, and entities never split a node.
 
 import operator
 import re
+from collections.abc import Set
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
@@ -158,7 +159,7 @@ def _balance(markup: str, was_open: list[str]) -> tuple[list[str], list[str], st
     return stay_open, [name], start
 
 
-def _outside(open_names: list[str], names, barriers) -> list[str]:
+def _outside(open_names: list[str], names: Set[str], barriers: Set[str]) -> list[str]:
     """What stays open once the innermost of ``names`` ends, unless a barrier lies within it."""
     for depth in reversed(range(len(open_names))):
         if open_names[depth] in names:

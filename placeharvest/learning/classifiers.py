@@ -4,7 +4,7 @@ A null label keeps a row out of training, which is also how labels are held out.
 """
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from placeharvest import cluster
 
 HOLD_OUT_EVERY = 5
 
-# Every task gets the model, so its size is bounded: the more classes, the fewer tokens.
+# Every task gets the model, so its size is bounded: the more classes, the fewer features.
 _MAX_WEIGHTS = 1 << 23
-_MAX_TOKENS = 1 << 16
+_MAX_FEATURES = 1 << 14
 _MAX_CLASSES = 1 << 15
 
 
@@ -23,38 +23,31 @@ def is_held_out(number: str) -> Column:
     return F.col(number) % HOLD_OUT_EVERY == 0
 
 
-def predict_class(rows: DataFrame, training: DataFrame) -> DataFrame:
+def predict_class(rows: DataFrame, training: DataFrame, smoothing: float) -> DataFrame:
     """Replace ``tokens`` by ``predicted`` and ``confidence``, from naive Bayes on their presence.
 
     ``training`` has ``tokens`` and ``label``. If no row has a label, both results are null.
+    ``smoothing`` must be small where all rows share many tokens, or it drowns the rare classes.
     """
-    always = F.array_append("tokens", "")
-    training = training.where(F.col("label").isNotNull()).select(always.alias("tokens"), "label")
-    training = cluster.checkpoint(training)
-    sizes = dict(training.groupBy("label").count().take(_MAX_CLASSES + 1))
-    if len(sizes) > _MAX_CLASSES:
+    kept = rows.drop("tokens")
+    training = cluster.checkpoint(training.select("tokens", "label").dropna())
+    labels = training.select("label").distinct().take(_MAX_CLASSES + 1)
+    if len(labels) > _MAX_CLASSES:
         raise ValueError(f"more than {_MAX_CLASSES} distinct labels are free text, not classes")
-    classes = sorted(sizes)
-    if len(classes) < 2:
-        predicted, confidence = (F.lit(classes[0]), F.lit(1.0)) if classes else (F.lit(None),) * 2
-        scored = rows
-    else:
-        vocabulary = CountVectorizer(
-            inputCol="tokens",
-            outputCol="features",
-            binary=True,
-            minDF=2 if min(sizes.values()) > 1 or sum(sizes.values()) > 100 else 1,
-            vocabSize=min(_MAX_TOKENS, _MAX_WEIGHTS // len(classes)),
-        ).fit(training)
-        indexed = StringIndexerModel.from_labels(classes, "label", "class_no").transform(training)
-        model = NaiveBayes(labelCol="class_no", smoothing=0.1).fit(vocabulary.transform(indexed))
-        scored = model.transform(vocabulary.transform(rows.withColumn("tokens", always)))
-        predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array("probability"))
-    return scored.select(
-        *rows.drop("tokens").columns,
-        predicted.cast("string").alias("predicted"),
-        confidence.cast("double").alias("confidence"),
+    classes = sorted(row.label for row in labels)
+    if not classes:
+        return kept.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
+    n_features = min(_MAX_FEATURES, _MAX_WEIGHTS // len(classes))
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", binary=True, numFeatures=n_features
+    )
+    class_no = F.array_position(F.lit(classes), F.col("label")) - 1
+    examples = hashing.transform(training.withColumn("label", class_no))
+    model = NaiveBayes(smoothing=smoothing).fit(examples)
+    return model.transform(hashing.transform(rows)).select(
+        *kept.columns,
+        F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted"),
+        F.array_max(vector_to_array("probability")).alias("confidence"),
     )
 
 

@@ -20,7 +20,7 @@ def classify_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
     )
     tokenized = pages.select("response_id", _tokens(F.col("html")))
     return (
-        predict_class(tokenized, labelled.distinct())
+        predict_class(tokenized, labelled.distinct(), smoothing=0.01)
         .distinct()
         .select(
             "response_id",

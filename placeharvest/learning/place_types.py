@@ -20,5 +20,5 @@ def predict_types(records: DataFrame) -> DataFrame:
     tokens = F.concat(*(character_grams("text", length) for length in (1, 2, 3)))
     tokenized = named.withColumn("tokens", tokens).drop("text")
     label = F.when(~F.col("held_out") & (F.col("type") != ""), F.col("type"))
-    predicted = predict_class(tokenized, tokenized.withColumn("label", label))
+    predicted = predict_class(tokenized, tokenized.withColumn("label", label), smoothing=0.3)
     return predicted.withColumnRenamed("predicted", "predicted_type")

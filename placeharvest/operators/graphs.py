@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def breadth_first(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` reachable from the seeds, with its ``depth`` and least ``parent``.
 
-    ``seeds`` has distinct nodes, and ``edges`` distinct ``source -> target``. Several steps are
+    ``seeds`` has distinct nodes, and ``edges`` has ``source`` and ``target``. Several steps are
     taken per pass, so that they share one shuffle of the edges, and edges into nodes already
     reached are dropped between passes.
     """
@@ -82,7 +82,8 @@ def breadth_first(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         reached = found.select(F.col("node").alias("target"))
         edges = cluster.stash(skew_join(edges, reached, ["target"], "left_anti"))
         found = frontier
-        for depth in range(depth + 1, depth + 1 + _STEPS_PER_PASS):
+        for _ in range(_STEPS_PER_PASS):
+            depth += 1
             found = _step(found, edges, depth)
         found = cluster.stash(found)
         layers.append(found)
@@ -91,6 +92,7 @@ def breadth_first(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _jump(chains: DataFrame, pointers: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Extend each chain several times by the same pointers, which are shuffled only once."""
     onward = pointers.select(*within, "source", "target", "hops").toDF(
         *within, "target", "further", "further_hops"
     )
@@ -116,6 +118,7 @@ def _renamed(edges: DataFrame, end: str, roots: DataFrame) -> DataFrame:
 
 
 def _step(found: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
+    """Add the nodes at ``depth``. One that was found earlier wins by way of its own loop."""
     moves = skew_join(edges, found.withColumnRenamed("node", "source"), ["source"])
     arrival = F.expr(
         f"if(source = target, struct(depth, parent), struct({depth} AS depth, source AS parent))"

@@ -15,8 +15,10 @@ from placeharvest import cluster
 
 _SLICE = "_slice"
 
+Names = Sequence[str]
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+def with_position(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
     """Add ``position``, which counts a key's rows from 1; with no keys, all rows."""
     if not keys:
         return with_position(rows.withColumn("_all", F.lit(0)), ["_all"], order).drop("_all")
@@ -28,22 +30,18 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return corrected.select(*rows.columns, position.alias("position"))
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Names, order: Names, columns: Names) -> DataFrame:
     """Add ``previous``: a struct with ``columns`` of the key's preceding row, if it has one."""
     return _with_neighbour(rows, keys, order, columns, "previous", -1)
 
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def with_next(rows: DataFrame, keys: Names, order: Names, columns: Names) -> DataFrame:
     """Add ``next``: a struct with ``columns`` of the key's following row, if it has one."""
     return _with_neighbour(rows, keys, order, columns, "next", 1)
 
 
 def as_of_join(
-    rows: DataFrame, marks: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+    rows: DataFrame, marks: DataFrame, keys: Names, order: Names, value: str
 ) -> DataFrame:
     """Add ``value`` from the key's last mark at or before each row, or null if there is none."""
     merged = rows.withColumn("_is_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
@@ -56,7 +54,7 @@ def as_of_join(
 
 
 def stretches(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, **totals: Column
+    rows: DataFrame, keys: Names, order: Names, value: str, **totals: Column
 ) -> DataFrame:
     """One row per maximal stretch of a key's neighbouring rows with equal ``value``.
 
@@ -93,7 +91,9 @@ def stretches(
     )
 
 
-def _with_neighbour(rows: DataFrame, keys, order, columns, name: str, step: int) -> DataFrame:
+def _with_neighbour(
+    rows: DataFrame, keys: Names, order: Names, columns: Names, name: str, step: int
+) -> DataFrame:
     within, across = _windows(keys, order)
     row = F.struct(*columns)
     sliced = _slices(rows, keys, order, _near=F.lead(row, step).over(within))
@@ -102,7 +102,7 @@ def _with_neighbour(rows: DataFrame, keys, order, columns, name: str, step: int)
     return corrected.select(*rows.columns, F.coalesce("_near", "_far").alias(name))
 
 
-def _windows(keys, order) -> tuple[WindowSpec, WindowSpec]:
+def _windows(keys: Names, order: Names) -> tuple[WindowSpec, WindowSpec]:
     """The window over a key's rows within a slice, and that over its border rows."""
     return (
         Window.partitionBy(_SLICE, *keys).orderBy(*order),
@@ -110,7 +110,7 @@ def _windows(keys, order) -> tuple[WindowSpec, WindowSpec]:
     )
 
 
-def _slices(rows: DataFrame, keys, order, **local: Column) -> DataFrame:
+def _slices(rows: DataFrame, keys: Names, order: Names, **local: Column) -> DataFrame:
     # The cut points come from a sample, so the slices are stored before anything reads them twice.
     sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     one_per_task = sliced.repartitionById(cluster.task_count(rows.sparkSession), _SLICE)
@@ -123,7 +123,10 @@ def _beyond_border(value: Column, step: int, across: WindowSpec) -> Column:
     return F.when(crosses, F.lead(value, step).over(across))
 
 
-def _with_corrections(sliced: DataFrame, keys, order, needed, **corrections: Column) -> DataFrame:
+def _with_corrections(
+    sliced: DataFrame, keys: Names, order: Names, needed: Names, **corrections: Column
+) -> DataFrame:
+    """Compute ``corrections`` on the border rows, and pass them on to their key and slice."""
     row = F.struct(*dict.fromkeys([*keys, *order, *needed]))
     ends = F.array_distinct(F.array(F.min(row), F.max(row)))
     borders = sliced.groupBy(_SLICE).agg(ends.alias("ends")).select(_SLICE, F.inline("ends"))

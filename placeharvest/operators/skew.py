@@ -1,6 +1,6 @@
 """Picks and joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +69,13 @@ def fan_out_join(
     return left.join(right, keys).drop("_lane")
 
 
-def _pick(choose, rows: DataFrame, keys, order, totals: dict[str, Column]) -> DataFrame:
+def _pick(
+    choose: Callable,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    totals: dict[str, Column],
+) -> DataFrame:
     row = F.struct(*(name for name in rows.columns if name not in keys))
     picked = choose(row, F.struct(*order)).alias("_row")
     named_totals = (total.alias(name) for name, total in totals.items())

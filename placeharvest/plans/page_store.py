@@ -1,54 +1,82 @@
 """A store with the newest good page of each URL."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeharvest import cluster
 from placeharvest.functions.status import has_page
-from placeharvest.sources.store import KeyedTable
+from placeharvest.operators.skew import skew_join
+from placeharvest.sources import filesystem
+from placeharvest.sources.store import KeyedTable, Table
 
-_SCHEMA = (
+_INVENTORY = (
     "url string, first_checked_at timestamp, last_checked_at timestamp, last_response_id bigint,"
-    " last_status int, page_fetched_at timestamp, page_response_id bigint, body binary"
+    " last_status int, page_fetched_at timestamp, page_response_id bigint, body_sha256 string"
 )
+_BODIES = "page_response_id bigint, body binary"
 _LAST_CHECK = ("last_checked_at", "last_response_id", "last_status")
-_PAGE = ("page_fetched_at", "page_response_id", "body")
+_PAGE = ("page_fetched_at", "page_response_id", "body_sha256")
 
 
-class PageStore(KeyedTable):
+class PageStore:
+    """A narrow inventory with a row per URL, beside a table of bodies that is only appended to.
+
+    A merge works on the inventory, so it never reads or rewrites a stored body.
+    """
+
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMA, ["url"])
+        self._spark = spark
+        location = filesystem.qualify(spark, path)
+        self._inventory = KeyedTable(spark, f"{location}/inventory", _INVENTORY, ["url"])
+        self._bodies = Table(spark, f"{location}/bodies", _BODIES)
 
     def merge(self, responses: DataFrame) -> DataFrame:
-        """Merge a batch in, and return the rows that it added or changed.
+        """Merge a batch in, and return the inventory rows that it added or changed.
 
-        Each part of a row is a minimum or a maximum. So batches may come in any order or twice,
-        and neither a failure nor an older page displaces the stored one.
+        Batches may come in any order or twice. Neither a failure nor an older page displaces the
+        stored one. Bodies are committed first, so the inventory never names a missing one.
         """
-        identity = F.struct("first_checked_at", "last_response_id", "page_response_id")
-        stored = self.lookup(responses).withColumn("was", identity)
-        merged = (
-            _as_store_rows(responses)
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy("url")
-            .agg(
-                F.min("first_checked_at").alias("first_checked_at"),
-                F.max(F.struct(*_LAST_CHECK)).alias("last_check"),
-                F.max(F.struct(*_PAGE)).alias("page"),
-                F.max("was").alias("was"),
-            )
-            .select("url", "first_checked_at", "last_check.*", "page.*", "was")
-        )
-        return self.upsert(merged.where(~identity.eqNullSafe(F.col("was"))))
+        with cluster.scratch_space(self._spark):
+            changed = cluster.stash(_changed_rows(self._inventory.lookup(responses), responses))
+            new_pages = changed.where("NOT page_response_id <=> was.page_response_id")
+            bodies = responses.where(has_page()).select("response_id", _body())
+            bodies = bodies.toDF("page_response_id", "body")
+            self._bodies.append(skew_join(bodies, new_pages, ["page_response_id"], "left_semi"))
+            return self._inventory.upsert(changed)
 
     def inventory(self) -> DataFrame:
-        """What is known of each URL, with a checksum in place of its page."""
+        """When each URL was checked, with what result, and which page is stored for it."""
         checks = ("last_status", "first_checked_at", "last_checked_at")
-        page = ("page_response_id", "page_fetched_at", F.sha2("body", 256).alias("body_sha256"))
-        return self.read().select("url", *checks, *page)
+        page = ("page_response_id", "page_fetched_at", "body_sha256")
+        return self._inventory.read().select("url", *checks, *page)
+
+    def read(self) -> DataFrame:
+        """The inventory with each URL's ``body``, which is null if it never answered 200."""
+        inventory, bodies = self.inventory(), self._bodies.read().distinct()
+        joined = skew_join(inventory, bodies, ["page_response_id"], "left")
+        return joined.select(*inventory.columns, "body")
+
+
+def _changed_rows(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each part of a row is a minimum or a maximum, which is why order and repeats don't matter."""
+    identity = F.struct("first_checked_at", "last_response_id", "page_response_id")
+    return (
+        _as_inventory_rows(responses)
+        .unionByName(stored.withColumn("was", identity), allowMissingColumns=True)
+        .groupBy("url")
+        .agg(
+            F.min("first_checked_at").alias("first_checked_at"),
+            F.max(F.struct(*_LAST_CHECK)).alias("last_check"),
+            F.max(F.struct(*_PAGE)).alias("page"),
+            F.max("was").alias("was"),
+        )
+        .select("url", "first_checked_at", "last_check.*", "page.*", "was")
+        .where(~identity.eqNullSafe(F.col("was")))
+    )
 
 
-def _as_store_rows(responses: DataFrame) -> DataFrame:
-    page = (F.col("fetched_at"), F.col("response_id"), F.coalesce("body", F.lit(b"")))
+def _as_inventory_rows(responses: DataFrame) -> DataFrame:
+    page = (F.col("fetched_at"), F.col("response_id"), F.sha2(_body(), 256))
     return responses.select(
         "url",
         F.col("fetched_at").alias("first_checked_at"),
@@ -57,3 +85,7 @@ def _as_store_rows(responses: DataFrame) -> DataFrame:
         F.col("http_status").alias("last_status"),
         *(F.when(has_page(), value).alias(name) for name, value in zip(_PAGE, page)),
     )
+
+
+def _body() -> Column:
+    return F.coalesce("body", F.lit(b""))

@@ -1,8 +1,8 @@
 """Take over from runs that kept their progress in text logs, one per base name."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
@@ -59,7 +59,7 @@ class LogResumer:
         self._finished.append(details.unionByName(logs), run_id)
 
     def _file_ends(self, entries: DataFrame) -> DataFrame:
-        def affected(folder: str, name_of) -> DataFrame:
+        def affected(folder: str, name_of: Callable[[str], Column]) -> DataFrame:
             names = entries.select(name_of("source_file").alias("file")).distinct()
             files = files_in(self._spark, folder).withColumnRenamed("file_name", "file")
             return files.join(names, "file", "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions.csv_text import LINE_END, csv_header, csv_line
-from placeharvest.functions.text import base_name
+from placeharvest.functions.text import base_name, fitting_file_name
 from placeharvest.schemas import PLACE_FIELDS
 from placeharvest.sources import filesystem
 from placeharvest.sources.csv_files import CsvFiles
@@ -19,7 +19,7 @@ DETAIL_HEADER = csv_header(PLACE_FIELDS)
 
 
 def detail_name(source_file: Column | str) -> Column:
-    return F.concat(F.lit(DETAIL_PREFIX), base_name(source_file))
+    return fitting_file_name(F.concat(F.lit(DETAIL_PREFIX), base_name(source_file)))
 
 
 def write_details(
@@ -74,6 +74,7 @@ def read_details(manifest: DataFrame) -> DataFrame:
 
 def import_folder(spark: SparkSession, detail_dir: str, out_dir: str) -> DataFrame:
     """Load a folder of detail files into the tables ``records`` and ``quarantine``; return both."""
+    out_dir = filesystem.qualify(spark, out_dir)
     judged, is_good = judge_records(files_in(spark, detail_dir)), F.col("verdict") == "ok"
     bad = judged.where(~is_good).drop(*PLACE_FIELDS)
     records = cluster.write_table(judged.where(is_good), filesystem.join(out_dir, "records"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
-from placeharvest.functions.text import base_name, decode_utf8, strip
+from placeharvest.functions.text import base_name, decode_utf8, fitting_file_name, strip
 from placeharvest.sources import blocks, filesystem
 from placeharvest.sources.listing import files_in
 from placeharvest.sources.text_files import write_files
@@ -54,7 +54,7 @@ def read_attempts(logs: DataFrame) -> DataFrame:
 
 
 def log_name(source_file: Column | str) -> Column:
-    return F.concat(F.lit("done_"), base_name(source_file), F.lit(".log"))
+    return fitting_file_name(F.concat(F.lit("done_"), base_name(source_file), F.lit(".log")))
 
 
 def append_attempts(entries: DataFrame, log_dir: str, existing: DataFrame) -> DataFrame:

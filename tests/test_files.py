@@ -6,11 +6,12 @@ import random
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
 from placeharvest.cluster import local_table
 from placeharvest.schemas import PLACE_FIELDS
-from placeharvest.sources import blocks, detail_files, done_logs, listing, text_files
-from placeharvest.sources.link_files import LinkFiles
+from placeharvest.sources import blocks, detail_files, done_logs, filesystem, listing, text_files
+from placeharvest.sources.link_files import LinkFiles, write_link_files
 from tests.support.frames import assert_rows, rows, write_tree
 from tests.support.model import link_file
 from tests.support.odd_tables import HEADER
@@ -116,6 +117,33 @@ def test_a_source_written_in_many_pieces_reads_back_in_order(spark, tmp_path, mo
     assert locations == set(tmp_path.glob("*/detail_x")) and len(locations) == 4
 
 
+def test_names_too_long_for_the_prefix_still_get_their_own_files(spark, tmp_path):
+    records = [("店" * 84 + last, 1, *"abcdef") for last in "12"]
+    manifest = detail_files.write_details(local_table(spark, records, RECORDS), tmp_path)
+    assert_rows(detail_files.read_details(manifest), records)
+    assert len(list(tmp_path.glob("*/detail_店*"))) == 2
+
+
+def test_written_link_lists_keep_odd_links_in_their_rows(spark, tmp_path):
+    links = ["a", " \t", 'b,"c"\r\n', "link", "d"]
+    rows_to_write = [(1, row_no, link) for row_no, link in enumerate(links, 1)]
+    write_link_files(
+        local_table(spark, rows_to_write, "file_no int, row_no int, link string"), tmp_path
+    )
+    assert_rows(LinkFiles.below(spark, [tmp_path]).load().drop("source_file"), enumerate(links, 1))
+
+
+def test_a_bucket_is_reached_through_its_own_file_system(tmp_path, monkeypatch):
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(filesystem, "_connect", lambda _scheme, bucket: (store, bucket))
+    filesystem.write_bytes("s3a://bucket/a%20b/c.gz", b"content")
+    assert (tmp_path / "bucket/a%20b/c.gz").read_bytes() == b"content"
+    assert list(filesystem.list_folder("s3a://bucket")) == [("a%20b", True, 0)]
+    assert list(filesystem.list_folder("s3a://bucket/a%20b")) == [("c.gz", False, 7)]
+    assert list(filesystem.list_folder("s3a://bucket/missing")) == []
+    assert b"".join(filesystem.read_range("s3a://bucket/a%20b/c.gz", 1, 3)) == b"on"
+
+
 def test_import_skips_headers_and_quarantines_torn_records(spark, tmp_path, any_block_size):
     header = f"\ufeff{HEADER}"
     content = "\r\n".join([header, ",,,,,", "a,b", header, f'a,"\n{HEADER}\n",c,d,e,type', 'a,"b'])

@@ -41,6 +41,13 @@ def test_page_kinds_beat_the_commonest_kind(spark, large):
     assert error_ratio(outcomes) <= 1 / 3
 
 
+def test_rare_kinds_are_learned_from_few_labels(spark, data_root):
+    kinds = dict(Model(data_root / "sf0.01").table("page_labels"))
+    predicted = rows(pages.classify_page_kind(spark, data_root / "sf0.01").where("held_out"))
+    rare = [kind == kinds[n] for n, _, kind, _ in predicted if kinds.get(n) not in (None, "place")]
+    assert sum(rare) / len(rare) >= 0.8
+
+
 def test_place_types_beat_the_commonest_type(spark, large):
     predicted = rows(places.predict_place_type(spark, large.data_dir))
     assert error_ratio(

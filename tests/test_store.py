@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -78,6 +79,13 @@ def test_the_page_store_keeps_the_newest_good_page_in_any_order(spark, tmp_path)
     )
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        cluster.shared_folder(session)
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder_and_is_given_back(spark):
     with cluster.scratch_space(spark) as location:
         folder = Path(location.removeprefix("file:"))
