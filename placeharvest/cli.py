@@ -99,8 +99,13 @@ def _scraper(spark: SparkSession, options: argparse.Namespace) -> Scraper:
 def _web(spark: SparkSession, options: argparse.Namespace) -> Web:
     if options.replay:
         return RecordedWeb(cluster.read_parquet(spark, HTTP_RESPONSES, options.replay))
-    limits = options.max_in_flight, options.max_per_host, options.timeout
-    return LiveWeb(*limits, record_to=options.record)
+    return LiveWeb(
+        max_in_flight=options.max_in_flight,
+        max_per_host=options.max_per_host,
+        requests_per_task=options.requests_per_task,
+        timeout=options.timeout,
+        record_to=options.record,
+    )
 
 
 def _report(run: Run) -> None:
@@ -122,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--record", help="Parquet folder to append every live exchange to")
     fetch.add_argument("--max-in-flight", type=int, default=LiveWeb.max_in_flight, help="requests")
     fetch.add_argument("--max-per-host", type=int, help="requests in flight to any one host")
+    fetch.add_argument("--requests-per-task", type=int, default=1, help="in flight on one core")
     fetch.add_argument("--timeout", type=float, default=LiveWeb.timeout, help="in seconds")
     fields.add_argument("--selectors", help="Parquet table of selectors for some or all fields")
     query.add_argument("name", choices=sorted(_queries()), metavar="name", help="%(choices)s")

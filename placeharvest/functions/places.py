@@ -1,5 +1,7 @@
 """The place record in its nested and its flat form."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,10 +32,11 @@ def place_fields(record: str = "poi") -> list[Column]:
     return [_field(record, field).alias(field) for field in PLACE_FIELDS]
 
 
-def export_fields(record: str = "poi") -> list[Column]:
-    """The six fields with missing values and the no-phone placeholder made empty."""
-    values = {field: or_empty(_field(record, field)) for field in PLACE_FIELDS}
-    values["phone_number"] = blank_placeholders(values["phone_number"], NO_PHONE)
+def export_fields(fields: Sequence[str] = PLACE_FIELDS) -> list[Column]:
+    """Fields of ``poi`` with missing values and the no-phone placeholder made empty."""
+    values = {field: or_empty(_field("poi", field)) for field in fields}
+    if "phone_number" in values:
+        values["phone_number"] = blank_placeholders(values["phone_number"], NO_PHONE)
     return [value.alias(field) for field, value in values.items()]
 
 

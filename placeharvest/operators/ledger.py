@@ -1,5 +1,6 @@
 """Read the ledger, which has an entry for every row that a run attempted."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,12 +11,12 @@ from placeharvest.functions.status import is_ok
 from placeharvest.functions.times import shifted
 from placeharvest.functions.urls import is_valid_link
 from placeharvest.operators.skew import greatest_per_key, skew_join
-from placeharvest.schemas import ROW_KEY
+from placeharvest.schemas import PLACE_FIELDS, ROW_KEY
 
 HISTORY_TOTALS = ("first_run_id", "n_runs", "total_attempts")
 
 
-def current_entries(ledger: DataFrame, *columns: str) -> DataFrame:
+def current_entries(ledger: DataFrame, *columns: Column | str) -> DataFrame:
     """``run_id`` and ``columns`` of each row's entry from its latest run."""
     return greatest_per_key(ledger.select(*ROW_KEY, "run_id", *columns), ROW_KEY, ["run_id"])
 
@@ -27,16 +28,21 @@ def failed_links(ledger: DataFrame) -> DataFrame:
     return current.where(~is_ok()).select(*ROW_KEY, "link", "run_id", *details)
 
 
-def flat_records(ledger: DataFrame, *columns: str) -> DataFrame:
-    """The rows whose latest outcome is a success, with their six fields ready for export."""
-    current = current_entries(ledger, "status", "link", "poi", *columns)
-    return current.where(is_ok()).select(*ROW_KEY, "link", "run_id", *columns, *export_fields())
+def flat_records(
+    ledger: DataFrame, *columns: str, fields: Sequence[str] = PLACE_FIELDS
+) -> DataFrame:
+    """The rows whose latest outcome is a success, with their ``fields`` ready for export."""
+    current = current_entries(ledger, "status", "link", *columns, *export_fields(fields))
+    return current.where(is_ok()).select(*ROW_KEY, "link", "run_id", *columns, *fields)
 
 
-def latest_records(ledger: DataFrame) -> DataFrame:
-    """The newest flat record of each link, and ``n_rows``, the number of rows that have one."""
+def latest_records(ledger: DataFrame, fields: Sequence[str] = PLACE_FIELDS) -> DataFrame:
+    """The newest flat record of each link, and ``n_rows``, the number of rows that have one.
+
+    Spark can't prune columns through the picks, so callers name the ``fields`` that they use.
+    """
     newest_last = ["run_id", "logged_at", *ROW_KEY]
-    records = flat_records(ledger, "logged_at")
+    records = flat_records(ledger, "logged_at", fields=fields)
     return greatest_per_key(records, ["link"], newest_last, n_rows=F.count("*")).drop("run_id")
 
 

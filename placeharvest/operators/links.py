@@ -15,7 +15,7 @@ from placeharvest.schemas import ROW_KEY
 def valid_links(link_rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct rows that hold a link, neither trimmed nor renumbered."""
     rows = link_rows.where(is_valid_link(F.col("link")))
-    return rows.select(*ROW_KEY, "link", *columns).distinct()
+    return rows.select(*ROW_KEY, "link", *columns).dropDuplicates(list(ROW_KEY))
 
 
 def pending_links(links: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -17,14 +17,14 @@ def greatest_per_key(
 
     This is an aggregate, not a window, so every task sends one row per key to the shuffle.
     """
-    return _pick(F.max_by, rows, keys, order, totals)
+    return _pick(F.max, rows, keys, order, totals)
 
 
 def least_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
 ) -> DataFrame:
     """Each key's first row in ``order``; otherwise as ``greatest_per_key``."""
-    return _pick(F.min_by, rows, keys, order, totals)
+    return _pick(F.min, rows, keys, order, totals)
 
 
 def with_key_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -76,7 +76,10 @@ def _pick(
     order: Sequence[Column | str],
     totals: dict[str, Column],
 ) -> DataFrame:
-    row = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = choose(row, F.struct(*order)).alias("_row")
+    """Compare whole rows as structs that start with ``order``, so no column is carried twice."""
+    others = [name for name in rows.columns if name not in keys]
+    leading = {part for part in order if isinstance(part, str)}
+    row = F.struct(*order, *(name for name in others if name not in leading))
     named_totals = (total.alias(name) for name, total in totals.items())
-    return rows.groupBy(*keys).agg(picked, *named_totals).select(*keys, "_row.*", *totals)
+    picked = rows.groupBy(*keys).agg(choose(row).alias("_row"), *named_totals)
+    return picked.select(*keys, *(f"_row.{name}" for name in others), *totals)

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from placeharvest import cluster
 from placeharvest.learning import matching, place_types
 from placeharvest.operators import duplicates, places
+from placeharvest.operators.ledger import latest_records
 from placeharvest.plans.catalog import PlaceCatalog
-from placeharvest.queries.ledger import latest_record_per_link
+from placeharvest.schemas import PLACE_FIELDS
 from placeharvest.sources.tables import read_for_parsing, read_table
 
 
 def distinct_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return one directory, in which listings of the same name and address are one."""
-    directory = duplicates.distinct_places(latest_record_per_link(spark, data_dir))
+    directory = duplicates.distinct_places(_records(spark, data_dir))
     return cluster.write_table(directory, cluster.output_folder(spark, out_dir))
 
 
@@ -28,40 +29,46 @@ def upsert_place_catalog(
 
 def split_phone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single phone numbers of each listing, and how many listings share each."""
-    return places.split_phones(latest_record_per_link(spark, data_dir))
+    return places.split_phones(_records(spark, data_dir, "phone_number"))
 
 
 def place_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage: places by city, district and type, with subtotals."""
-    return places.counts_rollup(latest_record_per_link(spark, data_dir))
+    records = _records(spark, data_dir, "name", "city", "district", "phone_number", "type")
+    return places.counts_rollup(records)
 
 
 def top_types_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest kinds of business in each city."""
-    return places.top_categories(latest_record_per_link(spark, data_dir))
+    return places.top_categories(_records(spark, data_dir, "name", "city", "type"))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty records of each city, the same on every run, for checking by hand."""
-    return places.sample_per_city(latest_record_per_link(spark, data_dir))
+    return places.sample_per_city(_records(spark, data_dir))
 
 
 def similar_place_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for merging: listings of one city with nearly the same name and street."""
-    return duplicates.similar_pairs(latest_record_per_link(spark, data_dir))
+    return duplicates.similar_pairs(_records(spark, data_dir, "name", "city", "street"))
 
 
 def cluster_duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of one business, grouped through chains of partial agreement."""
-    return duplicates.cluster_places(latest_record_per_link(spark, data_dir))
+    records = _records(spark, data_dir, "name", "city", "street", "phone_number")
+    return duplicates.cluster_places(records)
 
 
 def predict_place_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each place as its name suggests it, to fill in those that pages leave empty."""
-    return place_types.predict_types(latest_record_per_link(spark, data_dir))
+    return place_types.predict_types(_records(spark, data_dir, "name", "type"))
 
 
 def match_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each pair in ``match_labels``, labelled or not, is one business."""
     pairs = read_table(spark, data_dir, "match_labels")
-    return matching.score_pairs(latest_record_per_link(spark, data_dir), pairs)
+    return matching.score_pairs(_records(spark, data_dir), pairs)
+
+
+def _records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return latest_records(read_table(spark, data_dir, "run_ledger"), fields or PLACE_FIELDS)

@@ -1,11 +1,15 @@
 """Fetch a column of links over HTTP."""
 
+import math
 import time
 from collections import deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from itertools import batched, chain, groupby
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,7 +28,8 @@ USER_AGENT = (
     "Chrome/89.0.4389.90 Safari/537.36"
 )
 
-_ROWS_PER_TASK_AND_COMMIT = 2_000
+_ROWS_PER_SLOT_AND_COMMIT = 2_000
+_LINKS_PER_THREAD = 100
 _PAGES_PER_BATCH = 64
 _MILLISECOND = timedelta(milliseconds=1)
 _REQUESTED = (
@@ -50,13 +55,14 @@ def open_http_session() -> Any:
     return requests.Session()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class LiveWeb:
     """One GET per attempt, with a fixed ``User-Agent`` and a timeout in seconds.
 
-    Each task has one request in flight, so ``max_in_flight`` is the number of tasks. The low
-    default keeps a large cluster from flooding a site by accident. When it is raised for many
-    sites, ``max_per_host`` limits the tasks that any one host is given to.
+    Links are dealt into ``max_in_flight`` slots, each of which makes one request at a time. The
+    low default keeps a large cluster from flooding a site by accident. When it is raised for many
+    sites, ``max_per_host`` limits the slots that one host gets, and ``requests_per_task`` lets
+    several slots share a core, since they mostly wait.
 
     With ``record_to``, every exchange is appended to that Parquet folder, as the table
     ``http_responses`` that replays, reports and streams read.
@@ -66,6 +72,7 @@ class LiveWeb:
 
     max_in_flight: int = 3
     max_per_host: int | None = None
+    requests_per_task: int = 1
     timeout: float = 30.0
     retry_delay: float = 1.0
     user_agent: str = USER_AGENT
@@ -74,19 +81,23 @@ class LiveWeb:
 
     @property
     def rows_per_commit(self) -> int:
-        return self.max_in_flight * _ROWS_PER_TASK_AND_COMMIT
+        return self.max_in_flight * _ROWS_PER_SLOT_AND_COMMIT
 
     def fetch(self, links: DataFrame, attempts: range = FIRST_ATTEMPTS) -> Fetched:
-        lane = [F.col("link")]
+        lane = F.xxhash64("link")
         if self.max_per_host:
-            lane = [url_host("link"), F.pmod(F.xxhash64("link"), F.lit(self.max_per_host))]
-        queues = links.select("link").distinct().repartition(self.max_in_flight, *lane)
-        request = partial(self.request_all, attempts)
+            first_of_host = F.xxhash64(url_host("link")) % self.max_in_flight
+            lane = first_of_host + F.pmod(lane, self.max_per_host)
+        slot = F.pmod(lane, self.max_in_flight).cast("int")
+        n_tasks = math.ceil(self.max_in_flight / self.requests_per_task)
+        distinct = links.select("link").distinct()
+        queues = distinct.withColumn("slot", slot).repartitionById(n_tasks, "slot")
+        request = partial(self._request_slots, attempts)
         # The low 33 bits of the id count a task's rows. Interleaving the tasks leaves few gaps.
         within_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
         exchanges = cluster.stash(
             cluster.map_rows(queues, request, _REQUESTED, _PAGES_PER_BATCH).withColumn(
-                "response_id", within_task * self.max_in_flight + F.spark_partition_id()
+                "response_id", within_task * n_tasks + F.spark_partition_id()
             )
         )
         if self.record_to:
@@ -100,8 +111,20 @@ class LiveWeb:
         pages = final.where(status.has_page()).select("response_id", "http_status", "body")
         return Fetched(final.select(*OUTCOME_COLUMNS), pages)
 
+    def _request_slots(self, attempts: range, rows: Iterator[dict]) -> Iterator[tuple]:
+        """Give each of a task's slots a thread, a few links at a time to bound the pages held."""
+        if self.requests_per_task == 1:
+            yield from self.request_all(attempts, rows)
+            return
+        slot = itemgetter("slot")
+        with ThreadPoolExecutor(self.requests_per_task) as threads:
+            for some in batched(rows, self.requests_per_task * _LINKS_PER_THREAD):
+                queues = [list(queue) for _, queue in groupby(sorted(some, key=slot), slot)]
+                work = (self.request_all(attempts, iter(queue)) for queue in queues)
+                yield from chain.from_iterable(threads.map(list, work))
+
     def request_all(self, attempts: range, rows: Iterator[dict]) -> Iterator[tuple]:
-        """Work through one task's links. While a link waits for its retry, others go ahead."""
+        """Work through one slot's links. While a link waits for its retry, others go ahead."""
         waiting: deque[tuple[float, str, int]] = deque()
         with self.open_session() as session:
             session.max_redirects = status.MAX_REDIRECTS

@@ -1,5 +1,8 @@
 """The live fetch, through a real HTTP session whose socket is replaced."""
 
+from types import SimpleNamespace
+
+import pytest
 from pyspark.sql.types import StructType
 
 from placeharvest.cluster import local_table
@@ -49,19 +52,22 @@ def test_each_link_gets_up_to_three_attempts_and_an_outcome(spark, site):
 
 def test_attempts_are_spaced_while_other_links_go_ahead(site, monkeypatch):
     clock = [0.0]
-    monkeypatch.setattr("time.sleep", lambda seconds: clock.append(clock[-1] + seconds))
-    for name in ("time.monotonic", "time.time"):
-        monkeypatch.setattr(name, lambda: clock[-1])
+    fake_time = SimpleNamespace(
+        monotonic=lambda: clock[-1], sleep=lambda seconds: clock.append(clock[-1] + seconds)
+    )
+    monkeypatch.setattr("placeharvest.sources.live_web.time", fake_time)
     links = ({"link": f"http://s/{name}"} for name in ("a?404", "b?503,200", "c"))
-    list(site.web(retry_delay=1.0).request_all(FIRST_ATTEMPTS, links))
-    timeline = [(request["name"], request["at"]) for request in site.requests()]
+    exchanges = site.web(retry_delay=1.0).request_all(FIRST_ATTEMPTS, links)
+    timeline = [(site.requests()[-1]["name"], clock[-1]) for _ in exchanges]
     assert timeline == [("a", 0), ("b", 0), ("c", 0), ("a", 1), ("b", 1), ("a", 2)]
     assert clock[-1] == 2
 
 
-def test_requests_in_flight_are_limited_overall_and_per_host(spark, site):
+@pytest.mark.parametrize("requests_per_task", [1, 4])
+def test_requests_in_flight_are_limited_overall_and_per_host(spark, site, requests_per_task):
     links = [f"http://host{n % 5}/{n}" for n in range(100)]
-    site.web(max_in_flight=6, max_per_host=2).fetch(links_table(spark, links))
+    web = site.web(max_in_flight=6, max_per_host=2, requests_per_task=requests_per_task)
+    assert_rows(web.fetch(links_table(spark, links)).outcomes.select("final_url"), zip(links))
     assert 2 < len({request["session"] for request in site.requests()}) <= 6
     for requests in grouped(site.requests(), lambda request: request["url"][:12]).values():
         assert len({request["session"] for request in requests}) <= 2

@@ -178,6 +178,7 @@ def test_a_page_is_parsed_once_and_never_shuffled(spark, data_root):
         (ledger.failed_links, "poi"),
         (ledger.source_progress, "poi"),
         (ledger.audit_ledger_links, "poi"),
+        (places.top_types_per_city, "street"),
     ],
 )
 def test_reports_leave_the_wide_columns_unread(spark, data_root, query, unread):
