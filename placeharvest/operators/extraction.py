@@ -49,7 +49,7 @@ def repair_pages(pages: DataFrame, for_paths: Iterable[str] = ()) -> DataFrame:
 
     If it is wanted only ``for_paths``, the parts that they can't reach may be left out.
     """
-    if "xml" in pages.columns:
+    if "html" not in pages.columns:
         return pages
     xml = repair_html("html", only=xpath.reachable_parts(for_paths))
     return pages.withColumn("xml", xml).drop("html")

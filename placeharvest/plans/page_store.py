@@ -19,9 +19,9 @@ _PAGE = ("page_fetched_at", "page_response_id", "body_sha256")
 
 
 class PageStore:
-    """A narrow inventory with a row per URL, beside a table of bodies that is only appended to.
+    """A narrow inventory with a row per URL, beside a table of bodies that merges only append to.
 
-    A merge works on the inventory, so it never reads or rewrites a stored body.
+    A merge decides on the inventory alone, and writes only the bodies that are new.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -56,6 +56,10 @@ class PageStore:
         joined = skew_join(inventory, bodies, ["page_response_id"], "left")
         return joined.select(*inventory.columns, "body")
 
+    def compact(self) -> None:
+        """Drop the bodies that newer pages have displaced."""
+        self._bodies.replace(self.read().where(F.col("body").isNotNull()))
+
 
 def _changed_rows(stored: DataFrame, responses: DataFrame) -> DataFrame:
     """Each part of a row is a minimum or a maximum, which is why order and repeats don't matter."""

@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
+DRAFT_PREFIX = ".placeharvest-draft-"
+
 _LOCATION = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _COPY_BYTES = 8 << 20
@@ -49,13 +51,19 @@ def literal_glob(location: str) -> str:
 
 
 def list_folder(location: str) -> Iterator[Entry]:
-    """A folder's own entries, or none if it is missing. Links to folders are not followed."""
+    """A folder's own entries, or none if it is missing.
+
+    Links to folders are not followed, and a draft that a lost task left behind is not listed.
+    """
     system, path = _resolve(location)
     if isinstance(system, fs.LocalFileSystem):
-        yield from _list_mounted_folder(path)
-        return
-    for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-        yield Entry(info.base_name, info.type == fs.FileType.Directory, info.size or 0)
+        entries = _list_mounted_folder(path)
+    else:
+        entries = (
+            Entry(info.base_name, info.type == fs.FileType.Directory, info.size or 0)
+            for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        )
+    return (entry for entry in entries if not entry.name.startswith(DRAFT_PREFIX))
 
 
 def open_file(location: str) -> NativeFile:
@@ -76,7 +84,7 @@ def write_atomically(location: str) -> Iterator[NativeFile]:
     """Write beside ``location`` and move the result into place once it is complete."""
     system, path = _resolve(location)
     folder = path.rpartition("/")[0]
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    draft = f"{folder}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
     system.create_dir(folder)
     stream = system.open_output_stream(draft, compression=None, buffer_size=1 << 16)
     try:

@@ -30,7 +30,7 @@ def test_every_file_is_listed_once_under_its_longest_root(
 ):
     monkeypatch.setattr(listing, "ENTRIES_PER_TASK", entries_per_task)
     roots_of = {"a/_x": "a", "a/.b/k=1/[*] +%20:北": "a", "a/c/d/x": "a/c", "e/f/x": "e/f"}
-    write_tree(tmp_path, dict.fromkeys([*roots_of, "ab/x"], ""))
+    write_tree(tmp_path, dict.fromkeys([*roots_of, "ab/x", f"a/{filesystem.DRAFT_PREFIX}1"], ""))
     (tmp_path / "a" / "cycle").symlink_to(tmp_path)
     roots = ["a", "a/", "a/c", "e", "e/f", "A", "a/_x", "", None]
     files = listing.scan_files(spark, roots, tmp_path)

@@ -74,9 +74,11 @@ def test_the_page_store_keeps_the_newest_good_page_in_any_order(spark, tmp_path)
     assert [
         pages.merge(batch).count() for batch in (new, failure, old, new, old)
     ] == [1, 1, 1, 0, 0]
-    assert_rows(
-        pages.read().select("first_checked_at", "last_status", "body"), [(START, None, b"new")]
-    )
+    before = pages.read()
+    pages.compact()
+    for stored in (before, pages.read()):
+        kept = stored.select("first_checked_at", "last_status", "body")
+        assert_rows(kept, [(START, None, b"new")])
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
