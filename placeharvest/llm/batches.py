@@ -104,7 +104,7 @@ def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of ``documents.plain_words``, and the texts' offsets among them."""
+    """Like ``spaced_words``, but all of ASCII besides letters and digits separates words."""
     spaced = [text.translate(_PUNCTUATION_TO_SPACE) for text in texts.cast(pa.binary()).to_pylist()]
     return spaced_words(pa.array(spaced, pa.binary()).view(pa.string()))
 

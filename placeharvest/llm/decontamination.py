@@ -2,24 +2,25 @@
 
 The hashes of the benchmark's word windows are broadcast, and every window of every document is
 looked up among them where it is read. Only the hits are shuffled, and each is verified word by
-word. Texts are compared by ``documents.plain_words``, so case and punctuation hide nothing.
+word. ASCII punctuation and white space only separate words, and A-Z count as lower case.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.llm import documents
-from placeharvest.llm.documents import KEY, key_columns, plain_words, whole_text
+from placeharvest.llm.documents import KEY, key_columns, whole_text
 from placeharvest.operators.membership import BloomFilter
 from placeharvest.operators.skew import skew_join
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_HASHES = 2_000_000
 
-# A word of ``plain_words`` as it stands in the text, and what separates such words.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
+# Listed one by one, the JVM tests them with a single table lookup; as ranges it would not.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def find_contamination(
@@ -39,15 +40,14 @@ def find_contamination(
     of their hashes. The result is the same.
     """
     windows = cluster.stash(_item_windows(benchmark, width))
-    n_windows, lengths = windows.agg(F.count("*"), F.collect_set(F.size("window"))).first()
-    scanned = _document_windows(docs, sorted(lengths))
+    n_windows, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
+    scanned, hashes = _document_windows(docs, sorted(lengths)), windows.select("hash")
     if n_windows <= max_broadcast:
-        hashes = F.broadcast(windows.select(F.xxhash64("window").alias("hash")))
-        suspects = scanned.join(hashes, F.xxhash64("window") == F.col("hash"), "left_semi")
+        suspects = scanned.join(F.broadcast(hashes), "hash", "left_semi")
     else:
-        suspects = BloomFilter(windows.select("window")).candidates(scanned)
-    verified = skew_join(suspects, windows, ["window"])
-    covered = F.sequence("start", F.col("start") + F.size("window") - 1)
+        suspects = BloomFilter(hashes).candidates(scanned)
+    verified = skew_join(suspects.select(*KEY, "start", _window_text()), windows, ["window"])
+    covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     return cluster.stash(
         verified.groupBy(*KEY).agg(
             _union(covered).alias("hit_words"), _union(F.col("item_ids")).alias("item_ids")
@@ -57,8 +57,7 @@ def find_contamination(
 
 def contamination_report(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """For every row: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``."""
-    n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint")
-    counted = docs.select(*key_columns(), n_words.alias("n_words"))
+    counted = docs.select(*key_columns(), F.size(_words()).cast("bigint").alias("n_words"))
     return documents.beside(counted, hits).select(
         "doc_id",
         "n_words",
@@ -75,39 +74,56 @@ def drop_contaminated(docs: DataFrame, hits: DataFrame) -> DataFrame:
 
 def cut_contaminated_spans(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """All rows, with each hit word and the separators after it cut out of the text."""
+    gap = f"[{_SEPARATORS}]*"
 
     def cut(hit_words: Column) -> Column:
         def spared(words: Column) -> Column:
             positions = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), hit_words)
             return F.array_join(F.transform(positions, lambda n: F.get(words, n)), "")
 
-        words = F.regexp_extract_all("text", F.lit(_WORD + _GAP), 0)
-        return F.concat(F.regexp_extract("text", _GAP, 0), documents.let(words, spared))
+        words = F.regexp_extract_all("text", F.lit(f"[^{_SEPARATORS}]+{gap}"), 0)
+        return F.concat(F.regexp_extract("text", gap, 0), documents.let(words, spared))
 
     return documents.rewrite(docs, hits, "hit_words", cut)
 
 
+def _words() -> Column:
+    return F.filter(F.split(whole_text(), f"[{_SEPARATORS}]+"), lambda word: word != "")
+
+
+def _with_words(texts: DataFrame, *carried: Column) -> DataFrame:
+    # Lowering all letters is much faster than lowering A-Z alone, and can only add suspects.
+    hashes = F.transform("words", lambda word: F.xxhash64(F.lower(word)))
+    return texts.select(*carried, _words().alias("words")).withColumn("word_hashes", hashes)
+
+
+def _with_windows(texts: DataFrame) -> DataFrame:
+    """A row with ``start`` and ``hash`` for every window of ``length`` words."""
+    last_start = F.size("words") - F.col("length")
+    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
+    window_hash = F.xxhash64(F.slice("word_hashes", F.col("start") + 1, "length"))
+    return texts.withColumn("start", F.explode(starts)).withColumn("hash", window_hash)
+
+
+def _window_text() -> Column:
+    spelled = F.array_join(F.slice("words", F.col("start") + 1, "length"), " ")
+    return F.translate(spelled, string.ascii_uppercase, string.ascii_lowercase).alias("window")
+
+
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """Each distinct ``window`` of the benchmark, with the ``item_ids`` that have it."""
-    items = benchmark.select(F.col("item_id").cast("string"), plain_words().alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
+    items = _with_words(benchmark, F.col("item_id").cast("string"))
+    items = items.withColumn("length", F.least(F.size("words"), F.lit(width))).where("length > 0")
     return (
-        items.where(F.size("words") > 0)
-        .withColumn("start", F.explode(starts))
-        .groupBy(F.slice("words", "start", width).alias("window"))
+        _with_windows(items)
+        .groupBy(_window_text(), "hash", "length")
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
 
 
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    """Every ``window`` of one of the lengths, with the position at which it starts."""
-    last_start = F.size("words") - F.col("length")
-    return (
-        docs.select(*key_columns(), plain_words().alias("words"))
-        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-        .select(*KEY, "start", F.slice("words", F.col("start") + 1, "length").alias("window"))
-    )
+    length = F.explode(F.lit(lengths).cast("array<int>"))
+    return _with_windows(_with_words(docs, *key_columns()).withColumn("length", length))
 
 
 def _union(arrays: Column) -> Column:

@@ -4,7 +4,6 @@ Findings name a document by ``KEY``: its id and the hash of its text. So they re
 even where ids are null or used twice.
 """
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -14,20 +13,11 @@ from placeharvest.operators.membership import BloomFilter
 
 KEY = ("doc_id", "text_hash")
 
-# All of ASCII but digits and lower-case letters.
-_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def plain_words() -> Column:
-    """The text's words, with A-Z in lower case and all ASCII punctuation as separators."""
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.filter(F.split(lowered, _SEPARATORS), lambda word: word != "")
-
-
 def key_columns() -> list[Column]:
     """``KEY``, computed from a document."""
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
