@@ -9,7 +9,10 @@ from placeharvest import cluster
 from placeharvest.llm import (
     decontamination,
     exact_dedup,
+    jaccard_join,
     language_id,
+    license_scan,
+    lm_scoring,
     personal_data,
     piece_encoding,
 )
@@ -68,6 +71,28 @@ def sampled_encodings(
     return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model to which a seventh of them is new."""
+    docs, held_out = _read_for_python(spark, data_dir), _is_held_out(folds=7)
+    model = lm_scoring.train_language_model(docs.where(~held_out))
+    return lm_scoring.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents that share 85% of their 4-word shingles are linked."""
+    docs = _read_for_python(spark, data_dir)
+    components = jaccard_join.jaccard_components(docs, width=4, similarity=0.85)
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the seeds, and all spans."""
 
@@ -89,6 +114,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has a licence phrase, and the labels of its phrases and notices."""
+    labels = F.sort_array(F.array_union("phrase_labels", "licenses"))
+    return license_scan.scan_licenses(_read_for_python(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("phrase_starts").cast("bigint").alias("n_base"),
+        F.array_min("phrase_starts").alias("first_word"),
+        F.array_max("phrase_starts").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"),
+        "score",
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
     return exact_dedup.find_exact_copies(read_corpus_table(spark, data_dir)).drop("text_hash")
