@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from placeharvest import cluster
+from placeharvest import cluster, session
 from placeharvest.functions.status import FAILED, OK
 from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.operators.selectors import field_map, judge_selectors
@@ -24,8 +24,7 @@ from placeharvest.streaming.scrape import ArrivingFiles
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    # A speculative copy of a task would make the same requests a second time.
-    builder = SparkSession.builder.appName("placeharvest").config("spark.speculation", "false")
+    builder = SparkSession.builder.appName("placeharvest").config(map=session.SETTINGS)
     options.command(SparkSession.getActiveSession() or builder.getOrCreate(), options)
 
 

@@ -4,9 +4,10 @@ Selectors such as ``li[2]/text()[4]`` count text nodes, so the repair keeps ever
 where it was: white space stays, comments stay, and entities never split a node.
 """
 
+import hashlib
 import operator
 import re
-from collections.abc import Set
+from collections.abc import Iterable, Set
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
@@ -18,7 +19,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from placeharvest import cluster
+from placeharvest import cluster, session
 
 # Element classes of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,11 +46,9 @@ _IMPLIED_ENDS = (
     ({"a"}, {"a"}, _BLOCKS | _CELLS),
 )
 
-# As in browsers, deeper elements become siblings. Their text is kept.
-_MAX_DEPTH = 512
-# The JVM's XML parser refuses a whole document for one longer name or more attributes.
-_MAX_NAME_LENGTH = 1000
-_MAX_ATTRIBUTES = 10_000
+# By default the JVM's XML parser refuses a whole document for one longer name or more attributes.
+_JVM_NAME_LENGTH = 1000
+_JVM_ATTRIBUTES = 10_000
 
 _MAX_CACHED_LENGTH = 400
 
@@ -81,103 +80,129 @@ class Parts(NamedTuple):
     with_siblings: str = ""
 
 
-def repair_html(html: Column | str, only: Parts | None = None) -> Column:
-    """Well-formed XML with a single ``html`` root, whatever the input; null reads as empty."""
+class _Markup(NamedTuple):
+    """A tag or comment: its XML, the elements that it ``ends`` and the one that it ``opens``."""
+
+    xml: str
+    ends: tuple[tuple[Set[str], Set[str]], ...] = ()
+    opens: str | None = None
+    is_wanted: bool = False
+    wants_siblings: bool = False
+
+
+def repair_html(html: Column | str, only: Parts | None = None, asked: Iterable[str] = ()) -> Column:
+    """Well-formed XML with a single ``html`` root, whatever the input; null reads as empty.
+
+    A session without ``session.SETTINGS`` can't read an element of over 10,000 attributes. There,
+    such an element keeps that many, among them all whose names are ``asked`` for.
+    """
+    spark = SparkSession.active()
+    preferred = None if session.lifts_xml_limits(spark) else frozenset(asked)
 
     def repair(pages: pa.Array) -> pa.Array:
         encoded = pages.fill_null("").dictionary_encode()
-        repaired = [well_formed(page, only) for page in encoded.dictionary.to_pylist()]
+        repaired = [well_formed(page, only, preferred) for page in encoded.dictionary.to_pylist()]
         return pa.array(repaired, pages.type).take(encoded.indices)
 
-    cluster.ship_package(SparkSession.active())
+    cluster.ship_package(spark)
     return F.arrow_udf(repair, StringType())(html)
 
 
-def well_formed(html: str, only: Parts | None = None) -> str:
-    """Balance the tags of one page and escape its text."""
+def well_formed(html: str, only: Parts | None = None, preferred: frozenset | None = None) -> str:
+    """Balance the tags of one page and escape its text, in linear time at any depth."""
     html = _xml_characters(html.replace("\r\n", "\n").replace("\r", "\n"))
     prolog = _PROLOG.match(html)
     first_text, *pieces = _MARKUP.split(html[prolog.end() :])
-    tags, texts = [f"<html{_attributes(prolog[1] or '')}>"], ["" if only else first_text]
-    path, n_hidden = "html", 1 if only else 0
+    tags, texts = [f"<html{_attributes(prolog[1] or '', preferred)}>"], ["" if only else first_text]
+    # The open elements, of which the outer ``n_hidden`` are left out, and where each name stands.
+    stack, n_hidden, depths = ["html"], 1 if only else 0, {}
     for markup, text in batched(pieces, 2):
-        rewrite = _rewrite_common if len(markup) + len(path) <= _MAX_CACHED_LENGTH else _rewrite
-        xml, shows_text, path, n_hidden = rewrite(markup, path, n_hidden, only)
-        if xml or shows_text:
-            tags.append(xml)
+        read = _read_common if len(markup) <= _MAX_CACHED_LENGTH else _read
+        xml, ends, opens, is_wanted, wants_siblings = read(markup, only, preferred)
+        end_tags = ""
+        for names, barriers in ends:
+            depth = _depth_outside(stack, depths, names, barriers)
+            while len(stack) > depth:
+                name = stack.pop()
+                depths[name].pop()
+                if len(stack) >= n_hidden:
+                    end_tags += f"</{name}>"
+        depth = len(stack)
+        if opens:
+            stack.append(opens)
+            depths.setdefault(opens, []).append(depth)
+        if only and depth <= n_hidden:
+            if wants_siblings:
+                # From here on the parent is shown. The root's start tag is always there.
+                n_hidden = depth - 1
+                xml = f"<{stack[n_hidden]}>{xml}" if n_hidden else xml
+            elif is_wanted:
+                n_hidden = depth
+            else:
+                xml, n_hidden = "", len(stack)
+        shows_text = len(stack) > n_hidden
+        if shows_text or end_tags or xml:
+            tags.append(end_tags + xml)
             texts.append(text if shows_text else "")
     # No text holds a NUL any more, so all of it is escaped in one go.
     body = "".join(map(operator.add, tags, _text("\0".join(texts)).split("\0")))
-    return f"{body}{_end_tags(path.split()[max(n_hidden, 1) :])}</html>"
+    return body + "".join(f"</{name}>" for name in reversed(["html", *stack[max(n_hidden, 1) :]]))
 
 
-def _rewrite(markup: str, path: str, n_hidden: int, only: Parts | None) -> tuple:
-    """The XML for one piece of markup, whether the text after it is kept, and the new state.
+def fitting_name(name: str) -> str:
+    """A name that the JVM would refuse goes by its checksum, in pages and in paths alike."""
+    fits = len(name) <= _JVM_NAME_LENGTH
+    return name if fits else f"_{hashlib.sha256(name.encode()).hexdigest()}"
 
-    ``path`` names the open elements, of which the outer ``n_hidden`` are left out of the result.
-    """
-    was_open = path.split()
-    stay_open, opened, xml = _balance(markup, was_open)
-    depth, now_open = len(stay_open), stay_open + opened
-    ends = _end_tags(was_open[max(depth, n_hidden) :])
-    if only and depth <= n_hidden:
-        if only.with_siblings and re.match(only.with_siblings, xml):
-            # From here on the parent is shown. The root's start tag is always there.
-            n_hidden = depth - 1
-            xml = f"<{stay_open[-1]}>{xml}" if n_hidden else xml
-        elif only.elements and re.match(only.elements, xml):
-            n_hidden = depth
-        else:
-            xml, n_hidden = "", len(now_open)
-    return ends + xml, len(now_open) > n_hidden, " ".join(now_open), n_hidden
-
-
-# The pages of a site repeat the same tags in the same places.
-_rewrite_common = lru_cache(maxsize=16_384)(_rewrite)
-
-
-def _balance(markup: str, was_open: list[str]) -> tuple[list[str], list[str], str]:
-    """The elements that stay open, the one that the markup opens if any, and its own XML."""
+
+def _read(markup: str, only: Parts | None, preferred: frozenset | None) -> _Markup:
     tag = _TAG.match(markup)
     if tag is None:
-        return was_open, [], "<!---->" if markup[1] in "!?" else ""
+        return _Markup("<!---->" if markup[1] in "!?" else "")
     slash, name, attributes, content = tag.groups()
     name = _xml_name(name)
     if name == "html":
-        return was_open, [], ""
+        return _Markup("")
     if slash:
-        return _outside(was_open, {name}, _LISTS if name == "li" else {"table"}), [], ""
-    stay_open = was_open[: _MAX_DEPTH - 1]
-    for starts, ended, barriers in _IMPLIED_ENDS:
-        if name in starts:
-            stay_open = _outside(stay_open, ended, barriers)
-    start = f"<{name}{_attributes(attributes)}>"
+        return _Markup("", (({name}, _LISTS if name == "li" else {"table"}),))
+    xml, opens = f"<{name}{_attributes(attributes, preferred)}>", None
     if name in _RAW_TEXT:
-        return stay_open, [], f"{start}{_escape(content)}</{name}>"
-    if name in _ESCAPABLE_TEXT or name in _VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
-        return stay_open, [], f"{start}{_text(content)}</{name}>"
-    return stay_open, [name], start
-
-
-def _outside(open_names: list[str], names: Set[str], barriers: Set[str]) -> list[str]:
-    """What stays open once the innermost of ``names`` ends, unless a barrier lies within it."""
-    for depth in reversed(range(len(open_names))):
-        if open_names[depth] in names:
-            return open_names[:depth]
-        if open_names[depth] in barriers:
-            break
-    return open_names
-
-
-def _end_tags(names: list[str]) -> str:
-    return f"</{'></'.join(reversed(names))}>" if names else ""
-
-
-def _attributes(source: str) -> str:
+        xml = f"{xml}{_escape(content)}</{name}>"
+    elif name in _ESCAPABLE_TEXT or name in _VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
+        xml = f"{xml}{_text(content)}</{name}>"
+    else:
+        opens = name
+    ends = tuple((ended, barriers) for starts, ended, barriers in _IMPLIED_ENDS if name in starts)
+    return _Markup(xml, ends, opens, *(bool(part and re.match(part, xml)) for part in only or ()))
+
+
+# The pages of a site repeat the same tags.
+_read_common = lru_cache(maxsize=16_384)(_read)
+
+
+def _depth_outside(
+    stack: list[str], depths: dict[str, list[int]], names: Set[str], barriers: Set[str]
+) -> int:
+    """How many elements stay open once the innermost of ``names`` ends, unless it holds a barrier."""
+    if stack[-1] in names:
+        return len(stack) - 1
+    depth = 0
+    for name in names:
+        if depths.get(name):
+            depth = max(depth, depths[name][-1])
+    if not depth or any(depths.get(name) and depths[name][-1] > depth for name in barriers):
+        return len(stack)
+    return depth
+
+
+def _attributes(source: str, preferred: frozenset | None) -> str:
     values: dict[str, str] = {}
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source)[:_MAX_ATTRIBUTES]:
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
         values.setdefault(_xml_name(name), double_quoted or single_quoted or bare)
-    return "".join([f' {name}="{_attribute_value(value)}"' for name, value in values.items()])
+    names = list(values)
+    if preferred is not None and len(names) > _JVM_ATTRIBUTES:
+        names = sorted(names, key=lambda name: name not in preferred)[:_JVM_ATTRIBUTES]
+    return "".join([f' {name}="{_attribute_value(values[name])}"' for name in names])
 
 
 def _attribute_value(value: str) -> str:
@@ -217,4 +242,4 @@ def _xml_characters(text: str) -> str:
 
 @lru_cache(maxsize=512)
 def _xml_name(name: str) -> str:
-    return _NOT_XML_NAME.sub("_", name.lower()[:_MAX_NAME_LENGTH])
+    return fitting_name(_NOT_XML_NAME.sub("_", name.lower()))

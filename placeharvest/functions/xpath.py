@@ -8,28 +8,30 @@ no path can reach need not be in the document at all.
 import re
 from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from placeharvest.functions.markup import Parts
+from placeharvest import session
+from placeharvest.functions.markup import Parts, fitting_name
 
 # XML forbids this character, so no value can hold it.
 _SEPARATOR = "\x01"
 
-# The JVM refuses an expression with more than 100 operators or 10 groups.
+# Unless its limits are lifted, the JVM takes at most 100 operators and 10 groups at a time.
 _MAX_OPERATORS = 95
 _MAX_GROUPS = 9
 _OPERATOR = re.compile(r"//|::|[/\[(@|*+<>=!.$-]|\b(?:and|or|div|mod)\b(?![\[/])")
 _GROUP = re.compile(r"(?:(?<![\w-])|\b(?:and|or|div|mod))\(")
 
 _LITERAL = re.compile(r""""[^"]*"|'[^']*'""")
+_NAME_OR_LITERAL = re.compile(rf"([^\W\d][\w.-]*)|{_LITERAL.pattern}")
 # A search for elements by name, perhaps with a test that needs no position, and the steps that
 # stay within such an element. Literals are blanked before these are applied.
 _TEST = r"(?:@[\w-]+|text\(\))(?:='')?|contains\(@[\w-]+, ?''\)"
 _SEARCH = re.compile(rf"//([a-z][a-z0-9]*)(?:\[(?:{_TEST})\])?(?=/)")
 _STEP = rf"(?:text\(\)|@?(?:\*|[\w-]+))(?:\[(?:[0-9]+|last\(\)|{_TEST})\])*"
 _LOCAL_PATH = re.compile(rf"{_SEARCH.pattern}(/following-sibling::{_STEP})?(?://?{_STEP})+")
-_ATTRIBUTE_TEST = re.compile(r"""//\w+\[(?:contains\()?@([\w-]+)[=, ]+(['"])([\w .:/-]*)\2""")
+_ATTRIBUTE_TEST = re.compile(r"""//\w+\[(?:contains\()?@([\w-]+)[=, ]+(['"])([\w .:/-]+)\2""")
 
 
 def first_matches(xml: Column, paths: Sequence[str]) -> Column:
@@ -42,6 +44,12 @@ def match_counts(xml: Column, paths: Sequence[str]) -> Column:
     return _strings(xml, [f"count({_direct(path)})" for path in paths]).cast("array<int>")
 
 
+def counts_and_firsts(xml: Column, paths: Sequence[str]) -> Column:
+    """An array of strings: ``match_counts`` followed by ``first_matches``."""
+    direct = [_direct(path) for path in paths]
+    return _strings(xml, [*(f"count({path})" for path in direct), *direct])
+
+
 def all_matches(xml: Column, path: str) -> Column:
     """The text nodes or attribute values that one path selects, in document order."""
     return F.xpath(xml, F.lit(_direct(path)))
@@ -64,12 +72,18 @@ def reachable_parts(paths: Iterable[str]) -> Parts | None:
     return parts if any(parts) else None
 
 
+def names_in(paths: Iterable[str]) -> set[str]:
+    """Every name that the paths could ask an element or attribute to have."""
+    return {fitting_name(name) for path in paths for name in _NAME_OR_LITERAL.findall(path)}
+
+
 def without_literals(path: str) -> str:
     return _LITERAL.sub("''", path)
 
 
 def _direct(path: str) -> str:
     """Spell a leading ``//`` as the cheaper descendant axis where no position tells them apart."""
+    path = _NAME_OR_LITERAL.sub(lambda part: fitting_name(part[1]) if part[1] else part[0], path)
     return "/descendant::" + path[2:] if _SEARCH.match(without_literals(path)) else path
 
 
@@ -84,13 +98,18 @@ def _strings(xml: Column, expressions: Sequence[str]) -> Column:
 
 
 def _within_limits(expressions: Sequence[str]) -> Iterator[list[str]]:
+    is_limited = not session.lifts_xml_limits(SparkSession.active())
     batch: list[str] = []
     for expression in expressions:
-        bare = without_literals(",".join([*batch, expression]))
-        fits = len(_OPERATOR.findall(bare)) <= _MAX_OPERATORS
-        if batch and not (fits and len(_GROUP.findall(bare)) <= _MAX_GROUPS):
+        if batch and is_limited and not _fits([*batch, expression]):
             yield batch
             batch = []
         batch.append(expression)
     if batch:
         yield batch
+
+
+def _fits(expressions: Sequence[str]) -> bool:
+    bare = without_literals(",".join(expressions))
+    n_operators, n_groups = len(_OPERATOR.findall(bare)), len(_GROUP.findall(bare))
+    return n_operators <= _MAX_OPERATORS and n_groups <= _MAX_GROUPS

@@ -7,7 +7,7 @@ A table of *pages* has an ``html`` column, or an ``xml`` column if it was repair
 Its other columns are passed through.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -44,14 +44,14 @@ def pages_of(responses: DataFrame, *columns: Column | str) -> DataFrame:
     return responses.where(has_page()).select("response_id", *columns, html)
 
 
-def repair_pages(pages: DataFrame, for_paths: Iterable[str] = ()) -> DataFrame:
+def repair_pages(pages: DataFrame, for_paths: Sequence[str] = ()) -> DataFrame:
     """Replace ``html`` by well-formed ``xml``, unless that has been done.
 
     If it is wanted only ``for_paths``, the parts that they can't reach may be left out.
     """
     if "html" not in pages.columns:
         return pages
-    xml = repair_html("html", only=xpath.reachable_parts(for_paths))
+    xml = repair_html("html", xpath.reachable_parts(for_paths), xpath.names_in(for_paths))
     return pages.withColumn("xml", xml).drop("html")
 
 
@@ -104,14 +104,11 @@ def extract_matches(pages: DataFrame, selectors: Sequence[Selector]) -> DataFram
     """Every match on each distinct page: ``selector_id``, ``field``, ``position``, ``value``."""
     xml, paths = F.col("xml"), [selector.xpath for selector in selectors]
     # Most selectors match once or not at all. Only the others need a parse of their own.
-    glance = F.struct(
-        xpath.match_counts(xml, paths).alias("counts"),
-        xpath.first_matches(xml, paths).alias("firsts"),
-    )
+    glance = xpath.counts_and_firsts(xml, paths)
     matches = []
     for index, path in enumerate(paths):
-        count = F.get("_glance.counts", index)
-        at_most_one = F.slice("_glance.firsts", index + 1, count)
+        count = F.get("_glance", index).cast("int")
+        at_most_one = F.slice("_glance", len(paths) + index + 1, count)
         matches.append(F.when(count > 1, xpath.all_matches(xml, path)).otherwise(at_most_one))
     found = (
         repair_pages(pages, paths)

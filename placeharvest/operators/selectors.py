@@ -9,14 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeharvest import session
 from placeharvest.functions import xpath
 from placeharvest.functions.text import WHITE_SPACE
-from placeharvest.sources.tables import collect_settings
 
 # For each field an XPath, or several to try in order.
 FieldMap = Mapping[str, str | Sequence[str]]
 
 USABLE, MISSING, INVALID, NOT_TEXT = "usable", "missing", "invalid", "not_text"
+# Says nothing about the path itself, and never occurs in a session with ``session.SETTINGS``.
+OVER_JVM_LIMIT = "over_jvm_limit"
 
 # The names that XPath 1.0 allows before a parenthesis: core functions, node tests, operators.
 _CALLABLE = frozenset(
@@ -38,6 +40,8 @@ _STEP = rf"\s*(?:\.\.?|(?:@|{_NAME}\s*::)?\s*+{_NODE_TEST})\s*+"
 _TEXT_STEP = rf"\s*(?:(?:{_NAME}\s*::\s*)?text\s*\(\s*\)|(?:@|attribute\s*::)\s*{_NODE_TEST})\s*"
 _PATH_TO_TEXT = re.compile(rf"\s*+(?://?)?(?:{_STEP}//?)*{_TEXT_STEP}")
 
+_LIMIT_ERROR = "JAXP080100"
+
 _known_usable: set[str] = set()
 
 
@@ -52,12 +56,16 @@ class Selector(NamedTuple):
 def judge_selectors(field_selectors: DataFrame) -> list[Selector]:
     """The rows of a selector table with their verdicts. Spark needs paths as literals."""
     spark = field_selectors.sparkSession
-    rows = collect_settings(field_selectors.select("selector_id", "field", "priority", "xpath"))
+    rows = field_selectors.select("selector_id", "field", "priority", "xpath").collect()
     return [Selector(*row, judge_path(spark, row.xpath)) for row in rows]
 
 
 def usable_selectors(field_selectors: DataFrame) -> list[Selector]:
-    return [selector for selector in judge_selectors(field_selectors) if selector.verdict == USABLE]
+    """Raises ``ValueError`` rather than leave out a selector that only this JVM refuses."""
+    judged = judge_selectors(field_selectors)
+    if refused := [s.selector_id for s in judged if s.verdict == OVER_JVM_LIMIT]:
+        raise ValueError(f"selectors {refused} need JVMs started with {session.XML_OPTIONS}")
+    return [selector for selector in judged if selector.verdict == USABLE]
 
 
 def by_priority(selectors: Iterable[Selector]) -> list[Selector]:
@@ -98,8 +106,8 @@ def judge_path(spark: SparkSession, path: str | None) -> str:
     # A predicate runs only on pages that reach it, so each is tried on its own, all of it.
     trials = [path, *(_SHORT_CIRCUIT.sub(" = ", predicate) for predicate in predicates)]
     leads_to_text = all(_PATH_TO_TEXT.fullmatch(branch) for branch in outline.split("|"))
-    if not _evaluates(spark, trials, counted=[path] if leads_to_text else []):
-        return INVALID
+    if fault := _fault(spark, trials, counted=[path] if leads_to_text else []):
+        return fault
     if not leads_to_text:
         return NOT_TEXT
     _known_usable.add(path)
@@ -114,13 +122,13 @@ def _take_predicates(path: str) -> tuple[str, list[str]]:
     return path, [f"/html[{predicate}]" for predicate in predicates]
 
 
-def _evaluates(spark: SparkSession, trials: list[str], counted: list[str]) -> bool:
+def _fault(spark: SparkSession, trials: list[str], counted: list[str]) -> str | None:
     """Try expressions with the engine that will run them. This starts no job."""
     page = F.col("page")
     results = [F.xpath_boolean(page, F.lit(trial)) for trial in trials]
     try:
         empty_page = spark.sql("VALUES ('<html/>') AS pages(page)")
         empty_page.select(*results, xpath.match_counts(page, counted)).first()
-    except (Py4JJavaError, PySparkException):
-        return False
-    return True
+    except (Py4JJavaError, PySparkException) as error:
+        return OVER_JVM_LIMIT if _LIMIT_ERROR in str(error) else INVALID
+    return None

@@ -2,14 +2,12 @@
 
 import os
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from placeharvest import cluster
 from placeharvest.schemas import TABLES
 from placeharvest.sources import filesystem
 
-MAX_SETTINGS = 100_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     location = filesystem.join(os.fspath(data_dir), f"{name}.parquet")
@@ -22,12 +20,4 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str = "http_respo
 
 
 def read_roots(spark: SparkSession, data_dir: str) -> list[str | None]:
-    return [row.root_dir for row in collect_settings(read_table(spark, data_dir, "scan_roots"))]
-
-
-def collect_settings(settings: DataFrame) -> list[Row]:
-    """The rows of a hand-written table, such as roots or selectors, from which a plan is built."""
-    rows = settings.take(MAX_SETTINGS + 1)
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"a table of settings may hold at most {MAX_SETTINGS} rows")
-    return rows
+    return [row.root_dir for row in read_table(spark, data_dir, "scan_roots").collect()]

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from placeharvest import session
 from placeharvest.schemas import TABLES
 
 
@@ -22,7 +23,7 @@ def stop(*_arguments, **_options):
 
 
 def local_session() -> SparkSession:
-    settings = {
+    settings = session.SETTINGS | {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

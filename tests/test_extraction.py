@@ -1,7 +1,10 @@
 """Reading imperfect HTML. The damaged pages here are made up for the tests."""
 
 import random
+import subprocess
 import sys
+import time
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
@@ -149,6 +152,66 @@ def test_extreme_pages_fail_no_job_and_are_read_to_the_end(spark):
         )
 
 
+def test_a_record_is_whole_at_any_depth(spark):
+    deep = ["<div>" * 5_000 + PAGE + "</div>" * 5_000, "<font>" * 5_000 + PAGE]
+    # A path that may look anywhere makes the parser see all the levels.
+    for paths in (extraction.PLACE_PATHS, extraction.PLACE_PATHS | {"any": "//*[1]/@x"}):
+        places = extraction.extract_places(pages_table(spark, deep), paths)
+        assert_rows(places.select(*place_fields()), [RECORD] * 2)
+
+
+def test_repair_takes_linear_time_however_deep_the_page():
+    def seconds(depth):
+        page = "<p><table>" + "".join(f"<e{n}>" for n in range(depth)) + "</x></p><hr>" * depth
+        started = time.process_time()
+        well_formed(page)
+        return time.process_time() - started
+
+    assert seconds(50_000) < 40 * seconds(5_000)
+
+
+@pytest.mark.parametrize("limits_are_lifted", [True, False])
+def test_no_attribute_or_name_that_a_path_asks_for_is_lost(spark, monkeypatch, limits_are_lifted):
+    monkeypatch.setattr("placeharvest.session.lifts_xml_limits", lambda _: limits_are_lifted)
+    long = "n" * 1_500
+    page = f"<a {' '.join(f'a{n}' for n in range(11_000))} href=x><{long}a>1<{long}b {long}=3>2"
+    paths = {"link": "//a/@href", "text": f"//{long}b/text()", "value": f"//{long}b/@{long}"}
+    assert_rows(extraction.extract_fields(pages_table(spark, [page]), paths), [(0, "x", "2", "3")])
+
+
+def test_every_element_contains_the_empty_class(spark):
+    paths = {"text": "//div[contains(@class,'')]/text()"}
+    assert_rows(extraction.extract_fields(pages_table(spark, ["<div>a"]), paths), [(0, "a")])
+
+
+def test_large_paths_are_usable_and_match(spark):
+    paths = {
+        "union": " | ".join(f"//div[@class='c{n}']/h1/text()" for n in range(20)),
+        "terms": f"//div[{' or '.join(f'@class="c{n}"' for n in range(40))}]/h1/text()",
+        "groups": f"//div[{' and '.join(['(@class)'] * 11)}]/h1/text()",
+    }
+    found = extraction.extract_fields(pages_table(spark, ["<div class=c19><h1>a"]), paths)
+    assert_rows(found, [(0, "a", "a", "a")])
+
+
+def test_a_session_with_the_default_limits_says_so_and_drops_no_selector():
+    script = """if True:
+        from pyspark.sql import SparkSession
+        from placeharvest.operators import selectors
+        builder = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+        table = builder.getOrCreate().sql(
+            "SELECT 7 selector_id, 'f' field, 1 priority, repeat('//a/@b | ', 50) || '//@c' xpath"
+        )
+        print(selectors.judge_selectors(table)[0].verdict)
+        selectors.usable_selectors(table)
+    """
+    run = subprocess.run(
+        [sys.executable, "-c", script], cwd=Path(__file__).parents[1], capture_output=True, text=True
+    )
+    assert run.stdout.split()[-1] == "over_jvm_limit"
+    assert "selectors [7] need JVMs started with -Djdk.xml" in run.stderr
+
+
 def test_a_field_takes_the_first_of_its_paths_that_gives_a_value(spark):
     pages = pages_table(spark, ["<h2>b</h2><h1>a", "<h1> </h1><h2>b", ""])
     found = extraction.extract_fields(pages, {"name": ["//h1/text()", "//h2/text()"]})
