@@ -5,7 +5,7 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from itertools import batched
@@ -55,6 +55,34 @@ def scratch_space(spark: SparkSession) -> Iterator[str]:
             _scratch_folder.reset(token)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change some of the session's settings for the time being."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stepwise(spark: SparkSession) -> Iterator[None]:
+    """A ``scratch_space`` for a job that stores the result of each step.
+
+    A step's shuffle files are then of no further use, and are freed as soon as it ends instead of
+    at some later garbage collection.
+    """
+    freed = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with settings(spark, freed), scratch_space(spark):
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder."""
     shared_folder(rows.sparkSession)
@@ -134,14 +162,26 @@ def map_rows(
     batch_rows: int = 4096,
 ) -> DataFrame:
     """Stream each partition through a generator, with Arrow batches on both sides."""
+    row_type = pa.struct(list(to_arrow_schema(StructType.fromDDL(schema))))
+
+    def in_columns(given: Iterator[dict]) -> Iterator[list[pa.Array]]:
+        for chunk in batched(transform(given), batch_rows):
+            yield pa.array(chunk, row_type).flatten()
+
+    return expand_rows(rows, in_columns, schema)
+
+
+def expand_rows(
+    rows: DataFrame, transform: Callable[[Iterator[dict]], Iterable[list]], schema: str
+) -> DataFrame:
+    """Like ``map_rows``, for a generator that gives whole batches, each as a list of arrays."""
     ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = transform(row for batch in batches for row in batch.to_pylist())
-        for chunk in batched(results, batch_rows):
-            yield _record_batch(chunk, arrow_schema)
+        for columns in transform(row for batch in batches for row in batch.to_pylist()):
+            yield pa.record_batch(columns, schema=arrow_schema)
 
     return rows.mapInArrow(run, struct)
 

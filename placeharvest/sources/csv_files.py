@@ -7,26 +7,21 @@ CSV Data Parsing for Big Data Analytics" (2019):
 1. A line starts either outside or inside quotes. Every block is summed up for both cases.
 2. Windows over the summaries find the true case, and so the cuts between whole records.
 3. The segments between the cuts are parsed independently.
-
-Lines end with LF, CRLF or CR, and those that hold only spaces and tabs are not records. Quotes
-are special only at the start of a field.
 """
 
 import codecs
-import csv
-import re
-import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.sources import blocks, filesystem
+from placeharvest.sources.csv_records import CsvRecords
 
-_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
-_RECORD = re.compile(rb"(%b(?:,%b)*+)(?:\r\n?|\n|\Z)" % (_FIELD, _FIELD))
 _OPEN_QUOTE = b'"\n'
 
 _FILE = "file string, location string"
@@ -50,7 +45,7 @@ class CsvFiles:
             partial(_summarize_blocks, self._ignored),
             _BLOCK,
         )
-        self._segments = cluster.checkpoint(_segments(summaries))
+        self._segments = cluster.stash(_segments(summaries))
 
     def facts(self) -> DataFrame:
         """Per ``file``: ``is_readable``, ``is_utf8``, complete ``n_records`` and ``open_quote``."""
@@ -62,12 +57,13 @@ class CsvFiles:
         facts = self.facts().schema
         schema = f"{facts.toDDL()}, header array<string>"
         read = partial(_read_headers, facts.names)
-        return cluster.map_rows(self._segments.where("is_first"), read, schema)
+        return cluster.map_rows(self._spread(F.col("is_first")), read, schema)
 
     def records(self) -> DataFrame:
         """``file``, ``record_no`` (from 1) and ``fields`` of every complete record."""
         schema = "file string, record_no bigint, fields array<string>"
-        return cluster.map_rows(self._segments, partial(_read_records, self._ignored), schema)
+        read = partial(_read_records, self._ignored)
+        return cluster.expand_rows(self._spread(F.lit(True)), read, schema)
 
     def column(self, name: str, where: Column) -> DataFrame:
         """``file``, ``row_no`` (from 1, below the header) and ``value`` of one named column.
@@ -75,7 +71,11 @@ class CsvFiles:
         Only files whose ``facts`` satisfy ``where`` and whose header has that name are read.
         """
         schema = "file string, row_no bigint, value string"
-        return cluster.map_rows(self._segments.where(where), partial(_read_column, name), schema)
+        return cluster.expand_rows(self._spread(where), partial(_read_column, name), schema)
+
+    def _spread(self, where: Column) -> DataFrame:
+        n_tasks = cluster.task_count(self._segments.sparkSession)
+        return self._segments.where(where).repartition(n_tasks, "file", "to_byte")
 
 
 def _segments(summaries: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _segments(summaries: DataFrame) -> DataFrame:
     starts_quoted = (last_settled + flips) % 2 == 1
     actual = F.when(starts_quoted, F.col("if_inside")).otherwise(F.col("if_outside"))
 
-    segments = summaries.withColumn("actual", actual).select(
+    return summaries.withColumn("actual", actual).select(
         "file",
         "location",
         (F.col("start") == 0).alias("is_first"),
@@ -106,7 +106,6 @@ def _segments(summaries: DataFrame) -> DataFrame:
         F.sum("actual.n_records").over(whole).alias("n_records"),
         F.last("actual.ends_quoted").over(whole).alias("open_quote"),
     )
-    return segments.repartition(cluster.task_count(summaries.sparkSession), "file", "to_byte")
 
 
 def _summarize_blocks(ignored: list[str], file_blocks: Iterator[dict]) -> Iterator[tuple]:
@@ -127,12 +126,10 @@ def _summarize_blocks(ignored: list[str], file_blocks: Iterator[dict]) -> Iterat
 
 
 def _summary(data: bytes, offset: int, ignored: list[str]) -> tuple:
-    n_records, first_end, end = 0, None, 0
-    for line, end in _complete_lines(data):
-        if _is_record(line, ignored):
-            n_records += 1
-            first_end = first_end or offset + end
-    return n_records, first_end, offset + end if end else None, end < len(data)
+    records = CsvRecords(data, ignored)
+    first_end = offset + int(records.ends[0]) if len(records.ends) else None
+    end = records.n_complete_bytes
+    return len(records.ends), first_end, offset + end if end else None, end < len(data)
 
 
 def _read_headers(facts: list[str], files: Iterator[dict]) -> Iterator[tuple]:
@@ -140,50 +137,33 @@ def _read_headers(facts: list[str], files: Iterator[dict]) -> Iterator[tuple]:
         yield *(file[fact] for fact in facts), _header(file)
 
 
-def _read_records(ignored: list[str], segments: Iterator[dict]) -> Iterator[tuple]:
+def _read_records(ignored: list[str], segments: Iterator[dict]) -> Iterator[list]:
     for segment in segments:
         records = _parse(segment["location"], segment["from_byte"], segment["to_byte"], ignored)
-        for record_no, fields in enumerate(records, segment["records_before"] + 1):
-            yield segment["file"], record_no, fields
+        yield _numbered(segment["file"], segment["records_before"] + 1, records.fields())
 
 
-def _read_column(name: str, segments: Iterator[dict]) -> Iterator[tuple]:
+def _read_column(name: str, segments: Iterator[dict]) -> Iterator[list]:
     for segment in segments:
-        header = _header(segment)
+        header, n_before = _header(segment), segment["records_before"]
         if header and name in header:
-            index = header.index(name)
-            for file, record_no, fields in _read_records([], [segment]):
-                if record_no > 1:
-                    yield file, record_no - 1, fields[index] if index < len(fields) else None
-
-
-def _header(segment: dict) -> list[str] | None:
-    return next(_parse(segment["location"], 0, segment["header_end"] or 0, []), None)
+            records = _parse(segment["location"], segment["from_byte"], segment["to_byte"], [])
+            values = records.column(header.index(name))
+            yield _numbered(segment["file"], n_before or 1, values if n_before else values[1:])
 
 
-def _parse(location: str, start: int, end: int, ignored: list[str]) -> Iterator[list[str]]:
-    data = b"".join(filesystem.read_range(location, start, end))
-    lines = _complete_lines(data if start else data.removeprefix(codecs.BOM_UTF8))
-    return _fields(line for line, _ in lines if _is_record(line, ignored))
-
-
-def _complete_lines(data: bytes) -> Iterator[tuple[bytes, int]]:
-    """Each line, quoted line breaks included, and where it ends. Stops at an unclosed quote."""
-    end = 0
-    while end < len(data) and (line := _RECORD.match(data, end)):
-        end = line.end()
-        yield line[1], end
+def _numbered(file: str, first_no: int, values: pa.Array) -> list:
+    return [pa.repeat(file, len(values)), np.arange(len(values)) + first_no, values]
 
 
-def _is_record(line: bytes, ignored: list[str]) -> bool:
-    if ignored and ignored[-1].encode() in line:
-        return next(_fields([line.removeprefix(codecs.BOM_UTF8)])) != ignored
-    return bool(line.strip(b" \t"))
+def _header(segment: dict) -> list[str] | None:
+    records = _parse(segment["location"], 0, segment["header_end"] or 0, [])
+    return next(iter(records.fields().to_pylist()), None)
 
 
-def _fields(lines: Iterable[bytes]) -> Iterator[list[str]]:
-    csv.field_size_limit(sys.maxsize)
-    return csv.reader(line.decode("utf-8", "replace") for line in lines)
+def _parse(location: str, start: int, end: int, ignored: list[str]) -> CsvRecords:
+    data = b"".join(filesystem.read_range(location, start, end))
+    return CsvRecords(data.decode("utf-8" if start else "utf-8-sig", "replace").encode(), ignored)
 
 
 def _is_utf8(data: bytes) -> bool:

@@ -1,7 +1,6 @@
 """Read folders of Parquet files as streams, and hand micro-batches to batch code."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -57,7 +56,7 @@ def start(
             apply_batch(cluster.read_parquet(spark, batch.schema, location), batch_id + 1)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_settings(spark):
+    with cluster.settings(spark, _state_settings(spark)):
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", filesystem.join(state_location, "checkpoint"))
@@ -67,19 +66,7 @@ def start(
         )
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Size and place the state of a query that is started meanwhile, which copies the settings."""
-    partitions = "spark.sql.shuffle.partitions"
-    earlier = {key: spark.conf.get(key, None) for key in (*_STATE_STORE, partitions)}
-    spark.conf.set(partitions, cluster.task_count(spark))
-    for key, default in _STATE_STORE.items():
-        spark.conf.set(key, earlier[key] or default)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _state_settings(spark: SparkSession) -> dict:
+    """The size and place of a query's state. It copies these settings when it starts."""
+    store = {key: spark.conf.get(key, None) or default for key, default in _STATE_STORE.items()}
+    return store | {"spark.sql.shuffle.partitions": cluster.task_count(spark)}
