@@ -18,8 +18,6 @@ WHITE_SPACE = (
 )
 REPLACEMENT_CHARACTER = "\ufffd"
 
-_MAX_FILE_NAME_BYTES = 255
-
 
 def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -59,12 +57,6 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def fitting_file_name(name: Column) -> Column:
-    """The name itself, or its start and a checksum if file systems would refuse its length."""
-    shortened = F.concat(F.substring(name, 1, 50), F.lit("~"), F.sha1(name))
-    return F.when(F.octet_length(name) <= _MAX_FILE_NAME_BYTES, name).otherwise(shortened)
-
-
 def _nfkc(texts: pa.Array) -> pa.Array:
     composed = [text and unicodedata.normalize("NFKC", text) for text in texts.to_pylist()]
     return pa.array(composed, pa.string())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions.csv_text import LINE_END, csv_header, csv_line
-from placeharvest.functions.text import base_name, fitting_file_name
+from placeharvest.functions.text import base_name
 from placeharvest.schemas import PLACE_FIELDS
 from placeharvest.sources import filesystem
 from placeharvest.sources.csv_files import CsvFiles
@@ -19,19 +19,20 @@ DETAIL_HEADER = csv_header(PLACE_FIELDS)
 
 
 def detail_name(source_file: Column | str) -> Column:
-    return fitting_file_name(F.concat(F.lit(DETAIL_PREFIX), base_name(source_file)))
+    return F.concat(F.lit(DETAIL_PREFIX), base_name(source_file))
 
 
 def write_details(
     records: DataFrame,
     out_dir: str,
     store: Callable[[DataFrame], DataFrame] = cluster.checkpoint,
+    existing: DataFrame | None = None,
 ) -> DataFrame:
     """Write one file per ``source_file`` with its flat records in ``row_no`` order.
 
     It goes to ``<out_dir>/<hash of the source's folder>/detail_<base name>``, which keeps equal
     base names apart and any source path inside ``out_dir``. Returns the manifest, in which
-    ``file`` is the source.
+    ``file`` is the source. For ``store`` and ``existing``, see ``text_files.write_files``.
     """
     out_dir = filesystem.qualify(records.sparkSession, out_dir).rstrip("/")
     folder = F.substring(F.sha2(F.regexp_extract("source_file", r"(?s)\A.*/", 0), 256), 1, 24)
@@ -41,7 +42,7 @@ def write_details(
         F.col("row_no").alias("line_no"),
         csv_line(PLACE_FIELDS).alias("text"),
     )
-    return write_files(lines, DETAIL_HEADER, store=store)
+    return write_files(lines, DETAIL_HEADER, existing, store)
 
 
 def append_details(records: DataFrame, out_dir: str, existing: DataFrame) -> DataFrame:

@@ -2,24 +2,28 @@
 
 A *location* is a path as Spark spells it (``hdfs://host/a b``, ``s3a://bucket/key``,
 ``file:/mnt/x``). Its characters are taken literally: nothing is percent-decoded or globbed.
+Only a byte of a name that is not UTF-8 is spelled otherwise: as NUL, which no name can hold, and
+two hexadecimal digits.
 """
 
+import errno
+import hashlib
 import os
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
 from typing import NamedTuple
 
-from pyarrow import NativeFile, fs
+from pyarrow import NativeFile, OSFile, fs
 from pyspark.sql import SparkSession
 
-DRAFT_PREFIX = ".placeharvest-draft-"
-
 _LOCATION = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _COPY_BYTES = 8 << 20
+_STAND_IN = re.compile(r".{,25}~[0-9a-f]{40}(\.name)?", re.DOTALL)
 
 
 class Entry(NamedTuple):
@@ -50,24 +54,45 @@ def literal_glob(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
-def list_folder(location: str) -> Iterator[Entry]:
-    """A folder's own entries, or none if it is missing.
+def shown(name: str) -> str:
+    r"""A name for people and tables, with each byte that is not UTF-8 written like ``\xb5``."""
+    return name.replace("\0", r"\x")
 
-    Links to folders are not followed, and a draft that a lost task left behind is not listed.
-    """
+
+def list_folder(location: str) -> Iterator[Entry]:
+    """A folder's own entries, or none if it is missing. Links to folders are not followed."""
     system, path = _resolve(location)
     if isinstance(system, fs.LocalFileSystem):
-        entries = _list_mounted_folder(path)
-    else:
-        entries = (
-            Entry(info.base_name, info.type == fs.FileType.Directory, info.size or 0)
-            for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        )
-    return (entry for entry in entries if not entry.name.startswith(DRAFT_PREFIX))
+        return _list_mounted_folder(_as_bytes(path))
+    return (
+        Entry(info.base_name, info.type == fs.FileType.Directory, info.size or 0)
+        for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    )
+
+
+def intended_name(location: str) -> str | None:
+    """The name that a file was to have (see ``Draft``), or None for a note of such a name."""
+    folder, _, name = location.rpartition("/")
+    if stand_in := _STAND_IN.fullmatch(name):
+        note = location if stand_in[1] else join(folder, _note_name(name))
+        intended = b"".join(read_range(note, 0, size_of(note) or 0)).decode(errors="replace")
+        if name in (_stand_in(intended), _note_name(_stand_in(intended))):
+            return None if stand_in[1] else intended
+    return shown(name)
+
+
+def size_of(location: str) -> int | None:
+    try:
+        with open_file(location) as file:
+            return file.size()
+    except FileNotFoundError:
+        return None
 
 
 def open_file(location: str) -> NativeFile:
     system, path = _resolve(location)
+    if isinstance(system, fs.LocalFileSystem):
+        return OSFile(_as_bytes(path))
     return system.open_input_file(path)
 
 
@@ -79,28 +104,59 @@ def read_range(location: str, start: int, end: int) -> Iterator[bytes]:
                 yield file.read_at(min(_COPY_BYTES, end - offset), offset)
 
 
-@contextmanager
-def write_atomically(location: str) -> Iterator[NativeFile]:
-    """Write beside ``location`` and move the result into place once it is complete."""
+def create_file(location: str) -> NativeFile:
     system, path = _resolve(location)
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
-    system.create_dir(folder)
-    stream = system.open_output_stream(draft, compression=None, buffer_size=1 << 16)
-    try:
-        with stream:
-            yield stream
-    except BaseException:
-        system.delete_file(draft)
-        raise
-    system.move(draft, path)
+    system.create_dir(path.rpartition("/")[0])
+    return system.open_output_stream(path, compression=None, buffer_size=1 << 16)
 
 
 def write_bytes(location: str, content: bytes) -> None:
-    with write_atomically(location) as stream:
+    with create_file(location) as stream:
         stream.write(content)
 
 
+class Draft:
+    """A context for writing a file that appears at ``location`` only once it is complete.
+
+    It is drafted in ``work_folder``, where no listing of inputs sees it, or beside its place if it
+    can't be moved from there. If the file system refuses the name for its length, the file gets a
+    shorter one, with a note of the intended name next to it, and ``location`` changes to that.
+    """
+
+    def __init__(self, location: str, work_folder: str):
+        self.location = location
+        folder = make_folder(location.rpartition("/")[0])
+        name = f".draft-{uuid.uuid4().hex}"
+        self._draft = join(work_folder if _volume(work_folder) == _volume(folder) else folder, name)
+
+    def __enter__(self) -> NativeFile:
+        self._stream = create_file(self._draft)
+        return self._stream
+
+    def __exit__(self, error_type, *_details) -> None:
+        self._stream.close()
+        if error_type:
+            remove_own(self._draft)
+            return
+        folder, _, name = self.location.rpartition("/")
+        try:
+            _move(self._draft, self.location)
+        except OSError as error:
+            if not _is_too_long(error):
+                raise
+            self.location = join(folder, _stand_in(name))
+            write_bytes(join(folder, _note_name(_stand_in(name))), name.encode())
+            _move(self._draft, self.location)
+
+
+def remove_own(location: str) -> None:
+    """Remove a file or folder that the caller has itself made in this run, under a new name."""
+    system, path = _resolve(location)
+    kind = system.get_file_info(path).type
+    if kind != fs.FileType.NotFound:
+        (system.delete_dir if kind == fs.FileType.Directory else system.delete_file)(path)
+
+
 def make_folder(location: str) -> str:
     system, path = _resolve(location)
     system.create_dir(path)
@@ -114,18 +170,52 @@ def temporary_folder(parent: str) -> Iterator[str]:
     try:
         yield location
     finally:
-        system, path = _resolve(location)
-        system.delete_dir(path)
+        remove_own(location)
+
+
+def _stand_in(name: str) -> str:
+    return f"{name[:24]}~{hashlib.sha1(name.encode()).hexdigest()}"
+
+
+def _note_name(stand_in: str) -> str:
+    return f".{stand_in}.name"
+
+
+def _is_too_long(error: OSError) -> bool:
+    return error.errno == errno.ENAMETOOLONG or "toolong" in str(error).lower().replace(" ", "")
+
+
+def _volume(folder: str) -> tuple:
+    """What two folders have in common if a file can be renamed from one to the other."""
+    system, path = _resolve(folder)
+    return system, os.stat(_as_bytes(path)).st_dev if isinstance(system, fs.LocalFileSystem) else 0
+
+
+def _move(source: str, target: str) -> None:
+    (system, old), (_, new) = _resolve(source), _resolve(target)
+    if isinstance(system, fs.LocalFileSystem):
+        shutil.move(_as_bytes(old), _as_bytes(new))
+    else:
+        system.move(old, new)
+
+
+def _as_bytes(path: str) -> bytes:
+    return re.sub(rb"\0([89a-f][0-9a-f])", lambda byte: bytes([int(byte[1], 16)]), path.encode())
+
+
+def _as_text(name: bytes) -> str:
+    text = name.decode(errors="surrogateescape")
+    return re.sub("[\udc80-\udcff]", lambda byte: f"\0{ord(byte[0]) & 0xFF:x}", text)
 
 
-def _list_mounted_folder(path: str) -> Iterator[Entry]:
+def _list_mounted_folder(path: bytes) -> Iterator[Entry]:
     try:
         entries = os.scandir(path)
-    except (FileNotFoundError, NotADirectoryError, PermissionError):
+    except (FileNotFoundError, NotADirectoryError):
         return
     with entries:
         for entry in entries:
-            name = os.fsencode(entry.name).decode("utf-8", "replace")
+            name = _as_text(entry.name)
             if entry.is_dir(follow_symlinks=False):
                 yield Entry(name, True, 0)
             elif entry.is_file():

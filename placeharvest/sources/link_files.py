@@ -10,7 +10,7 @@ from placeharvest import cluster
 from placeharvest.functions.csv_text import csv_header, csv_line
 from placeharvest.sources import filesystem
 from placeharvest.sources.csv_files import CsvFiles
-from placeharvest.sources.listing import missing_roots, scan_files
+from placeharvest.sources.listing import list_tree, missing_roots
 from placeharvest.sources.text_files import write_files
 
 LINK_COLUMN = "link"
@@ -21,9 +21,13 @@ class LinkFiles:
     """The link rows and the unusable files among the result of ``scan_files``."""
 
     def __init__(
-        self, files: DataFrame, roots: Iterable[str | None] = (), column: str = LINK_COLUMN
+        self,
+        files: DataFrame,
+        unreadable_folders: DataFrame | None = None,
+        roots: Iterable[str | None] = (),
+        column: str = LINK_COLUMN,
     ):
-        self.files = files
+        self.files, self._unreadable_folders = files, unreadable_folders
         self._roots, self._column = list(roots), column
         self._csv = CsvFiles(files.withColumnRenamed("source_file", "file"))
 
@@ -36,7 +40,7 @@ class LinkFiles:
         column: str = LINK_COLUMN,
     ) -> Self:
         roots = list(roots)
-        return cls(scan_files(spark, roots, base_dir), roots, column)
+        return cls(*list_tree(spark, roots, base_dir), roots, column)
 
     def load(self, path: str | None = None) -> DataFrame:
         """Write ``source_file``, ``row_no`` and ``link`` to a table, by default a stashed one.
@@ -53,16 +57,23 @@ class LinkFiles:
     def rejected_inputs(self, path: str | None = None) -> DataFrame:
         """``kind``, ``path`` and ``reason`` of each root without files and each unusable file.
 
-        Given a ``path``, they are also written there as a table.
+        A folder that may not be listed is among them. Given a ``path``, they are also written
+        there as a table.
         """
         no_column = F.when(~F.array_contains("header", self._column), "no_link_column")
         reason = F.coalesce(_damage(), no_column)
         files = _rejections(self._csv.headers().where(reason.isNotNull()), "file", "file", reason)
         missing = missing_roots(self._roots, self.files)
         rejected = files.unionByName(_rejections(missing, "root", "root_dir", F.lit("missing")))
+        if self._unreadable_folders is not None:
+            rejected = rejected.unionByName(rejected_folders(self._unreadable_folders))
         return cluster.write_table(rejected, path) if path else rejected
 
 
+def rejected_folders(unreadable_folders: DataFrame) -> DataFrame:
+    return _rejections(unreadable_folders, "folder", "path", F.lit("unreadable"))
+
+
 def write_link_files(links: DataFrame, folder: str) -> DataFrame:
     """Write ``link`` to one list per ``file_no``, in ``row_no`` order, and return the manifest."""
     folder = filesystem.qualify(links.sparkSession, folder)

@@ -6,6 +6,7 @@ Spark's own file sources can't do this job: they skip empty files and names that
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,14 @@ from placeharvest.sources import filesystem
 ENTRIES_PER_TASK = 20_000
 
 _FOLDERS = "root_dir string, source_file string, location string"
-_ENTRIES = f"{_FOLDERS}, n_bytes bigint, is_folder boolean"
+_ENTRIES = f"{_FOLDERS}, n_bytes bigint, kind string"
+
+
+class Listing(NamedTuple):
+    """The ``files`` of ``scan_files``, and the ``path`` of each folder that could not be listed."""
+
+    files: DataFrame
+    unreadable_folders: DataFrame
 
 
 def clean_roots(roots: Iterable[str | None]) -> list[str]:
@@ -35,18 +43,28 @@ def scan_files(
     read it. With a ``base_dir``, roots are paths within that folder, so the names of the sources
     stay the same if the tree is moved.
     """
+    return list_tree(spark, roots, base_dir).files
+
+
+def list_tree(
+    spark: SparkSession, roots: Iterable[str | None], base_dir: str | None = None
+) -> Listing:
     starts = [(root, root, at) for root, at in _locate(spark, clean_roots(roots), base_dir)]
     walk = partial(_walk, frozenset(root for root, _, _ in starts), ENTRIES_PER_TASK)
     folders, passes = cluster.local_table(spark, starts, _FOLDERS), []
     while True:
         entries = cluster.stash(cluster.map_rows(folders, walk, _ENTRIES))
-        passes.append(entries.where(~F.col("is_folder")))
-        unvisited = entries.where("is_folder")
+        passes.append(entries)
+        unvisited = entries.where("kind = 'unvisited'")
         if unvisited.isEmpty():
             break
         folders = unvisited.repartition(cluster.task_count(spark), "location")
-    files = reduce(DataFrame.unionByName, passes).withColumn("base_name", base_name("source_file"))
-    return files.select("source_file", "base_name", "root_dir", "n_bytes", "location")
+    entries = reduce(DataFrame.unionByName, passes)
+    files = entries.where("kind = 'file'").withColumn("base_name", base_name("source_file"))
+    return Listing(
+        files.select("source_file", "base_name", "root_dir", "n_bytes", "location"),
+        entries.where("kind = 'unreadable'").select(F.col("source_file").alias("path")),
+    )
 
 
 def files_in(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,21 +108,26 @@ def _walk(roots: frozenset[str], budget: int, folders: Iterator[dict]) -> Iterat
         root, waiting = folder["root_dir"], [(folder["source_file"], folder["location"])]
         while waiting:
             path, location = waiting.pop()
-            for entry in filesystem.list_folder(location):
-                budget -= 1
-                child = (f"{path}/{entry.name}", filesystem.join(location, entry.name))
-                if not entry.is_folder:
-                    yield root, *child, entry.n_bytes, False
-                elif child[0] not in roots:
-                    waiting.append(child)
+            try:
+                for entry in filesystem.list_folder(location):
+                    budget -= 1
+                    name = filesystem.shown(entry.name)
+                    child = (f"{path}/{name}", filesystem.join(location, entry.name))
+                    if not entry.is_folder:
+                        yield root, *child, entry.n_bytes, "file"
+                    elif child[0] not in roots:
+                        waiting.append(child)
+            except PermissionError:
+                yield root, path, location, 0, "unreadable"
             if budget <= 0:
                 break
         for child in waiting:
-            yield root, *child, 0, True
+            yield root, *child, 0, "unvisited"
 
 
 def _list_files(folders: Iterator[dict]) -> Iterator[tuple]:
     for folder in folders:
         for entry in filesystem.list_folder(folder["location"]):
-            if not entry.is_folder:
-                yield entry.name, entry.n_bytes, filesystem.join(folder["location"], entry.name)
+            location = filesystem.join(folder["location"], entry.name)
+            if not entry.is_folder and (name := filesystem.intended_name(location)):
+                yield name, entry.n_bytes, location

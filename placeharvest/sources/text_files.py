@@ -13,7 +13,8 @@ from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
@@ -21,8 +22,11 @@ from placeharvest.sources import filesystem
 
 LINES_PER_PIECE = 20_000
 
-MANIFEST = "file string, location string, n_lines bigint, n_bytes bigint, sha256 string"
-FILE_ENDS = "file string, keep_bytes bigint, seam string"
+MANIFEST = (
+    "file string, location string, n_lines bigint, n_bytes bigint, sha256 string,"
+    " pieces array<struct<piece_no: bigint, n_lines: bigint, n_bytes: bigint>>"
+)
+FILE_ENDS = "file string, kept_at string, keep_bytes bigint, seam string"
 
 _PIECE_KEY = ("file", "location", "section", "piece_no")
 _PIECE = (
@@ -42,16 +46,17 @@ def write_files(
     ``text`` is a line with its line end. Lines are ordered by ``section`` (optional), then by
     ``line_no``, which is unique within a section and may have gaps.
 
-    ``existing`` turns the write into an append. For a ``file`` it gives ``keep_bytes``, the length
-    of what stays, and ``seam``, the text to put after it. ``header`` is written only if nothing
-    stays. ``store`` is the action that runs the job and keeps its manifest.
+    ``existing`` turns the write into an append. For a ``file`` it gives ``kept_at``, where it is,
+    ``keep_bytes``, the length of what stays, and ``seam``, the text to put after that. ``header``
+    is written only if nothing stays. ``store`` is the action that runs the job and keeps its
+    manifest, whose ``n_lines`` and ``pieces`` describe what was added.
     """
     spark = lines.sparkSession
     n_tasks = cluster.task_count(spark)
     if "section" not in lines.columns:
         lines = lines.withColumn("section", F.lit(""))
     ordered = (
-        lines.withColumn("piece_no", F.expr(f"line_no div {LINES_PER_PIECE}"))
+        lines.withColumn("piece_no", _piece_no())
         .repartition(n_tasks, *_PIECE_KEY)
         .groupBy(*_PIECE_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines"))
@@ -64,9 +69,61 @@ def write_files(
     with filesystem.temporary_folder(cluster.shared_folder(spark)) as spool_folder:
         pieces = cluster.map_rows(ordered, partial(_spool, spool_folder), _PIECE)
         if existing is not None:
-            pieces = pieces.join(existing.select("file", "keep_bytes", "seam"), "file", "left")
+            ends = existing.select("file", "kept_at", "keep_bytes", "seam")
+            pieces = pieces.join(ends, "file", "left")
+            pieces = pieces.withColumn("location", F.coalesce("kept_at", "location"))
         by_file = pieces.repartition(n_tasks, "file").sortWithinPartitions(*_PIECE_KEY)
-        return store(cluster.map_rows(by_file, partial(_assemble, header), MANIFEST))
+        return store(cluster.map_rows(by_file, partial(_assemble, header, spool_folder), MANIFEST))
+
+
+class Revision:
+    """How to bring the files of a ``manifest`` up to date after some lines were added or changed.
+
+    ``changed`` has their ``file`` and ``line_no``. A file's bytes before its first changed piece
+    stay, so adding lines at the end encodes one old piece at most. A file that is missing or has
+    another size than the manifest says is written anew.
+    """
+
+    def __init__(self, manifest: DataFrame, changed: DataFrame):
+        touched = changed.groupBy("file").agg(F.collect_set(_piece_no()).alias("touched"))
+        is_intact = F.col("n_bytes") == F.col("actual_bytes")
+        pieces = F.coalesce("pieces", F.array())
+        kept = F.filter(pieces, lambda piece: is_intact & (piece.piece_no < F.array_min("touched")))
+        redone = F.array_except(pieces, "kept")
+        keep_bytes = F.when(is_intact, F.col("n_bytes") - _total(redone["n_bytes"]))
+        cluster.ship_package(manifest.sparkSession)
+        self.existing = cluster.stash(
+            touched.join(manifest, "file", "left")
+            .withColumn("actual_bytes", F.arrow_udf(_sizes, "bigint")("location"))
+            .withColumn("kept", kept)
+            .select(
+                "file",
+                F.col("location").alias("kept_at"),
+                keep_bytes.alias("keep_bytes"),
+                F.lit("").alias("seam"),
+                "kept",
+                F.array_union("touched", redone["piece_no"]).alias("due"),
+            )
+        )
+
+    def first_lines(self) -> DataFrame:
+        """``file`` and the first ``line_no`` of each piece that has to be written."""
+        due = self.existing.select("file", F.explode("due").alias("piece_no"))
+        return due.select("file", (F.col("piece_no") * LINES_PER_PIECE).alias("line_no"))
+
+    def due(self, rows: DataFrame, file: str, line_no: str) -> DataFrame:
+        """The rows that lie in those pieces."""
+        pieces = self.existing.select("file", F.explode("due")).toDF(file, "piece_no")
+        numbered = rows.withColumn("piece_no", _piece_no(line_no))
+        return numbered.join(pieces, [file, "piece_no"], "left_semi").drop("piece_no")
+
+    def completed(self, written: DataFrame) -> DataFrame:
+        """The manifest of such a write, with the pieces that stayed counted in."""
+        totals = {
+            "n_lines": F.col("n_lines") + _total(F.col("kept.n_lines")),
+            "pieces": F.concat("kept", "pieces"),
+        }
+        return written.join(self.existing.select("file", "kept"), "file").withColumns(totals)
 
 
 def file_ends(files: DataFrame, line_end: str) -> DataFrame:
@@ -75,33 +132,47 @@ def file_ends(files: DataFrame, line_end: str) -> DataFrame:
     return cluster.map_rows(spread, partial(_read_ends, line_end), FILE_ENDS)
 
 
+def _piece_no(line_no: str = "line_no") -> Column:
+    return F.expr(f"{line_no} div {LINES_PER_PIECE}")
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
+
+
+def _sizes(locations: pa.Array) -> pa.Array:
+    return pa.array([at and filesystem.size_of(at) for at in locations.to_pylist()], pa.int64())
+
+
 def _read_ends(line_end: str, files: Iterator[dict]) -> Iterator[tuple]:
     for file in files:
         size = file["n_bytes"]
         last_byte = b"".join(filesystem.read_range(file["location"], max(size - 1, 0), size))
-        yield file["file"], size, "" if last_byte in b"\r\n" else line_end
+        yield file["file"], file["location"], size, "" if last_byte in b"\r\n" else line_end
 
 
 def _spool(folder: str, pieces: Iterator[dict]) -> list[tuple]:
     spool, written, end = filesystem.join(folder, uuid.uuid4().hex), [], 0
-    with filesystem.write_atomically(spool) as stream:
+    with filesystem.create_file(spool) as stream:
         for piece in pieces:
             start, end = end, end + stream.write(piece["content"])
             written.append((*itemgetter(*_PIECE_KEY)(piece), spool, start, end, piece["n_lines"]))
     return written
 
 
-def _assemble(header: bytes, all_pieces: Iterator[dict]) -> Iterator[tuple]:
+def _assemble(header: bytes, work_folder: str, all_pieces: Iterator[dict]) -> Iterator[tuple]:
     for (file, location), pieces in groupby(all_pieces, itemgetter("file", "location")):
         digest, n_lines, n_bytes = hashlib.sha256(), 0, 0
-        with filesystem.write_atomically(location) as stream:
+        draft, sizes = filesystem.Draft(location, work_folder), []
+        with draft as stream:
             for index, piece in enumerate(pieces):
                 content = filesystem.read_range(piece["spool"], piece["start"], piece["end"])
                 for chunk in content if index else chain(_opening(piece, header), content):
                     digest.update(chunk)
                     n_bytes += stream.write(chunk)
                 n_lines += piece["n_lines"]
-        yield file, location, n_lines, n_bytes, digest.hexdigest()
+                sizes.append((piece["piece_no"], piece["n_lines"], piece["end"] - piece["start"]))
+        yield file, draft.location, n_lines, n_bytes, digest.hexdigest(), sizes
 
 
 def _opening(piece: dict, header: bytes) -> Iterator[bytes]:

@@ -4,6 +4,7 @@ The ledger decides what is done. A row or a batch that comes again therefore cos
 however late it is, and the streams keep no state of their own.
 """
 
+import threading
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from placeharvest import cluster
 from placeharvest.plans.scrape import Scraper
 from placeharvest.sources import filesystem
-from placeharvest.sources.link_files import LinkFiles
-from placeharvest.sources.listing import scan_files
+from placeharvest.sources.link_files import LinkFiles, rejected_folders
+from placeharvest.sources.listing import list_tree
 from placeharvest.streaming import micro_batches
 
 _ARRIVALS = "source_file string, root_dir string, location string, n_bytes bigint"
@@ -45,6 +46,7 @@ class ArrivingFiles:
         self._roots, self._base_dir = list(roots), base_dir
         self._location = filesystem.join(scraper.state.location, "arrivals")
         self._notices = filesystem.make_folder(filesystem.join(self._location, "notices"))
+        self._rejecting = threading.Lock()
 
     def catch_up(self) -> None:
         """Scrape everything that has arrived so far."""
@@ -55,7 +57,9 @@ class ArrivingFiles:
         """Tell the stream, running or not, about the files that it hasn't been told about."""
         with cluster.scratch_space(self._spark):
             announced = cluster.read_parquet(self._spark, _ARRIVALS, self._notices)
-            files = scan_files(self._spark, self._roots, self._base_dir)
+            files, unreadable_folders = list_tree(self._spark, self._roots, self._base_dir)
+            if not unreadable_folders.isEmpty():
+                self._reject(rejected_folders(unreadable_folders))
             new_files = files.join(announced, "source_file", "left_anti").select(announced.columns)
             if not new_files.isEmpty():
                 writer = new_files.write.option("maxRecordsPerFile", _ARRIVALS_PER_NOTICE)
@@ -66,6 +70,11 @@ class ArrivingFiles:
         return micro_batches.start(files, self._scrape, self._location, every)
 
     def _scrape(self, files: DataFrame, _version: int) -> None:
-        lists, rejected = LinkFiles(files), self._scraper.state.rejected_inputs
-        rejected.append(lists.rejected_inputs().join(rejected.read(), "path", "left_anti"))
+        lists = LinkFiles(files)
+        self._reject(lists.rejected_inputs())
         self._scraper.scrape_links(lists.load())
+
+    def _reject(self, inputs: DataFrame) -> None:
+        rejected = self._scraper.state.rejected_inputs
+        with self._rejecting:
+            rejected.append(inputs.join(rejected.read(), "path", "left_anti"))

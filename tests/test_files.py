@@ -30,7 +30,8 @@ def test_every_file_is_listed_once_under_its_longest_root(
 ):
     monkeypatch.setattr(listing, "ENTRIES_PER_TASK", entries_per_task)
     roots_of = {"a/_x": "a", "a/.b/k=1/[*] +%20:北": "a", "a/c/d/x": "a/c", "e/f/x": "e/f"}
-    write_tree(tmp_path, dict.fromkeys([*roots_of, "ab/x", f"a/{filesystem.DRAFT_PREFIX}1"], ""))
+    roots_of |= {"a/.draft-1": "a", "a/.placeharvest-draft-1": "a"}
+    write_tree(tmp_path, dict.fromkeys([*roots_of, "ab/x"], ""))
     (tmp_path / "a" / "cycle").symlink_to(tmp_path)
     roots = ["a", "a/", "a/c", "e", "e/f", "A", "a/_x", "", None]
     files = listing.scan_files(spark, roots, tmp_path)
@@ -66,17 +67,49 @@ def test_cutting_files_into_blocks_changes_nothing(spark, tmp_path, any_block_si
 
 
 def test_files_that_change_after_the_listing_stop_nothing(spark, tmp_path):
-    write_tree(
-        tmp_path, {"in/grows": "link\na\n", "in/goes": "link\nb\n", os.fsdecode(b"in/\xff"): "link"}
-    )
+    write_tree(tmp_path, {"in/grows": "link\na\n", "in/goes": "link\nb\n"})
     files = listing.scan_files(spark, ["in"], tmp_path)
     (tmp_path / "in/grows").write_text('link\na\n"half written')
     (tmp_path / "in/goes").unlink()
     lists = LinkFiles(files)
     assert_rows(lists.load(), [("in/grows", 1, "a")])
-    assert_rows(
-        lists.rejected_inputs(), [("file", p, "unreadable") for p in ("in/goes", "in/\ufffd")]
-    )
+    assert_rows(lists.rejected_inputs(), [("file", "in/goes", "unreadable")])
+
+
+def test_names_that_are_not_utf8_load_and_stay_apart(spark, tmp_path):
+    names = [os.fsdecode(f"in/店/{name}.csv".encode("gbk")) for name in "甲乙"]
+    lists = LinkFiles.below(spark, ["in"], write_tree(tmp_path, dict.fromkeys(names, "link\na")))
+    shown = [r"in/\xb5\xea/\xbc\xd7.csv", r"in/\xb5\xea/\xd2\xd2.csv"]
+    assert_rows(lists.load(), [(name, 1, "a") for name in shown])
+
+
+def test_a_folder_that_may_not_be_listed_is_reported(spark, tmp_path, monkeypatch):
+    # Permissions would not stop a superuser, so the refusal is staged inside the task.
+    def walk_with_a_locked_folder(*arguments):
+        from unittest.mock import patch
+
+        list_folder = filesystem.list_folder
+
+        def list_unless_locked(location):
+            if location.endswith("/locked"):
+                raise PermissionError(location)
+            return list_folder(location)
+
+        with patch.object(filesystem, "list_folder", list_unless_locked):
+            return list(listing._walk(*arguments))
+
+    monkeypatch.setattr(listing, "_walk", walk_with_a_locked_folder)
+    write_tree(tmp_path, dict.fromkeys(["in/locked/x", "in/open/x"], "link\na"))
+    lists = LinkFiles.below(spark, ["in"], tmp_path)
+    assert_rows(lists.rejected_inputs(), [("folder", "in/locked", "unreadable")])
+    assert_rows(lists.load(), [("in/open/x", 1, "a")])
+
+
+def test_a_file_is_drafted_away_from_its_folder(tmp_path):
+    with filesystem.Draft(f"file:{tmp_path}/lists/a.csv", f"file:{tmp_path}") as stream:
+        stream.write(b"link")
+        assert not any((tmp_path / "lists").iterdir())
+    assert [path.name for path in tmp_path.rglob("*")] == ["lists", "a.csv"]
 
 
 def test_a_detail_file_has_exactly_the_bytes_that_spreadsheets_expect(spark, tmp_path):
@@ -97,7 +130,7 @@ def test_a_detail_file_has_exactly_the_bytes_that_spreadsheets_expect(spark, tmp
             len(expected),
             hashlib.sha256(expected).hexdigest(),
         )
-        assert_rows(manifest, [measures])
+        assert_rows(manifest.drop("pieces"), [measures])
 
 
 def test_a_source_written_in_many_pieces_reads_back_in_order(spark, tmp_path, monkeypatch):
