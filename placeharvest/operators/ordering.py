@@ -1,19 +1,23 @@
 """Positions, neighbours and stretches within a key, however many rows the key has.
 
-A plain window sends all rows of a key to one task. Here the rows are first cut by key *and*
-order into slices of even size, so a hot key spans many. Windows run within a slice, and are
-then corrected from the first and last row of every slice. ``order`` must be unique within a
-key. A null key is a key like any other.
+A plain window sends all rows of a key to one task. Here sampled cut points divide the rows by key
+*and* order into slices of even size, so a hot key spans many. One shuffle brings each slice to a
+task, where the windows run. The keys that a cut divides, two per slice at most, are then corrected
+from a summary of their pieces. ``order`` must be unique within a key. A null key is a key like any
+other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from placeharvest import cluster
 
-_SLICE = "_slice"
+_SLICE, _IS_CUT = "_slice", "_is_cut"
+_SAMPLES_PER_SLICE = 40
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 Names = Sequence[str]
 
@@ -22,11 +26,10 @@ def with_position(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
     """Add ``position``, which counts a key's rows from 1; with no keys, all rows."""
     if not keys:
         return with_position(rows.withColumn("_all", F.lit(0)), ["_all"], order).drop("_all")
-    within, across = _windows(keys, order)
-    sliced = _slices(rows, keys, order, position=F.row_number().over(within).cast("bigint"))
-    offset = F.sum(_beyond_border(F.col("position"), -1, across)).over(across)
-    corrected = _with_corrections(sliced, keys, order, ["position"], _offset=offset)
-    position = F.col("position") + F.coalesce("_offset", F.lit(0))
+    slices = _Slices(rows, keys, order)
+    numbered = slices.windowed(_near=F.row_number().over(slices.within).cast("bigint"))
+    corrected = slices.corrected(numbered, F.count("*"), F.sum("summary").over(slices.earlier))
+    position = F.col("_near") + F.coalesce("_far", F.lit(0))
     return corrected.select(*rows.columns, position.alias("position"))
 
 
@@ -46,10 +49,11 @@ def as_of_join(
     """Add ``value`` from the key's last mark at or before each row, or null if there is none."""
     merged = rows.withColumn("_is_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
     order = [*order, "_is_row"]
-    within, across = _windows(keys, order)
-    sliced = _slices(merged, keys, order, _near=F.last(value, ignorenulls=True).over(within))
-    far = F.last(_beyond_border(F.col("_near"), -1, across), ignorenulls=True).over(across)
-    corrected = _with_corrections(sliced, keys, order, ["_near"], _far=far).where("_is_row")
+    slices = _Slices(merged, keys, order)
+    marked = slices.windowed(_near=F.last(value, ignorenulls=True).over(slices.within))
+    last_mark = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+    far = F.last("summary", ignorenulls=True).over(slices.earlier)
+    corrected = slices.corrected(marked, last_mark, far).where("_is_row")
     return corrected.select(*rows.columns, F.coalesce("_near", "_far").alias(value))
 
 
@@ -62,80 +66,99 @@ def stretches(
     ``n_rows``, and structs of the order columns: ``first``, ``last`` and ``next``, the row that
     ends the stretch, if there is one.
     """
-    within, across = _windows(keys, order)
+    slices = _Slices(rows, keys, order)
+    within, across = slices.within, slices.across
     place, boxed = F.struct(*order), F.struct(value)
     starts = ~boxed.eqNullSafe(F.lag(boxed).over(within))
-    sliced = _slices(
-        rows,
-        keys,
-        order,
-        stretch_no=F.count_if(starts).over(within),
-        next=F.lead(place).over(within),
+    numbered = cluster.stash(
+        slices.windowed(stretch_no=F.count_if(starts).over(within), next=F.lead(place).over(within))
     )
-    goes_on = boxed.eqNullSafe(F.lag(boxed).over(across)).cast("int")
-    corrected = _with_corrections(
-        sliced,
-        keys,
-        order,
-        [value, "stretch_no"],
-        _offset=F.sum(_beyond_border(F.col("stretch_no"), -1, across) - goes_on).over(across),
-        _next=_beyond_border(place, 1, across),
+    summary = F.struct(
+        F.max("stretch_no").alias("n_stretches"),
+        F.min(place).alias("first"),
+        F.min_by(boxed, place).alias("opening"),
+        F.max_by(boxed, place).alias("closing"),
+    )
+    goes_on = F.col("summary.opening").eqNullSafe(F.lag("summary.closing").over(across))
+    n_ended = F.lag("summary.n_stretches").over(across) - goes_on.cast("int")
+    far = F.struct(
+        F.sum(n_ended).over(across).alias("offset"),
+        F.lead("summary.first").over(across).alias("next"),
     )
-    stretch_no = F.col("stretch_no") + F.coalesce("_offset", F.lit(0))
+    stretch_no = F.col("stretch_no") + F.coalesce("_far.offset", F.lit(0))
+    corrected = slices.corrected(numbered, summary, far, summarized=numbered)
     return corrected.groupBy(*keys, stretch_no.alias("stretch_no"), value).agg(
         F.count("*").alias("n_rows"),
         F.min(place).alias("first"),
         F.max(place).alias("last"),
-        F.max_by(F.coalesce("next", "_next"), place).alias("next"),
+        F.max_by(F.coalesce("next", "_far.next"), place).alias("next"),
         *(total.alias(name) for name, total in totals.items()),
     )
 
 
+def count_not_above(value: Column, bounds: Column, n_bounds: int) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+    steps = F.lit([1 << power for power in reversed(range(n_bounds.bit_length()))])
+    return F.aggregate(
+        steps.cast("array<int>"),
+        F.lit(0),
+        lambda n, step: F.when(F.get(bounds, n + step - 1) <= value, n + step).otherwise(n),
+    )
+
+
 def _with_neighbour(
     rows: DataFrame, keys: Names, order: Names, columns: Names, name: str, step: int
 ) -> DataFrame:
-    within, across = _windows(keys, order)
-    row = F.struct(*columns)
-    sliced = _slices(rows, keys, order, _near=F.lead(row, step).over(within))
-    far = _beyond_border(row, step, across)
-    corrected = _with_corrections(sliced, keys, order, columns, _far=far)
+    slices, row = _Slices(rows, keys, order), F.struct(*columns)
+    paired = slices.windowed(_near=F.lead(row, step).over(slices.within))
+    border_row = (F.min_by if step > 0 else F.max_by)(row, F.struct(*order))
+    corrected = slices.corrected(paired, border_row, F.lead("summary", step).over(slices.across))
     return corrected.select(*rows.columns, F.coalesce("_near", "_far").alias(name))
 
 
-def _windows(keys: Names, order: Names) -> tuple[WindowSpec, WindowSpec]:
-    """The window over a key's rows within a slice, and that over its border rows."""
-    return (
-        Window.partitionBy(_SLICE, *keys).orderBy(*order),
-        Window.partitionBy(*keys).orderBy(*order),
-    )
-
-
-def _slices(rows: DataFrame, keys: Names, order: Names, **local: Column) -> DataFrame:
-    # The cut points come from a sample, so the slices are stored before anything reads them twice.
-    sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    one_per_task = sliced.repartitionById(cluster.task_count(rows.sparkSession), _SLICE)
-    return cluster.checkpoint(one_per_task.withColumns(local))
-
-
-def _beyond_border(value: Column, step: int, across: WindowSpec) -> Column:
-    """``value`` of the neighbouring border row, if that lies in another slice."""
-    crosses = F.lead(_SLICE, step).over(across) != F.col(_SLICE)
-    return F.when(crosses, F.lead(value, step).over(across))
-
-
-def _with_corrections(
-    sliced: DataFrame, keys: Names, order: Names, needed: Names, **corrections: Column
-) -> DataFrame:
-    """Compute ``corrections`` on the border rows, and pass them on to their key and slice."""
-    row = F.struct(*dict.fromkeys([*keys, *order, *needed]))
-    ends = F.array_distinct(F.array(F.min(row), F.max(row)))
-    borders = sliced.groupBy(_SLICE).agg(ends.alias("ends")).select(_SLICE, F.inline("ends"))
-    per_slice = (
-        borders.withColumns(corrections)
-        .groupBy(_SLICE, *keys)
-        .agg(*(F.max(name).alias(name) for name in corrections))
-        .select(F.struct(_SLICE, *keys).alias("_part"), *corrections)
-    )
-    # At most two rows per shuffle partition, whatever the size of the data.
-    bounded = F.broadcast(per_slice)
-    return sliced.withColumn("_part", F.struct(_SLICE, *keys)).join(bounded, "_part", "left")
+class _Slices:
+    """``within`` is the window over a key's rows in a slice, and ``across`` over its pieces."""
+
+    def __init__(self, rows: DataFrame, keys: Names, order: Names):
+        self._keys = keys
+        self.within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+        self.across = Window.partitionBy(*keys).orderBy(_SLICE)
+        self.earlier = self.across.rowsBetween(Window.unboundedPreceding, -1)
+
+        stored = cluster.stash(rows)
+        cuts, self._n_cuts = _cut_points(stored.select(*keys, *order))
+        borders = (F.get(cuts, F.col(_SLICE) - side) for side in (0, 1))
+        cut_keys = (F.struct(*(border[key].alias(key) for key in keys)) for border in borders)
+        self._rows = stored.withColumn(
+            _SLICE, count_not_above(F.struct(*keys, *order), cuts, self._n_cuts)
+        ).withColumn(_IS_CUT, F.array_contains(F.array(*cut_keys), F.struct(*keys)))
+
+    def windowed(self, **columns: Column) -> DataFrame:
+        return self._rows.repartitionById(self._n_cuts + 1, _SLICE).withColumns(columns)
+
+    def corrected(
+        self, rows: DataFrame, summary: Column, far: Column, summarized: DataFrame | None = None
+    ) -> DataFrame:
+        """Give the rows of each cut key's piece ``_far``: a window over the pieces' ``summary``."""
+        piece = F.struct(_SLICE, *self._keys).alias("_piece")
+        corrections = (
+            (self._rows if summarized is None else summarized)
+            .where(_IS_CUT)
+            .groupBy(_SLICE, *self._keys)
+            .agg(summary.alias("summary"))
+            .select(piece, far.alias("_far"))
+        )
+        # At most two rows per slice, whatever the size of the data.
+        return rows.select("*", piece).join(F.broadcast(corrections), "_piece", "left")
+
+
+def _cut_points(places: DataFrame) -> tuple[Column, int]:
+    """A constant, sorted array of rows that divide a stored table evenly, and their number."""
+    n_slices = cluster.task_count(places.sparkSession)
+    fraction = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(places.count(), 1))
+    sample = F.sort_array(F.collect_list(F.struct("*"))).alias("sample")
+    step = F.greatest(F.ceil(F.size("sample") / n_slices), F.lit(1))
+    cuts = F.filter("sample", lambda _place, n: (n > 0) & (n % step == 0))
+    chosen = places.sample(fraction, seed=0).agg(sample)
+    text, n_cuts = chosen.select(F.to_json(cuts, _EXACT_JSON), F.size(cuts)).first()
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema), _EXACT_JSON)), n_cuts

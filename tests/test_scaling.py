@@ -83,6 +83,14 @@ def test_stretches_span_slices(series):
     )
 
 
+def test_rows_reach_their_slice_in_one_shuffle_and_a_hot_key_spans_many(spark, many_slices):
+    table = spark.range(20_000).selectExpr("if(id % 2 = 0, -1, id) AS key", "id", "'x' AS payload")
+    numbered = ordering.with_position(table, ["key"], ["id"])
+    plan = plan_of(numbered)
+    assert len(re.findall(r"\) Exchange\nInput.*payload#", plan)) == 1 and "from_json" not in plan
+    assert max(n for _, n in rows(numbered.groupBy(F.spark_partition_id()).count())) < 2_500
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
