@@ -1,7 +1,6 @@
 """The scrape: pending link rows -> pages -> place records -> ledger -> detail files."""
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,17 +11,16 @@ from placeharvest import cluster
 from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.operators.fetching import fetch_places
 from placeharvest.operators.ledger import failed_links, flat_records
-from placeharvest.operators.links import done_rows, pending_links, valid_links
+from placeharvest.operators.links import done_rows, valid_links
 from placeharvest.operators.ordering import with_position
 from placeharvest.operators.selectors import FieldMap, checked_paths
-from placeharvest.operators.skew import skew_join
 from placeharvest.schemas import PLACE_FIELDS, ROW_KEY
 from placeharvest.sources import filesystem
 from placeharvest.sources.detail_files import read_details, write_details
-from placeharvest.sources.ledger import Ledger
+from placeharvest.sources.ledger import ROW_BLOCKS, Ledger
 from placeharvest.sources.link_files import REJECTED, LinkFiles
 from placeharvest.sources.store import KeyedTable, Table
-from placeharvest.sources.text_files import MANIFEST
+from placeharvest.sources.text_files import MANIFEST, Revision
 from placeharvest.sources.web import Web
 
 _ROW = "source_file string, row_no bigint, link string"
@@ -38,13 +36,14 @@ class ScrapeState:
         self.location = filesystem.qualify(spark, state_dir)
         at = partial(filesystem.join, self.location)
         self.ledger = Ledger(spark, at("ledger"))
-        self.migrated_rows = Table(spark, at("migrated_rows"), _MIGRATED)
-        self.failed_links = Table(spark, at("failed_links"), _FAILED)
+        self.migrated_rows = Table(spark, at("migrated_rows"), _MIGRATED, ROW_BLOCKS)
+        self.failed_links = KeyedTable(spark, at("failed_links"), _FAILED, ROW_KEY, ROW_BLOCKS)
         self.rejected_inputs = Table(spark, at("rejected_inputs"), REJECTED)
 
     def pending(self, links: DataFrame) -> DataFrame:
         """The rows that neither the ledger nor a migrated progress log has marked as done."""
-        marks = self.ledger.read().unionByName(self.migrated_rows.read(), allowMissingColumns=True)
+        logged, migrated = self.ledger.read_near(links), self.migrated_rows.read_near(links)
+        marks = logged.unionByName(migrated, allowMissingColumns=True)
         # For few links Spark applies this join in the scan, so a large ledger is not shuffled.
         done = done_rows(marks).join(links, list(ROW_KEY), "left_semi")
         return links.join(done, list(ROW_KEY), "left_anti")
@@ -54,8 +53,7 @@ class ScrapeState:
         refreshed, version = self.failed_links.version(), self.ledger.version()
         if refreshed < version:
             recent = self.ledger.read(after_version=refreshed)
-            untouched = pending_links(self.failed_links.read(), recent)
-            self.failed_links.replace(untouched.unionByName(failed_links(recent)), version)
+            self.failed_links.revise(recent, failed_links(recent), version)
 
 
 @dataclass(frozen=True)
@@ -125,12 +123,11 @@ class Scraper:
             return
         ledger, manifest = self.state.ledger, self.manifest()
         if manifest.version() < ledger.version():
-            entries = ledger.read()
-            if manifest.version():
-                changed = ledger.read(after_version=manifest.version()).select("source_file")
-                entries = skew_join(entries, changed.distinct(), ["source_file"], "left_semi")
             commit = partial(manifest.upsert, version=ledger.version())
-            write_details(flat_records(entries), self._out_dir, commit)
+            if manifest.version():
+                self._export_changes(manifest, commit)
+            else:
+                write_details(flat_records(ledger.read()), self._out_dir, commit)
 
     def manifest(self) -> KeyedTable:
         """The location, size and checksum of each source's detail file."""
@@ -143,9 +140,24 @@ class Scraper:
         """The records as they stand in the detail files."""
         return read_details(self.manifest().read())
 
+    def _export_changes(self, manifest: KeyedTable, commit: Callable) -> None:
+        """Encode each changed file from its first changed piece on, reading only those blocks."""
+        ledger = self.state.ledger
+        recent = ledger.read(after_version=manifest.version())
+        changed = recent.select(*ROW_KEY).toDF("file", "line_no")
+        with cluster.scratch_space(self._spark):
+            revision = Revision(manifest.lookup(changed), changed)
+            entries = ledger.read_near(revision.first_lines().toDF(*ROW_KEY))
+            write_details(
+                flat_records(revision.due(entries, *ROW_KEY)),
+                self._out_dir,
+                lambda written: commit(revision.completed(written)),
+                revision.existing,
+            )
+
     def _attempt(self, rows: DataFrame) -> Run:
         ledger = self.state.ledger
-        run_id, earlier_version = ledger.next_run_id(), ledger.version()
+        run_id, earlier_version = ledger.begin_run(), ledger.version()
         with cluster.scratch_space(self._spark):
             rows = cluster.stash(rows)
             n_rows = rows.count()
@@ -160,10 +172,10 @@ class Scraper:
         size = self._rows_per_commit
         if size and n_rows > size:
             hashed = rows.withColumn("hash", F.xxhash64("link"))
-            portion = F.expr(f"(position - 1) div {size:d}").alias("portion")
-            numbered = with_position(hashed, [], ["hash", *ROW_KEY]).select(*rows.columns, portion)
-            dealt = cluster.stash(numbered, partition_by=["portion"])
-            for number in range(math.ceil(n_rows / size)):
-                yield dealt.where(F.col("portion") == number).drop("portion")
+            # The stored rows are in order of position, so each portion reads only its own pages.
+            numbered = cluster.stash(with_position(hashed, [], ["hash", *ROW_KEY]))
+            for first in range(1, n_rows + 1, size):
+                in_portion = F.col("position").between(first, first + size - 1)
+                yield numbered.where(in_portion).select(*rows.columns)
         elif n_rows:
             yield rows

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from placeharvest.operators.ledger import HISTORY_TOTALS, compacted
 from placeharvest.schemas import RUN_LEDGER
+from placeharvest.sources import filesystem
 from placeharvest.sources.store import Table
+from placeharvest.sources.text_files import LINES_PER_PIECE
+
+# The rows of one piece of a detail file lie in one block, and a large source spans many.
+ROW_BLOCKS = ("source_file", f"row_no div {LINES_PER_PIECE}")
 
 # An entry keeps listed_at if its link row had one. Compaction fills in the totals.
 _STORED = ", ".join([RUN_LEDGER, "listed_at timestamp", *(f"{n} bigint" for n in HISTORY_TOTALS)])
@@ -13,23 +18,48 @@ _STORED = ", ".join([RUN_LEDGER, "listed_at timestamp", *(f"{n} bigint" for n in
 
 class Ledger(Table):
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _STORED)
+        super().__init__(spark, path, _STORED, ROW_BLOCKS)
+        self._own_run_note: str | None = None
 
     def start_from(self, entries: DataFrame) -> None:
         """Take over the entries of earlier runs, unless this ledger has already been written."""
         if not self.version():
             self.append(entries)
 
+    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Add entries that were made elsewhere. Later runs get greater ids than any of theirs."""
+        greatest = rows.agg(F.max("run_id")).first()[0]
+        if greatest is not None and greatest >= self.next_run_id():
+            self._note_run(greatest)
+        return super().append(rows, version)
+
     def next_run_id(self) -> int:
-        if not self.version():
-            return 1
-        return self.read().select(F.coalesce(F.max("run_id") + 1, F.lit(1))).first()[0]
+        noted = self._noted_runs()
+        if not noted and self.version():
+            return self.read().select(F.coalesce(F.max("run_id") + 1, F.lit(1))).first()[0]
+        return max(noted, default=0) + 1
+
+    def begin_run(self) -> int:
+        """Take the next id. It is noted at once, so a run counts even if it logs nothing."""
+        run_id = self.next_run_id()
+        self._note_run(run_id)
+        return run_id
 
     def record(self, outcomes: DataFrame, run_id: int) -> DataFrame:
         """Commit the outcomes of some rows as entries of a run, and return them read back."""
         stamps = {"run_id": F.lit(run_id), "logged_at": F.current_timestamp()}
-        return self.append(outcomes.withColumns(stamps))
+        return super().append(outcomes.withColumns(stamps))
 
     def compact(self) -> DataFrame:
         """Keep one entry per row. The old entries stay in force until the new ones are whole."""
         return self.replace(compacted(self.read()))
+
+    def _noted_runs(self) -> list[int]:
+        names = (entry.name for entry in filesystem.list_folder(self._at("_runs")))
+        return [int(name) for name in names if name.removeprefix("-").isdecimal()]
+
+    def _note_run(self, run_id: int) -> None:
+        earlier, self._own_run_note = self._own_run_note, self._at("_runs", str(run_id))
+        filesystem.write_bytes(self._own_run_note, b"")
+        if earlier:
+            filesystem.remove_own(earlier)

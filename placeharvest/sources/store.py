@@ -2,8 +2,10 @@
 
 Every write goes to a new subfolder, and counts only once an empty file of the same name has
 appeared in ``_commits``. The name gives the range of versions that the folder holds, and it
-supersedes all folders within that range. No folder is overwritten, renamed or deleted, so this
-also holds on object stores. A table has one writer at a time.
+supersedes all folders within that range. No folder is overwritten or renamed, so this also holds
+on object stores. Of two writers that commit one version, at least one fails.
+
+A writer removes the folders that it has itself written and superseded, a few versions later.
 """
 
 import math
@@ -13,7 +15,7 @@ from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,10 @@ from placeharvest.sources import filesystem
 # leaves few folders to read, and rewrites each row only a logarithmic number of times.
 COMMITS_PER_MERGE = 16
 
+# A superseded folder stays for this many versions, so that jobs which are reading it can finish.
+GRACE_VERSIONS = 8
+N_BLOCKS = 4096
+
 _COMMIT_NAME = re.compile(r"([0-9]+)-([0-9]+)-[0-9a-f]+")
 
 
@@ -38,13 +44,24 @@ class _Commit(NamedTuple):
         return round(math.log(self.last - self.first + 1, COMMITS_PER_MERGE))
 
 
+class WriteConflict(RuntimeError):
+    """Another writer has committed to the table meanwhile."""
+
+
 class Table:
-    """Writers may choose rising ``version`` numbers, to tell later what they have committed."""
+    """Writers may choose rising ``version`` numbers, to tell later what they have committed.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    ``block_by`` holds SQL expressions, by whose hash the rows are stored in ``N_BLOCKS`` blocks.
+    Parquet's statistics then let ``read_near`` skip the other blocks. Unlike a folder per block,
+    that costs a small commit no extra files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, block_by: Sequence[str] = ()):
         self.spark = spark
         self.location = filesystem.qualify(spark, path)
-        self._schema = schema
+        self._schema, self._block_by = schema, block_by
+        # The commits made through this object, each with the last version at which it was live.
+        self._own: dict[str, int] = {}
 
     def version(self) -> int:
         """The number of the last commit, or 0 if there is none."""
@@ -54,6 +71,10 @@ class Table:
         """The rows as of now. ``after_version`` skips the folders that hold only older rows."""
         return self._read([c.name for c in self._live_commits() if c.last > after_version])
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The rows of the blocks that ``rows`` would fall into; all rows if there are no blocks."""
+        return self._read([commit.name for commit in self._live_commits()], rows)
+
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add all of ``rows`` or none, and return them read back. Absent columns are null."""
         version = self._next_version(version)
@@ -82,37 +103,74 @@ class Table:
         newest, *older = reversed(self._live_commits())
         alike = [newest, *takewhile(lambda commit: commit.size_class <= newest.size_class, older)]
         if len(alike) >= COMMITS_PER_MERGE:
-            rows = self._stamped(self._read([commit.name for commit in alike]), newest.last)
-            self._commit(rows, alike[-1].first, newest.last)
+            rows = self._merged([commit.name for commit in alike], len(alike) > len(older))
+            self._commit(self._stamped(rows, newest.last), alike[-1].first, newest.last, True)
             self._merge_small_commits()
 
-    def _commit(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+    def _commit(self, rows: DataFrame, first: int, last: int, is_merge: bool = False) -> DataFrame:
         name = f"{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
         schema = StructType.fromDDL(self._schema)
         absent = dict.fromkeys(set(schema.names) - set(rows.columns), F.lit(None))
-        rows.withColumns(absent).to(schema).write.parquet(self._at(name))
+        rows = rows.withColumns(absent).to(schema)
+        if self._block_by:
+            rows = rows.select("*", self._block()).hint("rebalance", "_block")
+            rows = rows.sortWithinPartitions("_block")
+        rows.write.parquet(self._at(name))
         self._mark_committed(name)
+        # Each writer marks before it looks, so two can't overlook each other.
+        if not is_merge and any(c.name != name and c.last >= last for c in self._commits()):
+            self._remove(name)
+            raise WriteConflict(f"another writer has committed version {last} of {self.location}")
+        self._own[name] = last
+        self._remove_superseded(last)
         return self._read([name])
 
     def _mark_committed(self, name: str) -> None:
         filesystem.write_bytes(self._at("_commits", name), b"")
 
+    def _remove_superseded(self, version: int) -> None:
+        live = {commit.name for commit in self._live_commits()}
+        for name, last_live in list(self._own.items()):
+            if name in live:
+                self._own[name] = version
+            elif version - last_live > GRACE_VERSIONS:
+                self._remove(name)
+                del self._own[name]
+
+    def _remove(self, own_name: str) -> None:
+        filesystem.remove_own(self._at("_commits", own_name))
+        filesystem.remove_own(self._at(own_name))
+
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows
 
-    def _read(self, names: list[str]) -> DataFrame:
+    def _merged(self, names: list[str], holds_oldest: bool) -> DataFrame:
+        return self._read(names)
+
+    def _block(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64({', '.join(self._block_by)}), {N_BLOCKS})) AS _block")
+
+    def _read(self, names: list[str], near: DataFrame | None = None) -> DataFrame:
         if not names:
             return cluster.local_table(self.spark, [], self._schema)
-        return cluster.read_parquet(self.spark, self._schema, *map(self._at, names))
+        rows = cluster.read_parquet(self.spark, f"{self._schema}, _block int", *map(self._at, names))
+        if self._block_by and near is not None:
+            blocks = [str(block) for (block,) in near.select(self._block()).distinct().collect()]
+            rows = rows.where(f"_block IS NULL OR _block IN ({', '.join(blocks) or '-1'})")
+        return rows.drop("_block")
 
-    def _live_commits(self) -> list[_Commit]:
+    def _commits(self) -> set[_Commit]:
         entries = filesystem.list_folder(self._at("_commits"))
         names = filter(None, (_COMMIT_NAME.fullmatch(entry.name) for entry in entries))
-        commits = [_Commit(int(name[1]), int(name[2]), name[0]) for name in names]
+        return {_Commit(int(name[1]), int(name[2]), name[0]) for name in names}
+
+    def _live_commits(self) -> list[_Commit]:
         live: list[_Commit] = []
-        for commit in sorted(commits, key=lambda commit: (commit.first, -commit.last)):
+        for commit in sorted(self._commits(), key=lambda commit: (commit.first, -commit.last)):
             if not live or commit.first > live[-1].last:
                 live.append(commit)
+            elif (commit.first, commit.last) == (live[-1].first, live[-1].last):
+                raise WriteConflict(f"{self.location} has both {commit.name} and {live[-1].name}")
         return live
 
     def _at(self, *names: str) -> str:
@@ -125,25 +183,43 @@ class KeyedTable(Table):
     A write costs only as much as it changes. Readers pick each key's latest row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, _version bigint")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        block_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, f"{schema}, _version bigint, _deleted boolean", block_by)
         self._keys = list(keys)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or update ``rows``, which have distinct keys, and return them read back."""
         return self.append(rows, version)
 
+    def revise(self, touched: DataFrame, rows: DataFrame, version: int | None = None) -> None:
+        """Upsert ``rows``, and delete those of the ``touched`` keys that have none among them."""
+        gone = self.lookup(touched).join(rows, self._keys, "left_anti")
+        marks = gone.select(*self._keys, F.lit(True).alias("_deleted"))
+        self.upsert(marks.unionByName(rows, allowMissingColumns=True), version)
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows whose keys occur in ``wanted``. Others are dropped before picking the latest."""
-        return self._read([commit.name for commit in self._live_commits()], wanted)
+        return self.read_near(wanted)
 
-    def _read(self, names: list[str], wanted: DataFrame | None = None) -> DataFrame:
-        rows = super()._read(names)
+    def _read(self, names: list[str], near: DataFrame | None = None) -> DataFrame:
+        return self._latest(names, near).where("_deleted IS NULL").drop("_version", "_deleted")
+
+    def _latest(self, names: list[str], wanted: DataFrame | None = None) -> DataFrame:
+        rows = super()._read(names, wanted)
         if wanted is not None:
             rows = rows.join(wanted.select(*self._keys).distinct(), self._keys, "left_semi")
-        if len(names) > 1:
-            rows = greatest_per_key(rows, self._keys, ["_version"])
-        return rows.drop("_version")
+        return greatest_per_key(rows, self._keys, ["_version"]) if len(names) > 1 else rows
+
+    def _merged(self, names: list[str], holds_oldest: bool) -> DataFrame:
+        """Deletion marks are needed for as long as there are older folders."""
+        return self._read(names) if holds_oldest else self._latest(names)
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.withColumn("_version", F.lit(version))

@@ -26,7 +26,7 @@ class PlaceChanges:
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self._location = filesystem.qualify(spark, state_dir)
-        self._visits = Table(spark, f"{self._location}/visits", f"{_VISIT}, poi {PLACE}")
+        self._visits = Table(spark, f"{self._location}/visits", f"{_VISIT}, poi {PLACE}", ["url"])
         self._changes = KeyedTable(
             spark, f"{self._location}/changes", f"{_VISIT}, {_CHANGES}", ["response_id"]
         )
@@ -57,7 +57,7 @@ class PlaceChanges:
         is_before = moment < F.col("first")
         own_group = F.when(moment.between(F.col("first"), F.col("last")), F.col("response_id"))
         return (
-            skew_join(self._visits.read(), spans, ["url"])
+            skew_join(self._visits.read_near(visits), spans, ["url"])
             .groupBy("url", is_before.alias("is_before"), own_group)
             .agg(F.min(visit).alias("earliest"), F.max(visit).alias("latest"))
             .select("url", F.expr("if(is_before, latest, earliest) AS visit"))

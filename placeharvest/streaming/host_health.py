@@ -18,19 +18,15 @@ _HOURS = (
 class HostHealth:
     """A stored table of hours, in which each batch rewrites only the hours that it touches.
 
-    By default a response counts however late it comes, so Spark's state store remembers every
-    ``response_id``. With ``max_lateness``, such as ``"7 days"``, older state and rows are dropped.
+    A response counts however late it comes, so Spark's state store remembers every id.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, state_dir: str):
         self._location = filesystem.qualify(spark, state_dir)
         self._hours = KeyedTable(spark, f"{self._location}/hours", _HOURS, ["host", "hour_start"])
-        self._max_lateness = max_lateness
 
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         visits = responses.select("response_id", "fetched_at", "host", "http_status", "elapsed_ms")
-        if self._max_lateness:
-            visits = visits.withWatermark("fetched_at", self._max_lateness)
         is_throttled = F.col("http_status").isin(*status.THROTTLED_STATUSES)
         hours = (
             visits.dropDuplicates(["response_id", "fetched_at"])

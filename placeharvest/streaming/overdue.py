@@ -10,12 +10,12 @@ from placeharvest.functions.times import shifted
 from placeharvest.functions.urls import is_valid_link
 from placeharvest.schemas import ROW_KEY
 from placeharvest.sources import filesystem
-from placeharvest.sources.store import Table
+from placeharvest.sources.ledger import ROW_BLOCKS
+from placeharvest.sources.store import KeyedTable, Table
 from placeharvest.streaming import micro_batches
 
 _WATCHED = (
-    "source_file string, row_no bigint, link string, due_at timestamp,"
-    " first_attempt_at timestamp, is_overdue boolean"
+    "source_file string, row_no bigint, link string, due_at timestamp, first_attempt_at timestamp"
 )
 
 
@@ -24,12 +24,15 @@ class OverdueLinks:
 
     An outer join of two streams needs a watermark, which drops late rows. So both feed one
     aggregate per row, and either may run ahead. The stored table holds only the rows that are
-    waiting or were late. Its clock is the greatest time seen in either stream.
+    waiting or were late. A batch writes just the rows that it touches, and a waiting row becomes
+    overdue by the stored clock, which is the greatest time seen in either stream.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, grace: timedelta = timedelta(hours=72)):
         self._location = filesystem.qualify(spark, state_dir)
-        self._watched = Table(spark, f"{self._location}/watched", _WATCHED)
+        self._watched = KeyedTable(
+            spark, f"{self._location}/watched", _WATCHED, ROW_KEY, ROW_BLOCKS
+        )
         self._clock = Table(spark, f"{self._location}/clock", "seen_at timestamp")
         self._grace = grace
 
@@ -51,7 +54,8 @@ class OverdueLinks:
         return micro_batches.start(rows, self._apply, self._location, every, "update")
 
     def read(self) -> DataFrame:
-        return self._watched.read().where("is_overdue").drop("is_overdue")
+        waited_until = F.coalesce("first_attempt_at", self._clock.read().scalar())
+        return self._watched.read().where(waited_until > F.col("due_at"))
 
     def _apply(self, rows: DataFrame, version: int) -> None:
         if self._clock.version() < version:
@@ -60,7 +64,4 @@ class OverdueLinks:
         if self._watched.version() < version:
             was_late = F.col("first_attempt_at") > F.col("due_at")
             open_rows = rows.where(F.col("link").isNotNull() & F.coalesce(was_late, F.lit(True)))
-            untouched = self._watched.read().join(rows, list(ROW_KEY), "left_anti")
-            watched = untouched.unionByName(open_rows, allowMissingColumns=True)
-            is_overdue = F.coalesce(was_late, F.col("due_at") < self._clock.read().scalar())
-            self._watched.replace(watched.withColumn("is_overdue", is_overdue), version)
+            self._watched.revise(rows, open_rows, version)

@@ -78,6 +78,16 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Compute the frame, and tell how many rows it has read from files."""
+    with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    return sum(s.longMetric("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+
+
 def write_tree(folder: Path, files: dict[str, bytes | str]) -> str:
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.operators.ledger import failed_links, flat_records
+from placeharvest.operators.ordering import with_position
 from placeharvest.plans.page_store import PageStore
 from placeharvest.sources import filesystem, store
 from placeharvest.sources.ledger import Ledger
@@ -52,6 +53,48 @@ def test_upserts_keep_the_latest_row_and_are_merged_by_size_class(spark, tmp_pat
         table.upsert(table.read(), version=6)
 
 
+def test_deleted_keys_stay_deleted_through_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMMITS_PER_MERGE", 2)
+    table = store.KeyedTable(spark, tmp_path, "id bigint", ["id"], block_by=["id"])
+    table.upsert(spark.range(6))
+    for gone in range(5):
+        table.revise(spark.range(gone, gone + 2), spark.range(gone + 1, gone + 2))
+        assert_rows(table.read(), zip(range(gone + 1, 6)))
+
+
+def test_a_second_commit_of_one_version_fails(spark, tmp_path, monkeypatch):
+    slow, fast = (store.Table(spark, tmp_path, "id bigint") for _ in range(2))
+    mark_committed = slow._mark_committed
+
+    def overtaken(name):
+        fast.append(spark.range(1))
+        mark_committed(name)
+
+    monkeypatch.setattr(slow, "_mark_committed", overtaken)
+    with pytest.raises(store.WriteConflict):
+        slow.append(spark.range(5))
+    assert_rows(slow.read(), [(0,)])
+
+
+def test_fifty_batches_leave_a_bounded_number_of_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMMITS_PER_MERGE", 4)
+    monkeypatch.setattr(store, "GRACE_VERSIONS", 2)
+    inherited = store.Table(spark, tmp_path / "clock", "id bigint").append(spark.range(1))
+    ledger, clock = Ledger(spark, tmp_path / "a"), store.Table(spark, tmp_path / "clock", "id bigint")
+    shared = Path(cluster.shared_folder(spark).removeprefix("file:"))
+    before, row = set(shared.iterdir()), spark.range(0, 1, 1, 1)
+    for batch in range(50):
+        with cluster.scratch_space(spark):
+            ledger.record(row if batch else with_position(row, [], ["id"]), ledger.begin_run())
+            clock.replace(row)
+    assert_rows(ledger.read().select("run_id"), zip(range(1, 51)))
+    assert set(shared.iterdir()) == before
+    # Of the ledger's 65 commits, 5 are live and 8 were superseded only two versions ago.
+    sizes = {"a": 13 + 2, "a/_commits": 13, "a/_runs": 1, "clock": 4 + 1, "clock/_commits": 4}
+    assert {folder: len(list((tmp_path / folder).iterdir())) for folder in sizes} == sizes
+    assert_rows(inherited, [(0,)])
+
+
 def test_compaction_changes_no_answer_and_keeps_counting(spark, tmp_path, data_root):
     entries = read_table(spark, data_root / "sf0.001", "run_ledger")
     at_once, in_steps = Ledger(spark, tmp_path / "a"), Ledger(spark, tmp_path / "b")

@@ -131,18 +131,13 @@ def test_a_late_visit_corrects_and_withdraws_changes(spark, tmp_path, deliver, w
     )
 
 
-@pytest.mark.parametrize(
-    "max_lateness, first_hour", [(None, (3, 1, 1, 1, 20)), ("7 days", (1, 1, 0, 0, 10))]
-)
-def test_late_responses_count_in_their_hour(
-    spark, tmp_path, deliver, with_replay, max_lateness, first_hour
-):
-    job = HostHealth(spark, tmp_path / "state", max_lateness)
+def test_late_responses_count_in_their_hour(spark, tmp_path, deliver, with_replay):
+    job = HostHealth(spark, tmp_path / "state")
     first = [visit(1, 0), visit(9, 90)]
     with_replay(job.start, deliver("http_responses", *first))
     late = [visit(2, 0.04, status=429), visit(3, 0.01, status=None)]
     job.start(deliver("http_responses", *first, *late)).awaitTermination()
-    assert_rows(job.read(), [(None, day(0), *first_hour), (None, day(90), 1, 1, 0, 0, 90)])
+    assert_rows(job.read(), [(None, day(0), 3, 1, 1, 1, 20), (None, day(90), 1, 1, 0, 0, 90)])
 
 
 def test_retried_rows_move_between_failed_and_ok(spark, tmp_path, deliver, with_replay):
