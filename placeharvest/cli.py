@@ -50,7 +50,8 @@ def _retry_failed(spark: SparkSession, options: argparse.Namespace) -> None:
 def _resume_logs(spark: SparkSession, options: argparse.Namespace) -> None:
     """Carry on from text progress logs, extending the logs and detail files in place."""
     state = ScrapeState(spark, options.state_dir)
-    resumer = LogResumer(state, _web(spark, options), options.log_dir, options.out_dir)
+    folders = (options.log_dir, options.out_dir)
+    resumer = LogResumer(state, _web(spark, options), *folders, options.rows_per_commit)
     _report(resumer.resume(options.roots, options.base_dir))
 
 
@@ -92,7 +93,7 @@ def _scraper(spark: SparkSession, options: argparse.Namespace) -> Scraper:
         table = cluster.read_parquet(spark, TABLES["field_selectors"], options.selectors)
         paths |= field_map(judge_selectors(table))
     state = ScrapeState(spark, options.state_dir)
-    return Scraper(state, _web(spark, options), options.out_dir, paths=paths)
+    return Scraper(state, _web(spark, options), options.out_dir, options.rows_per_commit, paths)
 
 
 def _web(spark: SparkSession, options: argparse.Namespace) -> Web:
@@ -127,7 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--max-in-flight", type=int, default=LiveWeb.max_in_flight, help="requests")
     fetch.add_argument("--max-per-host", type=int, help="requests in flight to any one host")
     fetch.add_argument("--requests-per-task", type=int, default=1, help="in flight on one core")
-    fetch.add_argument("--timeout", type=float, default=LiveWeb.timeout, help="in seconds")
+    fetch.add_argument("--timeout", type=float, default=LiveWeb.timeout, help="per attempt, in seconds")
+    fetch.add_argument("--rows-per-commit", type=int, help="the most rows that a stop can lose")
     fields.add_argument("--selectors", help="Parquet table of selectors for some or all fields")
     query.add_argument("name", choices=sorted(_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--data-dir", required=True, help="folder of the input tables")

@@ -27,9 +27,16 @@ class LogResumer:
     so an append that was cut short is simply done again and doubles nothing.
     """
 
-    def __init__(self, state: ScrapeState, web: Web, log_dir: str, detail_dir: str):
+    def __init__(
+        self,
+        state: ScrapeState,
+        web: Web,
+        log_dir: str,
+        detail_dir: str,
+        rows_per_commit: int | None = None,
+    ):
         self._spark, self._ledger = state.spark, state.ledger
-        self._scraper = Scraper(state, web)
+        self._scraper = Scraper(state, web, rows_per_commit=rows_per_commit)
         self._log_dir, self._detail_dir = log_dir, detail_dir
         # The version of these two tables is the run up to which appends were begun and finished.
         self._begun = Table(self._spark, filesystem.join(state.location, "file_ends"), FILE_ENDS)

@@ -1,10 +1,11 @@
 """Fetch a column of links over HTTP."""
 
 import math
+import threading
 import time
 from collections import deque
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -31,6 +32,7 @@ USER_AGENT = (
 _ROWS_PER_SLOT_AND_COMMIT = 2_000
 _LINKS_PER_THREAD = 100
 _PAGES_PER_BATCH = 64
+_READ_BYTES = 1 << 16
 _MILLISECOND = timedelta(milliseconds=1)
 _REQUESTED = (
     "link string, attempts int, is_final boolean, url string, fetched_at timestamp, elapsed_ms int,"
@@ -57,7 +59,10 @@ def open_http_session() -> Any:
 
 @dataclass(frozen=True, kw_only=True)
 class LiveWeb:
-    """One GET per attempt, with a fixed ``User-Agent`` and a timeout in seconds.
+    """One GET per attempt, with a fixed ``User-Agent`` and a ``timeout`` in seconds.
+
+    The timeout is for the whole attempt, redirects and bodies included. A response that drips or
+    never ends fails the attempt; no body is ever cut short.
 
     Links are dealt into ``max_in_flight`` slots, each of which makes one request at a time. The
     low default keeps a large cluster from flooding a site by accident. When it is raised for many
@@ -151,13 +156,12 @@ class LiveWeb:
         session.cookies.clear()
         sent_at = datetime.now(UTC)
         try:
-            reply = session.get(link, headers={"User-Agent": self.user_agent}, timeout=self.timeout)
+            hops = self._download(session, link)
         except Exception as error:
             # A link is arbitrary text, and whatever it provokes must cost only this attempt.
             elapsed_ms = (datetime.now(UTC) - sent_at) // _MILLISECOND
             return [_Exchange(link, sent_at, elapsed_ms, f"{type(error).__name__}: {error}")]
-        hops = [*reply.history, reply]
-        later_urls = [hop.url for hop in hops[1:]]
+        later_urls = [hop.url for hop, _ in hops[1:]]
         return [
             _Exchange(
                 url,
@@ -166,11 +170,42 @@ class LiveWeb:
                 http_status=hop.status_code,
                 redirect_to=target,
                 content_type=hop.headers.get("Content-Type"),
-                body=hop.content,
+                body=body,
             )
-            for hop, url, target in zip(hops, [link, *later_urls], [*later_urls, None])
+            for (hop, body), url, target in zip(hops, [link, *later_urls], [*later_urls, None])
         ]
 
+    def _download(self, session: Any, link: str) -> list[tuple[Any, bytes]]:
+        """Each response of one attempt with its body, or ``TimeoutError`` at the deadline.
+
+        A socket's timeout starts anew with every byte. So the request has a thread of its own,
+        which is left behind at the deadline and gives up as soon as its present read returns.
+        """
+        deadline, hops, outcome = time.monotonic() + self.timeout, [], Future()
+
+        def read_body(reply: Any, **_options) -> None:
+            body = bytearray()
+            with reply:
+                while chunk := reply.raw.read1(_READ_BYTES, decode_content=True):
+                    if time.monotonic() > deadline:
+                        raise TimeoutError
+                    body += chunk
+            hops.append((reply, bytes(body)))
+
+        def request() -> None:
+            headers, hooks = {"User-Agent": self.user_agent}, {"response": read_body}
+            try:
+                session.get(link, headers=headers, hooks=hooks, timeout=self.timeout, stream=True)
+                outcome.set_result(hops)
+            except Exception as error:
+                outcome.set_exception(error)
+
+        threading.Thread(target=request, daemon=True).start()
+        try:
+            return outcome.result(self.timeout)
+        except TimeoutError:
+            raise TimeoutError(f"no complete answer within {self.timeout:g} seconds") from None
+
 
 def _recorded(exchanges: DataFrame, path: str) -> DataFrame:
     """Append the exchanges to a recording, and return them with the ids that they have there."""

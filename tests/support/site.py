@@ -54,9 +54,15 @@ def _sessions(folder: Path):
         from urllib.parse import urlsplit
 
         import requests
+        import urllib3
 
         log = folder / uuid.uuid4().hex
 
+        class Drip(io.BufferedIOBase):
+            def read1(self, _size=-1):
+                time.sleep(0.01)
+                return b"x"
+
         class Adapter(requests.adapters.HTTPAdapter):
             def send(self, request, timeout=None, **_options):
                 url = urlsplit(request.url)
@@ -69,10 +75,13 @@ def _sessions(folder: Path):
                     stream.write(json.dumps(note) + "\n")
                 if answer == "error":
                     raise requests.ConnectionError("made-up outage")
+                if name == "stall":
+                    time.sleep(20 * timeout)
                 reply = requests.Response()
                 reply.request, reply.url, reply.status_code = request, request.url, int(answer)
                 reply.headers["Location"] = request.url if name == "loop" else "/moved"
-                reply.raw = io.BytesIO(page.format(name=name).encode())
+                body = Drip() if name == "drip" else io.BytesIO(page.format(name=name).encode())
+                reply.raw = urllib3.HTTPResponse(body, preload_content=False)
                 return reply
 
         session = requests.Session()

@@ -63,6 +63,15 @@ def test_attempts_are_spaced_while_other_links_go_ahead(site, monkeypatch):
     assert clock[-1] == 2
 
 
+def test_an_answer_that_drips_or_stalls_fails_at_the_deadline_and_frees_its_slot(site):
+    links = ({"link": f"http://s/{name}"} for name in ("drip", "stall", "a"))
+    *slow, fast = site.web(timeout=0.5).request_all(range(1, 2), links)
+    for *_, elapsed_ms, error, http_status, _, _, body in slow:
+        assert 500 <= elapsed_ms < 3_000 and http_status is body is None
+        assert error == "TimeoutError: no complete answer within 0.5 seconds"
+    assert b"<h1> a" in fast[-1]
+
+
 @pytest.mark.parametrize("requests_per_task", [1, 4])
 def test_requests_in_flight_are_limited_overall_and_per_host(spark, site, requests_per_task):
     links = [f"http://host{n % 5}/{n}" for n in range(100)]

@@ -1,5 +1,6 @@
 """Whole scrapes of a made-up site: reruns, growing lists, stops and restarts."""
 
+import hashlib
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,9 @@ from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.plans import progress_logs, scrape
 from placeharvest.plans.scrape import Scraper, ScrapeState
 from placeharvest.schemas import TABLES
-from placeharvest.sources import done_logs, filesystem
+from placeharvest.sources import detail_files, done_logs, filesystem
 from placeharvest.sources.link_files import LinkFiles
-from tests.support.frames import Stop, assert_rows, rows, stop, write_tree
+from tests.support.frames import Stop, assert_rows, rows, rows_scanned, stop, write_tree
 from tests.support.site import detail_bytes, detail_lines, exported, link_list
 
 
@@ -54,13 +55,61 @@ def test_reruns_do_only_what_is_new(new_scraper, site, tmp_path):
     untouched = next(tmp_path.glob("out/*/detail_y"))
     written_at = untouched.stat().st_mtime_ns
     write_tree(tmp_path, {"in/x": link_list("a", late, "c", "a", "f"), "in/new/z": link_list("g")})
-    assert new_scraper().scrape_folders(["in"], tmp_path).run_id == 2
+    assert new_scraper().scrape_folders(["in"], tmp_path).run_id == 3
     assert site.counts().total() == 11
     assert new_scraper().retry_failed().n_rows == 2
     everything = {"x": detail_bytes(*"abcaf"), "y": detail_bytes("d"), "z": detail_bytes("g")}
     assert exported(tmp_path / "out") == everything
     assert untouched.stat().st_mtime_ns == written_at
-    assert_rows(scraper.state.failed_links.read().select("source_file", "run_id"), [("in/dead", 3)])
+    assert_rows(scraper.state.failed_links.read().select("source_file", "run_id"), [("in/dead", 4)])
+
+
+def test_a_run_with_nothing_to_do_still_counts(new_scraper, tmp_path):
+    for names in ([], ["a"]):
+        new_scraper().scrape_folders(["in"], write_tree(tmp_path, {"in/x": link_list(*names)}))
+    assert_rows(new_scraper().state.ledger.read().select("run_id"), [(2,)])
+
+
+def test_one_more_row_costs_one_piece_of_a_large_state(spark, new_scraper, tmp_path, monkeypatch):
+    scraper, n_rows = new_scraper(), 200_100
+    scraper.state.ledger.start_from(
+        spark.range(1, n_rows + 1).selectExpr(
+            "'x' AS source_file", "id AS row_no", "1L AS run_id", "'ok' AS status"
+        )
+    )
+    scraper.publish()
+    before, encoded, write_files = exported(tmp_path / "out")["x"], [], detail_files.write_files
+
+    def count_and_write(lines, *arguments):
+        encoded.append((lines.count(), rows_scanned(lines)))
+        return write_files(lines, *arguments)
+
+    def row(row_no, name):
+        return local_table(spark, [("x", row_no, f"http://s/{name}", None)], TABLES["link_rows"])
+
+    monkeypatch.setattr(detail_files, "write_files", count_and_write)
+    assert rows_scanned(scraper.state.pending(row(n_rows + 1, "a"))) < n_rows / 4
+    scraper.scrape_links(row(n_rows + 1, "a"))
+    assert encoded[0][0] == 102 and encoded[0][1] < n_rows / 4
+    after = before + detail_lines("a")
+    assert exported(tmp_path / "out") == {"x": after}
+    measures = scraper.manifest().read().select("n_lines", "n_bytes", "sha256")
+    assert_rows(measures, [(n_rows + 1, len(after), hashlib.sha256(after).hexdigest())])
+
+    next(tmp_path.glob("out/*/detail_x")).write_text("edited by hand")
+    scraper.scrape_links(row(n_rows + 2, "b"))
+    assert exported(tmp_path / "out") == {"x": after + detail_lines("b")}
+
+
+def test_logs_and_details_with_too_long_names_are_found_again(spark, site, tmp_path):
+    name, folders = "店" * 85, (tmp_path / "logs", tmp_path / "out")
+    for number, links in enumerate(["a", "ab"]):
+        write_tree(tmp_path, {f"in/{name}": link_list(*links)})
+        state = ScrapeState(spark, tmp_path / f"state{number}")
+        progress_logs.LogResumer(state, site.web(), *folders).resume(["in"], tmp_path)
+    assert site.counts() == dict(a=1, b=1)
+    compared = progress_logs.reconcile(LinkFiles.below(spark, ["in"], tmp_path), *folders)
+    assert_rows(compared, [(name, 1, 2, 2, 0, 2, 0)])
 
 
 def test_stops_lose_and_double_nothing(new_scraper, site, tmp_path, monkeypatch):
@@ -151,11 +200,12 @@ def test_the_command_line_scrapes_a_recording(spark, data_root, tmp_path, capsys
     local_table(
         spark, [(1, "type", 1, "/html/@lang")], TABLES["field_selectors"]
     ).write.parquet(selectors)
-    cli.main(["scrape", folder, *state, *out, "--replay", responses, "--selectors", selectors])
+    options = ["--replay", responses, "--selectors", selectors, "--rows-per-commit", "1"]
+    cli.main(["scrape", folder, *state, *out, *options])
     cli.main(["compact", *state])
-    summary, superseded = capsys.readouterr().out.splitlines()
+    summary, *superseded = capsys.readouterr().out.splitlines()
     assert summary == "run 1: 1 rows ok, 1 failed"
-    assert Path(superseded.removeprefix("file:")).is_dir()
+    assert [Path(commit.removeprefix("file:")).is_dir() for commit in superseded] == [True, True]
     assert exported(tmp_path / "out")["x"].endswith(b",zh-CN\r\n")
 
     saved = str(tmp_path / "summary")
