@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest.learning.classifiers import is_held_out, predict_class
+from placeharvest.operators.membership import BloomFilter
 from placeharvest.operators.skew import skew_join
 
 # Start tags and class attributes.
@@ -15,12 +16,12 @@ _WORD = r"[\u4e00-\u9fff]{1,2}|[a-zA-Z\u00c0-\u1fff]{3,}+"
 def classify_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """``predicted_kind`` and ``confidence`` of each distinct page, learned from its content."""
     usable = labels.where(F.col("kind").isNotNull() & ~is_held_out("response_id"))
-    labelled = skew_join(pages, usable, ["response_id"]).select(
-        "response_id", _tokens(F.col("html")), F.col("kind").alias("label")
-    )
     tokenized = pages.select("response_id", _tokens(F.col("html")))
+    likely = BloomFilter(usable.select("response_id")).candidates(pages)
+    examples = likely.select("response_id", _tokens(F.col("html"))).dropDuplicates(["response_id"])
+    labelled = skew_join(examples, usable.withColumnRenamed("kind", "label"), ["response_id"])
     return (
-        predict_class(tokenized, labelled.distinct(), smoothing=0.01)
+        predict_class(tokenized, labelled, smoothing=0.01)
         .distinct()
         .select(
             "response_id",

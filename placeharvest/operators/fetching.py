@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
-from placeharvest.functions.status import NOT_FOUND, PAGE_STATUS, has_page
+from placeharvest.functions.status import NOT_FOUND, PAGE_STATUS, has_page, is_ok
 from placeharvest.operators.extraction import PLACE_PATHS, places_of
+from placeharvest.operators.membership import BloomFilter
 from placeharvest.operators.selectors import FieldMap
 from placeharvest.operators.skew import greatest_per_key, skew_join
 from placeharvest.schemas import VISIT_ORDER
@@ -19,8 +20,8 @@ def fetch_places(rows: DataFrame, web: Web, paths: FieldMap = PLACE_PATHS) -> Da
     links end there.
     """
     outcomes, responses = web.fetch(rows)
-    per_link = skew_join(outcomes, places_of(responses, paths=paths), ["response_id"], "left")
-    return with_outcomes(rows, per_link)
+    places = places_of(likely_pages(responses, outcomes.where(is_ok())), paths=paths)
+    return with_outcomes(rows, skew_join(outcomes, places, ["response_id"], "left"))
 
 
 def with_outcomes(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -49,12 +50,15 @@ def stored_places(
     visits = responses.where(has_page()).select(F.col("url").alias("link"), *VISIT_ORDER)
     newest = greatest_per_key(visits, ["link"], VISIT_ORDER).drop("fetched_at")
     chosen = cluster.stash(newest.join(rows.select("link").distinct(), "link", "left_semi"))
-    pages = chosen_pages(responses.select("response_id", "url", "http_status", "body"), chosen)
-    places = places_of(pages, F.col("url").alias("link"), paths=paths).drop("response_id")
-    return skew_join(rows, places, ["link"], "left")
+    places = places_of(likely_pages(responses, chosen), paths=paths)
+    return skew_join(rows, chosen.join(places, "response_id").drop("response_id"), ["link"], "left")
 
 
-def chosen_pages(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The successful responses whose ``response_id`` is in ``chosen``, ready to be parsed."""
-    pages, ids = responses.where(has_page()), chosen.select("response_id").distinct()
-    return cluster.use_all_cores(skew_join(pages, ids, ["response_id"], "left_semi"), scan=pages)
+def likely_pages(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The pages whose ``response_id`` is in ``chosen``, and a few more, picked at the scan.
+
+    They can be parsed where they are read. The exact join follows on the narrow results.
+    """
+    pages = responses.where(has_page()).select("response_id", "http_status", "body")
+    likely = BloomFilter(chosen.select("response_id")).candidates(pages)
+    return cluster.use_all_cores(likely, scan=pages)

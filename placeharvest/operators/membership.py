@@ -40,6 +40,26 @@ class BloomFilter:
         return rows.join(self._words, is_set, how)
 
 
+def distinct_rows(rows: DataFrame, key: str, wanted: DataFrame | None = None) -> DataFrame:
+    """One row per ``key``, where rows with equal keys are copies; only keys that are ``wanted``.
+
+    Repeated and unwanted keys are found on the key column alone, and only their rows are shuffled.
+    ``rows`` is read more than once, so it should come straight from a stored table.
+    """
+    if wanted is not None:
+        wanted = wanted.select(key).distinct()
+        rows = BloomFilter(wanted).candidates(rows)
+    counts = rows.groupBy(key).count()
+    doubtful = counts.where("count > 1")
+    if wanted is not None:
+        doubtful = doubtful.union(counts.join(wanted, key, "left_anti"))
+    doubts = BloomFilter(doubtful.select(key))
+    checked = doubts.candidates(rows).dropDuplicates([key])
+    if wanted is not None:
+        checked = checked.join(wanted, key, "left_semi")
+    return doubts.others(rows).unionByName(checked)
+
+
 def _place(*key: Column | str) -> tuple[Column, Column]:
     """The word that a key belongs to, and its bits in that word."""
     digest, one = F.xxhash64(*key), F.lit(1).cast("bigint")

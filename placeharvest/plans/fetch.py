@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions.places import place_fields
-from placeharvest.functions.status import is_ok
+from placeharvest.functions.status import has_page, is_ok
 from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.operators.fetching import stored_places, with_outcomes
+from placeharvest.operators.membership import distinct_rows
 from placeharvest.operators.selectors import FieldMap
 from placeharvest.schemas import ROW_KEY
 from placeharvest.sources import filesystem
@@ -25,9 +26,10 @@ def fetch_and_store(rows: DataFrame, web: Web, out_dir: str) -> Fetched:
     with cluster.scratch_space(rows.sparkSession):
         outcomes, responses = web.fetch(rows)
         per_row = with_outcomes(rows, outcomes)
+        bodies = distinct_rows(responses.where(has_page()), "response_id", outcomes.where(is_ok()))
         return Fetched(
             cluster.write_table(per_row, filesystem.join(out_dir, "outcomes")),
-            cluster.write_table(responses.distinct(), filesystem.join(out_dir, "bodies")),
+            cluster.write_table(bodies, filesystem.join(out_dir, "bodies")),
         )
 
 

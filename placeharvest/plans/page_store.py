@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions.status import has_page
+from placeharvest.operators.membership import distinct_rows
 from placeharvest.operators.skew import skew_join
 from placeharvest.sources import filesystem
 from placeharvest.sources.store import KeyedTable, Table
@@ -41,7 +42,7 @@ class PageStore:
             new_pages = changed.where("NOT page_response_id <=> was.page_response_id")
             bodies = responses.where(has_page()).select("response_id", _body())
             bodies = bodies.toDF("page_response_id", "body")
-            self._bodies.append(skew_join(bodies, new_pages, ["page_response_id"], "left_semi"))
+            self._bodies.append(distinct_rows(bodies, "page_response_id", new_pages))
             return self._inventory.upsert(changed)
 
     def inventory(self) -> DataFrame:
@@ -52,13 +53,16 @@ class PageStore:
 
     def read(self) -> DataFrame:
         """The inventory with each URL's ``body``, which is null if it never answered 200."""
-        inventory, bodies = self.inventory(), self._bodies.read().distinct()
-        joined = skew_join(inventory, bodies, ["page_response_id"], "left")
+        inventory = self.inventory()
+        joined = skew_join(inventory, self._current_bodies(), ["page_response_id"], "left")
         return joined.select(*inventory.columns, "body")
 
     def compact(self) -> None:
         """Drop the bodies that newer pages have displaced."""
-        self._bodies.replace(self.read().where(F.col("body").isNotNull()))
+        self._bodies.replace(self._current_bodies())
+
+    def _current_bodies(self) -> DataFrame:
+        return distinct_rows(self._bodies.read(), "page_response_id", self.inventory())
 
 
 def _changed_rows(stored: DataFrame, responses: DataFrame) -> DataFrame:

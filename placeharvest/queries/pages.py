@@ -13,6 +13,7 @@ from placeharvest.functions.text import REPLACEMENT_CHARACTER
 from placeharvest.learning import layouts, page_kinds, selector_induction
 from placeharvest.operators import extraction, history, page_audits, selectors
 from placeharvest.operators.ledger import latest_records
+from placeharvest.operators.membership import distinct_rows
 from placeharvest.sources.tables import read_for_parsing, read_table
 
 ARTICLE_PATHS = {
@@ -26,9 +27,9 @@ ARTICLE_PATHS = {
 
 def decode_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a table of the pages as text, and return their length, damage and checksum."""
-    responses = read_table(spark, data_dir, "http_responses")
+    responses = distinct_rows(read_table(spark, data_dir, "http_responses"), "response_id")
     decoded = extraction.decode_pages(responses.select("response_id", "url", "http_status", "body"))
-    stored = cluster.write_table(decoded.distinct(), cluster.output_folder(spark, out_dir))
+    stored = cluster.write_table(decoded, cluster.output_folder(spark, out_dir))
     mark = F.lit(REPLACEMENT_CHARACTER)
     n_marks = F.when(~F.contains("html", mark), 0).otherwise(F.regexp_count("html", mark))
     return stored.select(
@@ -47,8 +48,10 @@ def normalize_page_markup(
 
     The extraction operators take that table in place of raw pages, and then run no Python.
     """
-    repaired = extraction.repair_pages(_pages(spark, data_dir, "url", "host", "fetched_at"))
-    stored = cluster.write_table(repaired.distinct(), cluster.output_folder(spark, out_dir))
+    responses = read_table(spark, data_dir, "http_responses")
+    pages = distinct_rows(extraction.pages_of(responses, "url", "host", "fetched_at"), "response_id")
+    repaired = extraction.repair_pages(cluster.use_all_cores(pages, scan=responses))
+    stored = cluster.write_table(repaired, cluster.output_folder(spark, out_dir))
     counts = evaluated_once(xpath.match_counts(F.col("xml"), ["//*", "//text()"]))
     return stored.withColumn("counts", counts).select(
         "response_id",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions import status
-from placeharvest.operators.fetching import chosen_pages
 from placeharvest.operators.graphs import follow_chains
 from placeharvest.operators.skew import least_per_key, skew_join
 from placeharvest.schemas import VISIT_ORDER
@@ -44,8 +43,7 @@ class RecordedWeb:
             last = max(attempts[-1], (attempts[0] - 1) * _LOOK_AHEAD)
             self._index = _build_index(self._responses, range(attempts[0], last + 1))
         outcomes = cluster.stash(_outcomes(links.select("link").distinct(), attempts, self._index))
-        bodies = self._responses.select("response_id", "http_status", "body")
-        return Fetched(outcomes, chosen_pages(bodies, outcomes.where(status.is_ok())))
+        return Fetched(outcomes, self._responses.select("response_id", "http_status", "body"))
 
 
 def recorded_web(spark: SparkSession, data_dir: str) -> RecordedWeb:

@@ -14,8 +14,8 @@ class Fetched(NamedTuple):
     """The result of a fetch. Reading it again makes no request.
 
     ``outcomes`` has a row of ``OUTCOME_COLUMNS`` per link, describing its last attempt.
-    ``responses`` has ``response_id``, ``http_status`` and ``body`` of the successful ones. Many
-    links may end at one response, and a response may be repeated.
+    ``responses`` has ``response_id``, ``http_status`` and ``body`` of the successful ones,
+    perhaps among others. Many links may end at one response, and a response may be repeated.
     """
 
     outcomes: DataFrame
