@@ -3,6 +3,8 @@
 A null label keeps a row out of training, which is also how labels are held out.
 """
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -13,10 +15,11 @@ from placeharvest import cluster
 
 HOLD_OUT_EVERY = 5
 
-# Every task gets the model, so its size is bounded: the more classes, the fewer features.
-_MAX_WEIGHTS = 1 << 23
-_MAX_FEATURES = 1 << 14
-_MAX_CLASSES = 1 << 15
+# Every task gets the model, so its size is bounded. More classes take more models, one at a time.
+CLASSES_PER_MODEL = 512
+_N_FEATURES = 1 << 14
+
+_BEST = "struct<label: string, score: double, log_total: double>"
 
 
 def is_held_out(number: str) -> Column:
@@ -29,26 +32,21 @@ def predict_class(rows: DataFrame, training: DataFrame, smoothing: float) -> Dat
     ``training`` has ``tokens`` and ``label``. If no row has a label, both results are null.
     ``smoothing`` must be small where all rows share many tokens, or it drowns the rare classes.
     """
-    kept = rows.drop("tokens")
-    training = cluster.checkpoint(training.select("tokens", "label").dropna())
-    labels = training.select("label").distinct().take(_MAX_CLASSES + 1)
-    if len(labels) > _MAX_CLASSES:
-        raise ValueError(f"more than {_MAX_CLASSES} distinct labels are free text, not classes")
-    classes = sorted(row.label for row in labels)
-    if not classes:
-        return kept.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-    n_features = min(_MAX_FEATURES, _MAX_WEIGHTS // len(classes))
     hashing = HashingTF(
-        inputCol="tokens", outputCol="features", binary=True, numFeatures=n_features
-    )
-    class_no = F.array_position(F.lit(classes), F.col("label")) - 1
-    examples = hashing.transform(training.withColumn("label", class_no))
-    model = NaiveBayes(smoothing=smoothing).fit(examples)
-    return model.transform(hashing.transform(rows)).select(
-        *kept.columns,
-        F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        inputCol="tokens", outputCol="features", binary=True, numFeatures=_N_FEATURES
     )
+    training = cluster.stash(training.select("tokens", "label").dropna())
+    sizes = training.groupBy("label").count().orderBy("label")
+    scored = hashing.transform(rows).withColumn("_best", F.lit(None).cast(_BEST))
+    classes = dict(sizes.take(CLASSES_PER_MODEL))
+    while classes:
+        scored = _consider(classes, scored, hashing.transform(training), smoothing)
+        classes = dict(sizes.where(F.col("label") > max(classes)).take(CLASSES_PER_MODEL))
+        if classes:
+            scored = cluster.stash(scored)
+    confidence = F.exp(F.col("_best.score") - F.col("_best.log_total")).alias("confidence")
+    kept = rows.drop("tokens").columns
+    return scored.select(*kept, F.col("_best.label").alias("predicted"), confidence)
 
 
 def predict_probability(rows: DataFrame) -> DataFrame:
@@ -66,3 +64,30 @@ def predict_probability(rows: DataFrame) -> DataFrame:
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-3).fit(training)
     probability = vector_to_array("probability")[1].alias("probability")
     return model.transform(rows.drop("label")).select(*kept, probability)
+
+
+def _consider(
+    classes: dict[str, int], rows: DataFrame, training: DataFrame, smoothing: float
+) -> DataFrame:
+    """Update each row's ``_best`` class, and its total over all classes so far, by some more.
+
+    In naive Bayes a class's weights depend on its own examples alone. So once the priors are on a
+    common scale, several models give exactly what a single one would.
+    """
+    labels = F.lit(list(classes))
+    numbered = training.withColumn("label", F.array_position(labels, F.col("label")) - 1)
+    model = NaiveBayes(smoothing=smoothing).fit(numbered.where("label >= 0"))
+    scale = math.log(sum(classes.values()) + len(classes) * smoothing)
+    score = F.array_max(vector_to_array("rawPrediction")) + scale
+    best_here = F.struct(
+        F.get(labels, F.col("prediction").cast("int")),
+        score,
+        score - F.log(F.array_max(vector_to_array("probability"))),
+    )
+    old, new = F.col("_best"), F.col("_new")
+    gap = F.abs(old["log_total"] - new["log_total"])
+    log_total = F.greatest(old["log_total"], new["log_total"]) + F.log1p(F.exp(-gap))
+    winner = F.when(new["score"] > old["score"], new).otherwise(old)
+    best = F.when(old.isNull(), new).otherwise(winner.withField("log_total", log_total))
+    judged = model.transform(rows).withColumn("_new", best_here.cast(_BEST))
+    return judged.withColumn("_best", best).select(rows.columns)

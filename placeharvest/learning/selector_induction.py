@@ -1,7 +1,9 @@
 """Learn new selectors after a redesign, from places whose fields are already known.
 
 Each page on which the present selectors find no name votes for the paths that lead to its place's
-known values. The best-supported paths are then run as real XPath, also on pages that had no vote.
+known values. Of its own paths it then nominates the one with the most votes, so every layout gets
+a candidate, however few pages have it. The candidates are run as real XPath, also on pages that
+had no vote.
 """
 
 from collections import Counter
@@ -16,12 +18,11 @@ from placeharvest.functions import xpath
 from placeharvest.functions.text import WHITE_SPACE, strip
 from placeharvest.learning.classifiers import HOLD_OUT_EVERY
 from placeharvest.operators.extraction import PLACE_PATHS, repair_pages
+from placeharvest.operators.membership import BloomFilter, distinct_rows
 from placeharvest.operators.selectors import USABLE, judge_path
-from placeharvest.operators.skew import skew_join
+from placeharvest.operators.skew import least_per_key, skew_join, with_key_totals
 from placeharvest.schemas import PLACE_FIELDS
 
-CANDIDATES_PER_FIELD = 3
-
 _CANDIDATE = "selector_id bigint, field string, xpath string"
 
 
@@ -30,61 +31,72 @@ def learn_selectors(pages: DataFrame, records: DataFrame) -> DataFrame:
 
     ``pages`` needs ``response_id`` and ``url``; ``records`` has one flat record per ``link``.
     ``agreement`` is the share of a path's values that equal the known one. Places change, so
-    even the right path stays below 1.
+    even the right path stays below 1. Of all missed pages whose value is known, ``coverage`` is
+    the share on which the path gives a value, and ``field_coverage`` that on which any path does.
     """
     examples = cluster.stash(_missed_pages(pages, records))
-    candidates = _best_supported(examples.where(~F.col("held_out")))
+    candidates = _nominated(examples.where(~F.col("held_out")))
     fields = F.lit([candidate[1] for candidate in candidates]).cast("array<string>")
     found = xpath.first_matches(F.col("xml"), [candidate[2] for candidate in candidates])
     expected = F.try_element_at("known", F.get(fields, "index"))
-    is_right = (strip("value") == expected).cast("int")
-    in_training = F.when(~F.col("held_out"), is_right)
-    scores = (
-        examples.select("held_out", "known", F.posexplode(found).alias("index", "value"))
-        .where((expected != "") & (strip("value") != ""))
-        .groupBy((F.col("index") + 1).cast("bigint").alias("selector_id"))
-        .agg(
-            F.sum(in_training).alias("n_agreeing"),
-            F.avg(in_training).alias("agreement"),
-            F.count_if(F.col("held_out")).alias("n_held_out"),
-            F.avg(F.when(F.col("held_out"), is_right)).alias("held_out_agreement"),
+    trials = cluster.stash(
+        examples.select("*", F.posexplode(found).alias("index", "value"))
+        .where(expected != "")
+        .select(
+            "response_id",
+            "held_out",
+            F.get(fields, "index").alias("field"),
+            (F.col("index") + 1).cast("bigint").alias("selector_id"),
+            (F.nullif(strip("value"), F.lit("")) == expected).cast("int").alias("is_right"),
         )
     )
+    is_right, held_out = F.col("is_right"), F.col("held_out")
+    gives_value = is_right.isNotNull().cast("int")
+    scores = trials.groupBy("selector_id").agg(
+        F.sum(F.when(~held_out, is_right)).alias("n_agreeing"),
+        F.avg(F.when(~held_out, is_right)).alias("agreement"),
+        F.count(F.when(held_out, is_right)).alias("n_held_out"),
+        F.avg(F.when(held_out, is_right)).alias("held_out_agreement"),
+        F.avg(gives_value).alias("coverage"),
+    )
+    covered = trials.groupBy("field", "response_id").agg(F.max(gives_value).alias("is_covered"))
+    per_field = covered.groupBy("field").agg(F.avg("is_covered").alias("field_coverage"))
     best_first = Window.partitionBy("field").orderBy(F.desc("n_agreeing"), "selector_id")
     return (
         cluster.local_table(pages.sparkSession, candidates, _CANDIDATE)
         .join(scores.where(F.col("n_agreeing") > 0), "selector_id")
+        .join(per_field, "field")
         .withColumn("priority", F.row_number().over(best_first))
-        .select("selector_id", "field", "priority", "xpath", *scores.columns[1:])
+        .select("selector_id", "field", "priority", "xpath", *scores.columns[1:], "field_coverage")
     )
 
 
 def _missed_pages(pages: DataFrame, records: DataFrame) -> DataFrame:
     values = F.map_from_arrays(F.lit(list(PLACE_FIELDS)), F.array(*PLACE_FIELDS))
     known = records.where(F.col("name") != "").select("link", values).toDF("url", "known")
+    known = cluster.stash(known)
     name = xpath.first_matches(F.col("xml"), [PLACE_PATHS["name"]])
     # All visits to a URL fall on one side, so that held-out pages show places never voted on.
     held_out = F.pmod(F.xxhash64("url"), F.lit(HOLD_OUT_EVERY)) == 0
-    return (
-        repair_pages(skew_join(pages, known, ["url"]))
+    # Pages are tried where they are read. Only the missed ones have to meet their known values.
+    missed = cluster.stash(
+        repair_pages(BloomFilter(known.select("url")).candidates(pages))
         .withColumn("name", F.explode(name))
         .where(strip("name") == "")
-        .select("response_id", "xml", "known", held_out.alias("held_out"))
-        .dropDuplicates(["response_id"])
-    )
-
-
-def _best_supported(examples: DataFrame) -> list[tuple]:
-    votes = cluster.map_rows(examples.select("xml", "known"), _vote, "field string, xpath string")
-    best_first = Window.partitionBy("field").orderBy(F.desc("count"), F.length("xpath"), "xpath")
-    leaders = (
-        votes.groupBy("field", "xpath")
-        .count()
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= CANDIDATES_PER_FIELD)
-        .collect()
     )
-    leaders.sort(key=lambda row: (PLACE_FIELDS.index(row.field), row.rank))
+    examples = skew_join(distinct_rows(missed, "response_id"), known, ["url"])
+    return examples.select("response_id", "xml", "known", held_out.alias("held_out"))
+
+
+def _nominated(examples: DataFrame) -> list[tuple]:
+    ballots = examples.select("response_id", "xml", "known")
+    schema = "response_id bigint, field string, xpath string"
+    votes = cluster.stash(cluster.map_rows(ballots, _vote, schema))
+    counted = with_key_totals(votes, ["field", "xpath"], n_votes=F.count("*"))
+    best_first = [-F.col("n_votes"), F.length("xpath"), "xpath"]
+    nominations = least_per_key(counted, ["response_id", "field"], best_first)
+    leaders = nominations.select("field", "xpath", "n_votes").distinct().collect()
+    leaders.sort(key=lambda row: (PLACE_FIELDS.index(row.field), -row.n_votes, row.xpath))
     usable = [row for row in leaders if judge_path(examples.sparkSession, row.xpath) == USABLE]
     return [(number, row.field, row.xpath) for number, row in enumerate(usable, 1)]
 
@@ -96,7 +108,7 @@ def _vote(examples: Iterator[dict]) -> Iterator[tuple]:
             paths.setdefault(text.strip(WHITE_SPACE), set()).add(path)
         for field, value in example["known"]:
             if value:
-                yield from ((field, path) for path in paths.get(value, ()))
+                yield from ((example["response_id"], field, path) for path in paths.get(value, ()))
 
 
 def _parser() -> ElementTree.XMLParser:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from placeharvest.cluster import local_table
-from placeharvest.learning import layouts, matching, page_kinds, place_types
+from placeharvest.learning import classifiers, layouts, matching, page_kinds, place_types
+from placeharvest.learning.selector_induction import learn_selectors
 from placeharvest.operators.extraction import extract_fields, pages_of
 from placeharvest.queries import ledger, pages, places
 from placeharvest.schemas import PLACE_FIELDS
@@ -172,3 +173,32 @@ def test_learned_selectors_are_ranked_without_gaps(spark, model):
     learned = rows(pages.learn_selectors(spark, model.data_dir).select("field", "priority"))
     for ranked in grouped(learned, lambda row: row[0]).values():
         assert sorted(priority for _, priority in ranked) == list(range(1, len(ranked) + 1))
+
+
+def test_every_redesigned_layout_gets_a_selector_and_gaps_are_reported(spark):
+    htmls = [f"<div class=v{n % 5}><b>place {n}</b>" for n in range(90)] + ["<p>closed"] * 10
+    known = [(f"u{n}", f"place {n}", *[""] * 5) for n in range(100)]
+    learned = learn_selectors(
+        local_table(
+            spark,
+            [(n, f"u{n}", html) for n, html in enumerate(htmls)],
+            "response_id bigint, url string, html string",
+        ),
+        local_table(spark, known, ", ".join(f"{name} string" for name in ("link", *PLACE_FIELDS))),
+    )
+    expected = [(f"//div[@class='v{n}']/b[1]/text()[1]", 1.0, 0.18, 0.9) for n in range(5)]
+    assert_rows(learned.select("xpath", "agreement", "coverage", "field_coverage"), expected)
+
+
+def test_more_classes_than_one_model_holds_change_no_prediction(spark, monkeypatch):
+    dice = random.Random(0)
+    made = [(n, [f"t{n % 7}", *dice.sample("abcdef", 3)], f"c{n % 7}") for n in range(60)]
+    table = local_table(spark, made, "id int, tokens array<string>, label string")
+
+    def predictions():
+        return sorted(rows(classifiers.predict_class(table.drop("label"), table, smoothing=0.5)))
+
+    at_once = predictions()
+    monkeypatch.setattr(classifiers, "CLASSES_PER_MODEL", 3)
+    assert [row[1] for row in at_once] == [row[2] for row in made]
+    assert predictions() == [pytest.approx(row) for row in at_once]
