@@ -10,6 +10,8 @@ from placeharvest.functions.text import or_empty
 LINE_END = "\r\n"
 
 _SPECIAL = '[,"\r\n]'
+# Alone on its line, a blank value would not be read as a record.
+_SPECIAL_OR_BLANK = rf"{_SPECIAL}|\A[ \t]*\z"
 
 
 def csv_header(names: Iterable[str]) -> bytes:
@@ -19,12 +21,17 @@ def csv_header(names: Iterable[str]) -> bytes:
 
 def csv_line(columns: Sequence[str]) -> Column:
     """One record with its line end. Unlike Spark's writer, it leaves inner line breaks alone."""
-    # Alone on its line, a blank value would not be read as a record.
-    needs_quotes = _SPECIAL if len(columns) > 1 else rf"{_SPECIAL}|\A[ \t]*\z"
+    needs_quotes = _SPECIAL if len(columns) > 1 else _SPECIAL_OR_BLANK
     fields = (_quoted(or_empty(column), needs_quotes) for column in columns)
     return F.concat(F.concat_ws(",", *fields), F.lit(LINE_END))
 
 
+def csv_line_of(fields: Column) -> Column:
+    """Like ``csv_line``, for an array of any number of fields."""
+    quoted = F.transform(fields, lambda field: _quoted(field, _SPECIAL_OR_BLANK))
+    return F.concat(F.array_join(quoted, ","), F.lit(LINE_END))
+
+
 def _quoted(value: Column, needs_quotes: str) -> Column:
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)

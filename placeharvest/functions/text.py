@@ -57,6 +57,11 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def folder_tag(path: Column | str) -> Column:
+    """A short, safe folder name that stands for the folder of ``path``, whatever that is."""
+    return F.substring(F.sha2(F.regexp_extract(path, r"(?s)\A.*/", 0), 256), 1, 24)
+
+
 def _nfkc(texts: pa.Array) -> pa.Array:
     composed = [text and unicodedata.normalize("NFKC", text) for text in texts.to_pylist()]
     return pa.array(composed, pa.string())

@@ -1,6 +1,6 @@
 """The graph of links between stored pages, and the URLs it leads to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest.functions import xpath
@@ -11,18 +11,26 @@ from placeharvest.functions.urls import resolve_uri, uri_parts
 from placeharvest.operators.extraction import pages_of, repair_pages
 from placeharvest.operators.graphs import breadth_first
 
-_HREFS = "//a/@href"
+HREFS = "//a/@href"
+
+
+def hrefs() -> Column:
+    return F.array_distinct(xpath.all_matches(F.col("xml"), HREFS))
 
 
 def page_links(responses: DataFrame) -> DataFrame:
     """``url``, ``fetched_at`` and the absolute ``target`` of each link to another web page."""
-    hrefs = F.array_distinct(xpath.all_matches(F.col("xml"), _HREFS))
-    page = ("url", "fetched_at")
+    pages = repair_pages(pages_of(responses, "url", "fetched_at"), [HREFS])
+    return link_targets(pages.select("url", "fetched_at", evaluated_once(hrefs()).alias("hrefs")))
+
+
+def link_targets(pages: DataFrame) -> DataFrame:
+    """Replace ``hrefs`` by a row for each ``target`` on another web page than ``url``."""
+    page = pages.drop("hrefs").columns
     target = resolve_uri(F.col("base"), F.col("relative"))
     return (
-        repair_pages(pages_of(responses, *page), [_HREFS])
-        .select(*page, uri_parts("url").alias("base"), "xml")
-        .select(*page, "base", F.explode(hrefs).alias("href"))
+        pages.withColumn("base", uri_parts("url"))
+        .select(*page, "base", F.explode("hrefs").alias("href"))
         .select(*page, "base", evaluated_once(uri_parts(strip("href"))).alias("relative"))
         .select(*page, evaluated_once(target).alias("target"))
         .where(F.col("target").rlike(r"\Ahttps?://") & (F.col("target") != F.col("url")))

@@ -1,5 +1,7 @@
 """Give link rows their outcomes, pages and place records."""
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from placeharvest import cluster
 from placeharvest.functions.status import NOT_FOUND, PAGE_STATUS, has_page, is_ok
 from placeharvest.operators.extraction import PLACE_PATHS, places_of
 from placeharvest.operators.membership import BloomFilter
+from placeharvest.operators.ordering import with_position
 from placeharvest.operators.selectors import FieldMap
 from placeharvest.operators.skew import greatest_per_key, skew_join
 from placeharvest.schemas import VISIT_ORDER
@@ -24,6 +27,21 @@ def fetch_places(rows: DataFrame, web: Web, paths: FieldMap = PLACE_PATHS) -> Da
     return with_outcomes(rows, skew_join(outcomes, places, ["response_id"], "left"))
 
 
+def portions(
+    rows: DataFrame, n_rows: int, size: int | None, key: Sequence[str]
+) -> Iterator[DataFrame]:
+    """Cut stored rows by a hash of the link, which keeps equal links together and mixes hosts."""
+    if size and n_rows > size:
+        hashed = rows.withColumn("hash", F.xxhash64("link"))
+        # They are stored in order of position, so each portion reads only its own part.
+        numbered = cluster.stash(with_position(hashed, [], ["hash", *key]))
+        for first in range(1, n_rows + 1, size):
+            in_portion = F.col("position").between(first, first + size - 1)
+            yield numbered.where(in_portion).select(*rows.columns)
+    elif n_rows:
+        yield rows
+
+
 def with_outcomes(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     added = [name for name in outcomes.columns if name != "link"]
     return skew_join(rows, outcomes, ["link"]).select(*rows.columns, *added)
@@ -43,7 +61,7 @@ def lookup_pages(rows: DataFrame, responses: DataFrame) -> DataFrame:
 def stored_places(
     rows: DataFrame, responses: DataFrame, paths: FieldMap = PLACE_PATHS
 ) -> DataFrame:
-    """Add ``poi`` from the newest stored page of each row's ``link``; null if it has none.
+    """Add ``response_id`` and ``poi`` of the newest stored page of each row's ``link``, if any.
 
     The pages are chosen on narrow columns, and only those are parsed.
     """
@@ -51,7 +69,7 @@ def stored_places(
     newest = greatest_per_key(visits, ["link"], VISIT_ORDER).drop("fetched_at")
     chosen = cluster.stash(newest.join(rows.select("link").distinct(), "link", "left_semi"))
     places = places_of(likely_pages(responses, chosen), paths=paths)
-    return skew_join(rows, chosen.join(places, "response_id").drop("response_id"), ["link"], "left")
+    return skew_join(rows, chosen.join(places, "response_id"), ["link"], "left")
 
 
 def likely_pages(responses: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The scrape: pending link rows -> pages -> place records -> ledger -> detail files."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.operators.extraction import PLACE_PATHS
-from placeharvest.operators.fetching import fetch_places
+from placeharvest.operators.fetching import fetch_places, portions
 from placeharvest.operators.ledger import failed_links, flat_records
 from placeharvest.operators.links import done_rows, valid_links
-from placeharvest.operators.ordering import with_position
 from placeharvest.operators.selectors import FieldMap, checked_paths
+from placeharvest.plans.export import DetailExport
 from placeharvest.schemas import PLACE_FIELDS, ROW_KEY
 from placeharvest.sources import filesystem
-from placeharvest.sources.detail_files import read_details, write_details
+from placeharvest.sources.detail_files import read_details
 from placeharvest.sources.ledger import ROW_BLOCKS, Ledger
 from placeharvest.sources.link_files import REJECTED, LinkFiles
 from placeharvest.sources.store import KeyedTable, Table
-from placeharvest.sources.text_files import MANIFEST, Revision
 from placeharvest.sources.web import Web
 
 _ROW = "source_file string, row_no bigint, link string"
@@ -87,10 +86,8 @@ class Scraper:
         self._spark = state.spark
         self._web = web
         self._rows_per_commit = rows_per_commit or web.rows_per_commit
-        self._out_dir = out_dir and filesystem.qualify(self._spark, out_dir)
+        self._export = DetailExport(state.ledger, out_dir) if out_dir else None
         self._paths = checked_paths(self._spark, {name: paths.get(name) for name in PLACE_FIELDS})
-        if out_dir and self.manifest().version() > state.ledger.version():
-            raise ValueError(f"{out_dir} was written from another state folder")
 
     def scrape_folders(self, roots: Iterable[str | None], base_dir: str | None = None) -> Run:
         """Scrape the link lists below ``roots``. New files and appended rows are picked up."""
@@ -119,63 +116,27 @@ class Scraper:
     def publish(self) -> None:
         """Bring the failed links and the detail files up to the ledger's version."""
         self.state.refresh_failed_links()
-        if not self._out_dir:
-            return
-        ledger, manifest = self.state.ledger, self.manifest()
-        if manifest.version() < ledger.version():
-            commit = partial(manifest.upsert, version=ledger.version())
-            if manifest.version():
-                self._export_changes(manifest, commit)
-            else:
-                write_details(flat_records(ledger.read()), self._out_dir, commit)
+        if self._export:
+            self._export.refresh()
 
     def manifest(self) -> KeyedTable:
         """The location, size and checksum of each source's detail file."""
-        if not self._out_dir:
+        if not self._export:
             raise ValueError("this scraper has no output folder")
-        location = filesystem.join(self._out_dir, "_manifest")
-        return KeyedTable(self._spark, location, MANIFEST, ["file"])
+        return self._export.manifest
 
     def exported_records(self) -> DataFrame:
         """The records as they stand in the detail files."""
         return read_details(self.manifest().read())
 
-    def _export_changes(self, manifest: KeyedTable, commit: Callable) -> None:
-        """Encode each changed file from its first changed piece on, reading only those blocks."""
-        ledger = self.state.ledger
-        recent = ledger.read(after_version=manifest.version())
-        changed = recent.select(*ROW_KEY).toDF("file", "line_no")
-        with cluster.scratch_space(self._spark):
-            revision = Revision(manifest.lookup(changed), changed)
-            entries = ledger.read_near(revision.first_lines().toDF(*ROW_KEY))
-            write_details(
-                flat_records(revision.due(entries, *ROW_KEY)),
-                self._out_dir,
-                lambda written: commit(revision.completed(written)),
-                revision.existing,
-            )
-
     def _attempt(self, rows: DataFrame) -> Run:
         ledger = self.state.ledger
         run_id, earlier_version = ledger.begin_run(), ledger.version()
         with cluster.scratch_space(self._spark):
             rows = cluster.stash(rows)
             n_rows = rows.count()
-            for portion in self._portions(rows, n_rows):
+            for portion in portions(rows, n_rows, self._rows_per_commit, ROW_KEY):
                 with cluster.scratch_space(self._spark):
                     ledger.record(fetch_places(portion, self._web, self._paths), run_id)
         entries = ledger.read(after_version=earlier_version).where(F.col("run_id") == run_id)
         return Run(run_id, n_rows, entries)
-
-    def _portions(self, rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
-        """Cut by a hash of the link, which keeps equal links together and mixes the hosts."""
-        size = self._rows_per_commit
-        if size and n_rows > size:
-            hashed = rows.withColumn("hash", F.xxhash64("link"))
-            # The stored rows are in order of position, so each portion reads only its own pages.
-            numbered = cluster.stash(with_position(hashed, [], ["hash", *ROW_KEY]))
-            for first in range(1, n_rows + 1, size):
-                in_portion = F.col("position").between(first, first + size - 1)
-                yield numbered.where(in_portion).select(*rows.columns)
-        elif n_rows:
-            yield rows

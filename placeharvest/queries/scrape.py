@@ -8,7 +8,10 @@ from placeharvest.functions.places import place_fields
 from placeharvest.operators import fetching
 from placeharvest.operators.ledger import failed_links
 from placeharvest.operators.links import rows_per_link
+from placeharvest.operators.selectors import field_map, usable_selectors
 from placeharvest.plans import fetch
+from placeharvest.plans.backfill import backfill_nameless
+from placeharvest.plans.crawl import Crawler
 from placeharvest.plans.scrape import Scraper, ScrapeState
 from placeharvest.queries.links import valid_links
 from placeharvest.schemas import ROW_KEY
@@ -83,6 +86,25 @@ def scrape_retry_failed(
     )
 
 
+def backfill_nameless_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Mend nameless records from stored pages and the current selectors, and correct the exports."""
+    scraper = _continuing_scraper(spark, data_dir, out_dir)
+    paths = field_map(usable_selectors(read_table(spark, data_dir, "field_selectors")))
+    responses = read_table(spark, data_dir, "http_responses")
+    mended = backfill_nameless(scraper.state.ledger, responses, paths)
+    scraper.publish()
+    return mended
+
+
+def crawl_listed_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scrape the listed links and everything on their hosts that they lead to, round by round."""
+    crawler = Crawler(spark, cluster.output_folder(spark, out_dir), recorded_web(spark, data_dir))
+    visits = crawler.crawl(valid_links(spark, data_dir))
+    return visits.select(F.col("link").alias("url"), "round", "found_on", *OUTCOME, *place_fields())
+
+
 def _continuing_scraper(spark: SparkSession, data_dir: str, out_dir: str | None) -> Scraper:
     """A scraper with ``state`` and ``details`` in ``out_dir``, going on from the input ledger."""
     folder = cluster.output_folder(spark, out_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions.csv_text import LINE_END, csv_header, csv_line
-from placeharvest.functions.text import base_name
+from placeharvest.functions.text import base_name, folder_tag
 from placeharvest.schemas import PLACE_FIELDS
 from placeharvest.sources import filesystem
 from placeharvest.sources.csv_files import CsvFiles
@@ -22,6 +22,15 @@ def detail_name(source_file: Column | str) -> Column:
     return F.concat(F.lit(DETAIL_PREFIX), base_name(source_file))
 
 
+def detail_location(out_location: str) -> Column:
+    """``<out_location>/<hash of the source's folder>/detail_<base name>``.
+
+    This keeps equal base names apart and any source path inside the output folder.
+    """
+    parts = (folder_tag("source_file"), detail_name("source_file"))
+    return F.concat_ws("/", F.lit(out_location.rstrip("/")), *parts)
+
+
 def write_details(
     records: DataFrame,
     out_dir: str,
@@ -30,15 +39,12 @@ def write_details(
 ) -> DataFrame:
     """Write one file per ``source_file`` with its flat records in ``row_no`` order.
 
-    It goes to ``<out_dir>/<hash of the source's folder>/detail_<base name>``, which keeps equal
-    base names apart and any source path inside ``out_dir``. Returns the manifest, in which
-    ``file`` is the source. For ``store`` and ``existing``, see ``text_files.write_files``.
+    It goes to its ``detail_location``. Returns the manifest, in which ``file`` is the source. For
+    ``store`` and ``existing``, see ``text_files.write_files``.
     """
-    out_dir = filesystem.qualify(records.sparkSession, out_dir).rstrip("/")
-    folder = F.substring(F.sha2(F.regexp_extract("source_file", r"(?s)\A.*/", 0), 256), 1, 24)
     lines = records.select(
         F.col("source_file").alias("file"),
-        F.concat_ws("/", F.lit(out_dir), folder, detail_name("source_file")).alias("location"),
+        detail_location(filesystem.qualify(records.sparkSession, out_dir)).alias("location"),
         F.col("row_no").alias("line_no"),
         csv_line(PLACE_FIELDS).alias("text"),
     )

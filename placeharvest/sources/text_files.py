@@ -132,6 +132,20 @@ def file_ends(files: DataFrame, line_end: str) -> DataFrame:
     return cluster.map_rows(spread, partial(_read_ends, line_end), FILE_ENDS)
 
 
+def measure_tails(files: DataFrame) -> DataFrame:
+    """Each ``file``'s ``n_bytes``, and the ``tail_sha256`` of what follows its ``keep_bytes``."""
+    spread = files.repartition(cluster.task_count(files.sparkSession), "file")
+    return cluster.map_rows(spread, _read_tails, "file string, n_bytes bigint, tail_sha256 string")
+
+
+def _read_tails(files: Iterator[dict]) -> Iterator[tuple]:
+    for file in files:
+        digest, n_bytes = hashlib.sha256(), filesystem.size_of(file["location"])
+        for chunk in filesystem.read_range(file["location"], file["keep_bytes"], n_bytes):
+            digest.update(chunk)
+        yield file["file"], n_bytes, digest.hexdigest()
+
+
 def _piece_no(line_no: str = "line_no") -> Column:
     return F.expr(f"{line_no} div {LINES_PER_PIECE}")
 

@@ -10,7 +10,7 @@ from placeharvest import cli
 from placeharvest.cluster import local_table
 from placeharvest.functions.status import has_page
 from placeharvest.operators.extraction import PLACE_PATHS
-from placeharvest.plans import progress_logs, scrape
+from placeharvest.plans import export, progress_logs
 from placeharvest.plans.scrape import Scraper, ScrapeState
 from placeharvest.schemas import TABLES
 from placeharvest.sources import detail_files, done_logs, filesystem
@@ -122,7 +122,7 @@ def test_stops_lose_and_double_nothing(new_scraper, site, tmp_path, monkeypatch)
     assert 0 < len(committed) < site.counts().total() < len(names)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(scrape, "write_details", stop)
+        patch.setattr(export, "write_details", stop)
         new_scraper().scrape_folders(["in"], tmp_path)
     assert {site.counts()[name] for name in committed} == {1}
 

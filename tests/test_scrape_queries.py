@@ -1,12 +1,16 @@
 """Fetches and scrapes of the link queue, against a request-by-request replay."""
 
+import re
 from collections import Counter
 from itertools import count
 
+from placeharvest.operators.selectors import field_map, usable_selectors
 from placeharvest.plans.fetch import rows_without_page
-from placeharvest.queries import scrape
-from tests.support.frames import assert_rows
-from tests.support.model import grouped, place, record_of, text_of
+from placeharvest.queries import ledger, scrape
+from placeharvest.schemas import PLACE_FIELDS
+from placeharvest.sources.tables import read_table
+from tests.support.frames import assert_rows, rows
+from tests.support.model import first_match, grouped, place, record_of, text_of
 
 
 def test_fetch_with_retry_stores_outcomes_and_bodies(spark, model, tmp_path):
@@ -72,3 +76,45 @@ def test_scrape_retry_failed(spark, model):
         if entry.status != "ok"
     ]
     assert_rows(scrape.scrape_retry_failed(spark, model.data_dir), expected)
+
+
+def test_backfill_nameless_records(spark, model, tmp_path):
+    paths = field_map(usable_selectors(read_table(spark, model.data_dir, "field_selectors")))
+    newest, expected = {page.url: page for page in model.pages}, []
+    for record in rows(ledger.flatten_records(spark, model.data_dir).where("name = ''")):
+        page = newest.get(record[2])
+        html = text_of(page) if page else ""
+        tried = ([first_match(html, path) for path in paths.get(f, ())] for f in PLACE_FIELDS)
+        fields = [next(filter(None, values), "") for values in tried]
+        fields[4] = "" if fields[4] == "无，" else fields[4]
+        outcome = "filled" if fields[0] else "still_nameless" if page else "no_page"
+        afterwards = (model.next_run_id, *fields) if fields[0] else record[3:]
+        expected.append((*record[:3], outcome, page and page.response_id, *afterwards))
+    assert_rows(scrape.backfill_nameless_records(spark, model.data_dir, tmp_path), expected)
+    exported = "".join(path.read_text() for path in tmp_path.glob("details/*/detail_*"))
+    assert all(row[6].replace('"', '""') in exported for row in expected)
+    again = scrape.backfill_nameless_records(spark, model.data_dir, tmp_path)
+    assert_rows(again, [row for row in expected if row[3] != "filled"])
+
+
+def test_crawl_listed_sites(spark, model):
+    def host(url):
+        found = re.match(r"(?i)https?://([a-z0-9.-]+)(:[0-9]+)?([/?#]|$)", url.strip())
+        return found and found[1].lower()
+
+    targets = grouped(model.page_links, lambda link: link[0].response_id)
+    due, held = dict.fromkeys(row.link for row in model.links), {}
+    hosts = set(map(host, due)) - {None}
+    for number in count():
+        held |= {url: (number, found_on, *model.scraped(url)) for url, found_on in due.items()}
+        pages = {url: model.fetch(url).response for url in due if model.fetch(url).status == "ok"}
+        due = {
+            target: url
+            for url in sorted(pages, reverse=True)
+            for _, target in targets.get(pages[url].response_id, ())
+            if target not in held and host(target) in hosts
+        }
+        if not due:
+            break
+    expected = [(url, *visit) for url, visit in held.items()]
+    assert_rows(scrape.crawl_listed_sites(spark, model.data_dir), expected)
