@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--max-in-flight", type=int, default=LiveWeb.max_in_flight, help="requests")
     fetch.add_argument("--max-per-host", type=int, help="requests in flight to any one host")
     fetch.add_argument("--requests-per-task", type=int, default=1, help="in flight on one core")
-    fetch.add_argument("--timeout", type=float, default=LiveWeb.timeout, help="per attempt, in seconds")
+    fetch.add_argument("--timeout", type=float, default=LiveWeb.timeout, help="seconds an attempt")
     fetch.add_argument("--rows-per-commit", type=int, help="the most rows that a stop can lose")
     fields.add_argument("--selectors", help="Parquet table of selectors for some or all fields")
     query.add_argument("name", choices=sorted(_queries()), metavar="name", help="%(choices)s")

@@ -183,7 +183,7 @@ _read_common = lru_cache(maxsize=16_384)(_read)
 def _depth_outside(
     stack: list[str], depths: dict[str, list[int]], names: Set[str], barriers: Set[str]
 ) -> int:
-    """How many elements stay open once the innermost of ``names`` ends, unless it holds a barrier."""
+    """How many elements stay open once the innermost of ``names`` ends. A barrier prevents it."""
     if stack[-1] in names:
         return len(stack) - 1
     depth = 0

@@ -72,7 +72,7 @@ class Crawler:
         return links.join(skew_join(outcomes, contents, ["response_id"], "left"), "link")
 
     def _new_targets(self, visits: DataFrame, hosts: DataFrame) -> DataFrame:
-        pages = visits.select(F.col("link").alias("found_on"), F.col("final_url").alias("url"), "hrefs")
+        pages = visits.selectExpr("link AS found_on", "final_url AS url", "hrefs")
         targets = (
             discovery.link_targets(pages)
             .groupBy(F.col("target").alias("link"))

@@ -13,7 +13,12 @@ from placeharvest.operators.ordering import with_position
 from placeharvest.operators.skew import skew_join
 from placeharvest.schemas import PLACE_FIELDS, ROW_KEY
 from placeharvest.sources import filesystem
-from placeharvest.sources.detail_files import DETAIL_HEADER, detail_location, write_details
+from placeharvest.sources.detail_files import (
+    DETAIL_HEADER,
+    detail_lines,
+    detail_location,
+    write_details,
+)
 from placeharvest.sources.ledger import Ledger
 from placeharvest.sources.store import KeyedTable
 from placeharvest.sources.text_files import MANIFEST, Revision, measure_tails, write_files
@@ -45,12 +50,8 @@ class DetailExport:
         with cluster.scratch_space(recent.sparkSession):
             revision = Revision(self.manifest.lookup(changed), changed)
             entries = self._ledger.read_near(revision.first_lines().toDF(*ROW_KEY))
-            write_details(
-                flat_records(revision.due(entries, *ROW_KEY)),
-                self._out_dir,
-                lambda written: commit(revision.completed(written)),
-                revision.existing,
-            )
+            lines = detail_lines(flat_records(revision.due(entries, *ROW_KEY)), self._out_dir)
+            revision.write(lines, DETAIL_HEADER, commit)
 
 
 def apply_run(earlier: DataFrame, run: DataFrame, out_dir: str) -> DataFrame:
@@ -84,8 +85,8 @@ def apply_run(earlier: DataFrame, run: DataFrame, out_dir: str) -> DataFrame:
 def with_untouched(report: DataFrame, manifest: DataFrame) -> DataFrame:
     """Complete a report of ``apply_run`` by the other files of the earlier export."""
     others = manifest.join(report, F.col("file") == F.col("source_file"), "left_anti")
-    counts = ["n_lines"] * 3
-    return report.union(others.selectExpr("file", "'unchanged'", *counts, "n_bytes", "sha2('', 256)"))
+    counts = ("n_lines", "n_lines", "n_lines", "n_bytes")
+    return report.union(others.selectExpr("file", "'unchanged'", *counts, "sha2('', 256)"))
 
 
 def _compare(earlier: DataFrame, run: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +100,8 @@ def _compare(earlier: DataFrame, run: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     paired = new.join(old.withColumnRenamed("text", "was"), ["source_file", "position"], "full")
     paired = cluster.stash(paired)
-    forks = paired.where("NOT text <=> was").groupBy("source_file").agg(F.min("position").alias("fork"))
+    differing = paired.where("NOT text <=> was")
+    forks = differing.groupBy("source_file").agg(F.min("position").alias("fork"))
     paired = skew_join(paired, forks, ["source_file"], "left")
 
     untouched = _lines(earlier.where("row_no < first_row")).withColumn("was", F.col("text"))

@@ -78,7 +78,8 @@ def _lines(records: DataFrame, folder: str) -> DataFrame:
 def _decode(folder: str, files: Iterator[dict]) -> Iterator[tuple]:
     """Stream each file into ``folder`` as UTF-8. GB 18030 can only be decoded from its start."""
     for file in files:
-        copy, n_bytes, encoding, reason = filesystem.join(folder, uuid.uuid4().hex), 0, "utf-8", None
+        copy = filesystem.join(folder, uuid.uuid4().hex)
+        n_bytes, encoding, reason = 0, "utf-8", None
         try:
             try:
                 n_bytes = _transcode(file, encoding, copy)

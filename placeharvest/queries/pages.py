@@ -49,7 +49,8 @@ def normalize_page_markup(
     The extraction operators take that table in place of raw pages, and then run no Python.
     """
     responses = read_table(spark, data_dir, "http_responses")
-    pages = distinct_rows(extraction.pages_of(responses, "url", "host", "fetched_at"), "response_id")
+    pages = extraction.pages_of(responses, "url", "host", "fetched_at")
+    pages = distinct_rows(pages, "response_id")
     repaired = extraction.repair_pages(cluster.use_all_cores(pages, scan=responses))
     stored = cluster.write_table(repaired, cluster.output_folder(spark, out_dir))
     counts = evaluated_once(xpath.match_counts(F.col("xml"), ["//*", "//text()"]))

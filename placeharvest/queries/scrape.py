@@ -89,7 +89,7 @@ def scrape_retry_failed(
 def backfill_nameless_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Mend nameless records from stored pages and the current selectors, and correct the exports."""
+    """Mend nameless records from stored pages and the present selectors, exports included."""
     scraper = _continuing_scraper(spark, data_dir, out_dir)
     paths = field_map(usable_selectors(read_table(spark, data_dir, "field_selectors")))
     responses = read_table(spark, data_dir, "http_responses")

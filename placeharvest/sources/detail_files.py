@@ -31,24 +31,23 @@ def detail_location(out_location: str) -> Column:
     return F.concat_ws("/", F.lit(out_location.rstrip("/")), *parts)
 
 
-def write_details(
-    records: DataFrame,
-    out_dir: str,
-    store: Callable[[DataFrame], DataFrame] = cluster.checkpoint,
-    existing: DataFrame | None = None,
-) -> DataFrame:
-    """Write one file per ``source_file`` with its flat records in ``row_no`` order.
-
-    It goes to its ``detail_location``. Returns the manifest, in which ``file`` is the source. For
-    ``store`` and ``existing``, see ``text_files.write_files``.
-    """
-    lines = records.select(
+def detail_lines(records: DataFrame, out_dir: str) -> DataFrame:
+    """Flat records as lines for ``write_files``, in which ``file`` is the source."""
+    return records.select(
         F.col("source_file").alias("file"),
         detail_location(filesystem.qualify(records.sparkSession, out_dir)).alias("location"),
         F.col("row_no").alias("line_no"),
         csv_line(PLACE_FIELDS).alias("text"),
     )
-    return write_files(lines, DETAIL_HEADER, existing, store)
+
+
+def write_details(
+    records: DataFrame,
+    out_dir: str,
+    store: Callable[[DataFrame], DataFrame] = cluster.checkpoint,
+) -> DataFrame:
+    """Write one file per ``source_file``, in ``row_no`` order, and return their manifest."""
+    return write_files(detail_lines(records, out_dir), DETAIL_HEADER, store=store)
 
 
 def append_details(records: DataFrame, out_dir: str, existing: DataFrame) -> DataFrame:

@@ -91,9 +91,15 @@ def size_of(location: str) -> int | None:
 
 def open_file(location: str) -> NativeFile:
     system, path = _resolve(location)
-    if isinstance(system, fs.LocalFileSystem):
+    if not isinstance(system, fs.LocalFileSystem):
+        return system.open_input_file(path)
+    try:
         return OSFile(_as_bytes(path))
-    return system.open_input_file(path)
+    except OSError as error:
+        if not _is_too_long(error):
+            raise
+        folder, _, name = path.rpartition("/")
+        return OSFile(_as_bytes(join(folder, _stand_in(name))))
 
 
 def read_range(location: str, start: int, end: int) -> Iterator[bytes]:

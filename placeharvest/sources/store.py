@@ -153,7 +153,8 @@ class Table:
     def _read(self, names: list[str], near: DataFrame | None = None) -> DataFrame:
         if not names:
             return cluster.local_table(self.spark, [], self._schema)
-        rows = cluster.read_parquet(self.spark, f"{self._schema}, _block int", *map(self._at, names))
+        folders = map(self._at, names)
+        rows = cluster.read_parquet(self.spark, f"{self._schema}, _block int", *folders)
         if self._block_by and near is not None:
             blocks = [str(block) for (block,) in near.select(self._block()).distinct().collect()]
             rows = rows.where(f"_block IS NULL OR _block IN ({', '.join(blocks) or '-1'})")

@@ -44,7 +44,8 @@ def write_files(
     """Write each ``file`` of ``lines`` to its ``location``, and return a ``MANIFEST`` of them.
 
     ``text`` is a line with its line end. Lines are ordered by ``section`` (optional), then by
-    ``line_no``, which is unique within a section and may have gaps.
+    ``line_no``, which is unique within a section and may have gaps. An empty text is no line, but
+    gets its file written.
 
     ``existing`` turns the write into an append. For a ``file`` it gives ``kept_at``, where it is,
     ``keep_bytes``, the length of what stays, and ``seam``, the text to put after that. ``header``
@@ -63,7 +64,7 @@ def write_files(
         .select(
             *_PIECE_KEY,
             F.array_join("lines.text", "").cast("binary").alias("content"),
-            F.size("lines").alias("n_lines"),
+            F.size(F.array_remove("lines.text", "")).alias("n_lines"),
         )
     )
     with filesystem.temporary_folder(cluster.shared_folder(spark)) as spool_folder:
@@ -92,7 +93,7 @@ class Revision:
         redone = F.array_except(pieces, "kept")
         keep_bytes = F.when(is_intact, F.col("n_bytes") - _total(redone["n_bytes"]))
         cluster.ship_package(manifest.sparkSession)
-        self.existing = cluster.stash(
+        self._files = cluster.stash(
             touched.join(manifest, "file", "left")
             .withColumn("actual_bytes", F.arrow_udf(_sizes, "bigint")("location"))
             .withColumn("kept", kept)
@@ -102,28 +103,38 @@ class Revision:
                 keep_bytes.alias("keep_bytes"),
                 F.lit("").alias("seam"),
                 "kept",
+                F.array_min(redone["piece_no"]).alias("first_redone"),
                 F.array_union("touched", redone["piece_no"]).alias("due"),
             )
         )
 
     def first_lines(self) -> DataFrame:
         """``file`` and the first ``line_no`` of each piece that has to be written."""
-        due = self.existing.select("file", F.explode("due").alias("piece_no"))
+        due = self._files.select("file", F.explode("due").alias("piece_no"))
         return due.select("file", (F.col("piece_no") * LINES_PER_PIECE).alias("line_no"))
 
     def due(self, rows: DataFrame, file: str, line_no: str) -> DataFrame:
         """The rows that lie in those pieces."""
-        pieces = self.existing.select("file", F.explode("due")).toDF(file, "piece_no")
+        pieces = self._files.select("file", F.explode("due")).toDF(file, "piece_no")
         numbered = rows.withColumn("piece_no", _piece_no(line_no))
         return numbered.join(pieces, [file, "piece_no"], "left_semi").drop("piece_no")
 
-    def completed(self, written: DataFrame) -> DataFrame:
-        """The manifest of such a write, with the pieces that stayed counted in."""
+    def write(self, lines: DataFrame, header: bytes, store: Callable) -> DataFrame:
+        """Write the lines that are due, and ``store`` the manifest of the files that changed."""
+        # A file has to be cut short even if no line is left of its changed pieces.
+        cuts = self._files.where("first_redone IS NOT NULL").selectExpr(
+            "file", "kept_at location", f"first_redone * {LINES_PER_PIECE} line_no", "'' text"
+        )
         totals = {
             "n_lines": F.col("n_lines") + _total(F.col("kept.n_lines")),
             "pieces": F.concat("kept", "pieces"),
         }
-        return written.join(self.existing.select("file", "kept"), "file").withColumns(totals)
+
+        def store_with_kept(written: DataFrame) -> DataFrame:
+            with_kept = written.join(self._files.select("file", "kept"), "file")
+            return store(with_kept.withColumns(totals).drop("kept"))
+
+        return write_files(lines.unionByName(cuts), header, self._files, store_with_kept)
 
 
 def file_ends(files: DataFrame, line_end: str) -> DataFrame:

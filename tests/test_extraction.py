@@ -205,9 +205,8 @@ def test_a_session_with_the_default_limits_says_so_and_drops_no_selector():
         print(selectors.judge_selectors(table)[0].verdict)
         selectors.usable_selectors(table)
     """
-    run = subprocess.run(
-        [sys.executable, "-c", script], cwd=Path(__file__).parents[1], capture_output=True, text=True
-    )
+    command = [sys.executable, "-c", script]
+    run = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True)
     assert run.stdout.split()[-1] == "over_jvm_limit"
     assert "selectors [7] need JVMs started with -Djdk.xml" in run.stderr
 

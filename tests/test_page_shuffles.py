@@ -42,7 +42,10 @@ def test_pages_are_filtered_before_any_shuffle_and_are_no_key(spark, data_root,
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     # Only a scan that is too small to fill the cluster is spread.
     monkeypatch.setattr("placeharvest.cluster.use_all_cores", lambda rows, scan=None: rows)
-    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
     with configured(spark, as_if_large):
         frames.append(query(spark, data_root / "sf0.001"))
         plans = [frame._jdf.queryExecution().executedPlan() for frame in frames]

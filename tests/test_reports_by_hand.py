@@ -76,7 +76,8 @@ def test_a_wave_holds_three_links_of_a_host_with_ties_by_link(spark, tables):
 
 def test_progress_counts_each_rows_latest_entry(spark, tables):
     rows = [listed(1), listed(2), listed(3, None), listed(1, source="new")]
-    entries = [entry(2), entry(2, run=4, status="failed"), entry(9), entry(1, source="old", status="OK")]
+    entries = [entry(2), entry(2, run=4, status="failed"), entry(9)]
+    entries += [entry(1, source="old", status="OK")]
     assert_rows(
         ledger.source_progress(spark, tables(link_rows=rows, run_ledger=entries)),
         [("s", 3, 2, 1, 1, 1, 9, 4), ("new", 1, 1, 1, 0, 0, 0, None), ("old", 0, 0, 0, 0, 1, 1, 1)],
@@ -123,7 +124,8 @@ def test_links_older_than_336_hours_are_written_in_files_of_1000(spark, tables,
     entries = [entry(n, link, second=-1e-6) for n, link in enumerate(due)]
     entries += [entry(-1, "on the limit"), entry(-2, "never", status="failed", second=336 * 3600)]
     found = ledger.refresh_due_links(spark, tables(run_ledger=entries), tmp_path / "out")
-    assert_rows(found, [(link, at(-1e-6), n // 1000 + 1, n % 1000 + 1) for n, link in enumerate(due)])
+    expected = [(link, at(-1e-6), n // 1000 + 1, n % 1000 + 1) for n, link in enumerate(due)]
+    assert_rows(found, expected)
     files = [path.read_text("utf-8-sig").split() for path in sorted((tmp_path / "out").iterdir())]
     assert files == [["link", *due[:1000]], ["link", due[1000]]]
 
@@ -176,7 +178,8 @@ def test_the_stored_page_is_the_newest_200_with_ties_by_id(spark, tables):
 
 def test_a_link_is_dead_from_the_first_of_its_last_gone_answers(spark, tables):
     answers = [answer(n, "a", s, n) for n, s in enumerate([404, 200, 301, 404, 503, 410, None])]
-    answers += [answer(10, "b", 404), answer(11, "b", 200), answer(12, "c", 404), answer(13, "d", 404)]
+    answers += [answer(10, "b", 404), answer(11, "b", 200)]
+    answers += [answer(12, "c", 404), answer(13, "d", 404)]
     rows = [listed(n, link) for n, link in enumerate("aabc")]
     assert_rows(
         web.dead_links(spark, tables(link_rows=rows, http_responses=answers)),

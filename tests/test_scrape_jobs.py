@@ -13,7 +13,7 @@ from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.plans import export, progress_logs
 from placeharvest.plans.scrape import Scraper, ScrapeState
 from placeharvest.schemas import TABLES
-from placeharvest.sources import detail_files, done_logs, filesystem
+from placeharvest.sources import done_logs, filesystem, text_files
 from placeharvest.sources.link_files import LinkFiles
 from tests.support.frames import Stop, assert_rows, rows, rows_scanned, stop, write_tree
 from tests.support.site import detail_bytes, detail_lines, exported, link_list
@@ -78,16 +78,16 @@ def test_one_more_row_costs_one_piece_of_a_large_state(spark, new_scraper, tmp_p
         )
     )
     scraper.publish()
-    before, encoded, write_files = exported(tmp_path / "out")["x"], [], detail_files.write_files
+    before, encoded, write_files = exported(tmp_path / "out")["x"], [], text_files.write_files
 
     def count_and_write(lines, *arguments):
-        encoded.append((lines.count(), rows_scanned(lines)))
+        encoded.append((lines.where("text != ''").count(), rows_scanned(lines)))
         return write_files(lines, *arguments)
 
     def row(row_no, name):
         return local_table(spark, [("x", row_no, f"http://s/{name}", None)], TABLES["link_rows"])
 
-    monkeypatch.setattr(detail_files, "write_files", count_and_write)
+    monkeypatch.setattr(text_files, "write_files", count_and_write)
     assert rows_scanned(scraper.state.pending(row(n_rows + 1, "a"))) < n_rows / 4
     scraper.scrape_links(row(n_rows + 1, "a"))
     assert encoded[0][0] == 102 and encoded[0][1] < n_rows / 4

@@ -80,7 +80,8 @@ def test_fifty_batches_leave_a_bounded_number_of_folders(spark, tmp_path, monkey
     monkeypatch.setattr(store, "COMMITS_PER_MERGE", 4)
     monkeypatch.setattr(store, "GRACE_VERSIONS", 2)
     inherited = store.Table(spark, tmp_path / "clock", "id bigint").append(spark.range(1))
-    ledger, clock = Ledger(spark, tmp_path / "a"), store.Table(spark, tmp_path / "clock", "id bigint")
+    ledger = Ledger(spark, tmp_path / "a")
+    clock = store.Table(spark, tmp_path / "clock", "id bigint")
     shared = Path(cluster.shared_folder(spark).removeprefix("file:"))
     before, row = set(shared.iterdir()), spark.range(0, 1, 1, 1)
     for batch in range(50):
