@@ -100,9 +100,10 @@ class ChatTemplate:
 
     @cached_property
     def _escapable(self) -> re.Pattern:
-        """The first character of a control string, with any backslashes that part it from the rest."""
+        """The first character of a control string, with any backslashes before its rest."""
         markers = (self.start, self.end, *self.reserved)
-        return re.compile("|".join(rf"{re.escape(m[0])}\\*+(?={re.escape(m[1:])})" for m in markers))
+        forms = (rf"{re.escape(marker[0])}\\*+(?={re.escape(marker[1:])})" for marker in markers)
+        return re.compile("|".join(forms))
 
     def _write(self, turns: Sequence[Turn], escaped: set[Turn]) -> Rendering:
         pieces, spans, length = [], [], 0

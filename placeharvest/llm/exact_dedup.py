@@ -8,11 +8,12 @@ A splitter can fall among the copies of one text, so a huge group spans many ran
 at most two per range, are put together afterwards.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.llm.documents import KEY, key_columns, retain, whole_text
+from placeharvest.operators.ordering import count_not_above
 
 # Every run of white space that is not already a single space.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -69,16 +70,6 @@ def _splitters(docs: DataFrame, n_ranges: int) -> list[str]:
     return sorted({"", *cuts})
 
 
-def _range_of(place: Column, bounds: Column, n_ranges: int) -> Column:
-    """Binary search for the last bound that is not above ``place``."""
-    steps = [1 << power for power in reversed(range(n_ranges.bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda at, step: F.when(F.get(bounds, at + step) <= place, at + step).otherwise(at),
-    )
-
-
 def _sorted_runs(docs: DataFrame, splitters: list[str]) -> DataFrame:
     """Each row with the run of equal neighbours in which it stands within its range.
 
@@ -89,7 +80,7 @@ def _sorted_runs(docs: DataFrame, splitters: list[str]) -> DataFrame:
     is_cut = lower.startswith(F.col("text_place")) | upper.startswith(F.col("text_place"))
     dealt = (
         _placed(docs)
-        .withColumn("range", _range_of(F.col("place"), bounds, len(splitters)))
+        .withColumn("range", count_not_above(F.col("place"), bounds, len(splitters)) - 1)
         .select(*KEY, "content", "range", is_cut.alias("is_cut"))
         .repartitionById(len(splitters), "range")
     )
@@ -109,11 +100,9 @@ def _sorted_runs(docs: DataFrame, splitters: list[str]) -> DataFrame:
         F.when(F.col("leads_run") & F.col("is_cut"), F.col("content")).alias("cut_content"),
     )
     in_run = Window.partitionBy("range", "run")
-    return (
-        compared.withColumn("run", F.count_if("leads_run").over(in_range.orderBy("position")))
-        .withColumns({"run_id": F.min("doc_id").over(in_run), "run_size": F.count("*").over(in_run)})
-        .drop("position")
-    )
+    run = F.count_if("leads_run").over(in_range.orderBy("position"))
+    totals = {"run_id": F.min("doc_id").over(in_run), "run_size": F.count("*").over(in_run)}
+    return compared.withColumn("run", run).withColumns(totals).drop("position")
 
 
 def _cut_groups(runs: DataFrame) -> DataFrame:

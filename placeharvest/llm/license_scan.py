@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.llm import batches
@@ -96,9 +95,9 @@ class LicenseIndex:
         for row, template, start in self._candidates(ids, owners):
             label, found = self._labels[template], coverages[row]
             if found.get(label) != 1:
-                end = start + len(self._wordings[template]) + self._max_drift
-                window = ids[max(start - self._max_drift, offsets[row]) : min(end, offsets[row + 1])]
-                coverage = self._coverage(template, _spelled(window))
+                first = max(start - self._max_drift, offsets[row])
+                end = min(start + len(self._wordings[template]) + self._max_drift, offsets[row + 1])
+                coverage = self._coverage(template, _spelled(ids[first:end]))
                 if coverage >= found.get(label, self._min_coverage):
                     found[label] = coverage
         return [

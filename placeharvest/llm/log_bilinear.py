@@ -100,7 +100,7 @@ class Trainer:
         # A class is drawn by its frequency. Its members are about equally frequent: drawn evenly.
         self._class_sizes = np.bincount(model.classes)
         slots = np.ceil(model.priors[len(model.classes) :] * _NOISE_TABLE_SIZE).astype(int)
-        self._class_draws = np.repeat(np.arange(len(slots), dtype=np.int16), slots)
+        self._class_draws = np.repeat(np.arange(len(slots), dtype=np.int32), slots)
         noise = np.concatenate([1 / self._class_sizes[model.classes], slots / slots.sum()])
         self._prior_log_odds = np.log(model.priors / (_NOISE_DRAWS * noise)).astype(np.float32)
 
@@ -118,7 +118,7 @@ class Trainer:
         luck = self._random.random((2, _NOISE_DRAWS, len(ids)))
         other_tokens = classes * classes + (luck[0] * self._class_sizes[classes]).astype(int)
         other_classes = self._class_draws[(luck[1] * len(self._class_draws)).astype(int)]
-        return np.vstack([ids, n_tokens + classes, other_tokens, other_classes + np.int64(n_tokens)])
+        return np.vstack([ids, n_tokens + classes, other_tokens, n_tokens + other_classes])
 
     def _step(self, ids: np.ndarray, input_rows: np.ndarray) -> None:
         weights, position_rows = self.model.weights, self.model.position_rows

@@ -149,9 +149,10 @@ def _is_valid() -> Column:
     """Whether a match passes the checks of its kind."""
     kind, value = F.col("kind"), F.col("value")
     digits = F.regexp_replace(value, "[^0-9]", "")
+    passes_luhn = F.call_function("luhn_check", digits)
     return (
         F.when(kind == "ip", value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"))
-        .when(kind == "card", F.length(digits).between(12, 19) & F.call_function("luhn_check", digits))
+        .when(kind == "card", F.length(digits).between(12, 19) & passes_luhn)
         .when(kind == "phone", F.length(digits).between(9, 15))
         .otherwise(True)
     )

@@ -63,7 +63,8 @@ def test_documents_or_only_their_spans_are_removed(spark):
     cut = decontamination.cut_contaminated_spans(docs, hits)
     assert clean.columns == cut.columns == docs.columns
     assert_rows(clean.select("doc_id", "text"), ODD_ROWS)
-    assert_rows(cut.select("doc_id", "text"), [(1, "- Keep this. And this."), (None, ""), *ODD_ROWS])
+    remains = [(1, "- Keep this. And this."), (None, "")]
+    assert_rows(cut.select("doc_id", "text"), remains + ODD_ROWS)
 
 
 @pytest.mark.parametrize("docs, items", [([], [(1, "an item")]), ([(1, "a text")], [])])

@@ -24,7 +24,8 @@ def corpus():
     rng = random.Random(1)
     opening, long = prose(rng, 20), prose(rng, 60_000)
     texts = [prose(rng, 3) for _ in range(60)] + [f"{opening} {n % 40}" for n in range(100)]
-    texts += ["the hot text", "the\thot\r\n text"] * 60 + [long, long.replace(" ", "  "), long + "."]
+    texts += ["the hot text", "the\thot\r\n text"] * 60
+    texts += [long, long.replace(" ", "  "), long + "."]
     texts += [" x", "x", "x ", "X", "x\x0b\x0c", "x ", "x\x1f", "\x00", "漢字", "😀"]
     rng.shuffle(texts)
     return [*enumerate(texts, -5), *ODD_ROWS]

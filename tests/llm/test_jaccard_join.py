@@ -77,7 +77,8 @@ def test_no_link_between_different_sets_is_lost(spark, boundary):
     members, links = jaccard_join.jaccard_links(table(spark, docs), 4, 0.85, boundary)
     assert_rows(members, [(n, classes.get(shingle_set(text, 4), n)) for n, text in docs])
     pairs = linked_sets(classes, 0.85)
-    assert_rows(links, [(*sorted([classes[a], classes[b]]), len(a & b) / len(a | b)) for a, b in pairs])
+    expected = [(*sorted([classes[a], classes[b]]), len(a & b) / len(a | b)) for a, b in pairs]
+    assert_rows(links, expected)
 
 
 def test_the_threshold_itself_links_and_the_least_id_stays(spark):

@@ -45,7 +45,8 @@ def report(spark, docs, **options):
 
 def test_seeds_equal_a_plain_search(spark):
     rng = random.Random(3)
-    pieces = "a@b.c|_|.|@|-| |+|1|0|255|256|007|1.2.3.4|4111 1111 1111 1111|+1 (555) 010-0199|😀|é|x|\n"
+    pieces = "a@b.c|_|.|@|-| |+|1|0|255|256|007|1.2.3.4"
+    pieces += "|4111 1111 1111 1111|+1 (555) 010-0199|😀|é|x|\n"
     texts = ["".join(rng.choices(pieces.split("|"), k=rng.randint(1, 25))) for _ in range(600)]
     texts += ["a@b.c_d@e.f", "999.1.2.3.4", "+411111111117", "000000000000@example.org"]
     docs = [*enumerate(texts), *ODD_ROWS, (0, texts[0]), (None, texts[1]), (2, texts[3])]

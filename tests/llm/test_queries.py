@@ -118,7 +118,8 @@ def test_language_model_scores(spark, data_dir, docs):
     for n, row in zip(sorted(tokens), found, strict=True):
         seen = [counts[token] for token in tokens[n]]
         base = pytest.approx(sum(math.log10((c + 1) / mass) for c in seen), rel=1e-9)
-        assert row[:6] == (n, fold(n, 7) == 2, len(seen), sum(map(bool, seen)), counts.total(), base)
+        n_known = sum(c > 0 for c in seen)
+        assert row[:6] == (n, fold(n, 7) == 2, len(seen), n_known, counts.total(), base)
     assert sum(row[5] for row in found if row[1]) < sum(row[6] for row in found if row[1]) < 0
 
 
@@ -131,15 +132,16 @@ def test_license_labels(spark, data_dir, docs):
     assert found[-1] == [0, 0, None, None, "", "", 0]
     assert found[-6] == [10, 2, 0, 2, "cc-by", "cc-by,cc-by-4.0", 1]
     for n, text in docs:
-        assert ("mit" in found[n][5].split(",")) == ("under the mit license" in (text or "").lower())
+        is_named = "under the mit license" in (text or "").lower()
+        assert ("mit" in found[n][5].split(",")) == is_named
 
 
-def test_the_pipeline_encodes_exactly_the_documents_that_should_stay(spark, data_dir, docs, library):
+def test_the_pipeline_encodes_exactly_what_should_stay(spark, data_dir, docs, library):
     def among(kept):
         return [doc for doc in docs if doc[0] in kept]
 
     source = queries.read_corpus_table(spark, data_dir)
-    kept = {n for (n,) in rows(corpus_pipeline.STAGES[0][1](spark, source, data_dir).select("doc_id"))}
+    kept = {row[0] for row in rows(corpus_pipeline.keep_known_languages(spark, source, data_dir))}
     assert {n for n, text in docs if len(spaced_words(text)) > 20} <= kept and -4 not in kept
     kept = {row[0] for row in test_exact_dedup.brute_force(among(kept)) if row[3]}
     kept = {row[2] for row in test_jaccard_join.brute_force(among(kept), 5, 0.8)}
