@@ -106,7 +106,8 @@ def _with_windows(texts: DataFrame) -> DataFrame:
 
 
 def _window_text() -> Column:
-    spelled = F.array_join(F.slice("words", F.col("start") + 1, "length"), " ")
+    # This can't be null. If it could, Spark would spell out every window early to test for that.
+    spelled = F.concat_ws(" ", F.slice("words", F.col("start") + 1, "length"))
     return F.translate(spelled, string.ascii_uppercase, string.ascii_lowercase).alias("window")
 
 
