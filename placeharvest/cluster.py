@@ -1,6 +1,8 @@
 """What the jobs need from the cluster: shared work space, this package in tasks, and cores."""
 
+import atexit
 import io
+import shutil
 import tempfile
 import uuid
 import weakref
@@ -24,7 +26,10 @@ _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which outlives any executor."""
+    """This application's folder under ``spark.checkpoint.dir``, which outlives any executor.
+
+    A local session without that setting gets a temporary folder, which goes when Python exits.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured and _applied_settings.get(context) != configured:
@@ -33,7 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif context.getCheckpointDir() is None:
         if not _is_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="placeharvest-"))
+        own_folder = tempfile.mkdtemp(prefix="placeharvest-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -89,14 +96,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
+def stash(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, whose true size the planner can see.
 
     A checkpoint inherits an estimate. For rows read in Python that estimate is far too low and
     would get them broadcast; in a loop of joins it grows without bound.
     """
     parent = _scratch_folder.get() or shared_folder(rows.sparkSession)
-    return write_table(rows, filesystem.join(parent, f"table-{uuid.uuid4().hex}"), partition_by)
+    return write_table(rows, filesystem.join(parent, f"table-{uuid.uuid4().hex}"))
 
 
 def keep(rows: DataFrame) -> DataFrame:
@@ -104,9 +111,9 @@ def keep(rows: DataFrame) -> DataFrame:
     return write_table(rows, output_folder(rows.sparkSession))
 
 
-def write_table(rows: DataFrame, location: str, partition_by: Iterable[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, location: str) -> DataFrame:
     """Write a new Parquet table and return it, read back. An existing one is never overwritten."""
-    rows.write.partitionBy(*partition_by).parquet(location)
+    rows.write.parquet(location)
     return read_parquet(rows.sparkSession, rows.schema, location)
 
 
