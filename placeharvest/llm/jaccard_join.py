@@ -46,7 +46,7 @@ def jaccard_links(
 ) -> JaccardLinks:
     """All links between different sets. For ``boundary``, see ``size_aware_join.all_links``."""
     threshold = Threshold.of(similarity)
-    with cluster.scratch_space(docs.sparkSession):
+    with cluster.stepwise(docs.sparkSession):
         profiles, classes, sets = _prepare(docs, width, threshold)
         links = size_aware_join.all_links(sets, threshold, boundary)
         for end in ("source", "target"):
@@ -55,7 +55,7 @@ def jaccard_links(
         ends = ("source_id", "target_id")
         links = links.select(F.least(*ends), F.greatest(*ends), "similarity")
         links = cluster.keep(links.toDF("class_a", "class_b", "similarity"))
-    members = _with_least(profiles, classes).select("doc_id", F.col("least.doc_id").alias("class_id"))
+    members = _with_least(profiles, classes).selectExpr("doc_id", "least.doc_id AS class_id")
     return JaccardLinks(members, links)
 
 
@@ -71,7 +71,7 @@ def jaccard_components(
     rows that share an id are still judged each by its own text.
     """
     threshold = Threshold.of(similarity)
-    with cluster.scratch_space(docs.sparkSession):
+    with cluster.stepwise(docs.sparkSession):
         profiles, classes, sets = _prepare(docs, width, threshold)
         roots = connected_components(size_aware_join.connecting_links(sets, threshold, boundary))
         joined = classes.join(roots, F.col("set_id") == F.col("node"), "left")
@@ -142,9 +142,9 @@ def _sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     """Each class's ``set_id`` and ``elements``, from the text of its least document."""
     wanted = classes.select(F.struct(*(f"least.{name}" for name in KEY)).alias("key"), "set_id")
     keyed = docs.select(document_key().alias("key"), "text")
-    texts = skew_join(BloomFilter(wanted.select("key")).candidates(keyed), wanted, ["key"])
-    texts = texts.select("set_id", "text").dropDuplicates(["set_id"])
-    return shingles.with_shingles(texts, width).select("set_id", F.col("shingles").alias("elements"))
+    likely = BloomFilter(wanted.select("key")).candidates(keyed).dropDuplicates(["key"])
+    sets = shingles.with_shingles(likely.join(wanted, "key"), width)
+    return sets.select("set_id", F.col("shingles").alias("elements"))
 
 
 def _with_least(profiles: DataFrame, classes: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
+from placeharvest.functions.evaluation import evaluated_once
+from placeharvest.operators.membership import BloomFilter
 from placeharvest.operators.skew import fan_out_join, skew_join
 
 HEAVY_LIST = 16
@@ -203,14 +205,16 @@ def _meetings(postings: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs that are linked. Only the sets that occur in a pair are shuffled."""
+    pairs = cluster.stash(pairs)
+    ends = pairs.select(F.explode(F.array("source", "target")).alias("set_id"))
+    sets = BloomFilter(ends).candidates(sets)
     for end, name in (("source", "these"), ("target", "those")):
         pairs = skew_join(pairs, sets.select("set_id", "elements").toDF(end, name), [end])
     sizes = [F.size(name).cast("bigint") for name in ("these", "those")]
-    # Produced by a generator, the intersection is computed once for both filter and result.
-    once = F.explode(F.array(F.size(F.array_intersect("these", "those"))))
     overlap = F.col("overlap")
     return (
-        pairs.withColumn("overlap", once)
+        pairs.withColumn("overlap", evaluated_once(F.size(F.array_intersect("these", "those"))))
         .where(overlap >= threshold.needed_overlap(*sizes))
         .select("source", "target", (overlap / (sum(sizes) - overlap)).alias("similarity"))
     )
