@@ -1,9 +1,10 @@
 """Score texts with a log-bilinear language model that is trained on the whole corpus.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. So a
-null or empty text has one token. Spark counts every token. The most frequent ones get embeddings
-and are broadcast. The network predicts all others as one rare token, whose probability they share
-by their counts; those stay a table, which grows with the corpus and is joined when scoring.
+null or empty text has one token. Spark counts every token. The most frequent ones get embeddings.
+The network predicts all others as one rare token, whose probability they share by their counts.
+A bounded number of counts is broadcast, which takes every hot token out of the joins. The rest stay
+a table, which grows with the corpus and is joined when scoring.
 
 Training is data-parallel: in each round, every task improves the same weights on its own texts,
 and Spark averages the results.
@@ -12,6 +13,7 @@ and Spark averages the results.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.llm import batches
-from placeharvest.llm.documents import KEY, beside, key_columns
+from placeharvest.llm.documents import KEY, key_columns
 from placeharvest.llm.log_bilinear import END, RARE, LogBilinear, Trainer
 from placeharvest.operators.skew import skew_join
 
@@ -30,25 +32,40 @@ from placeharvest.operators.skew import skew_join
 _END_TOKEN = ""
 _LONGEST_BROADCAST_TOKEN = 64
 _CHUNK_BYTES = 1 << 21
-_COUNTING_CHUNK_BYTES = 1 << 24
+_COUNTING_CHUNK_BYTES = 1 << 23
+
+
+class Encoded(NamedTuple):
+    """Each token's network id and count, the texts' offsets, and their words that lack a count."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+    offsets: np.ndarray
+    uncounted: pa.ListArray
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent tokens with their training counts. The id of ``tokens[n]`` is ``END + n``."""
+    """The end and the frequent words, by falling count. The first ``n_embedded`` have own ids."""
 
     tokens: pd.Index
     counts: np.ndarray
+    n_embedded: int
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-        """The ids of all tokens, the texts' offsets among them, and each text's rare words."""
+    def encode(self, texts: pa.Array) -> Encoded:
         words, offsets = batches.spaced_words(texts)
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        ids = (self.tokens.get_indexer(distinct) + END)[encoded.indices.to_numpy()]
-        is_rare = ids == RARE
-        rare = pa.ListArray.from_arrays(batches.offsets_of(is_rare)[offsets], words.filter(is_rare))
-        return np.insert(ids, offsets[1:], END), offsets + np.arange(len(offsets)), rare
+        ranks = self.tokens.get_indexer(distinct)[encoded.indices.to_numpy()]
+        lacking = ranks < 0
+        bounds = batches.offsets_of(lacking)[offsets]
+        ranks = np.insert(ranks, offsets[1:], 0)
+        return Encoded(
+            np.where((ranks >= 0) & (ranks < self.n_embedded), END + ranks, RARE),
+            np.where(ranks >= 0, self.counts[ranks], 0),
+            offsets + np.arange(len(offsets)),
+            pa.ListArray.from_arrays(bounds, words.filter(lacking)),
+        )
 
 
 @dataclass(frozen=True)
@@ -68,7 +85,8 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame,
-    vocabulary_size: int = 16_000,
+    embedded_words: int = 16_000,
+    broadcast_words: int = 250_000,
     context: int = 2,
     dimensions: int = 16,
     rounds: int = 3,
@@ -76,18 +94,19 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens, then learn from each row once, in one of ``rounds`` rounds.
 
-    Each repeated row counts. Equally frequent tokens enter the vocabulary in alphabetical order.
+    Each repeated row counts. Equally frequent words get embeddings in alphabetical order.
     The weights, unlike the counts, depend on how the rows are spread over partitions.
     """
     spark = docs.sparkSession
     cluster.ship_package(spark)
     texts = docs.select(batches.valid_text())
     partial_counts = texts.mapInArrow(_count_tokens, "token string, n bigint")
-    counts = cluster.stash(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
+    with cluster.stepwise(spark):
+        counts = cluster.keep(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    vocabulary = _most_frequent(counts, vocabulary_size)
-    smoothed = vocabulary.counts + 1
+    vocabulary = _most_frequent(counts, broadcast_words, embedded_words)
+    smoothed = vocabulary.counts[: vocabulary.n_embedded] + 1
     rare_mass = max(n_tokens + n_distinct + 1 - int(smoothed.sum()), 1)
     network = LogBilinear.untrained(np.insert(smoothed, RARE, rare_mass), context, dimensions, seed)
     shared_vocabulary = batches.share(spark, vocabulary)
@@ -103,37 +122,30 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is that of the network, and ``unigram_score`` that of token counts plus one, which is
     the baseline to beat. A token is known if it occurred in training.
     """
-    shared = batches.share(docs.sparkSession, (model.vocabulary, model.network))
-    schema = "n_tokens bigint, n_known bigint, log_counts double, log_p double, rare array<string>"
+    shared = batches.share(docs.sparkSession, (model.vocabulary, model.network, model.rare_mass))
     scored = batches.annotate(
         docs.select("doc_id", "text"),
         lambda texts: _score_batch(*shared.value, texts),
-        schema,
+        "n_tokens bigint, n_known bigint, log_counts double, log_p double, uncounted array<string>",
         chunk_bytes=_CHUNK_BYTES,
     )
-    scored = cluster.stash(scored.select(*key_columns(), *scored.columns[2:]))
-
-    # The rare words of repeated rows meet in one group, so its sums are divided by their number.
-    rare = scored.select(*KEY, F.posexplode("rare").alias("place", "token"))
-    rare = rare.select(*KEY, (F.col("place") == 0).alias("is_first"), "token")
-    n_rows = F.count_if("is_first")
-    rare_sums = (
-        skew_join(rare, model.counts, ["token"], "left")
-        .groupBy(*KEY)
-        .agg(
-            (F.count("n") / n_rows).cast("bigint").alias("n_known_rare"),
-            (F.sum(F.log1p("n")) / n_rows).alias("rare_log_counts"),
-        )
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    scored = cluster.stash(scored.select(row_id, *key_columns(), *scored.columns[2:]))
+    uncounted = scored.select("row_id", F.explode("uncounted").alias("token"))
+    looked_up = (
+        skew_join(uncounted, model.counts, ["token"])
+        .groupBy("row_id")
+        .agg(F.count("*").alias("more_known"), F.sum(F.log1p("n")).alias("more_log_counts"))
     )
-    rare_log_counts = F.coalesce("rare_log_counts", F.lit(0.0))
-    unigram = F.col("log_counts") - F.col("n_tokens") * math.log1p(model.n_tokens + model.n_distinct)
-    neural = F.col("log_p") - F.col("n_rare") * math.log(model.rare_mass)
-    return beside(scored.withColumn("n_rare", F.size("rare")), rare_sums).select(
+    more = F.coalesce("more_log_counts", F.lit(0.0))
+    log_mass = math.log1p(model.n_tokens + model.n_distinct)
+    unigram = F.col("log_counts") + more - F.col("n_tokens") * log_mass
+    return scored.join(looked_up, "row_id", "left").select(
         *KEY,
         "n_tokens",
-        (F.col("n_known") + F.coalesce("n_known_rare", F.lit(0))).alias("n_known"),
-        ((unigram + rare_log_counts) / math.log(10)).alias("unigram_score"),
-        ((neural + rare_log_counts) / math.log(10)).alias("score"),
+        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        (unigram / math.log(10)).alias("unigram_score"),
+        ((F.col("log_p") + more) / math.log(10)).alias("score"),
     )
 
 
@@ -143,15 +155,21 @@ def _count_tokens(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             texts = batch["text"][rows]
             words, _ = batches.spaced_words(texts)
             yield pa.record_batch(words.value_counts().flatten(), ["token", "n"])
-            yield pa.record_batch([pa.array([_END_TOKEN], words.type), [len(texts)]], ["token", "n"])
+            yield pa.record_batch({"token": pa.array([_END_TOKEN], words.type), "n": [len(texts)]})
 
 
-def _most_frequent(counts: DataFrame, size: int) -> Vocabulary:
-    """The end and the ``size`` most frequent words. Very long words always count as rare."""
-    short = counts.where(F.length("token") <= _LONGEST_BROADCAST_TOKEN)
-    ranked = short.orderBy(F.col("token") != _END_TOKEN, F.desc("n"), "token").take(size + 1)
-    frequent = {_END_TOKEN: 0} | dict(ranked)
-    return Vocabulary(pd.Index(list(frequent), dtype=object), np.array(list(frequent.values())))
+def _most_frequent(counts: DataFrame, max_words: int, embedded_words: int) -> Vocabulary:
+    """The words above the least count that at most ``max_words`` exceed, but for very long ones."""
+    words = counts.where(F.length("token").between(1, _LONGEST_BROADCAST_TOKEN))
+    # N tokens have fewer than sqrt(2 N) different counts.
+    histogram = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    overflows = histogram["count"].to_numpy().cumsum() > max_words
+    least = int(histogram["n"].to_numpy()[overflows].max(initial=0))
+    frequent = words.where(F.col("n") > least).union(counts.where(F.col("token") == _END_TOKEN))
+    ranked = frequent.toArrow().sort_by([("n", "descending"), ("token", "ascending")]).to_pydict()
+    chosen = {_END_TOKEN: 0} | dict(zip(ranked["token"], ranked["n"]))
+    tokens = pd.Index(list(chosen), dtype=object)
+    return Vocabulary(tokens, np.array(list(chosen.values())), embedded_words + 1)
 
 
 def _train_round(
@@ -166,8 +184,8 @@ def _train_round(
         trainer = Trainer(start.value, random)
         for batch in partition:
             for rows in batches.chunks(batch["text"], _CHUNK_BYTES):
-                ids, offsets, _ = vocabulary.value.encode(batch["text"][rows])
-                trainer.learn(ids, offsets)
+                encoded = vocabulary.value.encode(batch["text"][rows])
+                trainer.learn(encoded.ids, encoded.offsets)
         used = np.flatnonzero(trainer.uses)
         columns = [used, trainer.uses[used], *trainer.model.weights[used].T]
         yield pa.record_batch(columns, ["row", "uses", *names])
@@ -182,9 +200,12 @@ def _train_round(
     return network.with_weights(weights)
 
 
-def _score_batch(vocabulary: Vocabulary, network: LogBilinear, texts: pa.Array) -> list:
-    """Per text, the sums over its tokens that need no count of a rare word, and the rare words."""
-    ids, offsets, rare = vocabulary.encode(texts)
-    counts = np.insert(vocabulary.counts, RARE, 0)
-    terms = (counts[ids] > 0, np.log1p(counts)[ids], network.log_probabilities(ids, offsets))
-    return [np.diff(offsets), *(batches.row_sums(term, offsets) for term in terms), rare]
+def _score_batch(
+    vocabulary: Vocabulary, network: LogBilinear, rare_mass: int, texts: pa.Array
+) -> list:
+    """Sums per text, in which the uncounted words stand as unseen ones, and those words."""
+    ids, counts, offsets, uncounted = vocabulary.encode(texts)
+    log_counts = np.log1p(counts)
+    share_of_rare = (ids == RARE) * (log_counts - math.log(rare_mass))
+    terms = (counts > 0, log_counts, network.log_probabilities(ids, offsets) + share_of_rare)
+    return [np.diff(offsets), *(batches.row_sums(term, offsets) for term in terms), uncounted]

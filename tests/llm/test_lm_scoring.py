@@ -32,7 +32,8 @@ def tokens(text):
 
 @pytest.fixture(scope="module")
 def trained(spark):
-    return lm_scoring.train_language_model(table(spark, training_docs()), vocabulary_size=35)
+    docs = table(spark, training_docs())
+    return lm_scoring.train_language_model(docs, embedded_words=35, broadcast_words=90)
 
 
 def scores(spark, docs, trained):
@@ -45,19 +46,19 @@ def test_both_scores_equal_a_plain_reading(spark, trained):
     docs = [*enumerate([prose(rng, 20), prose(rng, 50_000), "x" * 100, "É unseen W1"]), *ODD_ROWS]
     counts = Counter(token for _, text in training_docs() for token in tokens(text))
     mass = counts.total() + len(counts) + 1
-    frequent = {None, *trained.vocabulary.tokens[1:]}
+    frequent = {None, *trained.vocabulary.tokens[1:36]}
     rare_mass = mass - sum(counts[token] + 1 for token in frequent)
 
     def expected(doc_id, text):
         seen = [counts[token] for token in tokens(text)]
-        ids, offsets, _ = trained.vocabulary.encode(pa.array([text or ""]))
+        ids, _, offsets, _ = trained.vocabulary.encode(pa.array([text or ""]))
         neural = trained.network.log_probabilities(ids, offsets).sum() / math.log(10)
         rare = [token for token in tokens(text) if token not in frequent]
         neural += sum(math.log10((counts[token] + 1) / rare_mass) for token in rare)
         unigram = sum(math.log10((n + 1) / mass) for n in seen)
         return doc_id, len(seen), sum(n > 0 for n in seen), *map(pytest.approx, (unigram, neural))
 
-    assert trained.n_tokens == counts.total()
+    assert trained.n_tokens == counts.total() and 36 < len(trained.vocabulary.tokens) <= 91
     wanted = sorted((expected(*doc) for doc in docs), key=lambda row: repr(row[:3]))
     assert scores(spark, docs, trained) == wanted
 
