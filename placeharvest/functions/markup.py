@@ -51,6 +51,7 @@ _JVM_NAME_LENGTH = 1000
 _JVM_ATTRIBUTES = 10_000
 
 _MAX_CACHED_LENGTH = 400
+_MAX_CACHED_TAGS = 16_384
 
 # What follows a tag's name, in which a quoted value may hold ">".
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+[^>=]*+)*+"""
@@ -114,23 +115,32 @@ def well_formed(html: str, only: Parts | None = None, preferred: frozenset | Non
     prolog = _PROLOG.match(html)
     first_text, *pieces = _MARKUP.split(html[prolog.end() :])
     tags, texts = [f"<html{_attributes(prolog[1] or '', preferred)}>"], ["" if only else first_text]
-    # The open elements, of which the outer ``n_hidden`` are left out, and where each name stands.
-    stack, n_hidden, depths = ["html"], 1 if only else 0, {}
+    # The open elements, of which the outer ``n_hidden`` are left out. ``innermost`` has the depth
+    # of each name's innermost one, or 0, and ``shadowed`` what that was before each was opened.
+    stack, n_hidden, innermost, shadowed = ["html"], 1 if only else 0, {}, []
+    depth, depth_of, known = 1, innermost.get, _known_markup(only, preferred)
     for markup, text in batched(pieces, 2):
-        read = _read_common if len(markup) <= _MAX_CACHED_LENGTH else _read
-        xml, ends, opens, is_wanted, wants_siblings = read(markup, only, preferred)
+        xml, ends, opens, is_wanted, wants_siblings = known[markup]
         end_tags = ""
         for names, barriers in ends:
-            depth = _depth_outside(stack, depths, names, barriers)
-            while len(stack) > depth:
+            if stack[-1] in names:
+                ended = depth - 1
+            elif not any(map(depth_of, names)):
+                continue
+            else:
+                ended = max(depth_of(name, 0) for name in names)
+                if any(depth_of(name, 0) > ended for name in barriers):
+                    continue
+            while depth > ended:
+                depth -= 1
                 name = stack.pop()
-                depths[name].pop()
-                if len(stack) >= n_hidden:
+                innermost[name] = shadowed.pop()
+                if depth >= n_hidden:
                     end_tags += f"</{name}>"
-        depth = len(stack)
         if opens:
             stack.append(opens)
-            depths.setdefault(opens, []).append(depth)
+            shadowed.append(depth_of(opens, 0))
+            innermost[opens] = depth
         if only and depth <= n_hidden:
             if wants_siblings:
                 # From here on the parent is shown. The root's start tag is always there.
@@ -140,10 +150,10 @@ def well_formed(html: str, only: Parts | None = None, preferred: frozenset | Non
                 n_hidden = depth
             else:
                 xml, n_hidden = "", len(stack)
-        shows_text = len(stack) > n_hidden
-        if shows_text or end_tags or xml:
+        depth = len(stack)
+        if depth > n_hidden or end_tags or xml:
             tags.append(end_tags + xml)
-            texts.append(text if shows_text else "")
+            texts.append(text if depth > n_hidden else "")
     # No text holds a NUL any more, so all of it is escaped in one go.
     body = "".join(map(operator.add, tags, _text("\0".join(texts)).split("\0")))
     return body + "".join(f"</{name}>" for name in reversed(["html", *stack[max(n_hidden, 1) :]]))
@@ -176,23 +186,23 @@ def _read(markup: str, only: Parts | None, preferred: frozenset | None) -> _Mark
     return _Markup(xml, ends, opens, *(bool(part and re.match(part, xml)) for part in only or ()))
 
 
-# The pages of a site repeat the same tags.
-_read_common = lru_cache(maxsize=16_384)(_read)
+class _KnownMarkup(dict):
+    """A bounded cache of ``_read``, since the pages of a site repeat the same tags."""
+
+    def __init__(self, only: Parts | None, preferred: frozenset | None):
+        self._options = only, preferred
+
+    def __missing__(self, markup: str) -> tuple:
+        # A plain tuple unpacks faster than a named one.
+        read = tuple(_read(markup, *self._options))
+        if len(markup) <= _MAX_CACHED_LENGTH:
+            if len(self) >= _MAX_CACHED_TAGS:
+                self.clear()
+            self[markup] = read
+        return read
 
 
-def _depth_outside(
-    stack: list[str], depths: dict[str, list[int]], names: Set[str], barriers: Set[str]
-) -> int:
-    """How many elements stay open once the innermost of ``names`` ends. A barrier prevents it."""
-    if stack[-1] in names:
-        return len(stack) - 1
-    depth = 0
-    for name in names:
-        if depths.get(name):
-            depth = max(depth, depths[name][-1])
-    if not depth or any(depths.get(name) and depths[name][-1] > depth for name in barriers):
-        return len(stack)
-    return depth
+_known_markup = lru_cache(maxsize=8)(_KnownMarkup)
 
 
 def _attributes(source: str, preferred: frozenset | None) -> str:
