@@ -11,7 +11,8 @@ within short prefixes, so only prefixes are joined, and the pairs found are veri
 
 The links within a crowd of near copies are quadratic in number. Where only connectivity matters,
 the members of heavy lists are therefore first held against a central member, and sets that this
-connects are never paired with each other.
+connects are never paired with each other. Sets that have much in common, but too little for a link,
+are taken out of each list by their position in it, before any pair is formed.
 """
 
 from collections.abc import Sequence
@@ -71,7 +72,7 @@ def connecting_links(
 ) -> DataFrame:
     """Enough of ``all_links`` to give the same components, also for a crowd of near copies."""
     postings = cluster.stash(_prefix_postings(sets, threshold))
-    spokes = cluster.stash(_verified(_pairs_with_centres(postings), sets, threshold))
+    spokes = _spokes(postings, sets, threshold)
     centres = spokes.select(F.col("source").alias("set_id"), F.col("target").alias("crowd"))
     postings = skew_join(postings, centres, ["set_id"], "left")
     postings = postings.withColumn("crowd", F.coalesce("crowd", "set_id"))
@@ -91,6 +92,11 @@ def _rounded_up(value: Column, factor: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(factor.denominator))
 
 
+def _has_room(tail: Column, size: Column, other_size: Column, threshold: Threshold) -> Column:
+    """Whether an element can be among the first two that linked sets of these sizes share."""
+    return tail > threshold.needed_overlap(size, other_size) - _SUBSET_SIZE
+
+
 def _prefix_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Each set's prefix, an element per row as ``key``, but for elements that only it has."""
     size = F.size("elements").cast("bigint").alias("size")
@@ -105,22 +111,37 @@ def _prefix_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def _pairs_with_centres(postings: DataFrame) -> DataFrame:
-    """Pair each set in a heavy list with the member of such lists that has the least of its own."""
+def _spokes(postings: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Stored links from members of heavy lists to central sets, at most one per member.
+
+    Each tries the most central set of all its lists. That may be of a neighbouring crowd, so the
+    members left over try again among themselves, each in the list of its rarest element.
+    """
     heavy = postings.where(F.col("frequency") > HEAVY_LIST)
+    spokes = cluster.stash(_verified(_pairs_with_centres(heavy), sets, threshold))
+    left_over = heavy.join(_ends(spokes).distinct(), "set_id", "left_anti")
+    retried = _verified(_pairs_with_centres(left_over, "tail"), sets, threshold)
+    return spokes.union(cluster.stash(retried))
+
+
+def _pairs_with_centres(postings: DataFrame, *preference: str) -> DataFrame:
+    """Pair each set with the centre of one of its lists: the member with the least of its own.
+
+    The list is that of the set's greatest posting by ``preference``, then of the best centre.
+    """
     centrality = 2 * F.col("tail") - F.col("size")
-    centres = heavy.groupBy("key").agg(F.max(F.struct(centrality, "set_id")).alias("centre"))
+    centres = postings.groupBy("key").agg(F.max(F.struct(centrality, "set_id")).alias("centre"))
     return (
-        skew_join(heavy, centres, ["key"])
+        skew_join(postings, centres, ["key"])
         .groupBy(F.col("set_id").alias("source"))
-        .agg(F.max("centre")["set_id"].alias("target"))
+        .agg(F.max(F.struct(*preference, "centre"))["centre"]["set_id"].alias("target"))
         .where("source != target")
     )
 
 
 def _candidates(postings: DataFrame, threshold: Threshold, boundary: int | None) -> DataFrame:
     """The pairs from different crowds that share a subset, or two elements' lists."""
-    postings = cluster.stash(_contested(postings))
+    postings = cluster.stash(_of_viable_sets(_contested(postings, threshold), threshold))
     if boundary is None:
         boundary = cheapest_boundary(_costs(postings).collect())
     # Sets so tiny that one common element can link them must be small, to enumerate single ones.
@@ -132,9 +153,8 @@ def _candidates(postings: DataFrame, threshold: Threshold, boundary: int | None)
     keyed = subsets.withColumn("weight", F.lit(_SUBSET_SIZE)).unionByName(
         lists.select(*subsets.columns, F.lit(1).alias("weight"))
     )
-    meetings = _meetings(cluster.stash(_contested(keyed)))
-    needed = threshold.needed_overlap(size, F.col("other.size"))
-    has_room = F.least("tail", "other.tail") > needed - _SUBSET_SIZE
+    meetings = _meetings(cluster.stash(_contested(keyed, threshold)))
+    has_room = _has_room(F.least("tail", "other.tail"), size, F.col("other.size"), threshold)
     is_due = (F.col("weight") == _SUBSET_SIZE) | (F.greatest(size, "other.size") > boundary)
     ends = ("set_id", "other.set_id")
     return (
@@ -146,23 +166,43 @@ def _candidates(postings: DataFrame, threshold: Threshold, boundary: int | None)
     )
 
 
-def _contested(postings: DataFrame) -> DataFrame:
-    """The postings whose key occurs in several crowds, with the ``length`` of the key's list.
+def _contested(postings: DataFrame, threshold: Threshold) -> DataFrame:
+    """The postings that may link different crowds, with the ``length`` of their key's list.
 
-    ``in_majority`` marks those of the list's largest crowd, and ``rivals`` is the number of
-    postings that each will be compared with.
+    A posting ``is_early`` if it has room for a set as large as its own, and its list has
+    ``n_early`` of those. Any other can serve only with the early posting of a smaller set, and goes
+    if not even the smallest would do. ``in_majority`` marks those of the list's largest crowd, and
+    ``rivals`` is the most postings that each will be compared with.
     """
-    lists = (
-        postings.groupBy("key", "crowd")
-        .count()
-        .groupBy("key")
-        .agg(F.sum("count").alias("length"), F.max(F.struct("count", "crowd")).alias("majority"))
-        .where(F.col("length") > F.col("majority.count"))
+    tail, size, is_early = F.col("tail"), F.col("size"), F.col("is_early")
+    postings = postings.withColumn("is_early", _has_room(tail, size, size, threshold))
+    per_crowd = postings.groupBy("key", "crowd").agg(
+        F.count("*").alias("count"),
+        F.count_if(is_early).alias("n_early"),
+        F.min(F.when(is_early, size)).alias("least_size"),
+    )
+    lists = per_crowd.groupBy("key").agg(
+        F.sum("count").alias("length"),
+        F.sum("n_early").alias("n_early"),
+        F.min("least_size").alias("least_size"),
+        F.max(F.struct("count", "crowd")).alias("majority"),
     )
     in_majority = F.col("crowd") == F.col("majority.crowd")
-    rivals = F.col("length") - F.when(in_majority, F.col("majority.count")).otherwise(1)
-    joined = skew_join(postings, lists, ["key"])
-    return joined.withColumns({"in_majority": in_majority, "rivals": rivals}).drop("majority")
+    strangers = F.col("length") - F.when(in_majority, F.col("majority.count")).otherwise(1)
+    rivals = F.least(strangers, F.when(~is_early, F.col("n_early")))
+    return (
+        skew_join(postings, lists.where("length > majority.count AND n_early > 0"), ["key"])
+        .where(_has_room(tail, size, F.col("least_size"), threshold))
+        .withColumns({"in_majority": in_majority, "rivals": rivals})
+        .drop("majority", "least_size")
+    )
+
+
+def _of_viable_sets(postings: DataFrame, threshold: Threshold) -> DataFrame:
+    """The postings of those sets that still have as many as a link takes."""
+    needed = F.least(threshold.least_overlap(F.col("size")), F.lit(_SUBSET_SIZE))
+    n_postings = F.count("*").over(Window.partitionBy("set_id"))
+    return postings.withColumn("viable", n_postings >= needed).where("viable").drop("viable")
 
 
 def _costs(postings: DataFrame) -> DataFrame:
@@ -196,19 +236,29 @@ def _subsets(postings: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _meetings(postings: DataFrame) -> DataFrame:
-    """Each two postings of one key from different crowds, once; the second as struct ``other``."""
+    """Each two postings of one key from different crowds, once; the second as struct ``other``.
+
+    An early posting meets its whole list, and any other only the early part.
+    """
     other = F.struct("set_id", "size", "tail", "crowd", "in_majority").alias("other")
-    outsiders, members = postings.where("NOT in_majority"), postings.select("key", "length", other)
-    return fan_out_join(outsiders, members, ["key"], "length", "other.set_id").where(
+    met_by = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_early"))))
+    members = postings.select("key", "length", "n_early", other, met_by.alias("is_early"))
+    n_met = F.when(F.col("is_early"), F.col("length")).otherwise(F.col("n_early"))
+    outsiders = postings.where("NOT in_majority")
+    sides = (side.withColumn("n_met", n_met) for side in (outsiders, members))
+    return fan_out_join(*sides, ["key", "is_early"], "n_met", "other.set_id").where(
         F.col("other.in_majority") | (F.col("crowd") < F.col("other.crowd"))
     )
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("source", "target")).alias("set_id"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The pairs that are linked. Only the sets that occur in a pair are shuffled."""
     pairs = cluster.stash(pairs)
-    ends = pairs.select(F.explode(F.array("source", "target")).alias("set_id"))
-    sets = BloomFilter(ends).candidates(sets)
+    sets = BloomFilter(_ends(pairs)).candidates(sets)
     for end, name in (("source", "these"), ("target", "those")):
         pairs = skew_join(pairs, sets.select("set_id", "elements").toDF(end, name), [end])
     sizes = [F.size(name).cast("bigint") for name in ("these", "those")]

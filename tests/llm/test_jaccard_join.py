@@ -7,6 +7,7 @@ import pytest
 from placeharvest import cluster
 from placeharvest.llm import jaccard_join, size_aware_join
 from placeharvest.llm.size_aware_join import Threshold
+from placeharvest.operators.skew import fan_out_join
 from tests.llm.corpus import ODD_ROWS, by_id, invent_words, prose, spaced_words, table
 from tests.support.frames import assert_rows
 
@@ -99,6 +100,38 @@ def test_a_crowd_of_near_copies_is_connected_without_pairing_its_members(spark):
     assert links.count() == 2999
 
 
+# SQL for the elements of set ``id`` among 1,200, and how many links it takes to connect them.
+NEAR_MISSES = {
+    "three neighbouring crowds": (
+        "concat(sequence(-89L, -1L), sequence(id % 3 * 10, id % 3 * 10 + 9), array(100 + id))",
+        1197,
+    ),
+    "all one element short of a link": (
+        "concat(sequence(-91L, -1L), sequence(id * 9, id * 9 + 8))",
+        0,
+    ),
+    "a crowd and as many stragglers": (
+        "concat(sequence(id % 2 * 10 - 99, -1L), sequence(id * 11, id * 11 + id % 2 * 10))",
+        599,
+    ),
+}
+
+
+@pytest.mark.parametrize("elements, n_links", NEAR_MISSES.values(), ids=NEAR_MISSES)
+def test_sets_that_just_miss_each_other_are_not_paired(spark, monkeypatch, elements, n_links):
+    n_pairs = []
+
+    def counting_join(*arguments):
+        pairs = fan_out_join(*arguments)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(size_aware_join, "fan_out_join", counting_join)
+    sets = cluster.stash(spark.range(1200).selectExpr("id AS set_id", f"{elements} AS elements"))
+    assert size_aware_join.connecting_links(sets, Threshold.of(0.85)).count() == n_links
+    assert sum(n_pairs) < 1200
+
+
 def test_the_boundary_is_where_the_total_cost_is_least():
     costs = [(40, 90, 50), (10, 5, 30), (20, 25, 20), (30, 10, 40)]
     assert size_aware_join.cheapest_boundary(costs) == 30
