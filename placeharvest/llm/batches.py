@@ -39,21 +39,23 @@ def annotate(
     *more: Column,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute(texts, *more)`` gives for a chunk of rows."""
+    """Add the columns of ``schema``, which ``compute(texts, *more)`` gives for a chunk of rows.
+
+    Each chunk's results leave the task at once, as they may be several times the size of the texts.
+    """
     cluster.ship_package(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
-    def run(*columns: pa.Array) -> pa.Array:
-        results = []
-        for rows in chunks(columns[0], chunk_bytes):
-            computed = compute(*(column[rows] for column in columns))
-            arrays = [pa.array(values, field.type) for values, field in zip(computed, fields)]
-            results.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(results)
+    def run(partition: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in partition:
+            for rows in chunks(batch.field(0), chunk_bytes):
+                computed = compute(*batch[rows].flatten())
+                arrays = [pa.array(values, field.type) for values, field in zip(computed, fields)]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # The function is deterministic, but Spark would then run it again for a filter on its result.
-    result = F.arrow_udf(run, struct).asNondeterministic()(valid_text(), *more)
+    result = F.arrow_udf(run, struct).asNondeterministic()(F.struct(valid_text(), *more))
     name = unused_name(docs, "_result")
     added = {field: F.col(name)[field] for field in struct.names}
     return docs.withColumn(name, result).withColumns(added).drop(name)
