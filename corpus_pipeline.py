@@ -5,6 +5,9 @@ but the last only remove rows, so every column, also an extra one, comes through
 table stays empty. A null ``doc_id`` loses against any other id.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placeharvest import cluster
@@ -12,6 +15,7 @@ from placeharvest.llm import decontamination, exact_dedup, jaccard_join, languag
 from placeharvest.llm.piece_encoding import encode_pieces
 from placeharvest.llm.piece_model import load_piece_model
 from placeharvest.llm.queries import read_corpus_table
+from placeharvest.llm.stage_results import StageResults
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +55,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    The results go to ``out_dir``, by default a new shared folder. Given the ``out_dir`` of a
+    stopped run over the same input, only the stages that it did not finish are applied.
+    """
+    results = StageResults(spark, out_dir)
     docs = cluster.use_all_cores(read_corpus_table(spark, sf_dir))
-    for _, stage in STAGES:
-        docs = cluster.stash(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = results.obtain(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="a new folder, or that of a stopped run over the same data")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
+    run(spark, options.data_dir, options.out_dir)
+    results = StageResults(spark, options.out_dir)
+    for name, _ in STAGES:
+        print(f"{name}: {results.read(name).count():,} rows in {results.location(name)}")
+
+
+if __name__ == "__main__":
+    main()
