@@ -6,6 +6,7 @@ word. ASCII punctuation and white space only separate words, and A-Z count as lo
 """
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,10 @@ def drop_contaminated(docs: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def cut_contaminated_spans(docs: DataFrame, hits: DataFrame) -> DataFrame:
-    """All rows, with each hit word and the separators after it cut out of the text."""
+    """All rows, with each hit word and the separators after it cut out of the text.
+
+    The words that meet at a cut may form another window; ``cut_until_clean`` removes those too.
+    """
     gap = f"[{_SEPARATORS}]*"
 
     def cut(hit_words: Column) -> Column:
@@ -87,6 +91,19 @@ def cut_contaminated_spans(docs: DataFrame, hits: DataFrame) -> DataFrame:
     return documents.rewrite(docs, hits, "hit_words", cut)
 
 
+def cut_until_clean(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+    """All rows, with spans cut out until no text holds a window of the benchmark.
+
+    Each further pass reads only the texts that the one before has shortened. All others, null and
+    empty ones too, stay as they are, and a repeated row stays repeated.
+    """
+    clean = []
+    while not (hits := find_contamination(docs, benchmark, width)).isEmpty():
+        clean.append(drop_contaminated(docs, hits))
+        docs = cluster.stash(cut_contaminated_spans(documents.only(docs, hits), hits))
+    return reduce(lambda rows, more: rows.union(more), clean, docs)
+
+
 def _words() -> Column:
     return F.filter(F.split(whole_text(), f"[{_SEPARATORS}]+"), lambda word: word != "")
 

@@ -54,6 +54,13 @@ def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return others.union(named.join(keys, document_key() == keys["key"], "left_anti"))
 
 
+def only(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The documents that ``without`` leaves out."""
+    keys = _keys(findings)
+    named, _ = _split(docs, keys)
+    return named.join(keys, document_key() == keys["key"], "left_semi")
+
+
 def retain(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose verdict is ``kept``; one row, if a repeated row has both verdicts."""
     named, others = _split(docs, _keys(verdicts.where(~F.col("kept"))))

@@ -67,6 +67,15 @@ def test_documents_or_only_their_spans_are_removed(spark):
     assert_rows(cut.select("doc_id", "text"), remains + ODD_ROWS)
 
 
+def test_a_window_that_a_cut_brings_together_is_cut_as_well(spark):
+    nested = (1, "Keep this. The secret the secret answer answer! And this.")
+    docs = table(spark, [nested, nested, (1, "the secret answer, alone"), *ODD_ROWS])
+    cut = decontamination.cut_until_clean(docs, table(spark, [(1, "the secret answer")], ITEMS))
+    assert cut.columns == docs.columns
+    remains = [(1, "Keep this. And this.")] * 2 + [(1, "alone")]
+    assert_rows(cut.select("doc_id", "text"), remains + ODD_ROWS)
+
+
 @pytest.mark.parametrize("docs, items", [([], [(1, "an item")]), ([(1, "a text")], [])])
 def test_either_table_may_be_empty(spark, docs, items):
     hits = decontamination.find_contamination(table(spark, docs), table(spark, items, ITEMS))
