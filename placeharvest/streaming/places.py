@@ -16,6 +16,10 @@ _VISIT = "response_id bigint, url string, fetched_at timestamp, day date"
 _RECORD = ", ".join([_VISIT, *(f"{name} string" for name in PLACE_FIELDS)])
 _VISIT_COLUMNS = ("response_id", "url", "fetched_at", "day")
 
+# A batch names its days by their place in a cycle of this length, so that the list is bounded.
+# Stored days in other places are not read when looking for repeated responses.
+_DAY_SLOTS = 4096
+
 
 class PlaceRecords:
     """Two plain Parquet tables divided by day: ``records``, and ``quarantine`` for blank pages.
@@ -44,12 +48,13 @@ class PlaceRecords:
         return cluster.read_parquet(self._spark, _VISIT, self._quarantine)
 
     def _file(self, records: DataFrame, _version: int) -> None:
-        days = [row.day for row in records.select("day").distinct().collect()]
+        day_slot = F.pmod(F.unix_date("day"), F.lit(_DAY_SLOTS))
+        touched = [slot for (slot,) in records.select(day_slot).distinct().collect()]
         is_blank = filled_field_count() == 0
         for rows, stored, location in (
             (records.where(~is_blank), self.read(), self._records),
             (records.where(is_blank).select(*_VISIT_COLUMNS), self.quarantined(), self._quarantine),
         ):
-            known = stored.where(F.col("day").isin(days)).select("response_id")
+            known = stored.where(day_slot.isin(touched)).select("response_id")
             new_rows = rows.distinct().join(known, "response_id", "left_anti")
             new_rows.hint("rebalance", "day").write.parquet(location, "append", partitionBy="day")

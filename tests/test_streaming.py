@@ -110,6 +110,19 @@ def test_records_are_filed_once_under_their_own_day(spark, tmp_path, deliver, wi
     assert (tmp_path / "state/records/day=2025-03-01").is_dir()
 
 
+def test_place_records_read_only_the_days_of_a_batch(spark, tmp_path, deliver):
+    job = PlaceRecords(spark, tmp_path / "state")
+    first, far_later = visit(1, 0, "a"), visit(3, 4096, "c")
+    job.start(deliver("http_responses", first, visit(2, 1, "b"))).awaitTermination()
+    # Made-up damage to the second day, which would fail a batch that read it.
+    damaged = max((tmp_path / "state/records").glob("day=*/*.parquet"))
+    intact = damaged.read_bytes()
+    damaged.write_bytes(b"not parquet")
+    job.start(deliver("http_responses", first, far_later)).awaitTermination()
+    damaged.write_bytes(intact)
+    assert_rows(job.read().select("response_id", "name"), [(1, "a"), (2, "b"), (3, "c")])
+
+
 def test_a_late_visit_corrects_and_withdraws_changes(spark, tmp_path, deliver, with_replay):
     job = PlaceChanges(spark, tmp_path / "state")
 
