@@ -1,4 +1,7 @@
-"""Ready-made queries over a folder that holds ``documents.parquet`` and ``benchmark.parquet``."""
+"""Ready-made queries over a folder of Parquet tables, each named ``NAME.parquet``.
+
+They read ``documents``, ``benchmark``, ``conversations`` and ``embeddings``.
+"""
 
 import os
 
@@ -7,21 +10,28 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.llm import (
+    chat_format,
+    collocations,
     decontamination,
     exact_dedup,
     jaccard_join,
     language_id,
     license_scan,
     lm_scoring,
+    packing,
     personal_data,
     piece_encoding,
+    whitening,
 )
 from placeharvest.llm.documents import whole_text
 from placeharvest.llm.piece_model import load_piece_model
 from placeharvest.llm.token_counts import count_tokens
+from placeharvest.llm.word_encoder import WordEncoder
 from placeharvest.sources import filesystem
 
 CONTEXT_TOKENS = 4096
+END_OF_DOCUMENT = 1
+LEADING_COMPONENTS = 4
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -29,6 +39,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(filesystem.literal_glob(location))
 
 
+def formatted_chats(
+    spark: SparkSession, data_dir: str, more_turns: DataFrame | None = None
+) -> DataFrame:
+    """Digests of each conversation as read back from its rendering, ``more_turns`` included."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    if more_turns is not None:
+        turns = turns.select(*more_turns.columns).union(more_turns)
+    return chat_format.audit_chats(turns)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model to which a quarter of the documents is new."""
     docs = _read_for_python(spark, data_dir).withColumn("held_out", _is_held_out(folds=4))
@@ -134,6 +154,54 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_exact_copies(read_corpus_table(spark, data_dir)).drop("text_hash")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened coordinates of each finite embedding, in steps of 1/256.
+
+    The whitening is fitted to the ``n`` distinct vectors, so copies don't bend it. ``deviation`` is
+    a vector's squared distance from their mean, times n squared; it is null past 64 bits.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 256))
+    rows = embeddings.where(whitening.is_finite("embedding")).select("vec_id", steps.alias("x"))
+    distinct = cluster.stash(rows.select("x").distinct())
+    model = whitening.fit_whitening(distinct, "x")
+    whitened = whitening.whiten(rows, model, "x", LEADING_COMPONENTS)
+    error = whitening.identity_error(whitened.dropDuplicates(["x"]), model)
+
+    sums = distinct.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = F.lit([total for _, total in sorted(sums)]).cast("array<bigint>")
+    n, zero = F.lit(model.n).cast("bigint"), F.lit(0).cast("bigint")
+    centred = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(centred, zero, lambda total, c: F.try_add(total, F.try_multiply(c, c)))
+    explained = F.lit(model.explained[:LEADING_COMPONENTS].tolist()).cast("array<double>")
+    measured = whitened.select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies among the training sequences, and its checksum."""
+    docs, encoder = _read_for_python(spark, data_dir), WordEncoder(tokenizer_path)
+    pieces = packing.cut_into_pieces(docs, encoder, END_OF_DOCUMENT, CONTEXT_TOKENS)
+    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.pack_pieces(summed, CONTEXT_TOKENS)
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    phrases = collocations.mine_collocations(_read_for_python(spark, data_dir))
+    return collocations.best_collocations(phrases)
+
+
 def _read_for_python(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster.use_all_cores(read_corpus_table(spark, data_dir))
 

@@ -14,10 +14,8 @@ FROM normalised
 WINDOW copies AS (PARTITION BY content)
 """
 
-_WORDS = r"""regexp_extract_all(
-  translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-  '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
-)"""
+_LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WORDS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
@@ -46,3 +44,45 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
        sha256(coalesce(listed, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)
 """
+
+STRONGEST_COLLOCATIONS = rf"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang,
+         regexp_extract_all(
+           unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+'
+         ) AS piece
+  FROM documents
+),
+counts AS (
+  SELECT lang, piece[start : start + width - 1] AS words, array_to_string(words, ' ') AS phrase,
+         count(*) AS a
+  FROM (
+    SELECT *, unnest(range(1, len(piece) - width + 2)) AS start FROM pieces, range(1, 5) t(width)
+  )
+  GROUP BY lang, words
+),
+totals AS (SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+frequent AS (FROM counts WHERE a >= 30),
+cuts AS (
+  SELECT *, unnest(range(1, len(words))) AS k
+  FROM frequent own
+  WHERE NOT EXISTS (
+    FROM frequent longer
+    WHERE longer.lang = own.lang AND len(longer.words) > len(own.words)
+      AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+      AND 100 * longer.a >= 80 * own.a
+  )
+),
+scored AS (
+  SELECT cuts.lang, cuts.phrase, cuts.a, head.a AS l, tail.a AS r,
+         (2000000 * cuts.a::HUGEINT // (head.a + tail.a))::BIGINT AS score
+  FROM cuts
+  JOIN frequent head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+  JOIN frequent tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+  QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""

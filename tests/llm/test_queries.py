@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,14 @@ import corpus_pipeline
 from placeharvest import cluster
 from placeharvest.llm import queries, sql
 from placeharvest.llm.piece_model import DEFAULT_MODEL
-from tests.llm import test_decontamination, test_exact_dedup, test_jaccard_join
+from tests.llm import (
+    test_chat_format,
+    test_decontamination,
+    test_exact_dedup,
+    test_jaccard_join,
+    test_packing,
+    test_whitening,
+)
 from tests.llm.corpus import ODD_ROWS, spaced_words, table
 from tests.llm.test_personal_data import RULES, seed_spans
 from tests.support.frames import assert_rows, plan_of, rows
@@ -136,6 +144,47 @@ def test_license_labels(spark, data_dir, docs):
         assert ("mit" in found[n][5].split(",")) == is_named
 
 
+def test_whitened_embeddings(spark, data_root, tmp_path):
+    sample = pq.read_table(data_root / "sf0.001/embeddings.parquet")
+    broken = [None, [math.nan] * 64, [None] * 64, [math.inf] * 64]
+    broken = pa.Table.from_pylist([{"vec_id": -1, "embedding": v} for v in broken], sample.schema)
+    finite = pa.concat_tables([sample, sample[:9]]).sort_by("vec_id")
+    pq.write_table(pa.concat_tables([finite, broken]), tmp_path / "embeddings.parquet")
+
+    steps = np.floor(np.array(finite["embedding"].to_pylist()) * 256).astype(int)
+    distinct = np.unique(steps, axis=0)
+    variances, whitened = test_whitening.brute_force(distinct, steps)
+    deviations = ((len(distinct) * steps - distinct.sum(axis=0)) ** 2).sum(axis=1)
+    expected = sorted(
+        (vec_id, k + 1, len(distinct), deviation, vector[k], variances[k] / variances.sum(), 0)
+        for vec_id, deviation, vector in zip(finite["vec_id"].to_pylist(), deviations, whitened)
+        for k in range(4)
+    )
+    found = sorted(rows(queries.whitened_embeddings(spark, tmp_path)))
+    assert [row[:4] for row in found] == [row[:4] for row in expected]
+    assert np.array(found)[:, 4:] == pytest.approx(np.array(expected)[:, 4:], abs=1e-8)
+
+    pq.write_table(broken, tmp_path / "embeddings.parquet")
+    assert_rows(queries.whitened_embeddings(spark, tmp_path), [])
+
+
+def test_packed_documents(spark, data_dir, docs):
+    found = rows(queries.packed_documents(spark, data_dir))
+    expected = [(*row[:4], zlib.crc32(row[4])) for row in test_packing.expected_pieces(docs, 4096)]
+    assert sorted(row[:5] for row in found) == sorted(expected)
+    n_sequences = test_packing.count_sequences([(*row[5:], row[3]) for row in found], 4096)
+    assert n_sequences == math.ceil(sum(row[3] for row in found) / 4096)
+
+
+def test_strongest_collocations_equal_their_statement(spark, data_root):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data_root}/sf0.01/documents.parquet").create_view("documents")
+        expected = pa.table(database.sql(sql.STRONGEST_COLLOCATIONS))
+    found = queries.strongest_collocations(spark, data_root / "sf0.01")
+    assert found.columns == expected.column_names and len(expected) > 100
+    assert_rows(found, rows(expected))
+
+
 def test_the_pipeline_encodes_exactly_what_should_stay(spark, data_dir, docs, library):
     def among(kept):
         return [doc for doc in docs if doc[0] in kept]
