@@ -49,6 +49,8 @@ _IMPLIED_ENDS = (
 # By default the JVM's XML parser refuses a whole document for one longer name or more attributes.
 _JVM_NAME_LENGTH = 1000
 _JVM_ATTRIBUTES = 10_000
+# The attribute into which further ones are folded. To XPath, a namespace declaration is none.
+FOLDED = "xmlns:folded"
 
 _MAX_CACHED_LENGTH = 400
 _MAX_CACHED_TAGS = 16_384
@@ -95,7 +97,7 @@ def repair_html(html: Column | str, only: Parts | None = None, asked: Iterable[s
     """Well-formed XML with a single ``html`` root, whatever the input; null reads as empty.
 
     A session without ``session.SETTINGS`` can't read an element of over 10,000 attributes. There,
-    such an element keeps that many, among them all whose names are ``asked`` for.
+    the surplus is ``FOLDED`` away, but never one whose name is ``asked`` for.
     """
     spark = SparkSession.active()
     preferred = None if session.lifts_xml_limits(spark) else frozenset(asked)
@@ -209,10 +211,11 @@ def _attributes(source: str, preferred: frozenset | None) -> str:
     values: dict[str, str] = {}
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
         values.setdefault(_xml_name(name), double_quoted or single_quoted or bare)
-    names = list(values)
-    if preferred is not None and len(names) > _JVM_ATTRIBUTES:
-        names = sorted(names, key=lambda name: name not in preferred)[:_JVM_ATTRIBUTES]
-    return "".join([f' {name}="{_attribute_value(values[name])}"' for name in names])
+    spelled = {name: f' {name}="{_attribute_value(value)}"' for name, value in values.items()}
+    if preferred is not None and len(spelled) > _JVM_ATTRIBUTES:
+        surplus = sorted(spelled.keys() - preferred)[_JVM_ATTRIBUTES - len(spelled) - 1 :]
+        spelled[FOLDED] = f' {FOLDED}="{"".join(map(spelled.pop, surplus)).encode().hex()}"'
+    return "".join(spelled.values())
 
 
 def _attribute_value(value: str) -> str:

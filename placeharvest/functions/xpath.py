@@ -3,16 +3,21 @@
 Each of Spark's ``xpath`` calls parses its document anew, which costs more than a path does.
 So several paths are joined in a single ``concat()``, and its result is split again. And what
 no path can reach need not be in the document at all.
+
+In a JVM whose XML limits are not lifted, a union that is too large is run in parts and merged by
+``node_order``. So is a path to all attributes, as an element may have more than the JVM reads.
 """
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from placeharvest import session
-from placeharvest.functions.markup import Parts, fitting_name
+from placeharvest.functions import node_order
+from placeharvest.functions.markup import FOLDED, Parts, fitting_name
 
 # XML forbids this character, so no value can hold it.
 _SEPARATOR = "\x01"
@@ -32,29 +37,51 @@ _SEARCH = re.compile(rf"//([a-z][a-z0-9]*)(?:\[(?:{_TEST})\])?(?=/)")
 _STEP = rf"(?:text\(\)|@?(?:\*|[\w-]+))(?:\[(?:[0-9]+|last\(\)|{_TEST})\])*"
 _LOCAL_PATH = re.compile(rf"{_SEARCH.pattern}(/following-sibling::{_STEP})?(?://?{_STEP})+")
 _ATTRIBUTE_TEST = re.compile(r"""//\w+\[(?:contains\()?@([\w-]+)[=, ]+(['"])([\w .:/-]+)\2""")
+_ANY_ATTRIBUTE = re.compile(r"(?:@|attribute\s*::)\s*(?:\*|node\s*\(\s*\))")
 
 
 def first_matches(xml: Column, paths: Sequence[str]) -> Column:
     """An array with the text of each path's first node, empty where it selects none."""
-    return _strings(xml, [_direct(path) for path in paths])
+    return _glance(xml, [(path, False) for path in paths])
 
 
 def match_counts(xml: Column, paths: Sequence[str]) -> Column:
     """An array with the number of nodes that each path selects."""
-    return _strings(xml, [f"count({_direct(path)})" for path in paths]).cast("array<int>")
+    return _glance(xml, [(path, True) for path in paths]).cast("array<int>")
 
 
 def counts_and_firsts(xml: Column, paths: Sequence[str]) -> Column:
     """An array of strings: ``match_counts`` followed by ``first_matches``."""
-    direct = [_direct(path) for path in paths]
-    return _strings(xml, [*(f"count({path})" for path in direct), *direct])
+    return _glance(xml, [(path, counted) for counted in (True, False) for path in paths])
 
 
 def all_matches(xml: Column, path: str) -> Column:
     """The text nodes or attribute values that one path selects, in document order."""
+    if parts := split_up(path):
+        return node_order.merged_matches(node_order.marked(xml), parts)
     return F.xpath(xml, F.lit(_direct(path)))
 
 
+def split_up(path: str) -> list[str]:
+    """The paths to marks that are run in place of ``path``, or none if it is run as it is."""
+    is_plain = _fits(f"count({_direct(path)})") and not _asks_for_any_attribute(path)
+    if is_plain or session.lifts_xml_limits(SparkSession.active()):
+        return []
+    branches = [node_order.to_marks(_direct(branch)) for branch in node_order.branches(path)]
+    return [] if None in branches else ["|".join(some) for some in _within_limits(branches, "|")]
+
+
+def picks_among_attributes(path: str) -> bool:
+    """Whether a predicate or a later step of the path depends on all attributes of an element."""
+    bare = node_order.branches(without_literals(path))
+    return any(found.end() < len(one) for one in bare for found in _ANY_ATTRIBUTE.finditer(one))
+
+
+def has_folded(xml: Column) -> Column:
+    """Whether the repair has folded away any attributes of a page."""
+    return xml.rlike(f' {FOLDED}="[0-9a-f]++">')
+
+
 def reachable_parts(paths: Iterable[str]) -> Parts | None:
     """The parts of a page outside of which the paths see nothing, or None if any may look around.
 
@@ -87,21 +114,38 @@ def _direct(path: str) -> str:
     return "/descendant::" + path[2:] if _SEARCH.match(without_literals(path)) else path
 
 
+def _asks_for_any_attribute(path: str) -> bool:
+    return bool(_ANY_ATTRIBUTE.search(without_literals(path)))
+
+
+def _glance(xml: Column, asked: Sequence[tuple[str, bool]]) -> Column:
+    """For each (path, counted), the number of its nodes or else its first one, as a string."""
+    results = []
+    for is_split, some in groupby(asked, lambda one: bool(split_up(one[0]))):
+        if is_split:
+            found = ((all_matches(xml, path), counted) for path, counted in some)
+            values = (F.size(m).cast("string") if counted else F.get(m, 0) for m, counted in found)
+            results.append(F.array(*(F.coalesce(value, F.lit("")) for value in values)))
+        else:
+            forms = (("count({})" if counted else "{}", path) for path, counted in some)
+            results.append(_strings(xml, [form.format(_direct(path)) for form, path in forms]))
+    return F.concat(*results) if results else F.array().cast("array<string>")
+
+
 def _strings(xml: Column, expressions: Sequence[str]) -> Column:
     glue = f",'{_SEPARATOR}',"
     joined = [
         batch[0] if len(batch) == 1 else f"concat({glue.join(batch)})"
         for batch in _within_limits(expressions)
     ]
-    results = [F.split(F.xpath_string(xml, F.lit(text)), _SEPARATOR) for text in joined]
-    return F.concat(*results) if results else F.array().cast("array<string>")
+    return F.concat(*(F.split(F.xpath_string(xml, F.lit(text)), _SEPARATOR) for text in joined))
 
 
-def _within_limits(expressions: Sequence[str]) -> Iterator[list[str]]:
+def _within_limits(expressions: Sequence[str], glue: str = ",") -> Iterator[list[str]]:
     is_limited = not session.lifts_xml_limits(SparkSession.active())
     batch: list[str] = []
     for expression in expressions:
-        if batch and is_limited and not _fits([*batch, expression]):
+        if batch and is_limited and not _fits(glue.join([*batch, expression])):
             yield batch
             batch = []
         batch.append(expression)
@@ -109,7 +153,7 @@ def _within_limits(expressions: Sequence[str]) -> Iterator[list[str]]:
         yield batch
 
 
-def _fits(expressions: Sequence[str]) -> bool:
-    bare = without_literals(",".join(expressions))
+def _fits(expression: str) -> bool:
+    bare = without_literals(expression)
     n_operators, n_groups = len(_OPERATOR.findall(bare)), len(_GROUP.findall(bare))
     return n_operators <= _MAX_OPERATORS and n_groups <= _MAX_GROUPS

@@ -101,15 +101,27 @@ def count_matches(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
 
 
 def extract_matches(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
-    """Every match on each distinct page: ``selector_id``, ``field``, ``position``, ``value``."""
+    """Every match on each distinct page: ``selector_id``, ``field``, ``position``, ``value``.
+
+    In a session without ``session.SETTINGS``, a predicate sees 10,000 attributes of an element at
+    most. Where that may have cost a match, a last row with a null ``value`` says so.
+    """
     xml, paths = F.col("xml"), [selector.xpath for selector in selectors]
     # Most selectors match once or not at all. Only the others need a parse of their own.
-    glance = xpath.counts_and_firsts(xml, paths)
-    matches = []
-    for index, path in enumerate(paths):
-        count = F.get("_glance", index).cast("int")
-        at_most_one = F.slice("_glance", len(paths) + index + 1, count)
-        matches.append(F.when(count > 1, xpath.all_matches(xml, path)).otherwise(at_most_one))
+    whole = [path for path in paths if not xpath.split_up(path)]
+    glance = xpath.counts_and_firsts(xml, whole)
+
+    def matches_of(path: str) -> Column:
+        found = xpath.all_matches(xml, path)
+        if path in whole:
+            count = F.get("_glance", whole.index(path)).cast("int")
+            at_most_one = F.slice("_glance", len(whole) + whole.index(path) + 1, count)
+            found = F.when(count > 1, found).otherwise(at_most_one)
+        if xpath.picks_among_attributes(path):
+            found = F.when(xpath.has_folded(xml), F.array_append(found, None)).otherwise(found)
+        return found
+
+    matches = list(map(matches_of, paths))
     found = (
         repair_pages(pages, paths)
         .withColumn("_glance", evaluated_once(glance))

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeharvest import session
-from placeharvest.functions import xpath
+from placeharvest.functions import node_order, xpath
 from placeharvest.functions.text import WHITE_SPACE
 
 # For each field an XPath, or several to try in order.
 FieldMap = Mapping[str, str | Sequence[str]]
 
 USABLE, MISSING, INVALID, NOT_TEXT = "usable", "missing", "invalid", "not_text"
-# Says nothing about the path itself, and never occurs in a session with ``session.SETTINGS``.
+# For a path that is too large and can't be split. Never in a session with ``session.SETTINGS``.
 OVER_JVM_LIMIT = "over_jvm_limit"
 
 # The names that XPath 1.0 allows before a parenthesis: core functions, node tests, operators.
@@ -104,9 +104,15 @@ def judge_path(spark: SparkSession, path: str | None) -> str:
         return INVALID
     outline, predicates = _take_predicates(bare)
     # A predicate runs only on pages that reach it, so each is tried on its own, all of it.
-    trials = [path, *(_SHORT_CIRCUIT.sub(" = ", predicate) for predicate in predicates)]
+    trials = [_SHORT_CIRCUIT.sub(" = ", predicate) for predicate in predicates]
     leads_to_text = all(_PATH_TO_TEXT.fullmatch(branch) for branch in outline.split("|"))
-    if fault := _fault(spark, trials, counted=[path] if leads_to_text else []):
+    if leads_to_text and (parts := xpath.split_up(path)):
+        fault = _fault(spark, [*parts, *trials])
+    else:
+        fault = _fault(spark, [path, *trials], counted=[path] if leads_to_text else [])
+    if fault == OVER_JVM_LIMIT and not leads_to_text:
+        fault = _fault(spark, [*(f"{branch}|/" for branch in node_order.branches(path)), *trials])
+    if fault:
         return fault
     if not leads_to_text:
         return NOT_TEXT
@@ -122,7 +128,7 @@ def _take_predicates(path: str) -> tuple[str, list[str]]:
     return path, [f"/html[{predicate}]" for predicate in predicates]
 
 
-def _fault(spark: SparkSession, trials: list[str], counted: list[str]) -> str | None:
+def _fault(spark: SparkSession, trials: list[str], counted: Sequence[str] = ()) -> str | None:
     """Try expressions with the engine that will run them. This starts no job."""
     page = F.col("page")
     results = [F.xpath_boolean(page, F.lit(trial)) for trial in trials]

@@ -194,13 +194,13 @@ def test_large_paths_are_usable_and_match(spark):
     assert_rows(found, [(0, "a", "a", "a")])
 
 
-def test_a_session_with_the_default_limits_says_so_and_drops_no_selector():
+def test_a_session_with_the_default_limits_says_so_if_a_path_cannot_be_split():
     script = """if True:
         from pyspark.sql import SparkSession
         from placeharvest.operators import selectors
         builder = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
         table = builder.getOrCreate().sql(
-            "SELECT 7 selector_id, 'f' field, 1 priority, repeat('//a/@b | ', 50) || '//@c' xpath"
+            "SELECT 7 selector_id, 'f' field, 1 priority, repeat('//a[@b]', 50) || '//@c' xpath"
         )
         print(selectors.judge_selectors(table)[0].verdict)
         selectors.usable_selectors(table)
