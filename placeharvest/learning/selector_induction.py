@@ -1,16 +1,18 @@
 """Learn new selectors after a redesign, from places whose fields are already known.
 
 Each page on which the present selectors find no name votes for the paths that lead to its place's
-known values. Of its own paths it then nominates the one with the most votes, so every layout gets
-a candidate, however few pages have it. The candidates are run as real XPath, also on pages that
-had no vote.
+known values. A path starts at an element's class, or at one word of it. Each page nominates the
+nearest start that another URL shares, so every layout gets a candidate, however few pages have it,
+and a class that names a single page gets none. The candidates are then tried on all pages, also on
+those that had no vote, by a join with each page's own paths.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
@@ -19,11 +21,15 @@ from placeharvest.functions.text import WHITE_SPACE, strip
 from placeharvest.learning.classifiers import HOLD_OUT_EVERY
 from placeharvest.operators.extraction import PLACE_PATHS, repair_pages
 from placeharvest.operators.membership import BloomFilter, distinct_rows
-from placeharvest.operators.selectors import USABLE, judge_path
+from placeharvest.operators.ordering import with_position
 from placeharvest.operators.skew import least_per_key, skew_join, with_key_totals
 from placeharvest.schemas import PLACE_FIELDS
 
-_CANDIDATE = "selector_id bigint, field string, xpath string"
+_VOTES = "response_id bigint, url string, field string, node int, distance int, xpath string"
+_VALUES = "response_id bigint, xpath string, value string"
+_SELECTOR = ["field", "xpath"]
+# Besides the root, this many of a node's nearest elements with a class offer a start.
+_NEAR_STARTS = 3
 
 
 def learn_selectors(pages: DataFrame, records: DataFrame) -> DataFrame:
@@ -36,38 +42,34 @@ def learn_selectors(pages: DataFrame, records: DataFrame) -> DataFrame:
     """
     examples = cluster.stash(_missed_pages(pages, records))
     candidates = _nominated(examples.where(~F.col("held_out")))
-    fields = F.lit([candidate[1] for candidate in candidates]).cast("array<string>")
-    found = xpath.first_matches(F.col("xml"), [candidate[2] for candidate in candidates])
-    expected = F.try_element_at("known", F.get(fields, "index"))
-    trials = cluster.stash(
-        examples.select("*", F.posexplode(found).alias("index", "value"))
-        .where(expected != "")
-        .select(
-            "response_id",
-            "held_out",
-            F.get(fields, "index").alias("field"),
-            (F.col("index") + 1).cast("bigint").alias("selector_id"),
-            (F.nullif(strip("value"), F.lit("")) == expected).cast("int").alias("is_right"),
-        )
-    )
-    is_right, held_out = F.col("is_right"), F.col("held_out")
-    gives_value = is_right.isNotNull().cast("int")
-    scores = trials.groupBy("selector_id").agg(
+    known = examples.select("response_id", "held_out", F.explode("known").alias("field", "known"))
+    known = known.where("known != ''")
+    found = cluster.map_rows(examples, _first_values, _VALUES)
+    likely = BloomFilter(candidates.select("xpath")).candidates(found)
+    tried = skew_join(likely, candidates, ["xpath"])
+    trials = cluster.stash(tried.join(known, ["response_id", "field"]))
+    is_right, held_out = (F.col("value") == F.col("known")).cast("int"), F.col("held_out")
+    scores = trials.groupBy(_SELECTOR).agg(
         F.sum(F.when(~held_out, is_right)).alias("n_agreeing"),
         F.avg(F.when(~held_out, is_right)).alias("agreement"),
-        F.count(F.when(held_out, is_right)).alias("n_held_out"),
+        F.count_if(held_out).alias("n_held_out"),
         F.avg(F.when(held_out, is_right)).alias("held_out_agreement"),
-        F.avg(gives_value).alias("coverage"),
+        F.count("*").alias("n_values"),
     )
-    covered = trials.groupBy("field", "response_id").agg(F.max(gives_value).alias("is_covered"))
-    per_field = covered.groupBy("field").agg(F.avg("is_covered").alias("field_coverage"))
-    best_first = Window.partitionBy("field").orderBy(F.desc("n_agreeing"), "selector_id")
+    useful = scores.where("n_agreeing > 0").withColumn("falling", -F.col("n_agreeing"))
+    covered = trials.groupBy("field").agg(F.count_distinct("response_id").alias("n_covered"))
+    field_no = F.array_position(F.lit(list(PLACE_FIELDS)), F.col("field"))
     return (
-        cluster.local_table(pages.sparkSession, candidates, _CANDIDATE)
-        .join(scores.where(F.col("n_agreeing") > 0), "selector_id")
-        .join(per_field, "field")
-        .withColumn("priority", F.row_number().over(best_first))
-        .select("selector_id", "field", "priority", "xpath", *scores.columns[1:], "field_coverage")
+        with_position(useful, ["field"], ["falling", "xpath"])
+        .join(covered.join(known.groupBy("field").count(), "field"), "field")
+        .select(
+            ((F.col("position") - 1) * len(PLACE_FIELDS) + field_no).alias("selector_id"),
+            "field",
+            F.col("position").cast("int").alias("priority"),
+            *scores.columns[1:-1],
+            (F.col("n_values") / F.col("count")).alias("coverage"),
+            (F.col("n_covered") / F.col("count")).alias("field_coverage"),
+        )
     )
 
 
@@ -85,51 +87,62 @@ def _missed_pages(pages: DataFrame, records: DataFrame) -> DataFrame:
         .where(strip("name") == "")
     )
     examples = skew_join(distinct_rows(missed, "response_id"), known, ["url"])
-    return examples.select("response_id", "xml", "known", held_out.alias("held_out"))
+    return examples.select("response_id", "url", "xml", "known", held_out.alias("held_out"))
 
 
-def _nominated(examples: DataFrame) -> list[tuple]:
-    ballots = examples.select("response_id", "xml", "known")
-    schema = "response_id bigint, field string, xpath string"
-    votes = cluster.stash(cluster.map_rows(ballots, _vote, schema))
-    counted = with_key_totals(votes, ["field", "xpath"], n_votes=F.count("*"))
-    best_first = [-F.col("n_votes"), F.length("xpath"), "xpath"]
-    nominations = least_per_key(counted, ["response_id", "field"], best_first)
-    leaders = nominations.select("field", "xpath", "n_votes").distinct().collect()
-    leaders.sort(key=lambda row: (PLACE_FIELDS.index(row.field), -row.n_votes, row.xpath))
-    usable = [row for row in leaders if judge_path(examples.sparkSession, row.xpath) == USABLE]
-    return [(number, row.field, row.xpath) for number, row in enumerate(usable, 1)]
+def _nominated(examples: DataFrame) -> DataFrame:
+    votes = cluster.stash(cluster.map_rows(examples, _vote, _VOTES))
+    shared = with_key_totals(votes, _SELECTOR, n_urls=F.count_distinct("url")).where("n_urls > 1")
+    best_first = [-F.col("n_urls"), F.length("xpath"), "xpath"]
+    nearest = least_per_key(shared, ["response_id", "field", "node"], ["distance", *best_first])
+    nominations = least_per_key(nearest, ["response_id", "field"], best_first)
+    return cluster.stash(nominations.select(_SELECTOR).distinct())
 
 
 def _vote(examples: Iterator[dict]) -> Iterator[tuple]:
     for example in examples:
-        paths: dict[str, set[str]] = {}
-        for path, text in _texts(ElementTree.fromstring(example["xml"], _parser())):
-            paths.setdefault(text.strip(WHITE_SPACE), set()).add(path)
-        for field, value in example["known"]:
-            if value:
-                yield from ((example["response_id"], field, path) for path in paths.get(value, ()))
+        for node, (text, paths) in enumerate(_texts(example["xml"])):
+            for field in (field for field, value in example["known"] if text and value == text):
+                ballot = example["response_id"], example["url"], field, node
+                yield from ((*ballot, n, path) for n, some in enumerate(paths) for path in some)
 
 
-def _parser() -> ElementTree.XMLParser:
-    return ElementTree.XMLParser(target=ElementTree.TreeBuilder(insert_comments=True))
+def _first_values(examples: Iterator[dict]) -> Iterator[tuple]:
+    for example in examples:
+        texts = reversed(list(_texts(example["xml"])))
+        firsts = {path: text for text, paths in texts for some in paths for path in some}
+        yield from ((example["response_id"], path, text) for path, text in firsts.items() if text)
 
 
-def _texts(root: ElementTree.Element) -> Iterator[tuple[str, str]]:
-    """Every text node and attribute, with a path from the nearest element that has a class."""
-    waiting = [(root, "/html")]
+def _texts(xml: str) -> Iterator[tuple[str, list[list[str]]]]:
+    """Every text and attribute in order, stripped, with its paths by their start, nearest first."""
+    parser = ElementTree.XMLParser(target=ElementTree.TreeBuilder(insert_comments=True))
+    waiting = [(ElementTree.fromstring(xml, parser), [["/html"]])]
     while waiting:
-        element, path = waiting.pop()
-        style = element.get("class")
-        if style and "'" not in style:
-            path = f"//{element.tag}[@class='{style}']"
-        for name, value in element.items():
-            yield f"{path}/@{name}", value
-        texts = filter(None, [element.text, *(child.tail for child in element)])
-        for number, text in enumerate(texts, 1):
-            yield f"{path}/text()[{number}]", text
-        siblings: Counter = Counter()
-        for child in element:
-            if child.tag is not ElementTree.Comment:
-                siblings[child.tag] += 1
-                waiting.append((child, f"{path}/{child.tag}[{siblings[child.tag]}]"))
+        node, paths = waiting.pop()
+        if isinstance(node, str):
+            yield node.strip(WHITE_SPACE), paths
+            continue
+        if starts := _starts(node):
+            paths = [starts, *paths[:-1][: _NEAR_STARTS - 1], paths[-1]]
+        for step, child in reversed(list(_children(node))):
+            waiting.append((child, [[f"{path}/{step}" for path in some] for some in paths]))
+
+
+def _starts(element: ElementTree.Element) -> list[str]:
+    style = element.get("class")
+    if not style or "'" in style:
+        return []
+    words = re.findall(r"[^ \t\r\n]+", style)
+    tests = (f"contains(concat(' ', normalize-space(@class), ' '), ' {word} ')" for word in words)
+    return [f"//{element.tag}[{test}]" for test in (f"@class='{style}'", *tests)]
+
+
+def _children(element: ElementTree.Element) -> Iterator[tuple[str, ElementTree.Element | str]]:
+    yield from ((f"@{name}", value) for name, value in element.items())
+    siblings: Counter = Counter()
+    for child in (element.text, *(part for inner in element for part in (inner, inner.tail))):
+        test = getattr(child, "tag", "text()")
+        if child not in (None, "") and test is not ElementTree.Comment:
+            siblings[test] += 1
+            yield f"{test}[{siblings[test]}]", child

@@ -190,6 +190,18 @@ def test_every_redesigned_layout_gets_a_selector_and_gaps_are_reported(spark):
     assert_rows(learned.select("xpath", "agreement", "coverage", "field_coverage"), expected)
 
 
+def test_classes_that_name_single_pages_give_one_selector_per_field(spark):
+    page = "<div class='post post-{0}'><h1>place {0}</h1><p class=note-{0}>city {0}"
+    given = [(n, f"u{n}", page.format(n)) for n in range(1000)]
+    known = [(f"u{n}", f"place {n}", f"city {n}", *[""] * 4) for n in range(1000)]
+    table = local_table(spark, given, "response_id bigint, url string, html string")
+    schema = ", ".join(f"{name} string" for name in ("link", *PLACE_FIELDS))
+    learned = learn_selectors(table, local_table(spark, known, schema)).collect()
+    assert sorted((s.field, s.held_out_agreement) for s in learned) == [("city", 1), ("name", 1)]
+    found = extract_fields(table, {selector.field: selector.xpath for selector in learned})
+    assert_rows(found.select("url", "name", "city"), [record[:3] for record in known])
+
+
 def test_more_classes_than_one_model_holds_change_no_prediction(spark, monkeypatch):
     dice = random.Random(0)
     made = [(n, [f"t{n % 7}", *dice.sample("abcdef", 3)], f"c{n % 7}") for n in range(60)]
