@@ -15,21 +15,24 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
 from pyarrow import NativeFile, OSFile, fs
 from pyspark.sql import SparkSession
 
 _LOCATION = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _COPY_BYTES = 8 << 20
+_FINGERPRINT_BYTES = 1 << 14
 _STAND_IN = re.compile(r".{,25}~[0-9a-f]{40}(\.name)?", re.DOTALL)
 
 
 class Entry(NamedTuple):
     name: str
     is_folder: bool
-    n_bytes: int
+    n_bytes: int = 0
+    modified_ns: int | None = None
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -65,7 +68,7 @@ def list_folder(location: str) -> Iterator[Entry]:
     if isinstance(system, fs.LocalFileSystem):
         return _list_mounted_folder(_as_bytes(path))
     return (
-        Entry(info.base_name, info.type == fs.FileType.Directory, info.size or 0)
+        Entry(info.base_name, info.type == fs.FileType.Directory, info.size or 0, info.mtime_ns)
         for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True))
     )
 
@@ -102,12 +105,52 @@ def open_file(location: str) -> NativeFile:
         return OSFile(_as_bytes(join(folder, _stand_in(name))))
 
 
-def read_range(location: str, start: int, end: int) -> Iterator[bytes]:
-    """The bytes from ``start`` up to ``end``, in pieces of bounded size."""
+def read_range(location: str, start: int, end: int, step: int = _COPY_BYTES) -> Iterator[bytes]:
+    """The bytes from ``start`` up to ``end``, ``step`` at a time."""
     if start < end:
         with open_file(location) as file:
-            for offset in range(start, end, _COPY_BYTES):
-                yield file.read_at(min(_COPY_BYTES, end - offset), offset)
+            for offset in range(start, end, step):
+                yield file.read_at(min(step, end - offset), offset)
+
+
+def fingerprint(location: str, length: int) -> int | None:
+    """A hash of both ends of a file's first ``length`` bytes, or None if it doesn't have them.
+
+    It tells at a fixed cost that a file was replaced, or that bytes were inserted or removed.
+    """
+    try:
+        with open_file(location) as file:
+            if file.size() < length:
+                return None
+            n_bytes = min(length, _FINGERPRINT_BYTES)
+            ends = file.read_at(n_bytes, 0) + file.read_at(n_bytes, length - n_bytes)
+    except (FileNotFoundError, PermissionError):
+        return None
+    return int.from_bytes(hashlib.blake2b(ends, digest_size=8).digest(), signed=True)
+
+
+def fingerprints(locations: pa.Array, lengths: pa.Array) -> pa.Array:
+    """``fingerprint`` for columns. No file is opened for a null."""
+    pairs = zip(locations.to_pylist(), lengths.to_pylist())
+    return pa.array([None if None in pair else fingerprint(*pair) for pair in pairs], pa.int64())
+
+
+def open_after(location: str, length: int) -> BinaryIO | NativeFile | None:
+    """A stream that goes on in place after a file's first ``length`` bytes, where that is possible.
+
+    On a mounted file system, whatever a stopped writer left behind those bytes is cut off, and the
+    same bytes written twice land in the same place. HDFS can only add to a file's very end, and
+    object stores not even that.
+    """
+    system, path = _resolve(location)
+    if isinstance(system, fs.HadoopFileSystem) and size_of(location) == length:
+        return system.open_append_stream(path, compression=None)
+    is_mounted = isinstance(system, fs.LocalFileSystem) and os.access(_as_bytes(path), os.W_OK)
+    if not is_mounted or size_of(location) < length:
+        return None
+    stream = open(os.open(_as_bytes(path), os.O_WRONLY | os.O_DSYNC), "wb")
+    stream.truncate(stream.seek(length))
+    return stream
 
 
 def create_file(location: str) -> NativeFile:
@@ -163,6 +206,15 @@ def remove_own(location: str) -> None:
         (system.delete_dir if kind == fs.FileType.Directory else system.delete_file)(path)
 
 
+def remove_own_draft(location: str) -> None:
+    """Like ``remove_own``, for a finished ``Draft``, which may have had to take a shorter name."""
+    folder, _, name = location.rpartition("/")
+    shortened = [join(folder, own) for own in (_stand_in(name), _note_name(_stand_in(name)))]
+    for own in [location] if size_of(shortened[0]) is None else shortened:
+        if size_of(own) is not None:
+            remove_own(own)
+
+
 def make_folder(location: str) -> str:
     system, path = _resolve(location)
     system.create_dir(path)
@@ -223,10 +275,10 @@ def _list_mounted_folder(path: bytes) -> Iterator[Entry]:
         for entry in entries:
             name = _as_text(entry.name)
             if entry.is_dir(follow_symlinks=False):
-                yield Entry(name, True, 0)
+                yield Entry(name, True)
             elif entry.is_file():
                 try:
-                    yield Entry(name, False, entry.stat().st_size)
+                    yield Entry(name, False, entry.stat().st_size, entry.stat().st_mtime_ns)
                 except FileNotFoundError:
                     continue
 

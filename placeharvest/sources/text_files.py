@@ -4,16 +4,19 @@ Spark's writers choose their own file names and give a file to a single task, so
 Here the lines are sorted and encoded in pieces of bounded size all over the cluster. Only the
 last step is per file: it copies the finished pieces, in constant memory, and renames the result
 into place. A reader never sees half a file, and a retried task writes the same bytes again.
+
+Lines that only extend a file are written in place, after the length that was last committed, if
+the file system allows it. A reader that keeps to the committed length never sees half a line.
 """
 
 import hashlib
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +27,15 @@ LINES_PER_PIECE = 20_000
 
 MANIFEST = (
     "file string, location string, n_lines bigint, n_bytes bigint, sha256 string,"
-    " pieces array<struct<piece_no: bigint, n_lines: bigint, n_bytes: bigint>>"
+    " crc32 bigint, fingerprint bigint,"
+    " pieces array<struct<piece_no: bigint, last_line: bigint, n_lines: bigint, n_bytes: bigint>>"
 )
 FILE_ENDS = "file string, kept_at string, keep_bytes bigint, seam string"
 
 _PIECE_KEY = ("file", "location", "section", "piece_no")
 _PIECE = (
     "file string, location string, section string, piece_no bigint,"
-    " spool string, start bigint, end bigint, n_lines bigint"
+    " spool string, start bigint, end bigint, n_lines bigint, last_line bigint"
 )
 
 
@@ -48,9 +52,13 @@ def write_files(
     gets its file written.
 
     ``existing`` turns the write into an append. For a ``file`` it gives ``kept_at``, where it is,
-    ``keep_bytes``, the length of what stays, and ``seam``, the text to put after that. ``header``
-    is written only if nothing stays. ``store`` is the action that runs the job and keeps its
-    manifest, whose ``n_lines`` and ``pieces`` describe what was added.
+    ``keep_bytes``, the length of what stays, and ``seam``, the text to put after that. Optional are
+    ``kept_crc32``, and ``is_cut``, for a file that loses committed bytes and so must be replaced as
+    a whole. ``header`` is written only if nothing stays.
+
+    ``store`` is the action that runs the job and keeps its manifest, whose ``n_lines`` and
+    ``pieces`` describe what was added. A file that is extended in place is not read, so it gets no
+    ``sha256``; its ``crc32`` is carried on.
     """
     spark = lines.sparkSession
     n_tasks = cluster.task_count(spark)
@@ -65,12 +73,14 @@ def write_files(
             *_PIECE_KEY,
             F.array_join("lines.text", "").cast("binary").alias("content"),
             F.size(F.array_remove("lines.text", "")).alias("n_lines"),
+            F.array_max("lines.line_no").alias("last_line"),
         )
     )
     with filesystem.temporary_folder(cluster.shared_folder(spark)) as spool_folder:
         pieces = cluster.map_rows(ordered, partial(_spool, spool_folder), _PIECE)
         if existing is not None:
-            ends = existing.select("file", "kept_at", "keep_bytes", "seam")
+            optional = (name for name in existing.columns if name in ("kept_crc32", "is_cut"))
+            ends = existing.select("file", "kept_at", "keep_bytes", "seam", *optional)
             pieces = pieces.join(ends, "file", "left")
             pieces = pieces.withColumn("location", F.coalesce("kept_at", "location"))
         by_file = pieces.repartition(n_tasks, "file").sortWithinPartitions(*_PIECE_KEY)
@@ -81,28 +91,34 @@ class Revision:
     """How to bring the files of a ``manifest`` up to date after some lines were added or changed.
 
     ``changed`` has their ``file`` and ``line_no``. A file's bytes before its first changed piece
-    stay, so adding lines at the end encodes one old piece at most. A file that is missing or has
-    another size than the manifest says is written anew.
+    stay, and lines added at its end change no piece. A file that no longer starts with the bytes
+    that the manifest describes is written anew.
     """
 
     def __init__(self, manifest: DataFrame, changed: DataFrame):
-        touched = changed.groupBy("file").agg(F.collect_set(_piece_no()).alias("touched"))
-        is_intact = F.col("n_bytes") == F.col("actual_bytes")
+        touched = changed.groupBy("file").agg(
+            F.collect_set(_piece_no()).alias("touched"), F.min("line_no").alias("first_line")
+        )
+        is_intact = F.col("fingerprint") == F.col("found")
         pieces = F.coalesce("pieces", F.array())
-        kept = F.filter(pieces, lambda piece: is_intact & (piece.piece_no < F.array_min("touched")))
-        redone = F.array_except(pieces, "kept")
+        kept = F.filter(pieces, lambda piece: is_intact & (piece.last_line < F.col("first_line")))
+        redone = F.slice(pieces, F.size("kept") + 1, F.size(pieces))
         keep_bytes = F.when(is_intact, F.col("n_bytes") - _total(redone["n_bytes"]))
         cluster.ship_package(manifest.sparkSession)
+        found = F.arrow_udf(filesystem.fingerprints, "bigint")("location", "n_bytes")
         self._files = cluster.stash(
             touched.join(manifest, "file", "left")
-            .withColumn("actual_bytes", F.arrow_udf(_sizes, "bigint")("location"))
+            .withColumn("found", found)
             .withColumn("kept", kept)
             .select(
                 "file",
                 F.col("location").alias("kept_at"),
                 keep_bytes.alias("keep_bytes"),
                 F.lit("").alias("seam"),
+                F.col("crc32").alias("kept_crc32"),
+                (F.size(redone) > 0).alias("is_cut"),
                 "kept",
+                F.array_max("kept.last_line").alias("last_kept"),
                 F.array_min(redone["piece_no"]).alias("first_redone"),
                 F.array_union("touched", redone["piece_no"]).alias("due"),
             )
@@ -114,20 +130,21 @@ class Revision:
         return due.select("file", (F.col("piece_no") * LINES_PER_PIECE).alias("line_no"))
 
     def due(self, rows: DataFrame, file: str, line_no: str) -> DataFrame:
-        """The rows that lie in those pieces."""
-        pieces = self._files.select("file", F.explode("due")).toDF(file, "piece_no")
-        numbered = rows.withColumn("piece_no", _piece_no(line_no))
-        return numbered.join(pieces, [file, "piece_no"], "left_semi").drop("piece_no")
+        """The rows that lie in those pieces, after the lines that stay."""
+        pieces = self._files.selectExpr("file _file", "last_kept", "explode(due) _piece")
+        in_piece = (F.col(file) == F.col("_file")) & (_piece_no(line_no) == F.col("_piece"))
+        stays = (F.col(line_no) <= F.col("last_kept")).eqNullSafe(True)
+        return rows.join(pieces, in_piece & ~stays, "left_semi")
 
     def write(self, lines: DataFrame, header: bytes, store: Callable) -> DataFrame:
         """Write the lines that are due, and ``store`` the manifest of the files that changed."""
         # A file has to be cut short even if no line is left of its changed pieces.
-        cuts = self._files.where("first_redone IS NOT NULL").selectExpr(
+        cuts = self._files.where("is_cut").selectExpr(
             "file", "kept_at location", f"first_redone * {LINES_PER_PIECE} line_no", "'' text"
         )
         totals = {
             "n_lines": F.col("n_lines") + _total(F.col("kept.n_lines")),
-            "pieces": F.concat("kept", "pieces"),
+            "pieces": _continued(F.col("kept"), F.col("pieces")),
         }
 
         def store_with_kept(written: DataFrame) -> DataFrame:
@@ -165,8 +182,14 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
 
 
-def _sizes(locations: pa.Array) -> pa.Array:
-    return pa.array([at and filesystem.size_of(at) for at in locations.to_pylist()], pa.int64())
+def _continued(kept: Column, added: Column) -> Column:
+    """Both lists of pieces as one. A piece that was extended is still listed once."""
+    last, first = F.try_element_at(kept, F.lit(-1)), added[0]
+    sizes = ((last[name] + first[name]).alias(name) for name in ("n_lines", "n_bytes"))
+    both = F.struct(first.piece_no.alias("piece_no"), first.last_line.alias("last_line"), *sizes)
+    parts = F.slice(kept, 1, F.size(kept) - 1), F.array(both), F.slice(added, 2, F.size(added))
+    is_extended = last.piece_no == first.piece_no
+    return F.when(is_extended, F.concat(*parts)).otherwise(F.concat(kept, added))
 
 
 def _read_ends(line_end: str, files: Iterator[dict]) -> Iterator[tuple]:
@@ -181,23 +204,34 @@ def _spool(folder: str, pieces: Iterator[dict]) -> list[tuple]:
     with filesystem.create_file(spool) as stream:
         for piece in pieces:
             start, end = end, end + stream.write(piece["content"])
-            written.append((*itemgetter(*_PIECE_KEY)(piece), spool, start, end, piece["n_lines"]))
+            lines = piece["n_lines"], piece["last_line"]
+            written.append((*itemgetter(*_PIECE_KEY)(piece), spool, start, end, *lines))
     return written
 
 
 def _assemble(header: bytes, work_folder: str, all_pieces: Iterator[dict]) -> Iterator[tuple]:
     for (file, location), pieces in groupby(all_pieces, itemgetter("file", "location")):
-        digest, n_lines, n_bytes = hashlib.sha256(), 0, 0
-        draft, sizes = filesystem.Draft(location, work_folder), []
-        with draft as stream:
-            for index, piece in enumerate(pieces):
-                content = filesystem.read_range(piece["spool"], piece["start"], piece["end"])
-                for chunk in content if index else chain(_opening(piece, header), content):
+        first = next(pieces)
+        only_grows = first.get("keep_bytes") and not first.get("is_cut")
+        if in_place := only_grows and filesystem.open_after(location, first["keep_bytes"]):
+            target, opening = in_place, iter([first["seam"].encode()])
+            n_bytes, crc32 = first["keep_bytes"], first.get("kept_crc32")
+        else:
+            target, opening = filesystem.Draft(location, work_folder), _opening(first, header)
+            n_bytes, crc32 = 0, 0
+        digest, n_lines, sizes = hashlib.sha256(), 0, []
+        with target as stream:
+            for piece in chain([first], pieces):
+                start, end = piece["start"], piece["end"]
+                for chunk in chain(opening, filesystem.read_range(piece["spool"], start, end)):
                     digest.update(chunk)
+                    crc32 = None if crc32 is None else zlib.crc32(chunk, crc32)
                     n_bytes += stream.write(chunk)
                 n_lines += piece["n_lines"]
-                sizes.append((piece["piece_no"], piece["n_lines"], piece["end"] - piece["start"]))
-        yield file, draft.location, n_lines, n_bytes, digest.hexdigest(), sizes
+                sizes.append((piece["piece_no"], piece["last_line"], piece["n_lines"], end - start))
+        location, sha256 = (location, None) if in_place else (target.location, digest.hexdigest())
+        checks = sha256, crc32, filesystem.fingerprint(location, n_bytes)
+        yield file, location, n_lines, n_bytes, *checks, sizes
 
 
 def _opening(piece: dict, header: bytes) -> Iterator[bytes]:
