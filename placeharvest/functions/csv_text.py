@@ -28,8 +28,9 @@ def csv_line(columns: Sequence[str]) -> Column:
 
 def csv_line_of(fields: Column) -> Column:
     """Like ``csv_line``, for an array of any number of fields."""
-    quoted = F.transform(fields, lambda field: _quoted(field, _SPECIAL_OR_BLANK))
-    return F.concat(F.array_join(quoted, ","), F.lit(LINE_END))
+    several = F.array_join(F.transform(fields, lambda field: _quoted(field, _SPECIAL)), ",")
+    record = F.when(F.size(fields) == 1, _quoted(fields[0], _SPECIAL_OR_BLANK)).otherwise(several)
+    return F.concat(record, F.lit(LINE_END))
 
 
 def _quoted(value: Column, needs_quotes: str) -> Column:

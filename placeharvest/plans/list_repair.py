@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions.csv_text import csv_line_of
-from placeharvest.functions.text import ascii_lower, base_name, folder_tag, strip
+from placeharvest.functions.text import WHITE_SPACE, base_name, folder_tag
 from placeharvest.operators.skew import skew_join
 from placeharvest.sources import filesystem
 from placeharvest.sources.csv_files import CsvFiles
-from placeharvest.sources.link_files import LINK_COLUMN, LinkFiles
+from placeharvest.sources.link_files import LINK_COLUMN, UNREADABLE, LinkFiles
 from placeharvest.sources.text_files import write_files
 
 # What a link column may be called, in order of preference.
-_LINK_NAMES = ("link", "url")
+_LINK_NAMES = [
+    rf"\A[{WHITE_SPACE}]*{name}[{WHITE_SPACE}]*\z" for name in ("[Ll][Ii][Nn][Kk]", "[Uu][Rr][Ll]")
+]
 _DECODED = "file string, location string, n_bytes bigint, encoding string, reason string"
 
 
@@ -32,12 +34,13 @@ def repair_lists(lists: LinkFiles, out_dir: str) -> DataFrame:
     """
     spark = lists.files.sparkSession
     out_dir = filesystem.qualify(spark, out_dir)
-    rejected = lists.rejected_inputs().where("kind = 'file'").selectExpr("path AS source_file")
-    damaged = lists.files.join(rejected, "source_file").repartition(cluster.task_count(spark))
+    rejected = lists.rejected_inputs().where("kind = 'file'").drop("kind")
+    damaged = lists.files.join(rejected.toDF("source_file", "reason"), "source_file")
+    damaged = damaged.repartition(cluster.task_count(spark))
     with cluster.scratch_space(spark) as folder:
         decoded = cluster.stash(cluster.map_rows(damaged, partial(_decode, folder), _DECODED))
-        contents = CsvFiles(decoded.where("reason IS NULL"))
-        files = cluster.keep(_judged(decoded.join(contents.headers(), "file", "left")))
+        contents = CsvFiles(decoded.where("reason IS NULL"), wanted=_LINK_NAMES)
+        files = cluster.keep(_judged(decoded.join(contents.facts(), "file", "left")))
         hopeless = files.where("reason IS NOT NULL").selectExpr("file AS source_file", "reason")
         cluster.write_table(hopeless, filesystem.join(out_dir, "beyond_repair"))
         records = skew_join(contents.records(), files.where("reason IS NULL"), ["file"])
@@ -49,15 +52,13 @@ def repair_lists(lists: LinkFiles, out_dir: str) -> DataFrame:
 
 def _judged(files: DataFrame) -> DataFrame:
     """Each file's ``link_column`` and its ``index``, or the ``reason`` why it has none."""
-    names = F.transform("header", lambda name: ascii_lower(strip(name)))
-    places = (F.nullif(F.array_position(names, name), F.lit(0)) for name in _LINK_NAMES)
-    index = (F.coalesce(*places) - 1).cast("int")
-    lacking = F.when(F.col("header").isNull(), "no_header").when(index.isNull(), "no_link_column")
+    is_empty, index = F.col("n_records") == 0, F.col("index")
+    lacking = F.when(is_empty, "no_header").when(index.isNull(), "no_link_column")
     return files.select(
         "file",
         "encoding",
-        index.alias("index"),
-        F.get("header", index).alias("link_column"),
+        "index",
+        F.col("name").alias("link_column"),
         F.coalesce("reason", lacking).alias("reason"),
     )
 
@@ -76,8 +77,11 @@ def _lines(records: DataFrame, folder: str) -> DataFrame:
 
 
 def _decode(folder: str, files: Iterator[dict]) -> Iterator[tuple]:
-    """Stream each file into ``folder`` as UTF-8. GB 18030 can only be decoded from its start."""
+    """Stream other encodings into ``folder`` as UTF-8. GB 18030 decodes only from its start."""
     for file in files:
+        if file["reason"] not in ("not_utf8", UNREADABLE):
+            yield file["source_file"], file["location"], file["n_bytes"], "utf-8", None
+            continue
         copy = filesystem.join(folder, uuid.uuid4().hex)
         n_bytes, encoding, reason = 0, "utf-8", None
         try:
@@ -91,7 +95,7 @@ def _decode(folder: str, files: Iterator[dict]) -> Iterator[tuple]:
         except UnicodeError:
             reason = "undecodable"
         except (FileNotFoundError, PermissionError):
-            reason = "unreadable"
+            reason = UNREADABLE
         yield file["source_file"], copy, n_bytes, encoding, reason
 
 

@@ -1,31 +1,46 @@
-"""Cut a table of files into blocks of whole lines, so that no file is read by one task."""
+"""Cut a table of files into blocks, so that no file is read by one task."""
 
 import re
 
 from pyarrow import NativeFile
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.sources import filesystem
 
 BLOCK_BYTES = 8 << 20
+# A border between blocks moves this far at most to fall between lines.
+REACH_BYTES = 1 << 16
 
 _LINE_END = re.compile(rb"[\r\n]")
+_WITHIN_CHARACTER = re.compile(rb"[\x80-\xbf]{,3}")
 _LOOK_AHEAD_BYTES = 1 << 16
 
 
-def split_into_blocks(files: DataFrame) -> DataFrame:
+def split_into_blocks(files: DataFrame, first_byte: Column | int = 0) -> DataFrame:
     """A row per ``start`` and ``end`` of each file, spread over tasks. An empty file has one."""
-    size = F.col("n_bytes")
-    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(BLOCK_BYTES))
+    size, first = F.col("n_bytes"), F.col("first_byte")
+    starts = F.sequence(first, F.greatest(size - 1, first), F.lit(BLOCK_BYTES))
     return (
-        files.withColumn("start", F.explode(starts))
+        files.withColumns({"first_byte": F.lit(first_byte), "reach": F.lit(REACH_BYTES)})
+        .withColumn("start", F.explode(starts))
         .withColumn("end", F.least(F.col("start") + BLOCK_BYTES, size))
         .repartition(cluster.task_count(files.sparkSession), "location", "start")
     )
 
 
+def read_block(block: dict) -> tuple[int, bytes, bool]:
+    """A block's offset and bytes, and whether it starts a line.
+
+    Its borders move on to the next line if that starts within reach, and else to the next UTF-8
+    character. So its size is bounded, and the file is valid UTF-8 exactly if all its blocks are.
+    """
+    with filesystem.open_file(block["location"]) as file:
+        (start, is_line_start), (end, _) = (_border(file, block, at) for at in ("start", "end"))
+        return start, file.read_at(end - start, start), is_line_start
+
+
 def read_lines(block: dict) -> tuple[int, bytes]:
     """The offset and the bytes of the lines that begin within a block.
 
@@ -40,6 +55,17 @@ def read_lines(block: dict) -> tuple[int, bytes]:
         return start, file.read_at(end - start, start)
 
 
+def _border(file: NativeFile, block: dict, side: str) -> tuple[int, bool]:
+    position, reach, n_left = block[side], block["reach"], block["n_bytes"] - block[side]
+    if position == block["first_byte"] or not n_left:
+        return position, True
+    around = file.read_at(min(reach + 3, n_left) + 1, position - 1)
+    if line_end := _LINE_END.search(around, 0, reach + 1):
+        return position + line_end.start(), True
+    skipped = n_left if n_left <= reach else len(_WITHIN_CHARACTER.match(around, 1)[0])
+    return position + skipped, False
+
+
 def _next_line_start(file: NativeFile, position: int, limit: int) -> int:
     if position in (0, limit):
         return position

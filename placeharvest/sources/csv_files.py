@@ -4,166 +4,224 @@ Spark's CSV source reads a file with quoted line breaks in one task, applies one
 files and numbers no rows. This is the two-pass scheme of Ge et al., "Speculative Distributed
 CSV Data Parsing for Big Data Analytics" (2019):
 
-1. A line starts either outside or inside quotes. Every block is summed up for both cases.
-2. Windows over the summaries find the true case, and so the cuts between whole records.
+1. Every block is summed up for each state that it may start in, such as inside or outside quotes.
+2. A walk over a file's summaries finds the true states, and so the cuts between whole records.
 3. The segments between the cuts are parsed independently.
+
+A line that is longer than a block is a segment of its own. It is streamed, and only the field that
+was asked for is kept.
 """
 
 import codecs
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
-from placeharvest.sources import blocks, filesystem
+from placeharvest.sources import blocks, csv_states, filesystem
 from placeharvest.sources.csv_records import CsvRecords
 
-_OPEN_QUOTE = b'"\n'
+# Where reading can go on: after a line break, with so many records before it.
+MARK = "struct<offset: bigint, n_records: bigint, index: bigint, fingerprint: bigint>"
 
 _FILE = "file string, location string"
-_SUMMARY = "struct<n_records: bigint, first_end: bigint, last_end: bigint, ends_quoted: boolean>"
 _BLOCK = (
-    f"{_FILE}, start bigint, is_readable boolean, is_utf8 boolean,"
-    f" if_outside {_SUMMARY}, if_inside {_SUMMARY}"
+    f"{_FILE}, mark {MARK}, start bigint, from_byte bigint, to_byte bigint, is_readable boolean,"
+    " is_utf8 boolean, summaries array<struct<entry: string, exit: string, n_records: bigint,"
+    " first_line_end: bigint, first_record_end: bigint, last_line_end: bigint>>"
+)
+_RANGE = ("from_byte", "to_byte", "records_before", "is_long")
+_SEGMENT = (
+    f"{_FILE}, {', '.join(f'{name} bigint' for name in _RANGE)}, is_first boolean,"
+    " is_readable boolean, is_utf8 boolean, n_records bigint, open_quote boolean,"
+    f" index bigint, name string, mark {MARK}"
 )
+_STREAMED_BYTES = 1 << 20
 
 
 class CsvFiles:
     """The records of a table of files, which has ``file`` (a name), ``location`` and ``n_bytes``.
 
     Records whose fields equal ``ignored``, with or without a byte order mark, take no number.
+    ``wanted`` has patterns for the name of one column, in order of preference. A file that comes
+    with a ``mark`` from earlier ``facts`` is read only from there on.
     """
 
-    def __init__(self, files: DataFrame, ignored: Sequence[str] = ()):
-        self._ignored = list(ignored)
-        summaries = cluster.map_rows(
-            blocks.split_into_blocks(files.select("file", "location", "n_bytes")),
-            partial(_summarize_blocks, self._ignored),
-            _BLOCK,
+    def __init__(self, files: DataFrame, ignored: Sequence[str] = (), wanted: Sequence[str] = ()):
+        self._ignored, self._block_bytes = list(ignored), blocks.BLOCK_BYTES
+        self._n_tasks = cluster.task_count(files.sparkSession)
+        mark = F.col("mark") if "mark" in files.columns else F.lit(None).cast(MARK).alias("mark")
+        spread = blocks.split_into_blocks(
+            files.select("file", "location", "n_bytes", mark), F.coalesce("mark.offset", F.lit(0))
         )
-        self._segments = cluster.stash(_segments(summaries))
+        summaries = cluster.map_rows(spread, partial(_summarize_blocks, self._ignored), _BLOCK)
+        in_order = summaries.repartition("file").sortWithinPartitions("file", "start")
+        cut = partial(_cut_files, self._ignored, list(wanted), self._block_bytes)
+        self._segments = cluster.stash(cluster.map_rows(in_order, cut, _SEGMENT))
 
     def facts(self) -> DataFrame:
-        """Per ``file``: ``is_readable``, ``is_utf8``, complete ``n_records`` and ``open_quote``."""
-        facts = ("is_readable", "is_utf8", "n_records", "open_quote")
-        return self._segments.where("is_first").select("file", *facts)
-
-    def headers(self) -> DataFrame:
-        """The ``facts`` of each file with its first record as ``header``, if it has one."""
-        facts = self.facts().schema
-        schema = f"{facts.toDDL()}, header array<string>"
-        read = partial(_read_headers, facts.names)
-        return cluster.map_rows(self._spread(F.col("is_first")), read, schema)
-
-    def records(self) -> DataFrame:
-        """``file``, ``record_no`` (from 1) and ``fields`` of every complete record."""
-        schema = "file string, record_no bigint, fields array<string>"
-        read = partial(_read_records, self._ignored)
-        return cluster.expand_rows(self._spread(F.lit(True)), read, schema)
+        """Per ``file``: ``is_readable``, ``is_utf8``, complete ``n_records`` and ``open_quote``.
+
+        Also the ``index`` and ``name`` of the wanted column, if it has one, and its ``mark``.
+        """
+        return self._segments.where("is_first").drop("location", *_RANGE, "is_first")
 
-    def column(self, name: str, where: Column) -> DataFrame:
-        """``file``, ``row_no`` (from 1, below the header) and ``value`` of one named column.
+    def records(self, where: Column | str = "true") -> DataFrame:
+        """``file``, ``record_no`` (from 1) and ``fields`` of every complete record.
 
-        Only files whose ``facts`` satisfy ``where`` and whose header has that name are read.
+        Only files whose ``facts`` satisfy ``where`` are read.
         """
+        schema = "file string, record_no bigint, fields array<string>"
+        return cluster.expand_rows(self._spread(where), partial(_records, self._ignored), schema)
+
+    def column(self, where: Column) -> DataFrame:
+        """``file``, ``row_no`` (from 1, below the header) and ``value`` of the wanted column."""
+        segments = self._spread(where & F.col("index").isNotNull())
         schema = "file string, row_no bigint, value string"
-        return cluster.expand_rows(self._spread(where), partial(_read_column, name), schema)
-
-    def _spread(self, where: Column) -> DataFrame:
-        n_tasks = cluster.task_count(self._segments.sparkSession)
-        return self._segments.where(where).repartition(n_tasks, "file", "to_byte")
-
-
-def _segments(summaries: DataFrame) -> DataFrame:
-    """Per block, the byte range of the records that end in it, and the facts of its file."""
-    in_order = Window.partitionBy("file").orderBy("start")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    # A block keeps the state, flips it or settles it. What counts is the last one that settled
-    # it and the number of flips since.
-    from_outside, from_inside = F.col("if_outside.ends_quoted"), F.col("if_inside.ends_quoted")
-    flips = F.count_if(from_outside & ~from_inside).over(before)
-    settled = F.when(from_outside == from_inside, from_outside.cast("int") + flips)
-    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(before), F.lit(0))
-    starts_quoted = (last_settled + flips) % 2 == 1
-    actual = F.when(starts_quoted, F.col("if_inside")).otherwise(F.col("if_outside"))
-
-    return summaries.withColumn("actual", actual).select(
-        "file",
-        "location",
-        (F.col("start") == 0).alias("is_first"),
-        F.coalesce(F.max("actual.last_end").over(before), F.lit(0)).alias("from_byte"),
-        F.coalesce("actual.last_end", F.lit(0)).alias("to_byte"),
-        F.coalesce(F.sum("actual.n_records").over(before), F.lit(0)).alias("records_before"),
-        F.min("actual.first_end").over(whole).alias("header_end"),
-        F.every("is_readable").over(whole).alias("is_readable"),
-        F.every("is_utf8").over(whole).alias("is_utf8"),
-        F.sum("actual.n_records").over(whole).alias("n_records"),
-        F.last("actual.ends_quoted").over(whole).alias("open_quote"),
-    )
+        return cluster.expand_rows(segments, partial(_column, self._block_bytes), schema)
+
+    def _spread(self, where: Column | str) -> DataFrame:
+        segments = self._segments.where(where).select("file", "location", *_RANGE, "index")
+        return segments.repartition(self._n_tasks, "file", "to_byte")
 
 
 def _summarize_blocks(ignored: list[str], file_blocks: Iterator[dict]) -> Iterator[tuple]:
     for block in file_blocks:
         is_readable = True
         try:
-            offset, data = blocks.read_lines(block)
+            offset, data, is_line_start = blocks.read_block(block)
         except (FileNotFoundError, PermissionError):
-            is_readable, offset, data = False, block["start"], b""
-        if offset == 0:
-            text = data.removeprefix(codecs.BOM_UTF8)
-            if_outside = if_inside = _summary(text, len(data) - len(text), ignored)
-        else:
-            if_outside = _summary(data, offset, ignored)
-            if_inside = _summary(_OPEN_QUOTE + data, offset - len(_OPEN_QUOTE), ignored)
-        place = block["file"], block["location"], block["start"]
-        yield *place, is_readable, _is_utf8(data), if_outside, if_inside
-
-
-def _summary(data: bytes, offset: int, ignored: list[str]) -> tuple:
-    records = CsvRecords(data, ignored)
-    first_end = offset + int(records.ends[0]) if len(records.ends) else None
-    end = records.n_complete_bytes
-    return len(records.ends), first_end, offset + end if end else None, end < len(data)
-
-
-def _read_headers(facts: list[str], files: Iterator[dict]) -> Iterator[tuple]:
-    for file in files:
-        yield *(file[fact] for fact in facts), _header(file)
-
-
-def _read_records(ignored: list[str], segments: Iterator[dict]) -> Iterator[list]:
+            is_readable, offset, data, is_line_start = False, block["start"], b"", False
+        entries = csv_states.AFTER_LINE_BREAK if is_line_start else csv_states.STATES
+        if block["start"] == block["first_byte"]:
+            entries = [csv_states.LINE_START]
+        if offset == 0 and data.startswith(codecs.BOM_UTF8):
+            offset, data = len(codecs.BOM_UTF8), data.removeprefix(codecs.BOM_UTF8)
+        summaries = [csv_states.summarize(data, offset, entry, ignored) for entry in entries]
+        place = *itemgetter("file", "location", "mark", "start")(block), offset, offset + len(data)
+        yield *place, is_readable, _is_utf8(data), summaries
+
+
+def _cut_files(
+    ignored: list[str], wanted: list[str], block_bytes: int, all_blocks: Iterator[dict]
+) -> Iterator[tuple]:
+    for file, own_blocks in groupby(all_blocks, itemgetter("file")):
+        first = next(own_blocks)
+        walk = _Walk(first, block_bytes)
+        for block in chain([first], own_blocks):
+            walk.take(block)
+        facts = walk.finish(ignored, wanted)
+        for number, segment in enumerate(batched(walk.segments or [0] * len(_RANGE), len(_RANGE))):
+            yield file, first["location"], *segment, number == 0, *facts
+
+
+class _Walk:
+    """Follows the true states through one file. ``segments`` gets the ``_RANGE`` of each."""
+
+    def __init__(self, first_block: dict, block_bytes: int):
+        mark = first_block["mark"] or {}
+        self.segments = array("q")
+        self._location, self._block_bytes = first_block["location"], block_bytes
+        self._n_records, self._index = mark.get("n_records", 0), mark.get("index")
+        self._line_start = self._end = first_block["from_byte"]
+        self._state, self._header = csv_states.LINE_START, None
+        self._is_readable = self._is_utf8 = True
+
+    def take(self, block: dict) -> None:
+        # No summary fits only if the file has changed between the reading of two blocks.
+        actual = next((one for one in block["summaries"] if one["entry"] == self._state), None)
+        self._is_readable &= block["is_readable"] and actual is not None
+        self._is_utf8 &= block["is_utf8"]
+        if not self._is_readable:
+            return
+        _, self._state, n_records, line_end, record_end, last_end = actual.values()
+        self._end = block["to_byte"]
+        if line_end and line_end - self._line_start > self._block_bytes:
+            self._add(line_end, int(line_end == record_end), line_end, is_long=True)
+            if line_end == record_end:
+                n_records, record_end = n_records - 1, last_end
+        if last_end:
+            self._add(last_end, n_records, record_end)
+
+    def finish(self, ignored: list[str], wanted: list[str]) -> tuple:
+        """Add a last record that lacks its line break, and give the file's facts."""
+        offset, n_before, name, fingerprint = self._line_start, self._n_records, None, None
+        try:
+            if self._state not in (*csv_states.AFTER_LINE_BREAK, csv_states.BLANKS):
+                end = self._end
+                may_be_ignored = ignored and end - offset < _STREAMED_BYTES
+                if not may_be_ignored or len(_parse(self._location, offset, end, ignored).ends):
+                    self._add(end, 1, end, is_long=end - offset > self._block_bytes)
+            if wanted and self._header and self._is_utf8:
+                self._index, name = _find_column(self._names(*self._header), wanted)
+            fingerprint = filesystem.fingerprint(self._location, offset)
+        except (FileNotFoundError, PermissionError):
+            self._is_readable = False
+        health = self._is_readable, self._is_utf8, self._n_records, self._state == csv_states.QUOTED
+        mark = offset, n_before, self._index if n_before else None, fingerprint
+        return *health, self._index, name, mark
+
+    def _add(self, end: int, n_records: int, first_end: int, is_long: bool = False) -> None:
+        if n_records:
+            if not self._n_records:
+                self._header = self._line_start, first_end, is_long
+            self.segments.extend((self._line_start, end, self._n_records, is_long))
+        self._line_start, self._n_records = end, self._n_records + n_records
+
+    def _names(self, start: int, end: int, is_long: bool) -> Iterator[pa.Array]:
+        if is_long:
+            return csv_states.long_names(_stream(self._location, start, end, self._block_bytes))
+        return iter([_parse(self._location, start, end, []).fields().values])
+
+
+def _find_column(header: Iterator[pa.Array], wanted: list[str]) -> tuple[int | None, str | None]:
+    best, n_before = (len(wanted), None, None), 0
+    for names in header:
+        for preference, pattern in enumerate(wanted[: best[0]]):
+            if (at := pc.index(pc.match_substring_regex(names, pattern), True).as_py()) >= 0:
+                best = preference, n_before + at, names[at].as_py()
+                break
+        n_before += len(names)
+    return best[1:]
+
+
+def _records(ignored: list[str], segments: Iterator[dict]) -> Iterator[list]:
     for segment in segments:
         records = _parse(segment["location"], segment["from_byte"], segment["to_byte"], ignored)
         yield _numbered(segment["file"], segment["records_before"] + 1, records.fields())
 
 
-def _read_column(name: str, segments: Iterator[dict]) -> Iterator[list]:
+def _column(block_bytes: int, segments: Iterator[dict]) -> Iterator[list]:
     for segment in segments:
-        header, n_before = _header(segment), segment["records_before"]
-        if header and name in header:
-            records = _parse(segment["location"], segment["from_byte"], segment["to_byte"], [])
-            values = records.column(header.index(name))
+        place = itemgetter("location", "from_byte", "to_byte")(segment)
+        index, n_before = segment["index"], segment["records_before"]
+        if not segment["is_long"]:
+            values = _parse(*place, []).column(index)
             yield _numbered(segment["file"], n_before or 1, values if n_before else values[1:])
+        elif n_before:
+            value = csv_states.long_field(_stream(*place, block_bytes), index)
+            yield _numbered(segment["file"], n_before, pa.array([value], pa.string()))
 
 
 def _numbered(file: str, first_no: int, values: pa.Array) -> list:
     return [pa.repeat(file, len(values)), np.arange(len(values)) + first_no, values]
 
 
-def _header(segment: dict) -> list[str] | None:
-    records = _parse(segment["location"], 0, segment["header_end"] or 0, [])
-    return next(iter(records.fields().to_pylist()), None)
+def _stream(location: str, start: int, end: int, block_bytes: int) -> Iterator[bytes]:
+    return filesystem.read_range(location, start, end, min(block_bytes, _STREAMED_BYTES))
 
 
 def _parse(location: str, start: int, end: int, ignored: list[str]) -> CsvRecords:
     data = b"".join(filesystem.read_range(location, start, end))
-    return CsvRecords(data.decode("utf-8" if start else "utf-8-sig", "replace").encode(), ignored)
+    return CsvRecords(data.decode("utf-8", "replace").encode(), ignored)
 
 
 def _is_utf8(data: bytes) -> bool:

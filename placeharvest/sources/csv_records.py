@@ -18,7 +18,7 @@ _QUOTED_FIELD = r'(?s)\A"(?P<inside>(?:[^"]|"")*)"(?P<after>.*)\z'
 class CsvRecords:
     """The complete records of ``data``, except those whose fields equal ``ignored``.
 
-    ``ends`` tells where each record ends, and ``n_complete_bytes`` where the last whole line does.
+    ``ends`` and ``line_ends`` are those of records and lines, as if a break followed ``data``.
     """
 
     def __init__(self, data: bytes, ignored: Sequence[str] = ()):
@@ -28,9 +28,8 @@ class CsvRecords:
         breaks = self._outside_quotes(self._is_break)
         skipped = pc.match_substring_regex(self._between(breaks + 1), _no_record(ignored))
         self._is_record = ~skipped.to_numpy(zero_copy_only=False)
-        line_ends = np.minimum(breaks + 1, len(data))
-        self.ends = line_ends[self._is_record]
-        self.n_complete_bytes = int(line_ends.max(initial=0))
+        self.line_ends = breaks + 1
+        self.ends = self.line_ends[self._is_record]
 
     def fields(self) -> pa.ListArray:
         """Each record's fields. ``data`` must be UTF-8."""

@@ -1,6 +1,7 @@
 """Folders of link lists: CSV files that have a ``link`` column somewhere in their header."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions.csv_text import csv_header, csv_line
+from placeharvest.functions.text import or_empty
+from placeharvest.operators.skew import skew_join
 from placeharvest.sources import filesystem
 from placeharvest.sources.csv_files import CsvFiles
-from placeharvest.sources.listing import list_tree, missing_roots
+from placeharvest.sources.listing import Listing, list_tree, missing_roots
 from placeharvest.sources.text_files import write_files
 
 LINK_COLUMN = "link"
 REJECTED = "kind string, path string, reason string"
+UNREADABLE = "unreadable"
 
 
 class LinkFiles:
@@ -28,8 +32,9 @@ class LinkFiles:
         column: str = LINK_COLUMN,
     ):
         self.files, self._unreadable_folders = files, unreadable_folders
-        self._roots, self._column = list(roots), column
-        self._csv = CsvFiles(files.withColumnRenamed("source_file", "file"))
+        self._roots = list(roots)
+        exactly = rf"\A{re.escape(column)}\z"
+        self._csv = CsvFiles(files.withColumnRenamed("source_file", "file"), wanted=[exactly])
 
     @classmethod
     def below(
@@ -47,31 +52,52 @@ class LinkFiles:
 
         Every record takes a number. Its link is null if the field is empty or absent.
         """
-        rows = self._csv.column(self._column, where=_damage().isNull()).select(
+        rows = self._csv.column(where=_reason().isNull()).select(
             F.col("file").alias("source_file"),
             "row_no",
             F.nullif("value", F.lit("")).alias("link"),
         )
         return cluster.write_table(rows, path) if path else cluster.stash(rows)
 
+    def records(self) -> DataFrame:
+        """Like ``load``, with all ``fields``, padded or cut to the header, which is row 0."""
+        records = cluster.stash(self._csv.records(where=_reason().isNull()))
+        headers = records.where("record_no = 1").selectExpr("file", "size(fields) width")
+        layouts = headers.join(self._csv.facts().selectExpr("file", "int(index) index"), "file")
+        columns = F.sequence(F.lit(0), F.col("width") - 1)
+        return skew_join(records, layouts, ["file"]).select(
+            F.col("file").alias("source_file"),
+            (F.col("record_no") - 1).alias("row_no"),
+            F.nullif(F.get("fields", "index"), F.lit("")).alias("link"),
+            F.transform(columns, lambda n: or_empty(F.get("fields", n))).alias("fields"),
+        )
+
+    def marks(self) -> DataFrame:
+        """Each ``source_file``'s ``mark`` to read on from, and any ``reason`` to reject it."""
+        facts = self._csv.facts().withColumnRenamed("file", "source_file")
+        return facts.select("source_file", "mark", _reason().alias("reason"))
+
     def rejected_inputs(self, path: str | None = None) -> DataFrame:
         """``kind``, ``path`` and ``reason`` of each root without files and each unusable file.
 
         A folder that may not be listed is among them. Given a ``path``, they are also written
         there as a table.
         """
-        no_column = F.when(~F.array_contains("header", self._column), "no_link_column")
-        reason = F.coalesce(_damage(), no_column)
-        files = _rejections(self._csv.headers().where(reason.isNotNull()), "file", "file", reason)
-        missing = missing_roots(self._roots, self.files)
-        rejected = files.unionByName(_rejections(missing, "root", "root_dir", F.lit("missing")))
+        unusable = self.marks().where("reason IS NOT NULL")
+        rejected = _rejections(unusable, "file", "source_file", F.col("reason"))
         if self._unreadable_folders is not None:
-            rejected = rejected.unionByName(rejected_folders(self._unreadable_folders))
+            listing = Listing(self.files, self._unreadable_folders)
+            rejected = rejected.union(rejected_folders(listing, self._roots))
         return cluster.write_table(rejected, path) if path else rejected
 
 
-def rejected_folders(unreadable_folders: DataFrame) -> DataFrame:
-    return _rejections(unreadable_folders, "folder", "path", F.lit("unreadable"))
+def rejected_folders(listing: Listing, roots: Sequence[str | None] = ()) -> DataFrame:
+    """The folders that may not be listed, and those of the ``roots`` that have no file."""
+    rejected = _rejections(listing.unreadable_folders, "folder", "path", F.lit(UNREADABLE))
+    if not roots:
+        return rejected
+    missing = missing_roots(roots, listing.files)
+    return rejected.union(_rejections(missing, "root", "root_dir", F.lit("missing")))
 
 
 def write_link_files(links: DataFrame, folder: str) -> DataFrame:
@@ -87,12 +113,13 @@ def write_link_files(links: DataFrame, folder: str) -> DataFrame:
     return write_files(lines, csv_header([LINK_COLUMN]))
 
 
-def _damage() -> Column:
+def _reason() -> Column:
     return (
-        F.when(~F.col("is_readable"), "unreadable")
+        F.when(~F.col("is_readable"), UNREADABLE)
         .when(~F.col("is_utf8"), "not_utf8")
         .when(F.col("open_quote"), "open_quote")
         .when(F.col("n_records") == 0, "empty")
+        .when(F.col("index").isNull(), "no_link_column")
     )
 
 

@@ -19,7 +19,7 @@ from placeharvest.sources import filesystem
 ENTRIES_PER_TASK = 20_000
 
 _FOLDERS = "root_dir string, source_file string, location string"
-_ENTRIES = f"{_FOLDERS}, n_bytes bigint, kind string"
+ENTRIES = f"{_FOLDERS}, n_bytes bigint, modified_ns bigint, kind string"
 
 
 class Listing(NamedTuple):
@@ -49,20 +49,23 @@ def scan_files(
 def list_tree(
     spark: SparkSession, roots: Iterable[str | None], base_dir: str | None = None
 ) -> Listing:
-    starts = [(root, root, at) for root, at in _locate(spark, clean_roots(roots), base_dir)]
+    starts = [(root, root, at) for root, at in locate_roots(spark, roots, base_dir)]
     walk = partial(_walk, frozenset(root for root, _, _ in starts), ENTRIES_PER_TASK)
     folders, passes = cluster.local_table(spark, starts, _FOLDERS), []
     while True:
-        entries = cluster.stash(cluster.map_rows(folders, walk, _ENTRIES))
+        entries = cluster.stash(cluster.map_rows(folders, walk, ENTRIES))
         passes.append(entries)
         unvisited = entries.where("kind = 'unvisited'")
         if unvisited.isEmpty():
             break
         folders = unvisited.repartition(cluster.task_count(spark), "location")
-    entries = reduce(DataFrame.unionByName, passes)
+    return as_listing(reduce(DataFrame.unionByName, passes))
+
+
+def as_listing(entries: DataFrame) -> Listing:
     files = entries.where("kind = 'file'").withColumn("base_name", base_name("source_file"))
     return Listing(
-        files.select("source_file", "base_name", "root_dir", "n_bytes", "location"),
+        files.select("source_file", "base_name", "root_dir", "n_bytes", "location", "modified_ns"),
         entries.where("kind = 'unreadable'").select(F.col("source_file").alias("path")),
     )
 
@@ -90,12 +93,11 @@ def missing_roots(roots: Iterable[str | None], files: DataFrame) -> DataFrame:
     )
 
 
-def _lineage(path: str) -> list[str]:
-    names = path.split("/")
-    return ["/".join(names[: depth + 1]) for depth in range(len(names))]
-
-
-def _locate(spark: SparkSession, roots: list[str], base_dir: str | None) -> list[tuple[str, str]]:
+def locate_roots(
+    spark: SparkSession, roots: Iterable[str | None], base_dir: str | None
+) -> list[tuple[str, str]]:
+    """Each clean root with its location."""
+    roots = clean_roots(roots)
     if base_dir is None:
         return [(root, filesystem.qualify(spark, root)) for root in roots]
     base = filesystem.qualify(spark, base_dir)
@@ -103,6 +105,17 @@ def _locate(spark: SparkSession, roots: list[str], base_dir: str | None) -> list
     return [(root, filesystem.join(base, root)) for root in within]
 
 
+def walk_roots(located: list[tuple[str, str]], budget: int) -> Iterator[tuple]:
+    """The ``ENTRIES`` below the roots, in this process. Past the budget, folders stay unvisited."""
+    folders = ({"root_dir": root, "source_file": root, "location": at} for root, at in located)
+    return _walk(frozenset(root for root, _ in located), budget, folders)
+
+
+def _lineage(path: str) -> list[str]:
+    names = path.split("/")
+    return ["/".join(names[: depth + 1]) for depth in range(len(names))]
+
+
 def _walk(roots: frozenset[str], budget: int, folders: Iterator[dict]) -> Iterator[tuple]:
     for folder in folders:
         root, waiting = folder["root_dir"], [(folder["source_file"], folder["location"])]
@@ -114,15 +127,15 @@ def _walk(roots: frozenset[str], budget: int, folders: Iterator[dict]) -> Iterat
                     name = filesystem.shown(entry.name)
                     child = (f"{path}/{name}", filesystem.join(location, entry.name))
                     if not entry.is_folder:
-                        yield root, *child, entry.n_bytes, "file"
+                        yield root, *child, entry.n_bytes, entry.modified_ns, "file"
                     elif child[0] not in roots:
                         waiting.append(child)
             except PermissionError:
-                yield root, path, location, 0, "unreadable"
+                yield root, path, location, 0, 0, "unreadable"
             if budget <= 0:
                 break
         for child in waiting:
-            yield root, *child, 0, "unvisited"
+            yield root, *child, 0, 0, "unvisited"
 
 
 def _list_files(folders: Iterator[dict]) -> Iterator[tuple]:

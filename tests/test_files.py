@@ -3,14 +3,25 @@
 import hashlib
 import os
 import random
+import tracemalloc
+import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 
 from placeharvest.cluster import local_table
 from placeharvest.schemas import PLACE_FIELDS
-from placeharvest.sources import blocks, detail_files, done_logs, filesystem, listing, text_files
+from placeharvest.sources import (
+    blocks,
+    csv_files,
+    detail_files,
+    done_logs,
+    filesystem,
+    listing,
+    text_files,
+)
 from placeharvest.sources.link_files import LinkFiles, write_link_files
 from tests.support.frames import assert_rows, rows, write_tree
 from tests.support.model import link_file
@@ -50,7 +61,11 @@ def test_links_are_found_by_name_and_every_record_takes_a_number(spark, tmp_path
     assert_rows(links, [*north, ("south/a.csv", 1, 'a"bc\\"d'), ("south/wide", 1, "u" * 200_000)])
 
 
-def test_cutting_files_into_blocks_changes_nothing(spark, tmp_path, any_block_size):
+@pytest.mark.parametrize("reach", [0, 2, blocks.REACH_BYTES])
+def test_cutting_files_into_blocks_changes_nothing(
+    spark, tmp_path, monkeypatch, any_block_size, reach
+):
+    monkeypatch.setattr(blocks, "REACH_BYTES", reach)
     dice = random.Random(0)
     starts = [b"link\n", b"x,link\r\n", b'\xef\xbb\xbf\n"a\n\nb",link\r', b"\xef\xbb\xbflink,", b""]
     pieces = [b'"', b'"', b",", b",", b"\n", b"\n", b"\r\n", b"\r", b" ", b"a", "甲".encode()]
@@ -66,6 +81,40 @@ def test_cutting_files_into_blocks_changes_nothing(spark, tmp_path, any_block_si
     assert_rows(lists.load(), [(p, *row) for p in read for row in enumerate(read[p][1], 1)])
 
 
+@pytest.mark.parametrize(
+    "opening, filler, closing, open_quote, index, links",
+    [
+        ("", "甲x and so on", "", False, None, []),
+        ("", "some,name,", "link", False, 4_000_000, []),
+        ('link\n"', 'long ""quote"" ', "", True, 0, []),
+        ('note,link\n"', "甲, and so on", '",a\n,b', False, 1, ["a", "b"]),
+    ],
+    ids=["no line end", "wide header", "open quote", "long field"],
+)
+def test_a_huge_line_is_read_in_bounded_memory(
+    tmp_path, opening, filler, closing, open_quote, index, links
+):
+    content, step = f"{opening}{filler * 2_000_000}{closing}", 40_000
+    size = (tmp_path / "x").write_bytes(content.encode())
+    file = dict(file="x", location=f"file:{tmp_path}/x", mark=None, n_bytes=size, first_byte=0)
+    cut = (file | dict(reach=99, start=n, end=min(n + step, size)) for n in range(0, size, step))
+    names = "file location mark start from_byte to_byte is_readable is_utf8".split()
+    # Arrow imports pandas on first use, which is not what is measured here.
+    pa.array([""])
+    tracemalloc.start()
+    summed = (
+        dict(zip(names, block), summaries=[summary._asdict() for summary in summaries])
+        for *block, summaries in csv_files._summarize_blocks([], cut)
+    )
+    segments = list(csv_files._cut_files([], ["^link$"], step, summed))
+    names = ["file", "location", *csv_files._RANGE]
+    usable = [dict(zip(names, segment), index=index) for segment in segments if links]
+    found = [link for *_, some in csv_files._column(step, usable) for link in some.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (*segments[0][-4:-2], found) == (open_quote, index, links) and peak < size / 4
+
+
 def test_files_that_change_after_the_listing_stop_nothing(spark, tmp_path):
     write_tree(tmp_path, {"in/grows": "link\na\n", "in/goes": "link\nb\n"})
     files = listing.scan_files(spark, ["in"], tmp_path)
@@ -129,8 +178,9 @@ def test_a_detail_file_has_exactly_the_bytes_that_spreadsheets_expect(spark, tmp
             2,
             len(expected),
             hashlib.sha256(expected).hexdigest(),
+            zlib.crc32(expected),
         )
-        assert_rows(manifest.drop("pieces"), [measures])
+        assert_rows(manifest.drop("fingerprint", "pieces"), [measures])
 
 
 def test_a_source_written_in_many_pieces_reads_back_in_order(spark, tmp_path, monkeypatch):
@@ -171,9 +221,9 @@ def test_a_bucket_is_reached_through_its_own_file_system(tmp_path, monkeypatch):
     monkeypatch.setattr(filesystem, "_connect", lambda _scheme, bucket: (store, bucket))
     filesystem.write_bytes("s3a://bucket/a%20b/c.gz", b"content")
     assert (tmp_path / "bucket/a%20b/c.gz").read_bytes() == b"content"
-    assert list(filesystem.list_folder("s3a://bucket")) == [("a%20b", True, 0)]
-    assert list(filesystem.list_folder("s3a://bucket/a%20b")) == [("c.gz", False, 7)]
-    assert list(filesystem.list_folder("s3a://bucket/missing")) == []
+    folders = (filesystem.list_folder(f"s3a://bucket{path}") for path in ("", "/a%20b", "/missing"))
+    listed = [[entry[:3] for entry in folder] for folder in folders]
+    assert listed == [[("a%20b", True, 0)], [("c.gz", False, 7)], []]
     assert b"".join(filesystem.read_range("s3a://bucket/a%20b/c.gz", 1, 3)) == b"on"
 
 
