@@ -1,45 +1,57 @@
 """Give link rows their outcomes, pages and place records."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
-from placeharvest.functions.status import NOT_FOUND, PAGE_STATUS, has_page, is_ok
+from placeharvest.functions.status import NOT_FOUND, PAGE_STATUS
 from placeharvest.operators.extraction import PLACE_PATHS, places_of
-from placeharvest.operators.membership import BloomFilter
 from placeharvest.operators.ordering import with_position
 from placeharvest.operators.selectors import FieldMap
 from placeharvest.operators.skew import greatest_per_key, skew_join
 from placeharvest.schemas import VISIT_ORDER
+from placeharvest.sources import filesystem
+from placeharvest.sources.journal import Journal
+from placeharvest.sources.pages import Pages
+from placeharvest.sources.store import Table
 from placeharvest.sources.web import Web
 
 
-def fetch_places(rows: DataFrame, web: Web, paths: FieldMap = PLACE_PATHS) -> DataFrame:
+def fetch_places(
+    rows: DataFrame, web: Web, paths: FieldMap = PLACE_PATHS, journal: Journal | None = None
+) -> DataFrame:
     """Add the outcome of each row's ``link`` and, if it succeeded, its record ``poi``.
 
     A link is requested once however many rows hold it, and a page is parsed once however many
     links end there.
     """
-    outcomes, responses = web.fetch(rows)
-    places = places_of(likely_pages(responses, outcomes.where(is_ok())), paths=paths)
+    outcomes, responses = web.fetch(rows, journal=journal)
+    places = places_of(responses, paths=paths)
     return with_outcomes(rows, skew_join(outcomes, places, ["response_id"], "left"))
 
 
 def portions(
-    rows: DataFrame, n_rows: int, size: int | None, key: Sequence[str]
-) -> Iterator[DataFrame]:
-    """Cut stored rows by a hash of the link, which keeps equal links together and mixes hosts."""
-    if size and n_rows > size:
-        hashed = rows.withColumn("hash", F.xxhash64("link"))
-        # They are stored in order of position, so each portion reads only its own part.
-        numbered = cluster.stash(with_position(hashed, [], ["hash", *key]))
-        for first in range(1, n_rows + 1, size):
-            in_portion = F.col("position").between(first, first + size - 1)
-            yield numbered.where(in_portion).select(*rows.columns)
-    elif n_rows:
-        yield rows
+    rows: DataFrame, n_rows: int, size: int | None, key: Sequence[str], results: Table
+) -> Iterator[tuple[DataFrame, Journal]]:
+    """Cut stored rows into portions, each with the journal for its commit to ``results``.
+
+    The rows whose links a stopped run has already fetched come first, as a portion of their own.
+    """
+    folder = filesystem.join(results.location, "_journal")
+    recovered = Journal(folder, results.version()).recovered(rows.sparkSession, "link string")
+    saved: Iterable[DataFrame] = ()
+    if recovered is not None:
+        fetched = cluster.stash(rows.join(recovered, "link", "left_semi"))
+        n_fetched = fetched.count()
+        saved = _cut(fetched, n_fetched, None, key)
+        rows, n_rows = cluster.stash(rows.join(recovered, "link", "left_anti")), n_rows - n_fetched
+    for portion in chain(saved, _cut(rows, n_rows, size, key)):
+        journal = Journal(folder, results.version())
+        yield portion, journal
+        journal.discard()
 
 
 def with_outcomes(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -47,36 +59,39 @@ def with_outcomes(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     return skew_join(rows, outcomes, ["link"]).select(*rows.columns, *added)
 
 
-def lookup_pages(rows: DataFrame, responses: DataFrame) -> DataFrame:
+def lookup_pages(rows: DataFrame, pages: Pages) -> DataFrame:
     """Add the newest stored page of each row's ``link``, or ``http_status`` 404 if it has none."""
-    n_bytes = F.coalesce(F.octet_length("body"), F.lit(0)).cast("bigint").alias("n_bytes")
-    pages = responses.where(has_page()).select(F.col("url").alias("link"), *VISIT_ORDER, n_bytes)
-    found = skew_join(rows, greatest_per_key(pages, ["link"], VISIT_ORDER), ["link"], "left")
+    found = skew_join(rows, _newest(pages, "n_bytes"), ["link"], "left")
     http_status = F.when(F.col("response_id").isNull(), NOT_FOUND).otherwise(PAGE_STATUS)
     return found.select(
         *rows.columns, http_status.alias("http_status"), "response_id", "fetched_at", "n_bytes"
     )
 
 
-def stored_places(
-    rows: DataFrame, responses: DataFrame, paths: FieldMap = PLACE_PATHS
-) -> DataFrame:
+def stored_places(rows: DataFrame, pages: Pages, paths: FieldMap = PLACE_PATHS) -> DataFrame:
     """Add ``response_id`` and ``poi`` of the newest stored page of each row's ``link``, if any.
 
     The pages are chosen on narrow columns, and only those are parsed.
     """
-    visits = responses.where(has_page()).select(F.col("url").alias("link"), *VISIT_ORDER)
-    newest = greatest_per_key(visits, ["link"], VISIT_ORDER).drop("fetched_at")
+    newest = _newest(pages).drop("fetched_at")
     chosen = cluster.stash(newest.join(rows.select("link").distinct(), "link", "left_semi"))
-    places = places_of(likely_pages(responses, chosen), paths=paths)
+    places = places_of(pages.pick(chosen), paths=paths)
     return skew_join(rows, chosen.join(places, "response_id"), ["link"], "left")
 
 
-def likely_pages(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The pages whose ``response_id`` is in ``chosen``, and a few more, picked at the scan.
+def _newest(pages: Pages, *columns: str) -> DataFrame:
+    visits = pages.read().select(F.col("url").alias("link"), *VISIT_ORDER, *columns)
+    return greatest_per_key(visits, ["link"], VISIT_ORDER)
 
-    They can be parsed where they are read. The exact join follows on the narrow results.
-    """
-    pages = responses.where(has_page()).select("response_id", "http_status", "body")
-    likely = BloomFilter(chosen.select("response_id")).candidates(pages)
-    return cluster.use_all_cores(likely, scan=pages)
+
+def _cut(rows: DataFrame, n_rows: int, size: int | None, key: Sequence[str]) -> Iterator[DataFrame]:
+    """Cut by a hash of the link, which keeps equal links together and mixes hosts."""
+    if size and n_rows > size:
+        hashed = rows.withColumn("hash", F.xxhash64("link"))
+        # They are stored in order of position, so each portion reads only its own part.
+        numbered = cluster.stash(with_position(hashed, [], ["hash", *key]))
+        for first in range(1, n_rows + 1, size):
+            in_portion = F.col("position").between(first, first + size - 1)
+            yield numbered.where(in_portion).select(*rows.columns)
+    elif n_rows:
+        yield rows

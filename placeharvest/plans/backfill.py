@@ -10,12 +10,13 @@ from placeharvest.operators.ledger import flat_records
 from placeharvest.operators.selectors import FieldMap
 from placeharvest.schemas import PLACE_FIELDS, ROW_KEY
 from placeharvest.sources.ledger import Ledger
+from placeharvest.sources.pages import Pages
 
 # The document itself has no text outside its root element.
 _NOWHERE = "/text()"
 
 
-def backfill_nameless(ledger: Ledger, responses: DataFrame, paths: FieldMap) -> DataFrame:
+def backfill_nameless(ledger: Ledger, pages: Pages, paths: FieldMap) -> DataFrame:
     """Extract the nameless rows' stored pages anew, and enter those that now give a name as a run.
 
     No request is made, and a field without a path is empty. Every row that was nameless is returned
@@ -30,7 +31,7 @@ def backfill_nameless(ledger: Ledger, responses: DataFrame, paths: FieldMap) ->
     )
     with cluster.scratch_space(ledger.spark):
         nameless = flat_records(ledger.read(), fields=["name"]).where("name = ''")
-        found = stored_places(cluster.stash(nameless.select(*ROW_KEY, "link")), responses, paths)
+        found = stored_places(cluster.stash(nameless.select(*ROW_KEY, "link")), pages, paths)
         found = cluster.keep(found.withColumn("outcome", outcome))
     filled = found.where("outcome = 'filled'")
     if not filled.isEmpty():

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
-from placeharvest.functions.status import is_ok
 from placeharvest.functions.urls import url_host
 from placeharvest.operators import discovery
 from placeharvest.operators.extraction import PLACE_PATHS, extract_places, pages_of, repair_pages
-from placeharvest.operators.fetching import likely_pages, portions
+from placeharvest.operators.fetching import portions
 from placeharvest.operators.skew import skew_join
 from placeharvest.schemas import PLACE
 from placeharvest.sources import filesystem
+from placeharvest.sources.journal import Journal
 from placeharvest.sources.store import Table
 from placeharvest.sources.web import Web
 
@@ -57,17 +57,17 @@ class Crawler:
             return False
         with cluster.scratch_space(self._spark):
             due = cluster.stash(held.join(self.visits.read().where(in_round), "link", "left_anti"))
-            for portion in portions(due, due.count(), self._rows_per_commit, ["link"]):
+            size = self._rows_per_commit
+            for portion, journal in portions(due, due.count(), size, ["link"], self.visits):
                 with cluster.scratch_space(self._spark):
-                    self.visits.append(self._visit(portion))
+                    self.visits.append(self._visit(portion, journal))
             found = self._new_targets(self.visits.read().where(in_round), hosts)
             self.queue.append(found.withColumn("round", F.lit(number + 1)))
         return True
 
-    def _visit(self, links: DataFrame) -> DataFrame:
-        outcomes, responses = self._web.fetch(links)
-        pages = pages_of(likely_pages(responses, outcomes.where(is_ok())))
-        pages = repair_pages(pages, [*PLACE_PATHS.values(), discovery.HREFS])
+    def _visit(self, links: DataFrame, journal: Journal) -> DataFrame:
+        outcomes, responses = self._web.fetch(links, journal=journal)
+        pages = repair_pages(pages_of(responses), [*PLACE_PATHS.values(), discovery.HREFS])
         contents = extract_places(pages.withColumn("hrefs", discovery.hrefs())).distinct()
         return links.join(skew_join(outcomes, contents, ["response_id"], "left"), "link")
 

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.functions.places import place_fields
-from placeharvest.functions.status import has_page, is_ok
+from placeharvest.functions.status import is_ok
 from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.operators.fetching import stored_places, with_outcomes
-from placeharvest.operators.membership import distinct_rows
 from placeharvest.operators.selectors import FieldMap
 from placeharvest.schemas import ROW_KEY
 from placeharvest.sources import filesystem
 from placeharvest.sources.detail_files import write_details
+from placeharvest.sources.pages import Pages, PageTable
 from placeharvest.sources.store import KeyedTable, Table
 from placeharvest.sources.web import MAX_ATTEMPTS, Fetched, Web
 
@@ -21,16 +21,15 @@ _MISSES = "source_file string, row_no bigint, link string"
 
 
 def fetch_and_store(rows: DataFrame, web: Web, out_dir: str) -> Fetched:
-    """Write the tables ``outcomes``, with one row per link row, and ``bodies``."""
-    out_dir = filesystem.qualify(rows.sparkSession, out_dir)
-    with cluster.scratch_space(rows.sparkSession):
+    """Write the table ``outcomes``, with one row per link row, and the ``PageTable`` ``pages``."""
+    spark = rows.sparkSession
+    out_dir = filesystem.qualify(spark, out_dir)
+    pages = PageTable(spark, filesystem.join(out_dir, "pages"))
+    with cluster.scratch_space(spark):
         outcomes, responses = web.fetch(rows)
-        per_row = with_outcomes(rows, outcomes)
-        bodies = distinct_rows(responses.where(has_page()), "response_id", outcomes.where(is_ok()))
-        return Fetched(
-            cluster.write_table(per_row, filesystem.join(out_dir, "outcomes")),
-            cluster.write_table(bodies, filesystem.join(out_dir, "bodies")),
-        )
+        pages.add(responses, outcomes.where(is_ok()))
+        location = filesystem.join(out_dir, "outcomes")
+        return Fetched(cluster.write_table(with_outcomes(rows, outcomes), location), pages.read())
 
 
 def retry_until_settled(links: DataFrame, web: Web, path: str) -> DataFrame:
@@ -53,14 +52,14 @@ def retry_until_settled(links: DataFrame, web: Web, path: str) -> DataFrame:
 
 
 def rebuild_details(
-    rows: DataFrame, responses: DataFrame, out_dir: str, paths: FieldMap = PLACE_PATHS
+    rows: DataFrame, pages: Pages, out_dir: str, paths: FieldMap = PLACE_PATHS
 ) -> DataFrame:
     """Write all detail files anew from stored pages, with no request, and return their manifest.
 
     The rows that have no stored page go to the table ``rows_without_page``.
     """
     with cluster.scratch_space(rows.sparkSession):
-        found = cluster.stash(stored_places(rows, responses, paths))
+        found = cluster.stash(stored_places(rows, pages, paths))
         is_stored = F.col("poi").isNotNull()
         rows_without_page(rows.sparkSession, out_dir).replace(found.where(~is_stored))
         return write_details(found.where(is_stored).select(*ROW_KEY, *place_fields()), out_dir)

@@ -28,7 +28,7 @@ class PageStore:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         location = filesystem.qualify(spark, path)
-        self._inventory = KeyedTable(spark, f"{location}/inventory", _INVENTORY, ["url"])
+        self._inventory = KeyedTable(spark, f"{location}/inventory", _INVENTORY, ["url"], ["url"])
         self._bodies = Table(spark, f"{location}/bodies", _BODIES)
 
     def merge(self, responses: DataFrame) -> DataFrame:

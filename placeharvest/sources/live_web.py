@@ -13,14 +13,20 @@ from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import Any, NamedTuple
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from placeharvest import cluster
 from placeharvest.functions import status
 from placeharvest.functions.urls import url_host
 from placeharvest.schemas import HTTP_RESPONSES
 from placeharvest.sources import filesystem
+from placeharvest.sources.journal import Journal
+from placeharvest.sources.pages import ScannedPages
 from placeharvest.sources.web import FIRST_ATTEMPTS, OUTCOME_COLUMNS, Fetched
 
 # The User-Agent header with which the site serves the desktop pages that the selectors expect.
@@ -72,12 +78,14 @@ class LiveWeb:
     With ``record_to``, every exchange is appended to that Parquet folder, as the table
     ``http_responses`` that replays, reports and streams read.
 
-    A lost task is run again, so a link may be requested more often than its outcome says.
+    A lost task is run again, so a link may be requested more often than its outcome says. With a
+    journal, that holds for at most ``links_per_flush`` finished links per slot, after a stop too.
     """
 
     max_in_flight: int = 3
     max_per_host: int | None = None
     requests_per_task: int = 1
+    links_per_flush: int = 20
     timeout: float = 30.0
     retry_delay: float = 1.0
     user_agent: str = USER_AGENT
@@ -88,7 +96,12 @@ class LiveWeb:
     def rows_per_commit(self) -> int:
         return self.max_in_flight * _ROWS_PER_SLOT_AND_COMMIT
 
-    def fetch(self, links: DataFrame, attempts: range = FIRST_ATTEMPTS) -> Fetched:
+    def prepare(self) -> None:
+        """The live web is always ready."""
+
+    def fetch(
+        self, links: DataFrame, attempts: range = FIRST_ATTEMPTS, journal: Journal | None = None
+    ) -> Fetched:
         lane = F.xxhash64("link")
         if self.max_per_host:
             first_of_host = F.xxhash64(url_host("link")) % self.max_in_flight
@@ -96,15 +109,21 @@ class LiveWeb:
         slot = F.pmod(lane, self.max_in_flight).cast("int")
         n_tasks = math.ceil(self.max_in_flight / self.requests_per_task)
         distinct = links.select("link").distinct()
-        queues = distinct.withColumn("slot", slot).repartitionById(n_tasks, "slot")
-        request = partial(self._request_slots, attempts)
+        saved = journal and journal.recovered(links.sparkSession, _REQUESTED)
+        due = distinct if saved is None else distinct.join(saved, "link", "left_anti")
+        queues = due.withColumn("slot", slot).repartitionById(n_tasks, "slot")
+        request = partial(self._request_slots, partial(self.request_all, attempts))
+        if journal:
+            schema = to_arrow_schema(StructType.fromDDL(_REQUESTED))
+            request = partial(self._request_unsaved, journal, schema, attempts)
+        exchanges = cluster.map_rows(queues, request, _REQUESTED, _PAGES_PER_BATCH)
+        if saved is not None:
+            recovered = saved.join(distinct, "link", "left_semi").repartition(n_tasks)
+            exchanges, n_tasks = exchanges.union(recovered), 2 * n_tasks
         # The low 33 bits of the id count a task's rows. Interleaving the tasks leaves few gaps.
         within_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-        exchanges = cluster.stash(
-            cluster.map_rows(queues, request, _REQUESTED, _PAGES_PER_BATCH).withColumn(
-                "response_id", within_task * n_tasks + F.spark_partition_id()
-            )
-        )
+        response_id = within_task * n_tasks + F.spark_partition_id()
+        exchanges = cluster.stash(exchanges.withColumn("response_id", response_id))
         if self.record_to:
             exchanges = _recorded(exchanges, self.record_to)
         final = exchanges.where("is_final").withColumns(
@@ -113,19 +132,31 @@ class LiveWeb:
                 "final_url": F.when(status.has_page(), F.col("url")),
             }
         )
-        pages = final.where(status.has_page()).select("response_id", "http_status", "body")
+        pages = cluster.use_all_cores(ScannedPages(final).read())
         return Fetched(final.select(*OUTCOME_COLUMNS), pages)
 
-    def _request_slots(self, attempts: range, rows: Iterator[dict]) -> Iterator[tuple]:
+    def _request_unsaved(
+        self, journal: Journal, schema: pa.Schema, attempts: range, rows: Iterator[dict]
+    ) -> Iterator[tuple]:
+        task, done = TaskContext.get().partitionId(), set()
+
+        def request(queue: Iterator[dict]) -> Iterator[tuple]:
+            exchanges = self.request_all(attempts, queue)
+            return journal.save(task, exchanges, schema, self.links_per_flush)
+
+        yield from journal.replay(task, done)
+        yield from self._request_slots(request, (row for row in rows if row["link"] not in done))
+
+    def _request_slots(self, request: Callable, rows: Iterator[dict]) -> Iterator[tuple]:
         """Give each of a task's slots a thread, a few links at a time to bound the pages held."""
         if self.requests_per_task == 1:
-            yield from self.request_all(attempts, rows)
+            yield from request(rows)
             return
         slot = itemgetter("slot")
         with ThreadPoolExecutor(self.requests_per_task) as threads:
             for some in batched(rows, self.requests_per_task * _LINKS_PER_THREAD):
                 queues = [list(queue) for _, queue in groupby(sorted(some, key=slot), slot)]
-                work = (self.request_all(attempts, iter(queue)) for queue in queues)
+                work = (request(iter(queue)) for queue in queues)
                 yield from chain.from_iterable(threads.map(list, work))
 
     def request_all(self, attempts: range, rows: Iterator[dict]) -> Iterator[tuple]:

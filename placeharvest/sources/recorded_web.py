@@ -1,5 +1,7 @@
 """Answer requests from a table of recorded HTTP exchanges, with joins in place of a network."""
 
+import threading
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +12,8 @@ from placeharvest.functions import status
 from placeharvest.operators.graphs import follow_chains
 from placeharvest.operators.skew import least_per_key, skew_join
 from placeharvest.schemas import VISIT_ORDER
+from placeharvest.sources.journal import Journal
+from placeharvest.sources.pages import PageTable, ScannedPages
 from placeharvest.sources.tables import read_table
 from placeharvest.sources.web import FIRST_ATTEMPTS, OUTCOME_COLUMNS, Fetched
 
@@ -30,24 +34,41 @@ class RecordedWeb:
 
     An unknown URL answers 404. The recording is indexed once, on its narrow columns, for all
     later fetches. Bodies are read only by whoever uses the successful responses.
+
+    Each such use scans the recording, unless there is a ``page_table``. That is brought up to date
+    before the first fetch, and pays off from the second one on, or in later runs.
     """
 
     rows_per_commit = None
 
-    def __init__(self, responses: DataFrame):
-        self._responses = responses
+    def __init__(self, responses: DataFrame, page_table: PageTable | None = None):
+        self._responses, self._page_table = responses, page_table
         self._index: _Index | None = None
+        self._preparing = threading.Lock()
 
-    def fetch(self, links: DataFrame, attempts: range = FIRST_ATTEMPTS) -> Fetched:
-        if self._index is None or not set(attempts) <= set(self._index.attempts):
+    def prepare(self, attempts: range = FIRST_ATTEMPTS) -> None:
+        with self._preparing:
+            if self._index and set(attempts) <= set(self._index.attempts):
+                return
             last = max(attempts[-1], (attempts[0] - 1) * _LOOK_AHEAD)
-            self._index = _build_index(self._responses, range(attempts[0], last + 1))
+            steps = [partial(_build_index, self._responses, range(attempts[0], last + 1))]
+            if self._page_table and not self._index:
+                steps.append(partial(self._page_table.catch_up, self._responses))
+            self._index, *_ = cluster.side_by_side(self._responses.sparkSession, *steps)
+
+    def fetch(
+        self, links: DataFrame, attempts: range = FIRST_ATTEMPTS, journal: Journal | None = None
+    ) -> Fetched:
+        self.prepare(attempts)
         outcomes = cluster.stash(_outcomes(links.select("link").distinct(), attempts, self._index))
-        return Fetched(outcomes, self._responses.select("response_id", "http_status", "body"))
+        pages = self._page_table or ScannedPages(self._responses)
+        return Fetched(outcomes, pages.pick(outcomes.where(status.is_ok())))
 
 
-def recorded_web(spark: SparkSession, data_dir: str) -> RecordedWeb:
-    return RecordedWeb(read_table(spark, data_dir, "http_responses"))
+def recorded_web(spark: SparkSession, data_dir: str, in_batches: bool = False) -> RecordedWeb:
+    """The recording in a folder of tables. A job that fetches ``in_batches`` gets a page table."""
+    responses = read_table(spark, data_dir, "http_responses")
+    return RecordedWeb(responses, PageTable(spark) if in_batches else None)
 
 
 def _build_index(responses: DataFrame, attempts: range) -> _Index:

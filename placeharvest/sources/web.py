@@ -4,6 +4,8 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
+from placeharvest.sources.journal import Journal
+
 MAX_ATTEMPTS = 3
 FIRST_ATTEMPTS = range(1, MAX_ATTEMPTS + 1)
 
@@ -14,8 +16,8 @@ class Fetched(NamedTuple):
     """The result of a fetch. Reading it again makes no request.
 
     ``outcomes`` has a row of ``OUTCOME_COLUMNS`` per link, describing its last attempt.
-    ``responses`` has ``response_id``, ``http_status`` and ``body`` of the successful ones,
-    perhaps among others. Many links may end at one response, and a response may be repeated.
+    ``responses`` has the successful ones as rows of ``pages.PAGES``, perhaps among a few others.
+    Many links may end at one response, and a response may be repeated.
     """
 
     outcomes: DataFrame
@@ -25,10 +27,16 @@ class Fetched(NamedTuple):
 class Web(Protocol):
     @property
     def rows_per_commit(self) -> int | None:
-        """How much work a stop may cost, or None if all of it is cheap to do again."""
+        """How many rows to fetch between two commits, or None if any number is quickly done."""
+
+    def prepare(self) -> None:
+        """Do now what the first fetch would otherwise have to wait for."""
 
-    def fetch(self, links: DataFrame, attempts: range = FIRST_ATTEMPTS) -> Fetched:
+    def fetch(
+        self, links: DataFrame, attempts: range = FIRST_ATTEMPTS, journal: Journal | None = None
+    ) -> Fetched:
         """Request each distinct ``link`` until an attempt ends with status 200 or none is left.
 
         Redirects are followed within an attempt. A link that fails doesn't stop the others.
+        Requests that are costly to repeat are saved in the ``journal`` as they are made.
         """

@@ -80,12 +80,14 @@ def plan_of(frame: DataFrame) -> str:
 
 def rows_scanned(frame: DataFrame) -> int:
     """Compute the frame, and tell how many rows it has read from files."""
-    with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        frame = frame.select("*")
-        frame.collect()
-    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaves.apply(n) for n in range(leaves.size()))
-    return sum(s.longMetric("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+    return sum(scan.longMetric("numOutputRows").value() for scan in _scans(frame))
+
+
+def bytes_scanned(frame: DataFrame) -> list[int]:
+    """Compute the frame, and tell the size of each part of a file that a task was given."""
+    tasks = (scan.inputRDD().filePartitions() for scan in _scans(frame))
+    parts = (part for some in tasks for n in range(some.size()) for part in some.apply(n).files())
+    return [part.length() for part in parts]
 
 
 def write_tree(folder: Path, files: dict[str, bytes | str]) -> str:
@@ -95,6 +97,15 @@ def write_tree(folder: Path, files: dict[str, bytes | str]) -> str:
     return str(folder)
 
 
+def _scans(frame: DataFrame) -> list:
+    with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    return [scan for scan in scans if "parquet" in scan.nodeName()]
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

@@ -15,8 +15,10 @@ class Site:
         self.folder = folder
         folder.mkdir()
 
-    def web(self, **options) -> LiveWeb:
-        return LiveWeb(**{"retry_delay": 0, "open_session": _sessions(self.folder), **options})
+    def web(self, dies_after: int | None = None, **options) -> LiveWeb:
+        """With ``dies_after``, a worker that is about to make one more request than that ends."""
+        sessions = _sessions(self.folder, dies_after)
+        return LiveWeb(**{"retry_delay": 0, "open_session": sessions, **options})
 
     def requests(self) -> list[dict]:
         lines = (line for log in self.folder.iterdir() for line in log.read_text().splitlines())
@@ -43,12 +45,17 @@ def exported(out_dir: Path) -> dict[str, bytes]:
     return {p.name.removeprefix("detail_"): p.read_bytes() for p in out_dir.rglob("detail_*")}
 
 
-def _sessions(folder: Path):
+def detail_tree(out_dir: Path) -> dict[Path, bytes]:
+    return {path.relative_to(out_dir): path.read_bytes() for path in out_dir.glob("*/*detail_*")}
+
+
+def _sessions(folder: Path, dies_after: int | None):
     page = place_page("{name}", "东城", phone_number="无，")
 
     # Nested, so that it reaches the workers by value.
     def open_session():
         import io
+        import os
         import time
         import uuid
         from urllib.parse import urlsplit
@@ -65,6 +72,8 @@ def _sessions(folder: Path):
 
         class Adapter(requests.adapters.HTTPAdapter):
             def send(self, request, timeout=None, **_options):
+                if dies_after == sum(f.read_text().count("\n") for f in folder.iterdir()):
+                    os._exit(1)
                 url = urlsplit(request.url)
                 name, script = url.path[1:], (url.query or "200").split(",")
                 earlier = sum(f.read_text().count(f'"{request.url}"') for f in folder.iterdir())

@@ -9,6 +9,7 @@ from placeharvest.plans.fetch import rows_without_page
 from placeharvest.queries import ledger, scrape
 from placeharvest.schemas import PLACE_FIELDS
 from placeharvest.sources.tables import read_table
+from placeharvest.sources.pages import PageTable
 from tests.support.frames import assert_rows, rows
 from tests.support.model import first_match, grouped, place, record_of, text_of
 
@@ -21,7 +22,7 @@ def test_fetch_with_retry_stores_outcomes_and_bodies(spark, model, tmp_path):
     ]
     assert_rows(scrape.fetch_with_retry(spark, model.data_dir, tmp_path).drop("error"), expected)
     pages = {outcome.response for outcome in outcomes.values() if outcome.status == "ok"}
-    bodies = spark.read.parquet(str(tmp_path / "bodies")).select("response_id", "body")
+    bodies = PageTable(spark, tmp_path / "pages").read().select("response_id", "body")
     assert_rows(bodies, [(page.response_id, page.body) for page in pages])
 
 
