@@ -11,6 +11,8 @@ from placeharvest.operators.ordering import stretches, with_position
 from placeharvest.operators.skew import with_key_totals
 from placeharvest.schemas import ROW_KEY
 
+BUCKET_KEY = ["source_file", "bucket"]
+
 
 def valid_links(link_rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct rows that hold a link, neither trimmed nor renumbered."""
@@ -23,11 +25,31 @@ def pending_links(links: DataFrame, ledger: DataFrame) -> DataFrame:
 
     Tasks finish in any order, so no single offset per source could stand in for this join.
     """
-    return links.join(done_rows(ledger), list(ROW_KEY), "left_anti")
+    return marked_done(links, done_bitmaps(ledger)).where("NOT is_done").drop("is_done")
+
+
+def in_buckets(rows: DataFrame) -> DataFrame:
+    """Add the ``bucket`` of each row, which 32,768 consecutive rows of a source share."""
+    return rows.withColumn("bucket", F.bitmap_bucket_number("row_no"))
+
+
+def done_bitmaps(entries: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per bucket, a ``bitmap`` of the rows that have an entry or a bit in the ``earlier`` ones."""
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("row_no")).alias("bitmap")
+    bitmaps = in_buckets(entries).groupBy(BUCKET_KEY).agg(bits)
+    if earlier is None:
+        return bitmaps
+    return bitmaps.union(earlier).groupBy(BUCKET_KEY).agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
 
 
-def done_rows(ledger: DataFrame) -> DataFrame:
-    return ledger.select(*ROW_KEY).distinct()
+def marked_done(links: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Add whether each row ``is_done``. A huge source has many buckets, so no join key is hot."""
+    bit = "int(bitmap_bit_position(row_no))"
+    byte = f"int(conv(hex(substring(bitmap, int({bit} div 8) + 1, 1)), 16, 10))"
+    is_done = F.expr(f"bit_get({byte}, {bit} % 8) <=> 1 AS is_done")
+    # Stored bitmaps compress so well that Spark would broadcast far too many of them.
+    joined = in_buckets(links).join(bitmaps.hint("merge"), BUCKET_KEY, "left")
+    return joined.select(*links.columns, is_done)
 
 
 def rows_per_link(links: DataFrame) -> DataFrame:
@@ -36,11 +58,10 @@ def rows_per_link(links: DataFrame) -> DataFrame:
 
 def pending_ranges(links: DataFrame, ledger: DataFrame) -> DataFrame:
     """The stretches of pending rows per source. A hole is one that a done row follows."""
-    done = done_rows(ledger).withColumn("is_done", F.lit(True))
-    marked = links.select(*ROW_KEY).join(done, list(ROW_KEY), "left")
+    marked = marked_done(links.select(*ROW_KEY), done_bitmaps(ledger))
     return (
         stretches(marked, ["source_file"], ["row_no"], "is_done")
-        .where(F.col("is_done").isNull())
+        .where("NOT is_done")
         .select(
             "source_file",
             F.col("first.row_no").alias("first_row"),

@@ -1,9 +1,9 @@
 """Keep detail files in step with a ledger, at the cost of what has changed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
@@ -35,12 +35,16 @@ class DetailExport:
         if self.manifest.version() > ledger.version():
             raise ValueError(f"{out_dir} was written from another state folder")
 
-    def refresh(self) -> None:
-        """Bring the files up to the ledger's version. This also finishes a stopped refresh."""
+    def refresh(self, changed: DataFrame | None = None) -> None:
+        """Bring the files up to the ledger's version. This also finishes a stopped refresh.
+
+        A ledger that was rewritten counts as new throughout, unless the ``changed`` rows are given.
+        """
         exported, version = self.manifest.version(), self._ledger.version()
         commit = partial(self.manifest.upsert, version=version)
         if 0 < exported < version:
-            self._revise(self._ledger.read(after_version=exported), commit)
+            changed = self._ledger.changed_rows(exported) if changed is None else changed
+            self._revise(changed, commit)
         elif exported < version:
             write_details(flat_records(self._ledger.read()), self._out_dir, commit)
 
@@ -54,46 +58,67 @@ class DetailExport:
             revision.write(lines, DETAIL_HEADER, commit)
 
 
-def apply_run(earlier: DataFrame, run: DataFrame, out_dir: str) -> DataFrame:
-    """Update files that were exported from the ``earlier`` entries. No stored state is needed.
-
-    Records are compared one by one, so a file is touched only if its bytes change, and only from
-    its first changed record on. A stopped update can simply be repeated.
+class DetailFolder:
+    """Detail files that follow a table of entries run by run, with no stored state.
 
-    Each of the run's sources with records before or after gets a row: the ``action``, the numbers
-    of records ``n_before``, ``n_after`` and ``n_kept``, and, read back, the file's ``n_bytes`` and
-    the ``tail_sha256`` of what follows the kept records. A file that loses all its records counts
-    as ``removed``. It keeps its header, since files of earlier runs are never deleted.
+    A file that loses all its records is deleted if this object has made the folder, as it does
+    without an ``out_dir``. In a given folder nothing is deleted, and such a file keeps its header.
     """
-    with cluster.scratch_space(run.sparkSession):
-        changes, tails = _compare(earlier, run)
-        location = detail_location(filesystem.qualify(run.sparkSession, out_dir))
-        changes = changes.withColumns({"file": F.col("source_file"), "location": location})
-        touched = changes.where("action != 'unchanged'")
-        # The empty line gets a file written even if nothing follows its kept records.
-        lines = tails.union(touched.select("source_file", F.lit(0), F.lit("")))
-        ends = touched.selectExpr(
-            "file", "location AS kept_at", "if(n_kept > 0, keep_bytes, 0) keep_bytes", "'' seam"
-        )
-        lines = lines.select("source_file", location, "position", "text")
-        write_files(lines.toDF("file", "location", "line_no", "text"), DETAIL_HEADER, ends)
-        report = changes.join(measure_tails(changes.where("n_after > 0")), "file", "left")
-        counts = ("n_before", "n_after", "n_kept", "n_bytes")
-        return cluster.keep(report.select("source_file", "action", *counts, "tail_sha256"))
-
-
-def with_untouched(report: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Complete a report of ``apply_run`` by the other files of the earlier export."""
-    others = manifest.join(report, F.col("file") == F.col("source_file"), "left_anti")
-    counts = ("n_lines", "n_lines", "n_lines", "n_bytes")
-    return report.union(others.selectExpr("file", "'unchanged'", *counts, "sha2('', 256)"))
-
-
-def _compare(earlier: DataFrame, run: DataFrame) -> tuple[DataFrame, DataFrame]:
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        self._spark, self._is_own = spark, out_dir is None
+        self.location = cluster.output_folder(spark, out_dir)
+
+    def export(self, entries: DataFrame) -> DataFrame:
+        """Write all files anew, and return their manifest."""
+        return write_details(flat_records(entries), self.location, cluster.keep)
+
+    def apply_run(self, manifest: DataFrame, earlier: DataFrame, run: DataFrame) -> DataFrame:
+        """Update the files of a ``manifest``, which were exported from the ``earlier`` entries.
+
+        Only the records from a source's first attempted row on are compared. A file is touched only
+        if its bytes change, and only from its first changed record on. A stopped update can simply
+        be repeated.
+
+        Each source with records before or after gets a row: the ``action``, the numbers of records
+        ``n_before``, ``n_after`` and ``n_kept``, and, read back, the file's ``n_bytes`` and the
+        ``tail_sha256`` of what follows the kept records.
+        """
+        with cluster.scratch_space(self._spark):
+            changes, tails = _compare(manifest, earlier, run)
+            location = detail_location(self.location)
+            changes = changes.withColumns({"file": F.col("source_file"), "location": location})
+            is_deleted = (F.col("action") == "removed") & self._is_own
+            touched = changes.where((F.col("action") != "unchanged") & ~is_deleted)
+            # The empty line gets a file written even if nothing follows its kept records.
+            lines = tails.union(touched.select("source_file", F.lit(0), F.lit("")))
+            lines = lines.select("source_file", location, "position", "text")
+            kept = "location kept_at", "if(n_kept > 0, keep_bytes, 0) keep_bytes", "'' seam"
+            ends = touched.selectExpr("file", *kept, "n_kept < n_before is_cut")
+            lines = lines.toDF("file", "location", "line_no", "text")
+            write_files(lines, DETAIL_HEADER, ends, cluster.stash)
+            cluster.map_rows(changes.where(is_deleted), _delete, "file string").count()
+            report = changes.join(measure_tails(changes.where("n_after > 0")), "file", "left")
+            counts = ("n_before", "n_after", "n_kept", "n_bytes")
+            report = cluster.keep(report.select("source_file", "action", *counts, "tail_sha256"))
+        others = manifest.join(report, F.col("file") == F.col("source_file"), "left_anti")
+        counts = ("n_lines", "n_lines", "n_lines", "n_bytes")
+        return report.union(others.selectExpr("file", "'unchanged'", *counts, "sha2('', 256)"))
+
+
+def _delete(own_files: Iterator[dict]) -> Iterator[tuple]:
+    for file in own_files:
+        filesystem.remove_own_draft(file["location"])
+        yield (file["file"],)
+
+
+def _compare(
+    manifest: DataFrame, earlier: DataFrame, run: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """How each source's file changes, and the new lines from its first changed record on."""
     firsts = run.groupBy("source_file").agg(F.min("row_no").alias("first_row"))
-    earlier = skew_join(earlier, firsts, ["source_file"])
-    in_reach = earlier.where("row_no >= first_row").drop("first_row")
+    in_reach = skew_join(earlier, firsts, ["source_file"]).where("row_no >= first_row")
+    in_reach = in_reach.drop("first_row")
     old, new = (
         with_position(_lines(entries), ["source_file"], ["row_no"]).drop("row_no")
         for entries in (in_reach, in_reach.unionByName(run))
@@ -104,9 +129,13 @@ def _compare(earlier: DataFrame, run: DataFrame) -> tuple[DataFrame, DataFrame]:
     forks = differing.groupBy("source_file").agg(F.min("position").alias("fork"))
     paired = skew_join(paired, forks, ["source_file"], "left")
 
-    untouched = _lines(earlier.where("row_no < first_row")).withColumn("was", F.col("text"))
     is_kept = F.coalesce(F.col("position") < F.col("fork"), F.lit(True))
-    kept_bytes = F.sum(F.when(is_kept, F.octet_length("text")).otherwise(0))
+    dropped, added = (F.when(~is_kept, F.col(name)) for name in ("was", "text"))
+    differences = paired.groupBy("source_file").agg(
+        F.count(dropped).alias("n_dropped"),
+        F.count(added).alias("n_added"),
+        F.sum(F.octet_length(dropped)).alias("dropped_bytes"),
+    )
     action = (
         F.when(F.col("n_before") == 0, "created")
         .when(F.col("n_after") == 0, "removed")
@@ -114,19 +143,16 @@ def _compare(earlier: DataFrame, run: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("n_kept") < F.col("n_after"), "appended")
         .otherwise("unchanged")
     )
-    changes = (
-        paired.unionByName(untouched, allowMissingColumns=True)
-        .groupBy("source_file")
-        .agg(
-            F.count("was").alias("n_before"),
-            F.count("text").alias("n_after"),
-            F.count_if(is_kept).alias("n_kept"),
-            (kept_bytes + len(DETAIL_HEADER)).alias("keep_bytes"),
-        )
-        .withColumn("action", action)
+    files = differences.join(manifest, F.col("file") == F.col("source_file"), "left")
+    changes = files.selectExpr(
+        "source_file",
+        "coalesce(n_lines, 0) n_before",
+        "n_before - n_dropped n_kept",
+        "n_kept + n_added n_after",
+        f"coalesce(n_bytes, {len(DETAIL_HEADER)}) - coalesce(dropped_bytes, 0) keep_bytes",
     )
-    tails = paired.where(~is_kept & F.col("text").isNotNull())
-    return cluster.stash(changes), tails.select("source_file", "position", "text")
+    tails = paired.where(added.isNotNull()).select("source_file", "position", "text")
+    return cluster.stash(changes.withColumn("action", action)), tails
 
 
 def _lines(entries: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The scrape: pending link rows -> pages -> place records -> ledger -> detail files."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,20 +11,29 @@ from placeharvest import cluster
 from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.operators.fetching import fetch_places, portions
 from placeharvest.operators.ledger import failed_links
-from placeharvest.operators.links import done_rows, valid_links
+from placeharvest.operators.links import (
+    BUCKET_KEY,
+    done_bitmaps,
+    in_buckets,
+    marked_done,
+    valid_links,
+)
 from placeharvest.operators.selectors import FieldMap, checked_paths
 from placeharvest.plans.export import DetailExport
 from placeharvest.schemas import PLACE_FIELDS, ROW_KEY
 from placeharvest.sources import filesystem
 from placeharvest.sources.detail_files import read_details
-from placeharvest.sources.ledger import ROW_BLOCKS, Ledger
-from placeharvest.sources.link_files import REJECTED, LinkFiles
+from placeharvest.sources.ledger import ENTRIES, ROW_BLOCKS, Ledger
+from placeharvest.sources.link_files import REJECTED, rejected_folders
+from placeharvest.sources.list_offsets import ListOffsets
+from placeharvest.sources.listing import list_tree
 from placeharvest.sources.store import KeyedTable, Table
 from placeharvest.sources.web import Web
 
 _ROW = "source_file string, row_no bigint, link string"
 _FAILED = f"{_ROW}, run_id bigint, http_status int, attempts int, error string"
 _MIGRATED = f"{_ROW}, logged_attempts bigint, shared_log boolean"
+_BITMAPS = "source_file string, bucket bigint, bitmap binary"
 
 
 class ScrapeState:
@@ -37,23 +46,47 @@ class ScrapeState:
         self.ledger = Ledger(spark, at("ledger"))
         self.migrated_rows = Table(spark, at("migrated_rows"), _MIGRATED, ROW_BLOCKS)
         self.failed_links = KeyedTable(spark, at("failed_links"), _FAILED, ROW_KEY, ROW_BLOCKS)
-        self.rejected_inputs = Table(spark, at("rejected_inputs"), REJECTED)
+        self.rejected_inputs = KeyedTable(spark, at("rejected_inputs"), REJECTED, ["kind", "path"])
+        self.list_offsets = ListOffsets(spark, at("list_offsets"))
+        self.done_rows = KeyedTable(spark, at("done_rows"), _BITMAPS, BUCKET_KEY, BUCKET_KEY)
+        self.orphans = Table(spark, at("orphans"), ENTRIES)
 
     def pending(self, links: DataFrame) -> DataFrame:
-        """The rows that neither the ledger nor a migrated progress log has marked as done."""
-        logged, migrated = self.ledger.read_near(links), self.migrated_rows.read_near(links)
-        marks = logged.unionByName(migrated, allowMissingColumns=True)
-        # For few links Spark applies this join in the scan, so a large ledger is not shuffled.
-        done = done_rows(marks).join(links, list(ROW_KEY), "left_semi")
-        return links.join(done, list(ROW_KEY), "left_anti")
+        """The rows that neither the ledger nor a migrated progress log has marked as done.
+
+        They are held against one stored bitmap per bucket, not against the ledger itself.
+        """
+        if not (self.ledger.version() or self.migrated_rows.version()):
+            return links
+        self._refresh_done_rows()
+        done = self.done_rows.lookup(in_buckets(links))
+        if self.migrated_rows.version():
+            done = done_bitmaps(self.migrated_rows.read_near(links), done)
+        return marked_done(links, done).where("NOT is_done").drop("is_done")
 
     def refresh_failed_links(self) -> None:
-        """Apply the entries that the ledger has gained since the last refresh."""
-        refreshed, version = self.failed_links.version(), self.ledger.version()
-        if refreshed < version:
-            recent = self.ledger.read(after_version=refreshed)
+        def add(recent: DataFrame, version: int) -> None:
             self.failed_links.revise(recent, failed_links(recent), version)
 
+        self._follow_ledger(self.failed_links, failed_links, add)
+
+    def _refresh_done_rows(self) -> None:
+        def add(recent: DataFrame, version: int) -> None:
+            earlier = self.done_rows.lookup(in_buckets(recent))
+            self.done_rows.upsert(done_bitmaps(recent, earlier), version)
+
+        self._follow_ledger(self.done_rows, done_bitmaps, add)
+
+    def _follow_ledger(self, table: Table, derive: Callable, add: Callable) -> None:
+        """``add`` what the ledger has gained. If rows have lost entries, ``derive`` all anew."""
+        followed, version = table.version(), self.ledger.version()
+        if followed >= version:
+            return
+        if followed and followed >= self.ledger.vacated.version():
+            add(self.ledger.read(after_version=followed), version)
+        else:
+            table.replace(derive(self.ledger.read()), version)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -68,8 +101,8 @@ class Scraper:
     """Fetches what is still to do and keeps the detail files in ``out_dir`` up to date.
 
     Outcomes are committed in portions of ``rows_per_commit`` (by default, what ``web``
-    suggests). A run may be stopped at any point. The next one repeats at most one portion, and
-    also finishes an export that was cut short. Without an ``out_dir`` nothing is exported.
+    suggests). A run may be stopped at any point. The next one takes over the requests in its
+    journal, and finishes an export that was cut short. Without an ``out_dir`` nothing is exported.
 
     ``paths`` says where the six fields are. A bad path is refused before any request.
     """
@@ -84,17 +117,36 @@ class Scraper:
     ):
         self.state = state
         self._spark = state.spark
-        self._web = web
+        self.web = web
         self._rows_per_commit = rows_per_commit or web.rows_per_commit
         self._export = DetailExport(state.ledger, out_dir) if out_dir else None
         self._paths = checked_paths(self._spark, {name: paths.get(name) for name in PLACE_FIELDS})
 
     def scrape_folders(self, roots: Iterable[str | None], base_dir: str | None = None) -> Run:
         """Scrape the link lists below ``roots``. New files and appended rows are picked up."""
+        roots, replace = list(roots), self.state.rejected_inputs.replace
+        with cluster.scratch_space(self._spark):
+            listing = list_tree(self._spark, roots, base_dir)
+            folders = rejected_folders(listing, roots)
+            return self.scrape_files(listing.files, lambda files: replace(files.union(folders)))
+
+    def scrape_files(self, files: DataFrame, report: Callable[[DataFrame], object]) -> Run:
+        """Scrape what is new in a stored listing of lists, after a ``report`` of the unusable ones.
+
+        An unchanged list is not opened, and one that has grown is parsed from where it ended.
+        """
+        ledger, offsets = self.state.ledger, self.state.list_offsets
+        at_once = partial(cluster.side_by_side, self._spark)
         with cluster.scratch_space(self._spark):
-            lists = LinkFiles.below(self._spark, roots, base_dir)
-            self.state.rejected_inputs.replace(lists.rejected_inputs())
-            return self.scrape_links(lists.load())
+            unread, rejected = offsets.changes(files)
+            if not unread:
+                at_once(partial(report, rejected), self.publish)
+                return Run(ledger.begin_run(), 0, ledger.read().limit(0))
+            rejected = rejected.union(unread.rejected_inputs())
+            link_rows, *_ = at_once(unread.load, partial(report, rejected), self.web.prepare)
+            run = self.attempt_pending(link_rows)
+            at_once(partial(offsets.advance, unread), self.publish)
+            return run
 
     def scrape_links(self, link_rows: DataFrame) -> Run:
         """Scrape a table of ``source_file``, ``row_no`` and ``link``. Failed rows stay failed."""
@@ -115,9 +167,8 @@ class Scraper:
 
     def publish(self) -> None:
         """Bring the failed links and the detail files up to the ledger's version."""
-        self.state.refresh_failed_links()
-        if self._export:
-            self._export.refresh()
+        exports = [self._export.refresh] if self._export else []
+        cluster.side_by_side(self._spark, self.state.refresh_failed_links, *exports)
 
     def manifest(self) -> KeyedTable:
         """The location, size and checksum of each source's detail file."""
@@ -135,8 +186,8 @@ class Scraper:
         with cluster.scratch_space(self._spark):
             rows = cluster.stash(rows)
             n_rows = rows.count()
-            for portion in portions(rows, n_rows, self._rows_per_commit, ROW_KEY):
+            for portion, journal in portions(rows, n_rows, self._rows_per_commit, ROW_KEY, ledger):
                 with cluster.scratch_space(self._spark):
-                    ledger.record(fetch_places(portion, self._web, self._paths), run_id)
+                    ledger.record(fetch_places(portion, self.web, self._paths, journal), run_id)
         entries = ledger.read(after_version=earlier_version).where(F.col("run_id") == run_id)
         return Run(run_id, n_rows, entries)

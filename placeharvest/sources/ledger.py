@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeharvest.operators.ledger import HISTORY_TOTALS, compacted
-from placeharvest.schemas import RUN_LEDGER
+from placeharvest.schemas import ROW_KEY, RUN_LEDGER
 from placeharvest.sources import filesystem
 from placeharvest.sources.store import Table
 from placeharvest.sources.text_files import LINES_PER_PIECE
@@ -13,12 +13,15 @@ from placeharvest.sources.text_files import LINES_PER_PIECE
 ROW_BLOCKS = ("source_file", f"row_no div {LINES_PER_PIECE}")
 
 # An entry keeps listed_at if its link row had one. Compaction fills in the totals.
-_STORED = ", ".join([RUN_LEDGER, "listed_at timestamp", *(f"{n} bigint" for n in HISTORY_TOTALS)])
+ENTRIES = ", ".join([RUN_LEDGER, "listed_at timestamp", *(f"{n} bigint" for n in HISTORY_TOTALS)])
 
 
 class Ledger(Table):
+    """``vacated`` has the rows whose entries were moved away, under the version that did so."""
+
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _STORED, ROW_BLOCKS)
+        super().__init__(spark, path, ENTRIES, ROW_BLOCKS)
+        self.vacated = Table(spark, self._at("_vacated"), "source_file string, row_no bigint")
         self._own_run_note: str | None = None
 
     def start_from(self, entries: DataFrame) -> None:
@@ -54,6 +57,16 @@ class Ledger(Table):
         """Keep one entry per row. The old entries stay in force until the new ones are whole."""
         return self.replace(compacted(self.read()))
 
+    def renumber(self, entries: DataFrame, vacated: DataFrame) -> None:
+        """Replace all entries. What is derived from the ``vacated`` rows has to be made anew."""
+        version = max(self.version(), self.vacated.version()) + 1
+        self.vacated.append(vacated, version)
+        self.replace(entries, version)
+
+    def changed_rows(self, after_version: int) -> DataFrame:
+        """The rows that may have gained or lost an entry since a version."""
+        return self.read(after_version).select(*ROW_KEY).union(self.vacated.read(after_version))
+
     def _noted_runs(self) -> list[int]:
         names = (entry.name for entry in filesystem.list_folder(self._at("_runs")))
         return [int(name) for name in names if name.removeprefix("-").isdecimal()]

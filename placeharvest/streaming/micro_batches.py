@@ -66,6 +66,16 @@ def start(
         )
 
 
+def has_open_batch(state_location: str) -> bool:
+    """Whether a query that checkpoints there was stopped in the middle of a batch."""
+
+    def last_batch(log: str) -> int:
+        entries = filesystem.list_folder(filesystem.join(state_location, "checkpoint", log))
+        return max((int(entry.name) for entry in entries if entry.name.isdecimal()), default=-1)
+
+    return last_batch("offsets") > last_batch("commits")
+
+
 def _state_settings(spark: SparkSession) -> dict:
     """The size and place of a query's state. It copies these settings when it starts."""
     store = {key: spark.conf.get(key, None) or default for key, default in _STATE_STORE.items()}

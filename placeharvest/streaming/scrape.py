@@ -4,23 +4,18 @@ The ledger decides what is done. A row or a batch that comes again therefore cos
 however late it is, and the streams keep no state of their own.
 """
 
-import threading
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from placeharvest import cluster
 from placeharvest.plans.scrape import Scraper
 from placeharvest.sources import filesystem
-from placeharvest.sources.link_files import LinkFiles, rejected_folders
-from placeharvest.sources.listing import list_tree
+from placeharvest.sources.link_files import rejected_folders
+from placeharvest.sources.listing import as_listing, list_tree
+from placeharvest.sources.tree_stream import read_tree
 from placeharvest.streaming import micro_batches
 
-_ARRIVALS = "source_file string, root_dir string, location string, n_bytes bigint"
-_ARRIVALS_PER_NOTICE = 10_000
-_NOTICES_PER_BATCH = 100
-
 
 def scrape_queue(
     scraper: Scraper, link_rows: DataFrame, every: str | None = None
@@ -35,46 +30,39 @@ def scrape_queue(
 
 
 class ArrivingFiles:
-    """Scrapes link lists that arrive whole and don't change; each is read once.
+    """Scrapes link lists as they arrive or grow. No finished part of a list is read again.
 
-    Spark's file stream would overlook names that start with ``.`` or ``_``. So ``announce`` lists
-    the folders on the cluster and writes a notice of the new files, and the stream reads those.
+    The stream names the files whose length or time has changed. Where to go on within each is kept
+    with the scraper's state, so batch runs and this stream can take turns.
     """
 
     def __init__(self, scraper: Scraper, roots: Iterable[str | None], base_dir: str | None = None):
-        self._scraper, self._spark = scraper, scraper.state.spark
-        self._roots, self._base_dir = list(roots), base_dir
-        self._location = filesystem.join(scraper.state.location, "arrivals")
-        self._notices = filesystem.make_folder(filesystem.join(self._location, "notices"))
-        self._rejecting = threading.Lock()
+        self._scraper, self._tree = scraper, (scraper.state.spark, list(roots), base_dir)
 
     def catch_up(self) -> None:
         """Scrape everything that has arrived so far."""
-        self.announce()
-        self.start().awaitTermination()
-
-    def announce(self) -> None:
-        """Tell the stream, running or not, about the files that it hasn't been told about."""
-        with cluster.scratch_space(self._spark):
-            announced = cluster.read_parquet(self._spark, _ARRIVALS, self._notices)
-            files, unreadable_folders = list_tree(self._spark, self._roots, self._base_dir)
-            if not unreadable_folders.isEmpty():
-                self._reject(rejected_folders(unreadable_folders))
-            new_files = files.join(announced, "source_file", "left_anti").select(announced.columns)
-            if not new_files.isEmpty():
-                writer = new_files.write.option("maxRecordsPerFile", _ARRIVALS_PER_NOTICE)
-                writer.parquet(self._notices, mode="append")
+        was_stopped = micro_batches.has_open_batch(self._location())
+        for _ in range(1 + was_stopped):
+            query = self.start()
+            try:
+                self._scraper.web.prepare()
+            finally:
+                query.awaitTermination()
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        files = micro_batches.read_files(self._spark, self._notices, _ARRIVALS, _NOTICES_PER_BATCH)
-        return micro_batches.start(files, self._scrape, self._location, every)
-
-    def _scrape(self, files: DataFrame, _version: int) -> None:
-        lists = LinkFiles(files)
-        self._reject(lists.rejected_inputs())
-        self._scraper.scrape_links(lists.load())
-
-    def _reject(self, inputs: DataFrame) -> None:
-        rejected = self._scraper.state.rejected_inputs
-        with self._rejecting:
-            rejected.append(inputs.join(rejected.read(), "path", "left_anti"))
+        """Look ``every`` interval. Without one, finish a stopped batch or else do one new batch."""
+        return micro_batches.start(read_tree(*self._tree), self._scrape, self._location(), every)
+
+    def _location(self) -> str:
+        return filesystem.join(self._scraper.state.location, "file_tree")
+
+    def _scrape(self, entries: DataFrame, _version: int) -> None:
+        is_tracked = entries.where("kind = 'unvisited'").isEmpty()
+        listing = as_listing(entries) if is_tracked else list_tree(*self._tree)
+
+        def report(unusable: DataFrame) -> None:
+            seen = listing.files.selectExpr("'file' kind", "source_file path")
+            rejected = unusable.union(rejected_folders(listing))
+            self._scraper.state.rejected_inputs.revise(seen, rejected)
+
+        self._scraper.scrape_files(listing.files, report)

@@ -1,6 +1,6 @@
 """Whole scrapes of a made-up site: reruns, growing lists, stops and restarts."""
 
-import hashlib
+import zlib
 from pathlib import Path
 
 import pytest
@@ -90,11 +90,11 @@ def test_one_more_row_costs_one_piece_of_a_large_state(spark, new_scraper, tmp_p
     monkeypatch.setattr(text_files, "write_files", count_and_write)
     assert rows_scanned(scraper.state.pending(row(n_rows + 1, "a"))) < n_rows / 4
     scraper.scrape_links(row(n_rows + 1, "a"))
-    assert encoded[0][0] == 102 and encoded[0][1] < n_rows / 4
+    assert encoded[0][0] == 1 and encoded[0][1] < n_rows / 4
     after = before + detail_lines("a")
     assert exported(tmp_path / "out") == {"x": after}
-    measures = scraper.manifest().read().select("n_lines", "n_bytes", "sha256")
-    assert_rows(measures, [(n_rows + 1, len(after), hashlib.sha256(after).hexdigest())])
+    measures = scraper.manifest().read().select("n_lines", "n_bytes", "crc32")
+    assert_rows(measures, [(n_rows + 1, len(after), zlib.crc32(after))])
 
     next(tmp_path.glob("out/*/detail_x")).write_text("edited by hand")
     scraper.scrape_links(row(n_rows + 2, "b"))

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from placeharvest.cluster import local_table
 from placeharvest.plans.scrape import Scraper, ScrapeState
+from placeharvest.sources import tree_stream
 from placeharvest.streaming import micro_batches
 from placeharvest.streaming.changes import PlaceChanges
 from placeharvest.streaming.host_health import HostHealth
@@ -84,20 +85,28 @@ def test_queued_rows_are_attempted_once(scraper, site, deliver, with_replay):
     assert site.counts() == dict(a=1, b=3, c=1)
 
 
+@pytest.mark.parametrize("tracked_files", [tree_stream.TRACKED_FILES, 3])
 def test_arriving_files_are_read_once_whatever_their_name_or_age(
-    scraper, site, tmp_path, with_replay
+    scraper, site, tmp_path, with_replay, monkeypatch, tracked_files
 ):
-    arrivals = ArrivingFiles(scraper, ["in"], tmp_path)
-    write_tree(tmp_path, {"in/_x": link_list("a", "b"), "in/empty": ""})
-    arrivals.announce()
-    with_replay(arrivals.start)
-    write_tree(tmp_path, {"in/_x": link_list("a", "b", "unseen"), "in/.old/y": link_list("c")})
+    monkeypatch.setattr(tree_stream, "TRACKED_FILES", tracked_files)
+    write_tree(tmp_path, {"in/_x": link_list("a", "b"), "in/empty": "", "in/late": ""})
+    with_replay(ArrivingFiles(scraper, ["in"], tmp_path).start)
+
+    # Deliberately corrupted under its old size and time, this list would be rejected if read.
+    finished, seen = tmp_path / "in/_x", (tmp_path / "in/_x").stat()
+    finished.write_bytes(b"\xff" * seen.st_size)
+    os.utime(finished, ns=(seen.st_atime_ns, seen.st_mtime_ns))
+    write_tree(tmp_path, {"in/late": link_list("d"), "in/.old/y": link_list("c")})
     os.utime(tmp_path / "in/.old/y", (0, 0))
     for _ in range(2):
         ArrivingFiles(scraper, ["in"], tmp_path).catch_up()
-    assert site.counts() == dict(a=1, b=1, c=1)
-    assert exported(tmp_path / "out") == {"_x": detail_bytes("a", "b"), "y": detail_bytes("c")}
+    assert site.counts() == dict(a=1, b=1, c=1, d=1)
+    expected = {"_x": detail_bytes("a", "b"), "y": detail_bytes("c"), "late": detail_bytes("d")}
+    assert exported(tmp_path / "out") == expected
     assert_rows(scraper.state.rejected_inputs.read(), [("file", "in/empty", "empty")])
+    n_batches = len(list(tmp_path.glob("state/*/checkpoint/commits/[0-9]")))
+    assert n_batches == (3 if tracked_files == 3 else 2)
 
 
 def test_records_are_filed_once_under_their_own_day(spark, tmp_path, deliver, with_replay):
