@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -11,12 +10,15 @@ from placeharvest import cluster, session
 from placeharvest.functions.status import FAILED, OK
 from placeharvest.operators.extraction import PLACE_PATHS
 from placeharvest.operators.selectors import field_map, judge_selectors
+from placeharvest.plans.annotate import annotate_lists
 from placeharvest.plans.progress_logs import LogResumer, migrate_logs
+from placeharvest.plans.realign import realign
 from placeharvest.plans.scrape import Run, Scraper, ScrapeState
 from placeharvest.queries import ledger, links, pages, places, scrape, web
 from placeharvest.schemas import HTTP_RESPONSES, TABLES
 from placeharvest.sources.link_files import LinkFiles
 from placeharvest.sources.live_web import LiveWeb
+from placeharvest.sources.pages import PageTable
 from placeharvest.sources.recorded_web import RecordedWeb
 from placeharvest.sources.web import Web
 from placeharvest.streaming.scrape import ArrivingFiles
@@ -36,9 +38,9 @@ def _scrape(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Scrape link lists as they arrive, without reading finished ones again."""
     arrivals = ArrivingFiles(_scraper(spark, options), options.roots, options.base_dir)
-    arrivals.catch_up()
-    while options.every:
-        time.sleep(options.every)
+    if options.every:
+        arrivals.start(f"{options.every:f} seconds").awaitTermination()
+    else:
         arrivals.catch_up()
 
 
@@ -62,6 +64,21 @@ def _migrate_logs(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{migrated.count()} rows are marked as done")
 
 
+def _annotate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the link lists with each row's outcome and record beside it."""
+    lists = LinkFiles.below(spark, options.roots, options.base_dir)
+    entries = ScrapeState(spark, options.state_dir).ledger.read()
+    print(f"{annotate_lists(lists, entries, options.copy_dir).count()} lists were copied")
+
+
+def _realign(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the outcomes of edited lists to the rows that now hold their links."""
+    link_rows = LinkFiles.below(spark, options.roots, options.base_dir).load()
+    moves = realign(ScrapeState(spark, options.state_dir), link_rows, options.out_dir)
+    for action, n_rows in sorted(moves.groupBy("action").count().collect()):
+        print(f"{n_rows} rows {action}")
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Cut the ledger down to one entry per row, and list the folders it no longer needs."""
     stored = ScrapeState(spark, options.state_dir).ledger
@@ -98,11 +115,13 @@ def _scraper(spark: SparkSession, options: argparse.Namespace) -> Scraper:
 
 def _web(spark: SparkSession, options: argparse.Namespace) -> Web:
     if options.replay:
-        return RecordedWeb(cluster.read_parquet(spark, HTTP_RESPONSES, options.replay))
+        responses = cluster.read_parquet(spark, HTTP_RESPONSES, options.replay)
+        return RecordedWeb(responses, options.page_table and PageTable(spark, options.page_table))
     return LiveWeb(
         max_in_flight=options.max_in_flight,
         max_per_host=options.max_per_host,
         requests_per_task=options.requests_per_task,
+        links_per_flush=options.links_per_flush,
         timeout=options.timeout,
         record_to=options.record,
     )
@@ -124,12 +143,14 @@ def _parser() -> argparse.ArgumentParser:
     logs.add_argument("--log-dir", required=True, help="folder of done_*.log files")
     fetch.add_argument("--out-dir", required=True, help="folder of the detail files")
     fetch.add_argument("--replay", help="Parquet table of responses to use in place of the web")
+    fetch.add_argument("--page-table", help="folder that keeps the replayed pages bucketed by id")
     fetch.add_argument("--record", help="Parquet folder to append every live exchange to")
     fetch.add_argument("--max-in-flight", type=int, default=LiveWeb.max_in_flight, help="requests")
     fetch.add_argument("--max-per-host", type=int, help="requests in flight to any one host")
     fetch.add_argument("--requests-per-task", type=int, default=1, help="in flight on one core")
     fetch.add_argument("--timeout", type=float, default=LiveWeb.timeout, help="seconds an attempt")
-    fetch.add_argument("--rows-per-commit", type=int, help="the most rows that a stop can lose")
+    fetch.add_argument("--rows-per-commit", type=int, help="rows between two commits of the ledger")
+    fetch.add_argument("--links-per-flush", type=int, default=LiveWeb.links_per_flush)
     fields.add_argument("--selectors", help="Parquet table of selectors for some or all fields")
     query.add_argument("name", choices=sorted(_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--data-dir", required=True, help="folder of the input tables")
@@ -149,6 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     add("retry-failed", _retry_failed, state, fetch, fields)
     add("resume-logs", _resume_logs, lists, state, logs, fetch)
     add("migrate-logs", _migrate_logs, lists, state, logs)
+    annotate = add("annotate", _annotate, lists, state)
+    annotate.add_argument("--copy-dir", required=True, help="folder for the copies")
+    realigning = add("realign", _realign, lists, state)
+    realigning.add_argument("--out-dir", required=True, help="folder of the detail files")
     add("compact", _compact, state)
     add("query", _query, query)
     return parser

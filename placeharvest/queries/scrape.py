@@ -12,11 +12,13 @@ from placeharvest.operators.selectors import field_map, usable_selectors
 from placeharvest.plans import fetch
 from placeharvest.plans.backfill import backfill_nameless
 from placeharvest.plans.crawl import Crawler
+from placeharvest.plans.realign import realign
 from placeharvest.plans.scrape import Scraper, ScrapeState
 from placeharvest.queries.links import valid_links
 from placeharvest.schemas import ROW_KEY
 from placeharvest.sources import filesystem
 from placeharvest.sources.detail_files import read_details
+from placeharvest.sources.pages import ScannedPages
 from placeharvest.sources.recorded_web import recorded_web
 from placeharvest.sources.tables import read_table
 
@@ -50,16 +52,15 @@ def retry_until_settled(
 
 def lookup_stored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored page of each link row, or a miss, with no request."""
-    responses = read_table(spark, data_dir, "http_responses")
-    return fetching.lookup_pages(valid_links(spark, data_dir), responses)
+    return fetching.lookup_pages(valid_links(spark, data_dir), _stored_pages(spark, data_dir))
 
 
 def scrape_stored_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the detail files from stored pages, and return the records in them."""
-    rows, responses = valid_links(spark, data_dir), read_table(spark, data_dir, "http_responses")
-    manifest = fetch.rebuild_details(rows, responses, cluster.output_folder(spark, out_dir))
+    rows, pages = valid_links(spark, data_dir), _stored_pages(spark, data_dir)
+    manifest = fetch.rebuild_details(rows, pages, cluster.output_folder(spark, out_dir))
     return read_details(manifest)
 
 
@@ -92,22 +93,41 @@ def backfill_nameless_records(
     """Mend nameless records from stored pages and the present selectors, exports included."""
     scraper = _continuing_scraper(spark, data_dir, out_dir)
     paths = field_map(usable_selectors(read_table(spark, data_dir, "field_selectors")))
-    responses = read_table(spark, data_dir, "http_responses")
-    mended = backfill_nameless(scraper.state.ledger, responses, paths)
+    mended = backfill_nameless(scraper.state.ledger, _stored_pages(spark, data_dir), paths)
     scraper.publish()
     return mended
 
 
 def crawl_listed_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scrape the listed links and everything on their hosts that they lead to, round by round."""
-    crawler = Crawler(spark, cluster.output_folder(spark, out_dir), recorded_web(spark, data_dir))
+    web = recorded_web(spark, data_dir, in_batches=True)
+    crawler = Crawler(spark, cluster.output_folder(spark, out_dir), web)
     visits = crawler.crawl(valid_links(spark, data_dir))
     return visits.select(F.col("link").alias("url"), "round", "found_on", *OUTCOME, *place_fields())
 
 
+def realign_edited_lists(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Move the ledger's outcomes to the rows that now hold their links, and say what moved."""
+    state, detail_dir = _continued_state(spark, data_dir, out_dir)
+    return realign(state, read_table(spark, data_dir, "link_rows"), detail_dir)
+
+
+def _stored_pages(spark: SparkSession, data_dir: str) -> ScannedPages:
+    return ScannedPages(read_table(spark, data_dir, "http_responses"))
+
+
 def _continuing_scraper(spark: SparkSession, data_dir: str, out_dir: str | None) -> Scraper:
-    """A scraper with ``state`` and ``details`` in ``out_dir``, going on from the input ledger."""
+    state, detail_dir = _continued_state(spark, data_dir, out_dir)
+    return Scraper(state, recorded_web(spark, data_dir), detail_dir)
+
+
+def _continued_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None
+) -> tuple[ScrapeState, str]:
+    """The ``state`` and the folder ``details`` in ``out_dir``, going on from the input ledger."""
     folder = cluster.output_folder(spark, out_dir)
     state = ScrapeState(spark, filesystem.join(folder, "state"))
     state.ledger.start_from(read_table(spark, data_dir, "run_ledger"))
-    return Scraper(state, recorded_web(spark, data_dir), filesystem.join(folder, "details"))
+    return state, filesystem.join(folder, "details")
