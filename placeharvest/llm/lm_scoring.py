@@ -5,11 +5,9 @@ null or empty text has one token. Spark counts every token. The most frequent on
 The network predicts all others as one rare token, whose probability they share by their counts.
 A bounded number of counts is broadcast, which takes every hot token out of the joins. The rest stay
 a table, which grows with the corpus and is joined when scoring.
-
-Training is data-parallel: in each round, every task improves the same weights on its own texts,
-and Spark averages the results.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,19 +16,21 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.llm import batches
 from placeharvest.llm.documents import KEY, key_columns
-from placeharvest.llm.log_bilinear import END, RARE, LogBilinear, Trainer
+from placeharvest.llm.lm_training import train_network
+from placeharvest.llm.log_bilinear import END, RARE, LogBilinear
 from placeharvest.operators.skew import skew_join
 
 # No word is empty, so this spelling is free.
 _END_TOKEN = ""
-_LONGEST_BROADCAST_TOKEN = 64
+# In the vocabulary, a word of more bytes goes by a space and its SHA-256.
+_LONGEST_SPELLED = 64
 _CHUNK_BYTES = 1 << 21
 _COUNTING_CHUNK_BYTES = 1 << 23
 
@@ -56,6 +56,8 @@ class Vocabulary:
         words, offsets = batches.spaced_words(texts)
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        for n in np.flatnonzero(pc.binary_length(encoded.dictionary).to_numpy() > _LONGEST_SPELLED):
+            distinct[n] = f" {hashlib.sha256(distinct[n].encode()).hexdigest()}"
         ranks = self.tokens.get_indexer(distinct)[encoded.indices.to_numpy()]
         lacking = ranks < 0
         bounds = batches.offsets_of(lacking)[offsets]
@@ -89,13 +91,13 @@ def train_language_model(
     broadcast_words: int = 250_000,
     context: int = 2,
     dimensions: int = 16,
-    rounds: int = 3,
+    shards: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
-    """Count all tokens, then learn from each row once, in one of ``rounds`` rounds.
+    """Count all tokens, then learn from each row once, however the rows are partitioned.
 
-    Each repeated row counts. Equally frequent words get embeddings in alphabetical order.
-    The weights, unlike the counts, depend on how the rows are spread over partitions.
+    Each repeated row counts. Equally frequent words get embeddings in the order of their UTF-8
+    bytes. ``broadcast_words`` changes no result, only how many counts are joined when scoring.
     """
     spark = docs.sparkSession
     cluster.ship_package(spark)
@@ -109,10 +111,14 @@ def train_language_model(
     smoothed = vocabulary.counts[: vocabulary.n_embedded] + 1
     rare_mass = max(n_tokens + n_distinct + 1 - int(smoothed.sum()), 1)
     network = LogBilinear.untrained(np.insert(smoothed, RARE, rare_mass), context, dimensions, seed)
-    shared_vocabulary = batches.share(spark, vocabulary)
-    for turn in range(rounds):
-        due = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn)
-        network = _train_round(due, network, shared_vocabulary, (seed, turn))
+    shared = batches.share(spark, vocabulary)
+    encoded = batches.annotate(
+        docs.select(F.xxhash64("doc_id", "text").alias("hash"), "text"),
+        lambda some: [_ids_as_bytes(shared.value.encode(some))],
+        "ids binary",
+        chunk_bytes=_CHUNK_BYTES,
+    )
+    network = train_network(encoded.drop("text"), network, n_tokens, shards, seed)
     return LanguageModel(counts, n_tokens, n_distinct, rare_mass, vocabulary, network)
 
 
@@ -158,46 +164,27 @@ def _count_tokens(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"token": pa.array([_END_TOKEN], words.type), "n": [len(texts)]})
 
 
-def _most_frequent(counts: DataFrame, max_words: int, embedded_words: int) -> Vocabulary:
-    """The words above the least count that at most ``max_words`` exceed, but for very long ones."""
-    words = counts.where(F.length("token").between(1, _LONGEST_BROADCAST_TOKEN))
+def _most_frequent(counts: DataFrame, broadcast_words: int, embedded_words: int) -> Vocabulary:
+    """Whole groups of equally frequent words, and of the next group those that get embeddings."""
+    token, n = F.col("token"), F.col("n")
+    words = counts.where(token != _END_TOKEN)
     # N tokens have fewer than sqrt(2 N) different counts.
     histogram = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    overflows = histogram["count"].to_numpy().cumsum() > max_words
-    least = int(histogram["n"].to_numpy()[overflows].max(initial=0))
-    frequent = words.where(F.col("n") > least).union(counts.where(F.col("token") == _END_TOKEN))
-    ranked = frequent.toArrow().sort_by([("n", "descending"), ("token", "ascending")]).to_pydict()
-    chosen = {_END_TOKEN: 0} | dict(zip(ranked["token"], ranked["n"]))
-    tokens = pd.Index(list(chosen), dtype=object)
-    return Vocabulary(tokens, np.array(list(chosen.values())), embedded_words + 1)
-
-
-def _train_round(
-    docs: DataFrame, network: LogBilinear, vocabulary: Broadcast, seeds: tuple[int, ...]
-) -> LogBilinear:
-    """Average the tasks' weights row by row, each by how often the task has updated that row."""
-    start = batches.share(docs.sparkSession, network)
-    names = [f"w{n}" for n in range(network.weights.shape[1])]
-
-    def train_partition(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([*seeds, TaskContext.get().partitionId()])
-        trainer = Trainer(start.value, random)
-        for batch in partition:
-            for rows in batches.chunks(batch["text"], _CHUNK_BYTES):
-                encoded = vocabulary.value.encode(batch["text"][rows])
-                trainer.learn(encoded.ids, encoded.offsets)
-        used = np.flatnonzero(trainer.uses)
-        columns = [used, trainer.uses[used], *trainer.model.weights[used].T]
-        yield pa.record_batch(columns, ["row", "uses", *names])
-
-    schema = ", ".join(["row bigint, uses bigint", *(f"{name} float" for name in names)])
-    means = ((F.sum(F.col(name) * F.col("uses")) / F.sum("uses")).alias(name) for name in names)
-    trained = docs.select(batches.valid_text()).mapInArrow(train_partition, schema)
-    averaged = trained.groupBy("row").agg(*means).toArrow()
-    start.unpersist()
-    weights = network.weights.copy()
-    weights[averaged["row"].to_numpy()] = np.column_stack([averaged[name] for name in names])
-    return network.with_weights(weights)
+    n_words = histogram["count"].to_numpy().cumsum()
+    fits = n_words <= max(broadcast_words, embedded_words)
+    least = int(histogram["n"].to_numpy()[~fits].max(initial=0))
+    n_tied = max(embedded_words - int(n_words[fits].max(initial=0)), 0)
+    frequent = words.where(n > least).union(words.where(n == least).sort(token).limit(n_tied))
+    digest = F.concat(F.lit(" "), F.sha2(token, 256))
+    spelling = F.when(F.octet_length(token) > _LONGEST_SPELLED, digest).otherwise(token)
+    ranked = frequent.sort(n.desc(), token).select(spelling.alias("token"), n).toArrow().to_pydict()
+    n_ends = sum(row.n for row in counts.where(token == _END_TOKEN).collect())
+    tokens = pd.Index([_END_TOKEN, *ranked["token"]], dtype=object)
+    return Vocabulary(tokens, np.array([n_ends, *ranked["n"]]), embedded_words + 1)
+
+
+def _ids_as_bytes(encoded: Encoded) -> list[bytes]:
+    return [ids.tobytes() for ids in np.split(encoded.ids.astype(np.int32), encoded.offsets[1:-1])]
 
 
 def _score_batch(

@@ -30,11 +30,13 @@ class LogBilinear:
     """``weights`` stacks the embeddings of outputs (tokens, then classes), inputs and positions.
 
     ``priors`` gives each token's share of its class, and then each class's share of all tokens.
+    ``squares`` sums each row's squared gradients so far, by which AdaGrad shortens its steps.
     """
 
     classes: np.ndarray
     priors: np.ndarray
     weights: np.ndarray
+    squares: np.ndarray
 
     @classmethod
     def untrained(cls, counts: np.ndarray, context: int, dimensions: int, seed: int):
@@ -44,10 +46,11 @@ class LogBilinear:
         priors = np.concatenate([counts / class_counts[classes], class_counts / counts.sum()])
         inputs = np.random.default_rng(seed).normal(0, 0.1, (len(counts), dimensions))
         parts = [np.zeros((len(priors), dimensions)), inputs, np.ones((context, dimensions))]
-        return cls(classes, priors, np.concatenate(parts, dtype=np.float32))
+        weights = np.concatenate(parts, dtype=np.float32)
+        return cls(classes, priors, weights, np.full(len(weights), 0.1))
 
-    def with_weights(self, weights: np.ndarray) -> "LogBilinear":
-        return replace(self, weights=weights)
+    def copy(self) -> "LogBilinear":
+        return replace(self, weights=self.weights.copy(), squares=self.squares.copy())
 
     @property
     def position_rows(self) -> np.ndarray:
@@ -92,10 +95,7 @@ class Trainer:
     """Improves a private copy of a model by noise-contrastive estimation, with AdaGrad steps."""
 
     def __init__(self, model: LogBilinear, random: np.random.Generator) -> None:
-        self.model = model.with_weights(model.weights.copy())
-        self.uses = np.zeros(len(model.weights), np.int64)
-        self._random = random
-        self._squared_gradients = np.full(len(model.weights), 0.1, np.float32)
+        self.model, self._random = model.copy(), random
 
         # A class is drawn by its frequency. Its members are about equally frequent: drawn evenly.
         self._class_sizes = np.bincount(model.classes)
@@ -139,7 +139,6 @@ class Trainer:
         cells = np.arange(len(rows) * width).reshape(-1, width).take(places, axis=0)
         summed = np.zeros((len(rows), width), np.float32)
         np.add.at(summed.ravel(), cells.ravel(), gradients.ravel())
-        self._squared_gradients[rows] += np.einsum("rd,rd->r", summed, summed) / width
-        summed *= (_LEARNING_RATE / np.sqrt(self._squared_gradients[rows]))[:, None]
+        self.model.squares[rows] += np.einsum("rd,rd->r", summed, summed) / width
+        summed *= (_LEARNING_RATE / np.sqrt(self.model.squares[rows], dtype=np.float32))[:, None]
         self.model.weights[rows] = self.model.weights.take(rows, axis=0) + summed
-        self.uses[rows] += 1

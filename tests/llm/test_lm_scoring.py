@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from placeharvest.llm import lm_scoring
+from placeharvest.llm.queries import read_corpus_table
 from tests.llm.corpus import ODD_ROWS, prose, spaced_words, table
 from tests.support.frames import assert_rows, rows
 
@@ -41,18 +42,31 @@ def scores(spark, docs, trained):
     return sorted(rows(scored), key=lambda row: repr(row[:3]))
 
 
+def dense_softmax(network, before):
+    """The probability of every id after the ids ``before``, nearest first, in plain arithmetic."""
+    n_ids, n_outputs, weights = len(network.classes), len(network.priors), network.weights
+    predicted = sum(weights[n_outputs + n] * at for n, at in zip(before, weights[-len(before) :]))
+    odds = np.exp(weights[:n_outputs].astype(float) @ predicted) * network.priors
+    within = odds[:n_ids] / np.bincount(network.classes, odds[:n_ids])[network.classes]
+    return within * (odds[n_ids:] / odds[n_ids:].sum())[network.classes]
+
+
 def test_both_scores_equal_a_plain_reading(spark, trained):
     rng = random.Random(2)
     docs = [*enumerate([prose(rng, 20), prose(rng, 50_000), "x" * 100, "É unseen W1"]), *ODD_ROWS]
     counts = Counter(token for _, text in training_docs() for token in tokens(text))
     mass = counts.total() + len(counts) + 1
-    frequent = {None, *trained.vocabulary.tokens[1:36]}
+    words = sorted(filter(None, counts), key=lambda word: (-counts[word], word))[:35]
+    frequent = {token: n for n, token in enumerate([None, *words], 1)}
     rare_mass = mass - sum(counts[token] + 1 for token in frequent)
 
     def expected(doc_id, text):
         seen = [counts[token] for token in tokens(text)]
-        ids, _, offsets, _ = trained.vocabulary.encode(pa.array([text or ""]))
-        neural = trained.network.log_probabilities(ids, offsets).sum() / math.log(10)
+        ids = [1, 1, *(frequent.get(token, 0) for token in tokens(text))]
+        neural = sum(
+            n * math.log10(dense_softmax(trained.network, [near, far])[own])
+            for (far, near, own), n in Counter(zip(ids, ids[1:], ids[2:])).items()
+        )
         rare = [token for token in tokens(text) if token not in frequent]
         neural += sum(math.log10((counts[token] + 1) / rare_mass) for token in rare)
         unigram = sum(math.log10((n + 1) / mass) for n in seen)
@@ -80,6 +94,31 @@ def test_the_network_learns_word_order_that_counts_cannot_see(spark, trained):
     assert shuffled < unigram < 2 * in_order
 
 
+def test_tied_and_very_long_words_get_embeddings_however_few_counts_are_broadcast(spark):
+    counts = [(f"w{n:03}", 1) for n in range(100)] + [("x" * 65, 9), ("", 1)]
+    stored = table(spark, counts, "token string, n bigint").select("token", "n")
+    vocabulary = lm_scoring._most_frequent(stored, broadcast_words=2, embedded_words=4)
+    ids = vocabulary.encode(pa.array([f"{'X' * 65} w000 w001 w002 w003 {'x' * 66}"])).ids
+    assert ids.tolist() == [2, 3, 4, 5, 0, 0, 1]
+
+
+def test_the_weights_do_not_depend_on_the_partitioning(spark, trained):
+    docs = table(spark, training_docs()).repartition(32)
+    again = lm_scoring.train_language_model(docs, embedded_words=35, broadcast_words=10**6)
+    assert (again.network.weights == trained.network.weights).all()
+
+
+def test_many_shards_learn_about_as_much_as_one(spark, data_root):
+    docs = read_corpus_table(spark, data_root / "sf0.01")
+
+    def perplexity(shards):
+        model = lm_scoring.train_language_model(docs.where("doc_id % 7 > 0"), shards=shards)
+        scored = lm_scoring.score_documents(docs.where("doc_id % 7 = 0"), model)
+        return scored.selectExpr("pow(10, -sum(score) / sum(n_tokens))").first()[0]
+
+    assert perplexity(32) < 1.05 * perplexity(1)
+
+
 def test_a_model_of_no_text_still_scores_and_an_empty_table_gives_no_rows(spark):
     untrained = lm_scoring.train_language_model(table(spark, []))
     expected = (1, 3, 0, 0.0, 3 * math.log10(0.5))
