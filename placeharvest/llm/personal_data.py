@@ -1,10 +1,11 @@
 """Find personal data by bootstrapping from entities of known form, in DataFrame operations only.
 
-E-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words around
-them become lexical patterns, such as ``reach me at {}``. Patterns and the values that fill them
-form a graph, over which confidence is passed back and forth: a pattern is as good as its values,
-and a value as good as its best pattern. What confident patterns surround is reported as an
-``identifier``, though no rule knows its form.
+E-mail addresses, IP addresses, card numbers and phone numbers are found by their forms. They teach
+``context_patterns`` such as ``reach me at {}``, and whatever fills a confident pattern is reported
+as an ``identifier``, though no rule knows its form.
+
+Long runs of letters and digits teach too, but are reported only in such a pattern: it takes the
+context to tell a secret key from a harmless checksum.
 """
 
 from typing import NamedTuple
@@ -13,12 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
-from placeharvest.llm import documents
+from placeharvest.llm import context_patterns, documents
 from placeharvest.llm.documents import KEY, key_columns, whole_text
-from placeharvest.operators.skew import skew_join
 
 SEED_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
+_KEY_LIKE = "key-like"
 
 # For each kind, a cheap sign that a text may hold one, and its form. Look-behinds and possessive
 # loops change no match, but keep long runs of letters or digits linear and off the stack.
@@ -30,13 +31,9 @@ _FORMS = {
     "ip": (r"\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": ("[0-9]", r"[0-9](?:[ -]?[0-9]){11,}+"),
     "phone": (r"\+", r"\+[0-9][ ().0-9-]+[0-9]"),
-    # Six or more characters that are no ordinary word, as they include a digit, "_" or "@".
-    DISCOVERED: ("[0-9_@]", r"(?<![\w.@/-])(?=[A-Za-z./-]*+[0-9_@])[\w.@/-]{5,}[A-Za-z0-9]"),
+    _KEY_LIKE: ("[0-9]", r"(?<!\w)(?=\w{20})(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])\w++"),
 }
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_CONTEXT_CHARS = 60
-# What is left of a pattern's confidence in a value that it discovers. It damps drift.
-_DECAY = 0.95
 
 
 class PersonalData(NamedTuple):
@@ -53,29 +50,31 @@ class PersonalData(NamedTuple):
 
 
 def find_personal_data(
-    docs: DataFrame, iterations: int = 3, min_confidence: float = 0.7, min_support: int = 3
+    docs: DataFrame,
+    iterations: int = 3,
+    min_confidence: float = 0.7,
+    min_support: int = 3,
+    seeds: DataFrame | None = None,
+    context_tokens: int = 3,
 ) -> PersonalData:
-    """Find the seeds, and the identifiers that up to ``iterations`` patterns in a row lead to.
+    """Find the known forms, and the identifiers that chains of up to ``iterations`` patterns reach.
 
-    A pattern is accepted once it surrounds ``min_support`` distinct known values, and these make
-    up ``min_confidence`` of all it surrounds. Only distinct values count, so neither repeated rows
-    nor copied passages sway a pattern. Repeated rows give one finding; null and empty texts none.
+    ``seeds`` may add a table of any ``value``s that are known to be personal or secret. See
+    ``context_patterns.bootstrap`` for the rest. Only distinct values count, so copied passages sway
+    no pattern. Repeated rows give one finding; null and empty texts none.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    mentions = cluster.stash(_mentions(docs))
-    edges = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
-    edges = cluster.stash(edges)
-    is_seed = F.col("kind") != DISCOVERED
-    seeds = mentions.where(is_seed).select("value", F.lit(1.0).alias("confidence"))
-    values = seeds.distinct()
-    for _ in range(iterations):
-        patterns = cluster.stash(_accepted_patterns(edges, values, min_confidence, min_support))
-        passed_on = (F.col("confidence") * _DECAY).alias("confidence")
-        reached = skew_join(edges, patterns, ["pattern"]).select("value", passed_on)
-        values = reached.union(seeds).groupBy("value").agg(F.max("confidence").alias("confidence"))
-    known = skew_join(mentions, values.select("value"), ["value"], "left_semi")
-    return PersonalData(cluster.stash(_spans_per_document(known)), patterns)
+    matches = cluster.stash(_matches(docs).where(_is_valid()))
+    values = matches.select("value")
+    values = values if seeds is None else values.union(seeds.select("value"))
+    learned = context_patterns.bootstrap(
+        docs, values, context_tokens, iterations, min_confidence, min_support
+    )
+    discovered = context_patterns.filled_spans(docs, learned, context_tokens)
+    discovered = discovered.withColumn("kind", F.lit(DISCOVERED))
+    spans = matches.where(F.col("kind") != _KEY_LIKE).select(discovered.columns).union(discovered)
+    return PersonalData(cluster.stash(_spans_per_document(_apart(spans))), learned.patterns)
 
 
 def personal_data_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def _matches(docs: DataFrame) -> DataFrame:
-    """Every match of a form, with ``start``, ``end`` and the text ``before`` and ``after`` it.
+    """Every match of a form, with its ``kind``, ``value``, ``start`` and ``end``.
 
     Spark tells no positions of matches, so they are summed up from the lengths of the matches and
     of the gaps between them.
@@ -125,20 +124,14 @@ def _matches(docs: DataFrame) -> DataFrame:
         for kind, (sign, form) in _FORMS.items()
     )
 
-    def in_context(value: Column, n: Column) -> Column:
-        gap, next_gap = F.get("gaps", n), F.get("gaps", n + 1)
-        return F.struct(
-            n.alias("n"),
-            value.alias("value"),
-            (F.length(gap) + F.length(value)).alias("advance"),
-            F.right(gap, F.lit(_CONTEXT_CHARS)).alias("before"),
-            F.left(next_gap, F.lit(_CONTEXT_CHARS)).alias("after"),
-        )
+    def measured(value: Column, n: Column) -> Column:
+        advance = F.length(F.get("gaps", n)) + F.length(value)
+        return F.struct(n.alias("n"), value.alias("value"), advance.alias("advance"))
 
     end = F.sum("advance").over(Window.partitionBy(*KEY, "kind").orderBy("n")).cast("int")
     return (
         docs.select(*key_columns(), F.inline(F.array_compact(F.array(*per_kind))))
-        .select(*KEY, "kind", F.inline(F.transform("values", in_context)))
+        .select(*KEY, "kind", F.inline(F.transform("values", measured)))
         .distinct()
         .repartition(*KEY)
         .withColumns({"start": end - F.length("value"), "end": end})
@@ -158,58 +151,19 @@ def _is_valid() -> Column:
     )
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """The seeds, and the possible identifiers that overlap none, each with its ``patterns``."""
+def _apart(spans: DataFrame) -> DataFrame:
+    """The seeds, and the discovered spans that overlap none."""
     is_seed = F.col("kind") != DISCOVERED
     in_text = Window.partitionBy(*KEY)
     seed_end = F.max(F.when(is_seed, F.col("end"))).over(in_text.orderBy("start"))
     seed_start = F.min(F.when(is_seed, F.col("start"))).over(in_text.orderBy(F.desc("start")))
     overlaps = (seed_end > F.col("start")) | (seed_start < F.col("end"))
-    return (
-        _matches(docs)
-        .where(_is_valid())
-        .withColumn("is_apart", ~overlaps.eqNullSafe(True))
-        .where(is_seed | F.col("is_apart"))
-        .select(*KEY, "kind", "start", "end", "value", _patterns().alias("patterns"))
-    )
-
-
-def _patterns() -> Column:
-    """A match's contexts: the word before it, the two words before it, and a word on each side."""
-    before, after = (
-        F.regexp_extract_all(F.regexp_replace(F.lower(side), "[0-9]+", "0"), F.lit(r"\S+"), 0)
-        for side in ("before", "after")
-    )
-    far, near = (F.try_element_at(before, F.lit(n)) for n in (-2, -1))
-    slot, space = F.lit(" {}"), F.lit(" ")
-    return F.array_compact(
-        F.array(
-            F.concat(near, slot),
-            F.concat(far, space, near, slot),
-            F.concat(near, slot, space, F.get(after, 0)),
-        )
-    )
-
-
-def _accepted_patterns(
-    edges: DataFrame, values: DataFrame, min_confidence: float, min_support: int
-) -> DataFrame:
-    """Score each pattern by the mean confidence of its values and of one more, unknown value."""
-    scored = (
-        skew_join(edges, values, ["value"], "left")
-        .groupBy("pattern")
-        .agg(
-            (F.sum("confidence") / (F.count("*") + 1)).alias("confidence"),
-            F.count("confidence").alias("support"),
-        )
-    )
-    is_accepted = (F.col("confidence") >= min_confidence) & (F.col("support") >= min_support)
-    return scored.where(is_accepted).drop("support")
+    return spans.withColumn("stays", is_seed | ~overlaps.eqNullSafe(True)).where("stays")
 
 
 def _spans_per_document(mentions: DataFrame) -> DataFrame:
     """A span's ``reach`` is the greatest end among it and the spans before it."""
-    rank = F.array_position(F.lit(list(_FORMS)), F.col("kind"))
+    rank = F.array_position(F.lit([*SEED_KINDS, DISCOVERED]), F.col("kind"))
     in_order = Window.partitionBy(*KEY).orderBy("start", rank)
     span = F.struct("kind", "start", "end", F.max("end").over(in_order).alias("reach"))
     numbered = mentions.select(*KEY, F.row_number().over(in_order).alias("n"), span.alias("span"))

@@ -1,7 +1,9 @@
-"""All addresses, numbers and names in these texts are made up for the tests."""
+"""All addresses, numbers, names and keys in these texts are made up for the tests."""
 
 import random
 import re
+from collections import defaultdict
+from itertools import permutations
 
 from placeharvest.llm import personal_data
 from tests.llm.corpus import ODD_ROWS, table
@@ -85,6 +87,67 @@ def test_patterns_discover_identifiers_that_teach_further_patterns(spark):
     assert discovered({}) == ghosts | {"stray_cat"}
 
 
+def plain_bootstrap(texts, iterations=3):
+    """The discovered spans of each text, for texts whose tokens all stand between spaces."""
+    slots, fills = [], defaultdict(set)
+    for n, text in enumerate(texts):
+        words = list(re.finditer(r"\S+", text))
+        for at, word in enumerate(words):
+            pattern = tuple(before[0].lower() for before in words[max(at - 3, 0) : at])
+            slots.append((n, pattern, word))
+            fills[pattern].add(word[0])
+    seeds = {text[start:end] for text in texts for _, start, end in seed_spans(text)}
+    known = dict.fromkeys(seeds, 1.0)
+
+    def confidence(values):
+        shapes = {v: v if v.isalpha() else re.sub(r"[^\W_]", "0", v) for v in values}
+        alike = ([known.get(v, 0) for v in values if shapes[v] == own] for own in shapes.values())
+        return sum(map(max, alike)) / (len(values) + 1) * (len(values & known.keys()) >= 3)
+
+    for _ in range(iterations):
+        accepted = {p: score for p in fills if (score := confidence(fills[p])) >= 0.7}
+        for pattern, score in accepted.items():
+            codes = (value for value in fills[pattern] if not value.isalpha())
+            known |= {value: max(known.get(value, 0), 0.95 * score) for value in codes}
+    return {(n, *word.span()) for n, p, word in slots if p in accepted and word[0] not in seeds}
+
+
+def identifiers(spark, texts, **options):
+    found = report(spark, list(enumerate(texts)), **options)
+    return {(n, *span[1:]) for n, spans in found for span in spans if span[0] == "identifier"}
+
+
+def test_discovered_spans_equal_a_plain_bootstrap(spark):
+    rng = random.Random(5)
+    forms = ["u{}@example.org", "ghost_{}", "x{}-y", "{}z", "word", "other"]
+    contexts = {f"Say it {'s' * n}": own for n, own in enumerate(permutations(forms, 2), 1)}
+    texts = [
+        f"é😀 {context}{' ' * rng.randint(1, 200)}{form.format(rng.randrange(10, 40))} end"
+        for context, own in contexts.items()
+        for form in rng.choices(own, [rng.randint(1, 12), 1], k=30)
+    ]
+    expected = plain_bootstrap(texts)
+    assert len(expected) > len(plain_bootstrap(texts, iterations=1)) > 0
+    assert identifiers(spark, texts) == expected
+
+
+def test_a_pattern_takes_any_token_at_any_distance(spark):
+    values = ["ab_12", "(555) 010 0199", "johnsmith", "müller_77"]
+    texts = [f"reach\nME at{' ' * 200}{value}." for value in [*values, "?"]]
+    texts += [f"reach me at user{n}@example.org" for n in range(20)]
+    assert {texts[n][start:end] for n, start, end in identifiers(spark, texts)} == set(values)
+
+
+def test_a_few_given_seeds_find_the_other_secrets_and_teach_no_bland_pattern(spark):
+    keys = [f"k{n}x" for n in range(100, 200)]
+    texts = [f'config token="{key}"' for key in keys]
+    texts += [f"one of the {word}" for word in [*keys[:3], *"abcdefgh"]]
+    seeds = table(spark, zip(keys[:3]), "value string")
+    found = personal_data.find_personal_data(table(spark, enumerate(texts)), 1, seeds=seeds)
+    assert_rows(found.patterns.select("pattern"), [('token = " {}',)])
+    assert_rows(found.findings.select("doc_id"), zip(range(100)))
+
+
 def test_redaction_replaces_the_spans_and_nothing_else(spark):
     nested = "a_1.2.3.4_5.6.7.8_z@example.org"
     docs = table(spark, [(1, f"😀 mail {nested} or 10.0.0.1."), (None, "a@b.c"), *ODD_ROWS])
