@@ -2,17 +2,23 @@
 
 Tasks count the n-grams of all labelled texts and Spark sums the counts. The matrix of their
 log-probabilities, whose size does not depend on the corpus, is broadcast. A batch of texts is then
-scored as one sparse count matrix times that matrix.
+scored as one sparse count matrix times that matrix. More languages than one matrix holds take
+several passes.
+
+The posterior only compares the known languages, and is near 1 for gibberish too. So a filter also
+asks how surprising a text's n-grams are, against those that training held out one at a time.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
@@ -20,13 +26,16 @@ from placeharvest.llm import batches
 from placeharvest.llm.documents import unused_name
 
 UNDETERMINED = "und"
-MAX_MATRIX_CELLS = 1 << 26
+MAX_MATRIX_CELLS = 1 << 24
 
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 # ASCII digits and punctuation tell nothing about a language. The last entry is all beyond ASCII.
 _IS_TELLING = np.array([chr(code).isalpha() for code in range(128)] + [True])
 _WINDOW_CHARS = 1 << 16
+_LANGUAGES_PER_TASK = 32
+# A text of n n-grams may be this many times 1 / sqrt(n) more surprising by mere chance.
+_CHANCE = 4
 
 
 @dataclass(frozen=True)
@@ -57,59 +66,72 @@ class NgramHasher:
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
+class LanguageBlock:
+    """Some languages' columns of the matrix. A bucket that no language has filled has zeros.
+
+    Its true log-probability is ``log_unseen``. ``typical`` and ``spread`` are the mean and the
+    standard deviation of the log-probability of a held-out n-gram.
+    """
+
     hasher: NgramHasher
-    languages: tuple[str, ...]
+    languages: np.ndarray
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    log_unseen: np.ndarray
+    typical: np.ndarray
+    spread: np.ndarray
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's most probable language, and the posterior probability of that."""
-        if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        evidence = np.tile(self.log_priors, (len(texts), 1))
+    def judge(self, texts: pa.Array) -> list[np.ndarray]:
+        """Per text: the likeliest language, its evidence, 1 / its posterior, and the surprise."""
+        evidence, sizes = np.zeros((len(texts), len(self.languages))), np.zeros((2, len(texts)))
         for rows, buckets, counts in self.hasher.counts(texts):
+            offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
             terms = self.log_probabilities.take(buckets, axis=0) * counts[:, None]
-            evidence += batches.row_sums(terms, np.searchsorted(rows, np.arange(len(texts) + 1)))
-        best = np.array(self.languages)[evidence.argmax(axis=1)]
-        posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-        return np.where(has_letter, best, UNDETERMINED), posterior * has_letter
+            evidence += batches.row_sums(terms, offsets)
+            sizes += [batches.row_sums(n, offsets) for n in (counts, counts * (terms[:, 0] == 0))]
+        joint = evidence + self.log_priors
+        best, top, n = joint.argmax(axis=1), joint.max(axis=1), np.maximum(sizes[0], 1)
+        fit = (top - self.log_priors[best] + sizes[1] * self.log_unseen[best]) / n
+        surprise = (self.typical[best] - fit) / self.spread[best] - _CHANCE / np.sqrt(n)
+        return [self.languages[best], top, np.exp(joint - top[:, None]).sum(axis=1), surprise]
+
+
+@dataclass(frozen=True)
+class LanguageIdentifier:
+    """``counts`` is a stored table of ``lang``, ``bucket`` and ``n``. Bucket -1 counts texts."""
+
+    hasher: NgramHasher
+    counts: DataFrame
+    smoothing: float
+
+    def blocks(self) -> Iterator[LanguageBlock]:
+        """The languages in alphabetical order, as many at a time as ``MAX_MATRIX_CELLS`` allows."""
+        n_buckets, lang = 1 << self.hasher.bits, F.col("lang")
+        size = max(MAX_MATRIX_CELLS // n_buckets, 1)
+        labels, filled = self.counts.where("bucket < 0"), self.counts.where("bucket >= 0")
+        is_seen = np.zeros((n_buckets, 1), bool)
+        is_seen[filled.select("bucket").distinct().toArrow()["bucket"].to_numpy()] = True
+        while named := labels.sort(lang).take(size):
+            languages = pa.array([row.lang for row in named])
+            cells = filled.where(lang.between(named[0].lang, named[-1].lang)).toArrow()
+            counts = np.zeros((n_buckets, len(named)), np.float32)
+            columns = pc.index_in(cells["lang"], languages).to_numpy()
+            counts[cells["bucket"].to_numpy(), columns] = cells["n"].to_numpy()
+            log_shares, *calibration = _estimates(counts, self.smoothing)
+            names, priors = np.array(languages), np.log([row.n for row in named])
+            yield LanguageBlock(self.hasher, names, priors, log_shares * is_seen, *calibration)
+            labels = labels.where(lang > named[-1].lang)
 
 
 def train_language_identifier(
     labelled: DataFrame, hasher: NgramHasher = NgramHasher(), smoothing: float = 0.1
 ) -> LanguageIdentifier:
     """Learn from the ``text`` of every row that has a ``lang``. Each repeated row counts."""
-    spark = labelled.sparkSession
+    cluster.ship_package(labelled.sparkSession)
     labelled = labelled.select(F.col("lang").cast("string"), batches.valid_text()).dropna()
-    n_buckets = 1 << hasher.bits
-    max_languages = MAX_MATRIX_CELLS // n_buckets
-    n_texts = dict(labelled.groupBy("lang").count().take(max_languages + 1))
-    if len(n_texts) > max_languages:
-        raise ValueError(f"more than {max_languages} languages need a hasher with fewer bits")
-    languages = tuple(sorted(n_texts))
-
-    def count_partition(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(n_buckets, np.int64))
-        for batch in partition:
-            for lang in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for rows in batches.chunks(texts):
-                    for _, buckets, counts in hasher.counts(texts[rows]):
-                        np.add.at(totals[lang.as_py()], buckets, counts)
-        for lang, total in totals.items():
-            seen = np.flatnonzero(total)
-            cells = seen * len(languages) + languages.index(lang)
-            yield pa.record_batch({"cell": cells, "n": total[seen]})
-
-    cluster.ship_package(spark)
-    partial = labelled.mapInArrow(count_partition, "cell bigint, n bigint")
-    summed = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((n_buckets, len(languages)), np.float32)
-    counts.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    priors = np.array([n_texts[lang] for lang in languages]) / max(sum(n_texts.values()), 1)
-    return LanguageIdentifier(hasher, languages, np.log(priors), _log_shares(counts, smoothing))
+    counted = labelled.mapInArrow(partial(_count, hasher), "lang string, bucket bigint, n bigint")
+    counts = cluster.stash(counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
+    return LanguageIdentifier(hasher, counts, smoothing)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -118,29 +140,73 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     A text that is null or has no letter gets ``und`` and 0, as does every text if no language was
     learned. Of equally probable languages, the first in alphabetical order wins.
     """
-    shared = batches.share(docs.sparkSession, identifier)
-    return batches.annotate(
-        docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double"
-    )
+    judged, name, best, score = _judged(docs, identifier)
+    is_told = F.col("text").rlike(_LETTER) & best.isNotNull()
+    lang = F.when(is_told, best["lang"]).otherwise(UNDETERMINED)
+    added = {"lang_pred": lang, "score": F.when(is_told, score).otherwise(0.0)}
+    return judged.withColumns(added).drop(name)
 
 
 def keep_identified(
-    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.8
+    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.8, max_surprise: float = 1
 ) -> DataFrame:
-    """The rows whose language is told with a score of ``min_score``, with unchanged columns.
+    """The rows that are clearly in a learned language, with unchanged columns.
 
-    Texts without a letter always go. If no language was learned, only those go.
+    That takes a score of ``min_score``, and n-grams that are on average at most ``max_surprise``
+    standard deviations less probable than that language's held-out ones. So gibberish and unknown
+    languages go. Texts without a letter always go. If no language was learned, only those go.
     """
-    if not identifier.languages:
-        return docs.where(F.col("text").rlike(_LETTER))
-    shared = batches.share(docs.sparkSession, identifier)
-
-    def judge(texts: pa.Array) -> list[np.ndarray]:
-        _, scores = shared.value.predict(texts)
-        return [(scores > 0) & (scores >= min_score)]
-
-    name = unused_name(docs, "_is_identified")
-    return batches.annotate(docs, judge, f"{name} boolean").where(name).drop(name)
+    judged, name, best, score = _judged(docs, identifier)
+    is_clear = best.isNull() | ((score >= min_score) & (best["surprise"] <= max_surprise))
+    return judged.where(F.col("text").rlike(_LETTER) & is_clear).drop(name)
+
+
+def _count(hasher: NgramHasher, partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(lambda: np.zeros(1 + (1 << hasher.bits), np.int64))
+
+    def hand_over(lang: pa.Scalar) -> pa.RecordBatch:
+        total = totals.pop(lang)
+        seen = np.flatnonzero(total)
+        columns = {"lang": pa.repeat(lang, len(seen)), "bucket": seen - 1, "n": total[seen]}
+        return pa.record_batch(columns)
+
+    for batch in partition:
+        for lang in batch["lang"].unique():
+            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+            totals[lang][0] += len(texts)
+            for rows in batches.chunks(texts):
+                for _, buckets, counts in hasher.counts(texts[rows]):
+                    np.add.at(totals[lang][1:], buckets, counts)
+            if len(totals) > _LANGUAGES_PER_TASK:
+                yield hand_over(lang)
+    yield from map(hand_over, list(totals))
+
+
+def _judged(
+    docs: DataFrame, identifier: LanguageIdentifier
+) -> tuple[DataFrame, str, Column, Column]:
+    """The rows with a column of each block's verdict, its name, the best verdict and its score."""
+    name = unused_name(docs, "_verdicts")
+    types = {"lang": "string", "evidence": "double", "odds": "double", "surprise": "double"}
+    columns = {field: unused_name(docs, f"_{field}") for field in types}
+    schema = ", ".join(f"{columns[field]} {kind}" for field, kind in types.items())
+    verdict = F.struct(*(F.col(column).alias(field) for field, column in columns.items()))
+    none = F.array().cast(f"array<struct<{', '.join(map(': '.join, types.items()))}>>")
+    docs = docs.withColumn(name, none)
+    for number, block in enumerate(identifier.blocks()):
+        judge = partial(_judge, batches.share(docs.sparkSession, block))
+        # Stored in between, the rows meet one block at a time.
+        docs = batches.annotate(cluster.stash(docs) if number else docs, judge, schema)
+        docs = docs.withColumn(name, F.array_append(name, verdict)).drop(*columns.values())
+    evidence = F.col(name)["evidence"]
+    top = F.array_max(evidence)
+    best = F.get(name, F.array_position(evidence, top).cast("int") - 1)
+    odds = F.aggregate(name, F.lit(0.0), lambda total, v: total + v.odds * F.exp(v.evidence - top))
+    return docs, name, best, F.try_divide(F.lit(1), odds)
+
+
+def _judge(block: Broadcast, texts: pa.Array) -> list[np.ndarray]:
+    return block.value.judge(texts)
 
 
 def _telling_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,8 +218,12 @@ def _telling_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(is_telling, codes, _SPACE)[is_kept], batches.owners_of(offsets)[is_kept]
 
 
-def _log_shares(counts: np.ndarray, smoothing: float) -> np.ndarray:
-    """Smoothed log-probabilities. A bucket that no language has filled is evidence for none."""
-    is_seen = counts.any(axis=1, keepdims=True)
-    smoothed = counts + np.float32(smoothing)
-    return np.log(smoothed / smoothed.sum(axis=0, dtype=np.float64).astype(np.float32)) * is_seen
+def _estimates(counts: np.ndarray, smoothing: float) -> tuple[np.ndarray, ...]:
+    """The smoothed log-probabilities, ``log_unseen``, ``typical``, and a ``spread`` from 1 up."""
+    totals = np.maximum(counts.sum(axis=0, dtype=np.float64), 1)
+    log_mass = np.log(totals + smoothing * len(counts)).astype(np.float32)
+    held_out = np.log(np.maximum(counts - 1, 0) + np.float32(smoothing)) - log_mass
+    typical = (counts * held_out).sum(axis=0, dtype=np.float64) / totals
+    variance = (counts * held_out**2).sum(axis=0, dtype=np.float64) / totals - typical**2
+    log_shares = np.log(counts + np.float32(smoothing)) - log_mass
+    return log_shares, np.log(smoothing) - log_mass, typical, np.sqrt(np.maximum(variance, 1))
