@@ -28,6 +28,7 @@ _SCHEMA = (
 )
 _AGREEING_POSTINGS = 2
 _CHUNK_BYTES = 1 << 21
+WINDOW_POSTINGS = 1 << 17
 
 
 def scan_licenses(
@@ -72,6 +73,10 @@ class LicenseIndex:
         self._key_phrases = [list(map(_spelled, self._encode(t.key_phrases))) for t in templates]
         wordings = self._encode([template.text for template in templates])
         self._wordings = list(map(_spelled, wordings))
+        self._reach = max(map(len, wordings), default=0) + max_drift
+        self._word_shares = np.zeros((len(wordings), len(vocabulary) + 1))
+        for shares, words in zip(self._word_shares, wordings):
+            np.add.at(shares, words, 1 / max(len(words), 1))
 
         postings = []
         for template, words in enumerate(wordings):
@@ -87,12 +92,13 @@ class LicenseIndex:
     def scan(self, texts: pa.Array) -> list:
         """The columns that ``scan_licenses`` adds."""
         ids, offsets = _word_ids(texts, self._vocabulary)
-        owners = batches.owners_of(offsets)
         places, coverages = [[] for _ in texts], [{} for _ in texts]
         for words, label in self._phrases:
-            for start in _occurrences(words, ids, offsets, owners).tolist():
-                places[owners[start]].append((start - offsets[owners[start]], label))
-        for row, template, start in self._candidates(ids, owners):
+            starts = _occurrences(words, ids, offsets)
+            rows = _rows_of(starts, offsets)
+            for row, place in zip(rows.tolist(), (starts - offsets[rows]).tolist()):
+                places[row].append((place, label))
+        for row, template, start in self._candidates(ids, offsets):
             label, found = self._labels[template], coverages[row]
             if found.get(label) != 1:
                 first = max(start - self._max_drift, offsets[row])
@@ -112,14 +118,30 @@ class LicenseIndex:
         ids, offsets = _word_ids(pa.array(wordings, pa.string()), self._vocabulary)
         return [ids[start:end] for start, end in pairwise(offsets)]
 
-    def _candidates(self, ids: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each (row, template, start) on which two postings agree, give or take the drift."""
-        n_postings = np.diff(self._first_posting)[ids]
-        hit_offsets = batches.offsets_of(n_postings)
+    def _candidates(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Each (row, template, start) on which two postings agree, give or take the drift.
+
+        The words are taken in windows of a bounded number of postings. Each looks far enough ahead
+        to see all that bears on the starts within it.
+        """
+        n_postings = np.diff(self._first_posting)
+        for window in batches.even_slices(n_postings.astype(np.int32)[ids], WINDOW_POSTINGS):
+            for candidate in self._agreements(ids, offsets, window):
+                if window.start <= max(candidate[2], 0) < window.stop:
+                    yield candidate
+
+    def _agreements(self, ids: np.ndarray, offsets: np.ndarray, window: slice) -> Iterator[tuple]:
+        seen = ids[window.start : window.stop + self._reach]
+        hit_offsets = batches.offsets_of(np.diff(self._first_posting)[seen])
         words = batches.owners_of(hit_offsets)
-        postings = self._first_posting[ids[words]] + np.arange(len(words)) - hit_offsets[words]
-        positions = self._positions[postings]
-        hits = np.stack([owners[words], self._templates[postings], words - positions, positions])
+        postings = self._first_posting[seen[words]] + np.arange(len(words)) - hit_offsets[words]
+        # A template has no chance where too few of its words occur at all, as in a dump of numbers.
+        around = ids[max(window.start - self._max_drift, 0) : window.stop + self._reach]
+        shares = self._word_shares[:, np.flatnonzero(np.bincount(around))].sum(axis=1)
+        has_chance = (shares >= self._min_coverage - 1e-9)[self._templates[postings]]
+        words, postings = words[has_chance] + window.start, postings[has_chance]
+        rows, positions = _rows_of(words, offsets), self._positions[postings]
+        hits = np.stack([rows, self._templates[postings], words - positions, positions])
         hits = hits[:, np.lexsort(hits[::-1])]
         rows, templates, starts, positions = np.diff(hits)
         agree = (rows == 0) & (templates == 0) & (starts <= self._max_drift) & (positions != 0)
@@ -164,11 +186,13 @@ def _spelled(ids: np.ndarray) -> str:
     return "".join(map(chr, ids.tolist()))
 
 
-def _occurrences(
-    phrase: np.ndarray, ids: np.ndarray, offsets: np.ndarray, owners: np.ndarray
-) -> np.ndarray:
+def _rows_of(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.searchsorted(offsets, words, side="right") - 1
+
+
+def _occurrences(phrase: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(ids == phrase[0])
-    starts = starts[starts + len(phrase) <= offsets[owners[starts] + 1]]
+    starts = starts[starts + len(phrase) <= offsets[_rows_of(starts, offsets) + 1]]
     for place, word in enumerate(phrase):
         starts = starts[ids[starts + place] == word]
     return starts

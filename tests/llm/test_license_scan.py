@@ -1,5 +1,12 @@
 import random
+import tracemalloc
+from difflib import SequenceMatcher
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from placeharvest.llm import license_scan
 from placeharvest.llm.license_scan import scan_licenses
 from placeharvest.llm.license_templates import PHRASES, TEMPLATES, Template
 from tests.llm.corpus import ODD_ROWS, plain_words, prose, table
@@ -67,5 +74,51 @@ def test_a_notice_does_not_reach_from_one_text_into_the_next(spark):
     assert rows(scan_licenses(halves).select("licenses")) == [([],), ([],)]
 
 
+@pytest.fixture(scope="module")
+def index():
+    wordings = " ".join([*PHRASES, *(template.text for template in TEMPLATES)])
+    vocabulary = pa.array(sorted(set(plain_words(wordings))))
+    idf = np.array([0, *(word in ("0", "cc") for word in vocabulary.to_pylist())], float)
+    return license_scan.LicenseIndex(vocabulary, idf, TEMPLATES, PHRASES, 0.8, 12)
+
+
+@pytest.mark.parametrize("filler", ["0,", "cc "])
+def test_ten_megabytes_of_an_indexed_word_take_bounded_memory(index, filler):
+    texts = pa.array([f"{filler * (10**7 // len(filler))} {MIT}"])
+    tracemalloc.start()
+    labels = index.scan(texts)[3]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert labels == [["mit"]] and peak < 250e6
+
+
+@pytest.mark.parametrize("window_postings", [9, license_scan.WINDOW_POSTINGS])
+def test_labels_equal_an_alignment_of_every_template_at_every_word(
+    index, monkeypatch, window_postings
+):
+    def aligned(words):
+        for template in TEMPLATES:
+            own = plain_words(template.text)
+            keys = [f" {' '.join(plain_words(phrase))} " for phrase in template.key_phrases]
+            for start in range(-len(own), len(words)):
+                near = words[max(start - 12, 0) : start + len(own) + 12]
+                if all(key in f" {' '.join(near)} " for key in keys):
+                    blocks = SequenceMatcher(None, own, near, autojunk=False).get_matching_blocks()
+                    if (coverage := sum(block.size for block in blocks) / len(own)) >= 0.8:
+                        yield template.label, coverage
+
+    def damaged(template):
+        rate = rng.choice([0, 0.05, 0.2])
+        return " ".join("x" if rng.random() < rate else word for word in template.text.split())
+
+    rng, weights = random.Random(5), [len(template.text) for template in TEMPLATES]
+    texts = [f"{prose(rng, 9)} {damaged(t)}" for t in rng.choices(TEMPLATES, weights, k=60)]
+    expected = [list(aligned(plain_words(text))) for text in texts]
+    monkeypatch.setattr(license_scan, "WINDOW_POSTINGS", window_postings)
+    *_, labels, scores = index.scan(pa.array(texts))
+    assert labels == [sorted(dict(found)) for found in expected]
+    assert scores == [max((score for _, score in found), default=0) for found in expected]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(scan_licenses(table(spark, [])), [])
