@@ -2,10 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
 but the last only remove rows, so every column, also an extra one, comes through unchanged. An empty
-table stays empty. A null ``doc_id`` loses against any other id.
+table stays empty. A null ``doc_id`` loses against any other id. A very long text is judged and
+encoded whole by every stage, which takes memory in proportion to that one text.
 """
 
 import argparse
+import inspect
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +17,11 @@ from placeharvest.llm import decontamination, exact_dedup, jaccard_join, languag
 from placeharvest.llm.piece_encoding import encode_pieces
 from placeharvest.llm.piece_model import load_piece_model
 from placeharvest.llm.queries import read_corpus_table
-from placeharvest.llm.stage_results import StageResults
+from placeharvest.llm.stage_results import StageResults, file_fingerprint
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled rows; drop texts that are null, letterless or unclear."""
+    """Learn the labelled languages; drop texts that are null, letterless, unclear or in none."""
     return language_id.keep_identified(docs, language_id.train_language_identifier(docs))
 
 
@@ -59,15 +61,22 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to ``documents``. Each result is written as Parquet and read again.
 
     The results go to ``out_dir``, by default a new shared folder. Given the ``out_dir`` of a
-    stopped run over the same input, only the stages that it did not finish are applied.
+    stopped run over the same input, only the stages that it did not finish are applied. If the
+    input files or the stages have changed since, that folder is refused.
     """
-    results = StageResults(spark, out_dir)
+    results = StageResults(spark, out_dir, _origin(spark, sf_dir) if out_dir else "")
     docs = cluster.use_all_cores(read_corpus_table(spark, sf_dir))
     for name, stage in STAGES:
         docs = results.obtain(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def _origin(spark: SparkSession, sf_dir: str) -> str:
+    tables = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    stages = (f"{name}: {inspect.getsource(stage)}" for name, stage in STAGES)
+    return "\n".join([*map(file_fingerprint, tables), *stages])
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")

@@ -4,24 +4,39 @@ Each attempt at a stage writes to a folder of its own, and counts only once an e
 same name has appeared in ``_finished``. So half a result is never read, and nothing is overwritten.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placeharvest import cluster
 from placeharvest.sources import filesystem
 
 
+def file_fingerprint(table: DataFrame) -> str:
+    """Changes with the name, size or time of any file that a table's rows are read from."""
+    facts = (f"_metadata.file_{fact}" for fact in ("name", "size", "modification_time"))
+    files = table.select(F.xxhash64(*facts).alias("hash")).distinct()
+    return str(tuple(files.agg(F.count("*"), F.bit_xor("hash")).first()))
+
+
 class StageResults:
     """Parquet tables by stage name, below ``folder`` or else below a new shared folder.
 
-    Results are known by name alone, so other input or other parameters need another folder.
+    ``origin`` says what the results are computed from. A folder that was begun with another one is
+    refused, since its results would be stale.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, origin: str = "") -> None:
         self._spark = spark
         self._folder = cluster.output_folder(spark, folder)
+        if origin:
+            own = hashlib.sha256(origin.encode()).hexdigest()
+            if any(entry.name != own for entry in filesystem.list_folder(self._at("_origin"))):
+                raise ValueError(f"{self._folder} was begun with other input or other stages")
+            filesystem.write_bytes(self._at("_origin", own), origin.encode())
 
     def obtain(self, stage: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stage's stored result, which is computed first if no attempt has finished.

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -99,6 +100,28 @@ def test_personal_data_spans(spark, data_dir, docs, no_python_in_plans):
     assert len(found) == len(docs)
 
 
+def test_the_secrets_of_the_sample_corpus_are_found_by_their_context(spark, data_root):
+    docs = rows(pq.read_table(data_root / "sf0.01/documents.parquet", columns=["doc_id", "text"]))
+    secrets = {
+        (doc_id, f"identifier:{found.start(1)}:{found.end(1)}")
+        for doc_id, text in docs
+        for found in re.finditer(r'(?i)token\s*=\s*"(\w+)', text)
+    }
+    spans = rows(queries.personal_data_spans(spark, data_root / "sf0.01").select("doc_id", "spans"))
+    found = {(n, span) for n, own in spans for span in re.findall(r"identifier:\d+:\d+", own)}
+    assert found == secrets and secrets
+
+
+def test_formatted_chats(spark, data_root):
+    turns = rows(pq.read_table(data_root / "sf0.01/conversations.parquet"))
+    n_chars = Counter()
+    for conv_id, _, role, text in turns:
+        n_escapes = len(re.findall(r"<\|(?:im_start|im_end|endoftext)\|>", text or ""))
+        n_chars[conv_id] += len(f"<|im_start|>{role}\n{text or ''}<|im_end|>\n") + n_escapes
+    expected = [(*row, n_chars[row[0]]) for row in test_chat_format.digests(turns)]
+    assert_rows(queries.formatted_chats(spark, data_root / "sf0.01"), expected)
+
+
 def test_document_languages(spark, data_dir):
     truth = dict(rows(pq.read_table(data_dir / "documents.parquet", columns=["doc_id", "lang"])))
     found = rows(queries.document_languages(spark, data_dir))
@@ -200,6 +223,20 @@ def test_the_pipeline_encodes_exactly_what_should_stay(spark, data_dir, docs, li
     assert sorted((n, library.decode(ids)) for n, ids, *_ in encoded) == sorted(among(kept))
 
 
+def test_each_stage_judges_a_very_long_text_up_to_its_end(spark, data_dir, docs):
+    words = [word for _, text in docs for word in re.findall("[a-z]+", text or "")]
+    rng, item = random.Random(1), pq.read_table(data_dir / "benchmark.parquet")["text"][0]
+    long, other = (" ".join(rng.choices(words, k=100_000)) for _ in range(2))
+    texts = [long, long.replace(" ", "\n"), f"{long} more", f"{other} {item}"]
+    labelled = [(n, text, "en") for n, text in enumerate(texts)]
+    labelled.append((4, f"{other[:99_999]} {'qxzj' * 99_999}", None))
+    given, kept = table(spark, labelled, "doc_id bigint, text string, lang string"), []
+    for _, stage in corpus_pipeline.STAGES:
+        given = cluster.stash(stage(spark, given, data_dir))
+        kept.append(sorted(n for (n,) in rows(given.select("doc_id"))))
+    assert kept == [[0, 1, 2, 3], [0, 2, 3], [0, 3], [0], [0]] and given.first().round_trip
+
+
 @pytest.mark.parametrize("given, n_kept", [(ODD_ROWS, [5, 6, 9, 9, 9]), ([], [0] * 5)])
 def test_each_stage_takes_odd_rows_extra_columns_and_empty_tables(spark, data_dir, given, n_kept):
     labelled = [(*row, "en" if n % 2 else None) for n, row in enumerate(given)]

@@ -40,13 +40,18 @@ def test_the_tables_that_a_stage_stashed_are_freed(spark, tmp_path):
     assert_rows(found, [(0,)])
 
 
-def test_a_stopped_pipeline_carries_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
-    def run(*stages):
-        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), stages)))
+def test_a_stopped_pipeline_carries_on_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    def run(first, second):
+        stages = [("one", lambda *given: first(*given)), ("two", lambda *given: second(*given))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
         return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
     docs = cluster.local_table(spark, [(1, "a"), (2, "b"), (3, "c")], "doc_id bigint, text string")
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for name in ("documents", "benchmark"):
+        docs.write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises(Stop):
         run(lambda _spark, docs, _dir: docs.where("doc_id > 1"), stop)
     assert_rows(run(stop, lambda _spark, docs, _dir: docs.where("doc_id < 3")), [(2, "b")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    with pytest.raises(ValueError, match="other input"):
+        run(stop, stop)

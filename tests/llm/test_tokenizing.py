@@ -75,6 +75,30 @@ def test_stepping_and_the_heap_skip_the_same_merges(pieces, monkeypatch):
     assert encode(pieces, batch, 0.3) == in_step
 
 
+def test_dropout_equals_a_plain_merger_of_strings(pieces, library):
+    def is_skipped(key, position, piece):
+        value = key + position * library.get_piece_size() + piece
+        for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+            value = (value ^ value >> shift) * factor % 2**64
+        return value / 2**64 < 0.1
+
+    def merged(key, text):
+        symbols = list(enumerate(f" {text}".replace(" ", "▁")))
+        while offers := [
+            (-library.get_score(piece), n)
+            for n, ((position, left), (_, right)) in enumerate(zip(symbols, symbols[1:]))
+            if (piece := library.piece_to_id(left + right)) and not is_skipped(key, position, piece)
+        ]:
+            n = min(offers)[1]
+            symbols[n : n + 2] = [(symbols[n][0], symbols[n][1] + symbols[n + 1][1])]
+        return [library.piece_to_id(symbol) for _, symbol in symbols]
+
+    rng = random.Random(5)
+    batch = ["ab" * 150, *(prose(rng, 12, "the ing tion é . s") for _ in range(30))]
+    expected = [merged(n << 40, text) for n, text in enumerate(batch)]
+    assert encode(pieces, batch, 0.1).to_pylist() == expected != library.encode(batch)
+
+
 def test_more_dropout_gives_more_tokens_up_to_one_per_character(pieces):
     text = prose(random.Random(3), 500)
     lengths = [len(encode(pieces, [text], dropout)[0]) for dropout in (0, 0.1, 0.5, 1)]
