@@ -32,8 +32,10 @@ _BREAKS = b".,;:!?\n\v\f\r"
 _TO_FULL_STOP = bytes.maketrans(_BREAKS, b"." * len(_BREAKS))
 # In a list of ranks, a break or something rare.
 _GAP = -1
-_CHUNK_BYTES = 1 << 22
-_CHUNK_RANKS = 1 << 20
+_CHUNK_BYTES = 1 << 21
+_CHUNK_RANKS = 1 << 19
+# Tasks work chunk by chunk, so larger batches would only take up memory on both sides.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 22}
 
 
 class _Items(NamedTuple):
@@ -70,7 +72,7 @@ def mine_collocations(
     cluster.ship_package(spark)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")
     rows, read = docs.select(lang, batches.valid_text()), _words
-    with cluster.stepwise(spark):
+    with cluster.stepwise(spark), cluster.settings(spark, _SMALL_BATCHES):
         words = rows.mapInArrow(_count_words, "lang string, word string, a bigint")
         words = cluster.stash(words.groupBy("lang", "word").agg(F.sum("a").alias("a")))
         levels = [_ranked(words, min_count)]
