@@ -9,6 +9,7 @@ the ids from ``c * c`` up to ``(c + 1) ** 2``. Training needs no normalisation a
 noise-contrastive estimation, each step learns to tell the true output from draws of noise.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -82,10 +83,12 @@ class LogBilinear:
         embeddings, priors = self.weights[outputs], self.priors[outputs].astype(np.float32)
         shares = np.empty(len(predicted))
         step = _BLOCK_SCORES // len(priors)
+        longest = (np.einsum("nd,nd->n", rows, rows).max() for rows in (predicted, embeddings))
+        may_overflow = math.prod(longest) > _SCORE_LIMIT**2
         for start in range(0, len(predicted), step):
             block = slice(start, start + step)
             odds = predicted[block] @ embeddings.T
-            np.exp(odds.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=odds), out=odds)
+            np.exp(odds.clip(-_SCORE_LIMIT, _SCORE_LIMIT) if may_overflow else odds, out=odds)
             shares[block] = odds[np.arange(len(odds)), chosen[block]]
             shares[block] /= odds @ priors
         return np.log(shares * priors[chosen])
@@ -96,6 +99,7 @@ class Trainer:
 
     def __init__(self, model: LogBilinear, random: np.random.Generator) -> None:
         self.model, self._random = model.copy(), random
+        self._places = np.zeros(len(model.weights), np.intp)
 
         # A class is drawn by its frequency. Its members are about equally frequent: drawn evenly.
         self._class_sizes = np.bincount(model.classes)
@@ -134,11 +138,25 @@ class Trainer:
         self._ascend(position_rows, np.einsum("cnd,nd->cd", inputs, pull))
 
     def _ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        rows, places = np.unique(rows.ravel(), return_inverse=True)
+        rows, places = self._distinct(rows.ravel())
         width = gradients.shape[-1]
-        cells = np.arange(len(rows) * width).reshape(-1, width).take(places, axis=0)
         summed = np.zeros((len(rows), width), np.float32)
-        np.add.at(summed.ravel(), cells.ravel(), gradients.ravel())
-        self.model.squares[rows] += np.einsum("rd,rd->r", summed, summed) / width
-        summed *= (_LEARNING_RATE / np.sqrt(self.model.squares[rows], dtype=np.float32))[:, None]
-        self.model.weights[rows] = self.model.weights.take(rows, axis=0) + summed
+        # Scattering costs per number, and a complex one carries two.
+        unit = np.float32 if width % 2 else np.complex64
+        totals = summed.view(unit)
+        cells = np.arange(totals.size).reshape(totals.shape).take(places, axis=0)
+        np.add.at(totals.ravel(), cells.ravel(), gradients.ravel().view(unit))
+        squares = self.model.squares.take(rows) + np.einsum("rd,rd->r", summed, summed) / width
+        self.model.squares[rows] = squares
+        summed *= (_LEARNING_RATE / np.sqrt(squares, dtype=np.float32))[:, None]
+        summed += self.model.weights.take(rows, axis=0)
+        whole_row = f"V{summed.strides[0]}"
+        self.model.weights.view(whole_row).put(rows, summed.view(whole_row))
+
+    def _distinct(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows and the place of each row among them, without sorting."""
+        numbers = np.arange(len(rows))
+        self._places[rows] = numbers
+        distinct = rows.take(np.flatnonzero(self._places.take(rows) == numbers))
+        self._places[distinct] = numbers[: len(distinct)]
+        return distinct, self._places.take(rows)
