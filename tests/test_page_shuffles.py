@@ -33,13 +33,17 @@ def exchanges(node):
     ],
 )
 def test_pages_are_filtered_before_any_shuffle_and_are_no_key(spark, data_root, monkeypatch, query):
-    frames, write = [], DataFrameWriter.parquet
+    frames = []
 
-    def note_and_write(writer, *arguments, **options):
-        frames.append(writer._df)
-        write(writer, *arguments, **options)
+    def noting(write):
+        def note_and_write(writer, *arguments, **options):
+            frames.append(writer._df)
+            write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+        return note_and_write
+
+    for name in ("parquet", "insertInto"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
     # Only a scan that is too small to fill the cluster is spread.
     monkeypatch.setattr("placeharvest.cluster.use_all_cores", lambda rows, scan=None: rows)
     as_if_large = {
