@@ -1,6 +1,7 @@
 """Token ids by a ``tokenizers`` file, asking the library only once for each distinct word."""
 
 import os
+import re
 import string
 import struct
 from collections.abc import Sequence
@@ -15,8 +16,9 @@ ID_BYTES = 4
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 40
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
 # Every ASCII character within words and beside white space, and a few others.
-_PROBE = "".join(f"a{c}b {c} the{c}\t{c}on\r\n" for c in f"{string.printable}É山́")
+_PROBE = "".join(f"a{c}b {c} The{c}\t{c}on?!\r\n" for c in f"{string.printable}É山́")
 
 
 def packed_ids(ids: Sequence[int]) -> bytes:
@@ -27,8 +29,8 @@ def packed_ids(ids: Sequence[int]) -> bytes:
 class WordEncoder:
     """Gives the ids that the library gives, without special tokens, truncation or padding.
 
-    A tokenizer that drops white space encodes each word on its own, so words are remembered.
-    Whether this one does is tried on a probe; if not, the library gets the whole texts.
+    A tokenizer that drops case and white space encodes each word on its own, so words are
+    remembered. Whether this one does is tried on a probe; if not, the library gets the whole texts.
     Without a ``path``, ``DEFAULT_TOKENIZER`` is read in ``$TOKENIZER_DIR``.
     """
 
@@ -37,6 +39,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_buffer(file.read_bytes())
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([_PROBE, *added])
@@ -54,17 +57,21 @@ class WordEncoder:
     def _by_words(self, texts: pa.Array) -> list[bytes]:
         lists = pc.ascii_split_whitespace(texts)
         words, known = lists.values.dictionary_encode(), self._known.get
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = pa.array([known(word) or self._new_word(word) for word in distinct], pa.binary())
         in_order = pa.ListArray.from_arrays(lists.offsets, ids.take(words.indices))
         return pc.binary_join(in_order, b"").to_pylist()
 
     def _new_word(self, word: str) -> bytes:
-        # Normalising and splitting take most of the library's time, and leave plain words alone.
-        if word.isascii() and word.isalpha() and word.islower():
-            ids = packed_ids([token.id for token in self._tokenizer.model.tokenize(word)])
-        else:
+        """Normalising and splitting take most of the library's time. A plain word needs neither."""
+        plain, known = _PLAIN_WORD.fullmatch(word), self._known
+        if not plain:
             ids = self._whole(word)
-        if len(self._known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-            self._known[word] = ids
+        elif (stem := plain[1].lower()) == word:
+            ids = packed_ids([token.id for token in self._model.tokenize(word)])
+        else:
+            parts = filter(None, (stem, plain[2]))
+            return b"".join([known.get(part) or self._new_word(part) for part in parts])
+        if len(known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            known[word] = ids
         return ids
