@@ -2,6 +2,7 @@
 
 import atexit
 import io
+import os
 import shutil
 import tempfile
 import uuid
@@ -152,6 +153,23 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
+@contextmanager
+def package_on_path(spark: SparkSession) -> Iterator[None]:
+    """``ship_package``, also for a streaming source that is registered meanwhile.
+
+    Spark runs such a source in a process beside the driver that doesn't see shipped files.
+    """
+    ship_package(spark)
+    context = spark.sparkContext
+    earlier = context.environment
+    folders = filter(None, [earlier.get("PYTHONPATH"), str(Path(__file__).resolve().parents[1])])
+    context.environment = earlier | {"PYTHONPATH": os.pathsep.join(folders)}
+    try:
+        yield
+    finally:
+        context.environment = earlier
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a stage that adaptive execution can't size, such as reading files."""
     cores = spark.sparkContext.defaultParallelism

@@ -33,8 +33,8 @@ def read_tree(
     The roots of a tree with more than ``TRACKED_FILES`` come as ``unvisited``.
     """
     if not spark.conf.get(_IS_REGISTERED, None):
-        cluster.ship_package(spark)
-        spark.dataSource.register(FileTree)
+        with cluster.package_on_path(spark):
+            spark.dataSource.register(FileTree)
         spark.conf.set(_IS_REGISTERED, True)
     starts = json.dumps(listing.locate_roots(spark, roots, base_dir))
     reader = spark.readStream.format(FileTree.name()).schema(listing.ENTRIES)

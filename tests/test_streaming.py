@@ -1,7 +1,10 @@
 """Streams under restarts, replayed batches, repeated rows and very late rows."""
 
 import os
+import subprocess
+import sys
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -109,6 +112,22 @@ def test_arriving_files_are_read_once_whatever_their_name_or_age(
     assert n_batches == (3 if tracked_files == 3 else 2)
 
 
+def test_the_tree_source_starts_in_any_working_folder(tmp_path):
+    script = f"""if True:
+        import sys
+        sys.path.append({str(Path(__file__).parents[1])!r})
+        from pyspark.sql import SparkSession
+        from placeharvest.sources.tree_stream import read_tree
+
+        builder = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+        writer = read_tree(builder.getOrCreate(), ["in"]).writeStream.trigger(availableNow=True)
+        writer.foreachBatch(lambda rows, _: print(rows.first()[1])).start().awaitTermination()
+    """
+    folder = write_tree(tmp_path, {"in/.x": ""})
+    run = subprocess.run([sys.executable, "-c", script], cwd=folder, capture_output=True, text=True)
+    assert run.stdout.split()[-1:] == ["in/.x"], run.stderr[-3000:]
+
+
 def test_records_are_filed_once_under_their_own_day(spark, tmp_path, deliver, with_replay):
     job = PlaceRecords(spark, tmp_path / "state")
     first = [visit(1, 40, "a"), visit(1, 40, "a"), visit(2, 40), visit(3, 40, "b", status=404)]
