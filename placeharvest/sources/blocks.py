@@ -41,18 +41,28 @@ def read_block(block: dict) -> tuple[int, bytes, bool]:
         return start, file.read_at(end - start, start), is_line_start
 
 
-def read_lines(block: dict) -> tuple[int, bytes]:
-    """The offset and the bytes of the lines that begin within a block.
+def line_range(block: dict) -> tuple[int, int]:
+    """Where the lines that begin within a block start, and where the last of them ends.
 
-    Nothing past the listed size is read, so a retried task sees the same lines even if the file
-    has grown meanwhile.
+    Nothing past the listed size counts, so a retried task sees the same lines even if the file has
+    grown meanwhile.
     """
     with filesystem.open_file(block["location"]) as file:
         start = _next_line_start(file, block["start"], block["end"])
         if start == block["end"]:
-            return start, b""
-        end = _next_line_start(file, block["end"], block["n_bytes"])
-        return start, file.read_at(end - start, start)
+            return start, start
+        return start, _next_line_start(file, block["end"], block["n_bytes"])
+
+
+def line_start(location: str, position: int) -> int:
+    """The offset after the last line end before ``position``, or 0 if there is none."""
+    with filesystem.open_file(location) as file:
+        for end in range(position, 0, -_LOOK_AHEAD_BYTES):
+            start = max(end - _LOOK_AHEAD_BYTES, 0)
+            before = file.read_at(end - start, start)
+            if (last := max(before.rfind(b"\r"), before.rfind(b"\n"))) >= 0:
+                return start + last + 1
+    return 0
 
 
 def _border(file: NativeFile, block: dict, side: str) -> tuple[int, bool]:

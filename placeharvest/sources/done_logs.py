@@ -1,5 +1,6 @@
 """Text progress logs: ``done_<base name>.log``, with the row number of each attempt on a line."""
 
+import codecs
 import re
 from collections.abc import Iterator
 
@@ -7,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
-from placeharvest.functions.text import base_name, decode_utf8, strip
+from placeharvest.functions.text import WHITE_SPACE, base_name, decode_utf8, strip
 from placeharvest.sources import blocks, filesystem
 from placeharvest.sources.listing import files_in
 from placeharvest.sources.text_files import write_files
 
 _LOG_NAME = r"(?s)\Adone_(.+)\.log\z"
-_ROW_NUMBER = r"\A[0-9]{1,18}\z"
+_MAX_DIGITS = 18
+_ROW_NUMBER = rf"\A[0-9]{{1,{_MAX_DIGITS}}}\z"
 _LINE_END = r"\r\n|[\r\n]"
-_TAIL_BYTES = 256
+_SPACES = re.compile(f"[{WHITE_SPACE}]+")
+_STEP_BYTES = 1 << 16
 
 
 def list_logs(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -79,8 +82,13 @@ def _row_number(line: Column) -> Column:
 
 
 def _read_blocks(log_blocks: Iterator[dict]) -> Iterator[tuple]:
+    """Only a block's last line can reach beyond it, so that one is shortened."""
     for block in log_blocks:
-        yield block["base_name"], blocks.read_lines(block)[1]
+        location, (start, end) = block["location"], blocks.line_range(block)
+        if start < end:
+            last = blocks.line_start(location, block["end"])
+            lines = b"".join(filesystem.read_range(location, start, last))
+            yield block["base_name"], lines + _shortened(location, last, end)
 
 
 def _read_last_lines(logs: Iterator[dict]) -> Iterator[tuple]:
@@ -88,9 +96,18 @@ def _read_last_lines(logs: Iterator[dict]) -> Iterator[tuple]:
         yield log["base_name"], _last_line(log["location"], log["n_bytes"])
 
 
-def _last_line(location: str, n_bytes: int, tail_bytes: int = _TAIL_BYTES) -> bytes:
-    tail = b"".join(filesystem.read_range(location, max(n_bytes - tail_bytes, 0), n_bytes))
-    lines = re.split(_LINE_END.encode(), tail.removesuffix(b"\n").removesuffix(b"\r"))
-    if len(lines) > 1 or tail_bytes >= n_bytes:
-        return lines[-1]
-    return _last_line(location, n_bytes, tail_bytes * 16)
+def _last_line(location: str, n_bytes: int) -> bytes:
+    tail = b"".join(filesystem.read_range(location, max(n_bytes - 2, 0), n_bytes))
+    end = n_bytes - len(tail) + len(tail.removesuffix(b"\n").removesuffix(b"\r"))
+    return _shortened(location, blocks.line_start(location, end), end) if end else b""
+
+
+def _shortened(location: str, start: int, end: int) -> bytes:
+    """A line of any length in a few characters, which name the same row number or likewise none."""
+    line, longest = "", _MAX_DIGITS + 2
+    steps = filesystem.read_range(location, start, end, _STEP_BYTES)
+    for text in codecs.iterdecode(steps, "utf-8", "replace"):
+        line = _SPACES.sub(" ", line + text)[: longest + 1]
+        if len(line) > longest:
+            break
+    return line.encode()

@@ -268,3 +268,18 @@ def test_attempts_are_counted_over_the_whole_log(spark, tmp_path, any_block_size
     folder = write_tree(tmp_path, {"done_a.log": "1\r\n12\r\n12\r\n012 \nx\n\n345\r1"})
     attempts = done_logs.read_attempts(done_logs.list_logs(spark, folder))
     assert_rows(attempts, [("a", 1, 2), ("a", 12, 3), ("a", 345, 1)])
+
+
+@pytest.mark.parametrize("filler, row_no", [("\u3000", b"7"), ("\0", None), ("0", None)])
+def test_a_huge_log_line_is_read_in_bounded_memory(tmp_path, filler, row_no):
+    size, step = (tmp_path / "x").write_bytes(f"5\n{filler * 8_000_000}7 \r\n".encode()), 40_000
+    log = dict(base_name="x", location=f"file:{tmp_path}/x", n_bytes=size)
+    cut = (log | dict(start=n, end=min(n + step, size)) for n in range(0, size, step))
+    tracemalloc.start()
+    lines = [line for _, some in done_logs._read_blocks(cut) for line in some.splitlines() if line]
+    ((_, last),) = done_logs._read_last_lines([log])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    stripped = [line.strip() for line in (*lines, last)]
+    assert [n if n.isdigit() and len(n) <= 18 else None for n in stripped] == [b"5", row_no, row_no]
+    assert peak < size / 10
