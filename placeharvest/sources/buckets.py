@@ -1,0 +1,74 @@
+"""Tables that are asked for other keys again and again, and so are laid out by key once."""
+
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from placeharvest import cluster
+from placeharvest.sources import filesystem
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A Parquet table in ``folder`` that is bucketed and sorted by its column ``key``.
+
+    A filter on a list of keys opens only their buckets. A join on the key moves none of its rows.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    key: str
+    n_buckets: int
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. Unless they come ``aligned``, every task writes a file for every bucket."""
+        with self._catalogued() as name:
+            rows.write.insertInto(name)
+
+    def read(self) -> DataFrame:
+        """The rows as of now."""
+        with self._catalogued() as name:
+            return self.spark.table(name)
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a partition per bucket, ready to be joined or appended."""
+        return rows.repartition(self.n_buckets, self.key)
+
+    @contextmanager
+    def _catalogued(self) -> Iterator[str]:
+        """Spark knows buckets only from its catalog. The entry is external, so the files stay."""
+        name = f"buckets_{uuid.uuid4().hex}"
+        self.spark.sql(
+            f"CREATE TABLE {name} ({self.schema}) USING parquet CLUSTERED BY ({self.key})"
+            f" SORTED BY ({self.key}) INTO {self.n_buckets} BUCKETS LOCATION :folder",
+            {"folder": filesystem.literal_glob(filesystem.make_folder(self.folder))},
+        )
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """One bucket for each file that ``rows`` come from, and one per task at least."""
+    spark = rows.sparkSession
+    wanted = max(len(rows.inputFiles()), cluster.task_count(spark))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def with_keys(rows: DataFrame, key: str, values: Iterable[int | str | None]) -> DataFrame:
+    """The rows whose ``key`` is one of ``values``, by a filter that prunes buckets.
+
+    The list reaches Spark as one text, where ``isin`` would call the JVM for every value. Strings
+    are spelled in hexadecimal, so nothing in them needs escaping.
+    """
+    literals = (
+        f"CAST(X'{value.encode().hex()}' AS string)" if isinstance(value, str) else f"{value:d}"
+        for value in values
+        if value is not None
+    )
+    return rows.where(f"{key} IN ({', '.join(literals) or 'NULL'})")

@@ -5,9 +5,6 @@ batch, the pages are laid out once in buckets by id.
 """
 
 import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +14,7 @@ from placeharvest import cluster
 from placeharvest.functions.status import has_page
 from placeharvest.operators.membership import BloomFilter
 from placeharvest.sources import filesystem
+from placeharvest.sources.buckets import Buckets, bucket_count
 
 PAGES = (
     "response_id bigint, url string, fetched_at timestamp, http_status int, n_bytes bigint,"
@@ -73,17 +71,17 @@ class PageTable:
 
         This is the one shuffle that their bodies ever enter. A stopped call is simply repeated.
         """
-        self._n_buckets = self._n_buckets or _bucket_count(responses)
+        self._n_buckets = self._n_buckets or bucket_count(responses)
         pages = ScannedPages(responses).read().dropDuplicates(["response_id"])
         if wanted is not None:
             pages = self._among(pages, wanted)
-        if any(filesystem.list_folder(self._folder())):
+        if any(filesystem.list_folder(self._buckets().folder)):
             stored = self.read().select("response_id").hint("shuffle_hash")
             pages = pages.join(stored, "response_id", "left_anti")
         # Dropping the copies brings each bucket to one task, and the writer then needs no shuffle.
         one_per_bucket = {"spark.sql.shuffle.partitions": self._n_buckets}
-        with cluster.settings(self._spark, one_per_bucket), self._catalogued() as name:
-            pages.write.insertInto(name)
+        with cluster.settings(self._spark, one_per_bucket):
+            self._buckets().append(pages)
 
     def catch_up(self, responses: DataFrame) -> None:
         """Add what a growing table of responses has gained. If nothing, no body is read."""
@@ -100,8 +98,7 @@ class PageTable:
     def read(self) -> DataFrame:
         if not self._n_buckets:
             return cluster.local_table(self._spark, [], PAGES)
-        with self._catalogued() as name:
-            return self._spark.table(name)
+        return self._buckets().read()
 
     def pick(self, wanted: DataFrame) -> DataFrame:
         """Exactly the wanted pages. A few ids read only their own buckets."""
@@ -115,28 +112,8 @@ class PageTable:
     def _among(self, pages: DataFrame, wanted: DataFrame) -> DataFrame:
         """The ids travel to the buckets, where the pages stream past them unsorted."""
         ids = wanted.select("response_id").dropna().distinct()
-        ids = ids.repartition(self._n_buckets, "response_id").hint("shuffle_hash")
-        return pages.join(ids, "response_id")
-
-    def _folder(self) -> str:
-        return filesystem.join(self.location, f"{self._n_buckets}-buckets")
-
-    @contextmanager
-    def _catalogued(self) -> Iterator[str]:
-        """Spark knows buckets only from its catalog. The entry is external, so the files stay."""
-        name = f"pages_{uuid.uuid4().hex}"
-        self._spark.sql(
-            f"CREATE TABLE {name} ({PAGES}) USING parquet CLUSTERED BY (response_id)"
-            f" SORTED BY (response_id) INTO {self._n_buckets} BUCKETS LOCATION :folder",
-            {"folder": filesystem.literal_glob(filesystem.make_folder(self._folder()))},
-        )
-        try:
-            yield name
-        finally:
-            self._spark.sql(f"DROP TABLE {name}")
-
-
-def _bucket_count(responses: DataFrame) -> int:
-    spark = responses.sparkSession
-    wanted = max(len(responses.inputFiles()), cluster.task_count(spark))
-    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        return pages.join(self._buckets().aligned(ids).hint("shuffle_hash"), "response_id")
+
+    def _buckets(self) -> Buckets:
+        folder = filesystem.join(self.location, f"{self._n_buckets}-buckets")
+        return Buckets(self._spark, folder, PAGES, "response_id", self._n_buckets)
