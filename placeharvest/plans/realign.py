@@ -17,6 +17,8 @@ from placeharvest.schemas import ROW_KEY
 
 STAYED, MOVED, ORPHANED = "stayed", "moved", "orphaned"
 
+_ROW_AND_LINK = [*ROW_KEY, "link"]
+
 
 def realign(state: ScrapeState, link_rows: DataFrame, out_dir: str) -> DataFrame:
     """Carry out ``plan_moves`` and return it. No request is made.
@@ -24,11 +26,16 @@ def realign(state: ScrapeState, link_rows: DataFrame, out_dir: str) -> DataFrame
     All entries of a row move with it, and those of orphans go to ``state.orphans``. The ledger
     changes in one commit, so a stop leaves it whole, and the call is then simply repeated. The
     detail files in ``out_dir`` follow, each from its first changed piece on.
+
+    The done marks of migrated progress logs follow their links too, in a commit of their own. They
+    have no outcome, so they are not in the result.
     """
     ledger, export = state.ledger, DetailExport(state.ledger, out_dir)
     with cluster.scratch_space(state.spark):
         entries = ledger.read()
-        moves = cluster.keep(plan_moves(link_rows, entries))
+        marks = _marks_without_entry(state)
+        unmarked = link_rows if marks is None else _unless_held(link_rows, marks)
+        moves = cluster.keep(plan_moves(unmarked, entries))
         changed = moves.where(F.col("action") != STAYED).select(*ROW_KEY, "action", "new_row_no")
         touched = None
         if not changed.isEmpty():
@@ -43,6 +50,8 @@ def realign(state: ScrapeState, link_rows: DataFrame, out_dir: str) -> DataFrame
             state.list_offsets.forget(changed)
             row_no = F.coalesce("new_row_no", "row_no")
             ledger.renumber(marked.where(~is_orphan).withColumn("row_no", row_no), changed)
+        if marks is not None:
+            _move_marks(state, _unless_held(link_rows, ledger.read()), marks)
         state.refresh_failed_links()
         export.refresh(touched)
     return moves
@@ -82,3 +91,33 @@ def plan_moves(link_rows: DataFrame, ledger: DataFrame) -> DataFrame:
         "new_row_no",
         F.when(F.col("has_record"), F.col("position")).alias("position"),
     )
+
+
+def _marks_without_entry(state: ScrapeState) -> DataFrame | None:
+    """Drop the marks of rows that the ledger knows, lest one done row claim two new places."""
+    table, entries = state.migrated_rows, state.ledger.read().select(*_ROW_AND_LINK)
+    if not table.version():
+        return None
+    marks = table.read()
+    if marks.join(entries, _ROW_AND_LINK, "left_semi").isEmpty():
+        return marks
+    return table.replace(marks.join(entries, _ROW_AND_LINK, "left_anti"))
+
+
+def _unless_held(link_rows: DataFrame, holders: DataFrame) -> DataFrame:
+    """Blank the link of each row that one of ``holders`` is on, so that nothing moves there."""
+    held = holders.select(*_ROW_AND_LINK, F.lit(True).alias("is_held")).distinct()
+    link = F.when(F.col("is_held").isNull(), F.col("link")).alias("link")
+    return link_rows.select(*_ROW_AND_LINK).join(held, _ROW_AND_LINK, "left").select(*ROW_KEY, link)
+
+
+def _move_marks(state: ScrapeState, link_rows: DataFrame, marks: DataFrame) -> None:
+    """Move marks as if they were entries. One whose link has left its list is dropped."""
+    as_entries = marks.withColumns({"run_id": F.lit(0), "status": F.lit("migrated")})
+    moves = plan_moves(link_rows, as_entries).where(F.col("action") != STAYED)
+    changed = cluster.stash(moves.select(*ROW_KEY, "action", "new_row_no"))
+    if changed.isEmpty():
+        return
+    state.list_offsets.forget(changed)
+    kept = marks.join(changed, list(ROW_KEY), "left").where(~F.col("action").eqNullSafe(ORPHANED))
+    state.migrated_rows.replace(kept.withColumn("row_no", F.coalesce("new_row_no", "row_no")))
