@@ -158,31 +158,30 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading whitened coordinates of each finite embedding, in steps of 1/256.
 
     The whitening is fitted to the ``n`` distinct vectors, so copies don't bend it. ``deviation`` is
-    a vector's squared distance from their mean, times n squared; it is null past 64 bits.
+    a vector's squared distance from their mean, times n squared. Past 64 bits it is null, and only
+    ``wide_deviation`` holds it. Vectors of another length than the commonest are left out.
     """
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 256))
     rows = embeddings.where(whitening.is_finite("embedding")).select("vec_id", steps.alias("x"))
     distinct = cluster.stash(rows.select("x").distinct())
     model = whitening.fit_whitening(distinct, "x")
+    fitted = distinct.where(F.size("x") == len(model.mean))
+    deviation = whitening.scaled_deviation(fitted, "x", model.n)
     whitened = whitening.whiten(rows, model, "x", LEADING_COMPONENTS)
     error = whitening.identity_error(whitened.dropDuplicates(["x"]), model)
 
-    sums = distinct.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
-    sums = F.lit([total for _, total in sorted(sums)]).cast("array<bigint>")
-    n, zero = F.lit(model.n).cast("bigint"), F.lit(0).cast("bigint")
-    centred = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
-    deviation = F.aggregate(centred, zero, lambda total, c: F.try_add(total, F.try_multiply(c, c)))
     explained = F.lit(model.explained[:LEADING_COMPONENTS].tolist()).cast("array<double>")
-    measured = whitened.select("vec_id", deviation.alias("deviation"), "whitened")
-    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    measured = whitened.withColumn("wide_deviation", deviation)
+    return measured.select("vec_id", "wide_deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
-        n.alias("n"),
-        "deviation",
+        F.lit(model.n).cast("bigint").alias("n"),
+        F.col("wide_deviation").try_cast("bigint").alias("deviation"),
         F.col("col").alias("whitened"),
         F.get(explained, "pos").alias("explained"),
         F.lit(error).alias("identity_error"),
+        "wide_deviation",
     )
 
 

@@ -108,6 +108,31 @@ def identity_error(whitened: DataFrame, model: Whitening) -> float:
     return float(np.abs(covariance - np.diag(model.variances[: len(mean)] > 0)).max(initial=0))
 
 
+def scaled_deviation(fitted: DataFrame, column: str, n: int) -> Column:
+    """An integer vector's squared distance from the mean of ``n`` ``fitted`` ones, times n squared.
+
+    It is an exact decimal, as it passes 64 bits with some millions of vectors. It is null for a
+    vector of another length, and where even n times the squared distance passes 64 bits.
+    """
+    entries = fitted.select(F.posexplode(column))
+    sums = sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())
+    if any(total is None for _, total in sums):
+        return F.lit(None).cast("decimal(38, 0)")
+    parts = [divmod(total, n) for _, total in sums]
+    means = F.lit([list(part) for part in parts]).cast("array<array<bigint>>")
+    count, zero = F.lit(n).cast("bigint"), F.lit(0).cast("bigint")
+
+    # With a mean of q + r/n and y = x - q, a term is n * y * (n*y - 2*r) + r*r. The outer factor
+    # and the last summand are applied once per row, so that no entry needs decimal arithmetic.
+    def term(entry: Column, mean: Column) -> Column:
+        y = F.try_subtract(entry, mean[0])
+        return F.try_multiply(y, F.try_subtract(F.try_multiply(count, y), 2 * mean[1]))
+
+    terms = F.aggregate(F.zip_with(column, means, term), zero, F.try_add)
+    rests = F.lit(str(sum(rest * rest for _, rest in parts))).cast("decimal(38, 0)")
+    return terms.cast("decimal(19, 0)") * count.cast("decimal(18, 0)") + rests
+
+
 class _Slab:
     """As many ``rows`` as one product takes, with an ``index`` that counts them from 0."""
 

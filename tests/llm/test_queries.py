@@ -183,7 +183,9 @@ def test_whitened_embeddings(spark, data_root, tmp_path):
         for vec_id, deviation, vector in zip(finite["vec_id"].to_pylist(), deviations, whitened)
         for k in range(4)
     )
-    found = sorted(rows(queries.whitened_embeddings(spark, tmp_path)))
+    result = queries.whitened_embeddings(spark, tmp_path)
+    assert result.where("NOT wide_deviation <=> deviation").isEmpty()
+    found = sorted(rows(result.drop("wide_deviation")))
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     assert np.array(found)[:, 4:] == pytest.approx(np.array(expected)[:, 4:], abs=1e-8)
 

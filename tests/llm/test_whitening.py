@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from placeharvest.llm import whitening
+from placeharvest.llm import queries, whitening
 from tests.llm.corpus import table
 from tests.support.frames import assert_rows, rows
 
@@ -70,3 +70,18 @@ def test_tables_with_no_or_one_vector(spark, given, expected):
     vectors = table(spark, given, VECTORS)
     whitened = whitening.whiten(vectors, whitening.fit_whitening(vectors))
     assert_rows(whitened.selectExpr("whitened[0]"), expected)
+
+
+@pytest.mark.parametrize("spread", [3, 10**8], ids=["within 64 bits", "past 64 bits"])
+def test_deviations_are_exact_and_ignore_vectors_of_another_length(spark, tmp_path, spread):
+    steps = np.random.default_rng(5).integers(-spread, spread, (40, 5)) - 10**12
+    steps = [*map(tuple, steps.tolist())] * 2
+    given = [*enumerate([step / 256 for step in x] for x in steps), (-1, [7.0]), (-2, [7.0] * 6)]
+    table(spark, given, VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
+    n, sums = len(set(steps)), [sum(entries) for entries in zip(*set(steps))]
+    exact = [sum((n * step - total) ** 2 for step, total in zip(x, sums)) for x in steps]
+    assert (max(exact) >= 2**63) == (spread > 3)
+
+    found = queries.whitened_embeddings(spark, str(tmp_path)).where("component = 1")
+    expected = [(i, value if value < 2**63 else None, value) for i, value in enumerate(exact)]
+    assert sorted(found.select("vec_id", "deviation", "wide_deviation").collect()) == expected
