@@ -164,15 +164,19 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 256))
     rows = embeddings.where(whitening.is_finite("embedding")).select("vec_id", steps.alias("x"))
-    distinct = cluster.stash(rows.select("x").distinct())
-    model = whitening.fit_whitening(distinct, "x")
-    fitted = distinct.where(F.size("x") == len(model.mean))
-    deviation = whitening.scaled_deviation(fitted, "x", model.n)
-    whitened = whitening.whiten(rows, model, "x", LEADING_COMPONENTS)
-    error = whitening.identity_error(whitened.dropDuplicates(["x"]), model)
+    with cluster.stepwise(spark):
+        rows = cluster.stash(rows)
+        distinct = cluster.stash(rows.select("x").distinct())
+        model = whitening.fit_whitening(distinct, "x")
+        fits = F.size("x") == len(model.mean)
+        deviation = whitening.scaled_deviation(distinct.where(fits), "x", model.n)
+        # Two hashes tell copies apart from here on, so that no vector enters the later shuffles.
+        digest = F.struct(F.xxhash64("x"), F.xxhash64(F.lit(1), "x"))
+        rows = rows.where(fits).withColumns({"wide_deviation": deviation, "digest": digest})
+        measured = cluster.keep(whitening.whiten(rows, model, "x", LEADING_COMPONENTS).drop("x"))
+    error = whitening.identity_error(measured.dropDuplicates(["digest"]), model)
 
     explained = F.lit(model.explained[:LEADING_COMPONENTS].tolist()).cast("array<double>")
-    measured = whitened.withColumn("wide_deviation", deviation)
     return measured.select("vec_id", "wide_deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),

@@ -63,9 +63,10 @@ class Whitening:
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is there and has entries, none of them null, NaN or infinite."""
-    # Spark sorts NaN above infinity.
-    all_finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf)
-    return (all_finite & (F.size(vector) > 0)).eqNullSafe(True)
+    entries = (F.col(vector) if isinstance(vector, str) else vector).cast("array<double>")
+    # Spark sorts NaN above infinity, and a search among entries of which one is null gives null.
+    all_finite = (F.array_max(entries) < math.inf) & ~F.array_contains(entries, -math.inf)
+    return all_finite.eqNullSafe(True)
 
 
 def fit_whitening(rows: DataFrame, column: str = "embedding") -> Whitening:
@@ -138,8 +139,8 @@ class _Slab:
 
     def __init__(self, rows: DataFrame, vector: Column, n_rows: int, width: int) -> None:
         self.rows, self.n_rows, self._vector, self._width = rows, n_rows, vector, width
-        n_tasks = max(n_rows * width / TASK_CELLS, cluster.task_count(rows.sparkSession))
-        self._side = math.ceil(math.sqrt(n_tasks))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._side = math.ceil(math.sqrt(max(n_rows * width / TASK_CELLS, cores)))
         self._height = min(math.ceil(BLOCK_CELLS / width), math.ceil(n_rows / self._side**2))
 
     def sums(self) -> np.ndarray:
@@ -182,7 +183,7 @@ class _Slab:
 
 def _moments(rows: DataFrame, column: str) -> tuple[int, np.ndarray, np.ndarray]:
     """The number, mean and covariance of the usable vectors."""
-    with cluster.scratch_space(rows.sparkSession):
+    with cluster.stepwise(rows.sparkSession):
         vectors = rows.where(is_finite(column)).select(F.col(column).alias("vector"))
         stored = _with_serials(vectors)
         lengths = stored.groupBy(F.size("vector").alias("width")).count()
