@@ -1,9 +1,11 @@
 """Stored pages, from which a job picks the ones it needs without shuffling a body.
 
 A job that reads a table of responses once scans it as it is. For jobs that come back batch after
-batch, the pages are laid out once in buckets by id.
+batch, the pages are laid out once in buckets by id. A bucket of a large table is large itself, so
+it is cut into small row groups, each with a Bloom filter of its ids.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -23,9 +25,14 @@ PAGES = (
     " body binary"
 )
 
+ROW_GROUP_BYTES = 8 << 20
+MAX_LISTED_IDS = 400_000
+
 _BUCKET_FOLDER = re.compile(r"([0-9]+)-buckets")
-# With more ids per bucket than this, over 98% of the buckets are needed anyway.
-_PRUNING_IDS_PER_BUCKET = 4
+# With more ids per row group than this, over 98% of the row groups are needed anyway.
+_PRUNING_IDS_PER_GROUP = 4
+# Filters are sized for pages that compress to this, and must stay selective for thousands of ids.
+_SMALL_PAGE_BYTES, _FALSE_HITS_PER_ID = 512, 1e-6
 
 
 class Pages(Protocol):
@@ -104,9 +111,12 @@ class PageTable:
             return self._spark.table(name)
 
     def pick(self, wanted: DataFrame) -> DataFrame:
-        """Exactly the wanted pages. A few ids read only their own buckets."""
-        few = _PRUNING_IDS_PER_BUCKET * (self._n_buckets or 0)
-        ids = wanted.select("response_id").dropna().take(few + 1)
+        """Exactly the wanted pages. A few ids, however often repeated, read only their row groups.
+
+        Up to ``MAX_LISTED_IDS`` become a filter of the scan. More are joined, to the same result.
+        """
+        few = min(_PRUNING_IDS_PER_GROUP * self._row_group_count(), MAX_LISTED_IDS)
+        ids = wanted.select("response_id").dropna().distinct().take(few + 1)
         if len(ids) > few > 0:
             return self._among(self.read(), wanted)
         listed = ", ".join(f"{response_id:d}L" for (response_id,) in ids)
@@ -118,6 +128,12 @@ class PageTable:
         ids = ids.repartition(self._n_buckets, "response_id").hint("shuffle_hash")
         return pages.join(ids, "response_id")
 
+    def _row_group_count(self) -> int:
+        """An estimate from the files' sizes."""
+        entries = filesystem.list_folder(self._folder())
+        sizes = (entry.n_bytes for entry in entries if entry.name.endswith(".parquet"))
+        return sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
+
     def _folder(self) -> str:
         return filesystem.join(self.location, f"{self._n_buckets}-buckets")
 
@@ -125,9 +141,17 @@ class PageTable:
     def _catalogued(self) -> Iterator[str]:
         """Spark knows buckets only from its catalog. The entry is external, so the files stay."""
         name = f"pages_{uuid.uuid4().hex}"
+        layout = {
+            "block.size": ROW_GROUP_BYTES,
+            "bloom.filter.enabled#response_id": "true",
+            "bloom.filter.expected.ndv#response_id": ROW_GROUP_BYTES // _SMALL_PAGE_BYTES,
+            "bloom.filter.fpp#response_id": _FALSE_HITS_PER_ID,
+        }
+        options = ", ".join(f"'parquet.{key}' '{value}'" for key, value in layout.items())
         self._spark.sql(
-            f"CREATE TABLE {name} ({PAGES}) USING parquet CLUSTERED BY (response_id)"
-            f" SORTED BY (response_id) INTO {self._n_buckets} BUCKETS LOCATION :folder",
+            f"CREATE TABLE {name} ({PAGES}) USING parquet OPTIONS ({options})"
+            f" CLUSTERED BY (response_id) SORTED BY (response_id) INTO {self._n_buckets} BUCKETS"
+            " LOCATION :folder",
             {"folder": filesystem.literal_glob(filesystem.make_folder(self._folder()))},
         )
         try:

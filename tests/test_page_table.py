@@ -9,7 +9,7 @@ from placeharvest import cluster
 from placeharvest.operators import fetching, membership
 from placeharvest.sources.pages import PageTable, ScannedPages
 from placeharvest.sources.recorded_web import RecordedWeb
-from tests.support.frames import assert_rows, bytes_scanned, configured, plan_of, rows
+from tests.support.frames import assert_rows, bytes_scanned, configured, plan_of, rows, rows_scanned
 from tests.test_page_shuffles import PAGE, exchanges
 
 
@@ -57,6 +57,25 @@ def test_a_small_batch_reads_only_its_own_buckets(spark, recording, table):
     assert (len(picked), len(whole)) == (2, 32) and sum(picked) < sum(whole) / 12
 
 
+def test_many_links_that_end_at_one_page_read_one_bucket(spark, table):
+    assert len(bytes_scanned(table.pick(ids(spark, [7] * 5000)))) == 1
+
+
+def test_a_batch_that_touches_every_bucket_reads_only_its_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("placeharvest.sources.pages.ROW_GROUP_BYTES", 1 << 17)
+    table = PageTable(spark, tmp_path, n_buckets=2)
+    table.add(responses(spark, range(0, 60_000, 2)))
+    wanted = range(0, 60_000, 2000)
+    picked = table.pick(ids(spark, wanted))
+    assert_rows(picked.select("response_id"), zip(wanted))
+    assert sum(bytes_scanned(picked)) == sum(bytes_scanned(table.read()))
+    # A row group holds about 128 of these 30,000 pages.
+    assert rows_scanned(picked) <= 150 * len(wanted)
+
+    monkeypatch.setattr("placeharvest.sources.pages.MAX_LISTED_IDS", 10)
+    assert_rows(table.pick(ids(spark, wanted)).select("response_id"), zip(wanted))
+
+
 @pytest.mark.parametrize("n_partitions", [4, 200])
 def test_a_large_batch_neither_shuffles_nor_sorts_a_body(spark, table, monkeypatch, n_partitions):
     monkeypatch.setattr(membership, "MAX_WORDS", 1)
