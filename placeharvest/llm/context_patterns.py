@@ -26,6 +26,9 @@ TOKEN = rf"{_NUMBER}|{_LETTER}++(?:[.@/+%-]++{_LETTER}++)*+|\S"
 # What is left of a confidence that is passed on to another value. It damps drift.
 DECAY = 0.95
 
+# The ordinary words of one text in this many serve to prove that a pattern is hopeless.
+_TEXTS_PER_WITNESS = 16
+
 
 class Bootstrapped(NamedTuple):
     """Each accepted ``pattern`` with its ``confidence``, and the ``KEY`` of the texts with one."""
@@ -52,16 +55,20 @@ def bootstrap(
     spark = docs.sparkSession
     known = fresh = cluster.stash(seeds.distinct().withColumn("confidence", F.lit(1.0)))
     taught = cluster.local_table(spark, [], "pattern string, value string")
-    fills = _slots(docs, width).select(*KEY, "pattern", "value").limit(0)
+    slots, tried = _slots(docs, width), taught.select("pattern")
+    fills = slots.select(*KEY, "pattern", "value").limit(0)
     for _ in range(iterations):
         if not fresh.isEmpty():
-            found = _slots_with(docs, width, fresh.select("value")).select("pattern", "value")
+            found = _among(slots, fresh.select("value")).select("pattern", "value")
             taught = taught.union(cluster.stash(found.distinct()))
             supported = taught.groupBy("pattern").count().where(F.col("count") >= min_support)
-            untried = cluster.stash(supported.select("pattern").subtract(fills.select("pattern")))
+            untried = cluster.stash(supported.select("pattern").subtract(tried))
             if not untried.isEmpty():
-                filled = _slots_with(docs, width, untried).select(fills.columns)
-                fills = fills.union(cluster.stash(filled.distinct()))
+                tried = tried.union(untried)
+                viable = cluster.stash(_viable(untried, slots, taught, min_confidence))
+                if not viable.isEmpty():
+                    filled = _among(slots, viable).select(fills.columns)
+                    fills = fills.union(cluster.stash(filled.distinct()))
         edges = fills.select("pattern", "value").distinct()
         patterns = cluster.stash(_scored(edges, known).where(F.col("confidence") >= min_confidence))
         reached = skew_join(edges.where(~_is_ordinary("value")), patterns, ["pattern"])
@@ -106,8 +113,34 @@ def _slots(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _slots_with(docs: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
-    return BloomFilter(wanted).candidates(_slots(docs, width)).join(wanted, wanted.columns)
+def _among(slots: DataFrame, wanted: DataFrame) -> DataFrame:
+    return BloomFilter(wanted).candidates(slots).join(wanted, wanted.columns)
+
+
+def _viable(
+    patterns: DataFrame, slots: DataFrame, taught: DataFrame, min_confidence: float
+) -> DataFrame:
+    """The ``patterns`` but for those that can never reach ``min_confidence``.
+
+    In a large corpus, everyday phrases precede a few known values by chance, and countless words.
+    Only seeds and values that are no ordinary words can ever count, and all of those are counted
+    here. Any part of a pattern's words then gives an upper bound of its confidence. So a word that
+    is not seen can only leave a pattern in, to be scored on all its values.
+    """
+    may_count = ~_is_ordinary("value")
+    is_witness = F.pmod(F.xxhash64(*KEY), F.lit(_TEXTS_PER_WITNESS)) == 0
+    seen = _among(slots.where(is_witness | may_count), patterns)
+    known = skew_join(taught, patterns, ["pattern"], "left_semi")
+    return (
+        seen.select("pattern", "value", may_count.alias("may_count"))
+        .union(known.select("pattern", "value", F.lit(True)))
+        .groupBy("pattern", "value")
+        .agg(F.max("may_count").alias("may_count"))
+        .groupBy("pattern")
+        .agg((F.count_if("may_count") / (F.count("*") + 1)).alias("bound"))
+        .where(F.col("bound") >= min_confidence)
+        .select("pattern")
+    )
 
 
 def _pattern(*before: Column) -> Column:

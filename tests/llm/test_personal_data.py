@@ -3,11 +3,11 @@
 import random
 import re
 from collections import defaultdict
-from itertools import permutations
+from itertools import permutations, product
 
 from placeharvest.llm import personal_data
 from tests.llm.corpus import ODD_ROWS, table
-from tests.support.frames import assert_rows, rows
+from tests.support.frames import assert_rows, rows, stored_sizes
 
 
 def digits(value):
@@ -148,6 +148,26 @@ def test_a_few_given_seeds_find_the_other_secrets_and_teach_no_bland_pattern(spa
     assert_rows(found.findings.select("doc_id"), zip(range(100)))
 
 
+def test_the_words_after_an_everyday_phrase_are_not_gathered(spark):
+    texts = [f"one of the {''.join(word)}" for word in product("abcdefg", repeat=4)]
+    texts += [f"one of the user{n}@example.org" for n in range(3)]
+    texts += [f"reach me at user{n}@example.org" for n in range(7)]
+    texts += ["reach me at ghost_1", "reach me at home"]
+    with stored_sizes() as sizes:
+        found = identifiers(spark, texts, iterations=1)
+    # The second pattern has exactly the least confidence.
+    assert found == plain_bootstrap(texts, iterations=1) and len(found) == 2
+    assert max(sizes) < 50
+
+
+def test_seeds_that_are_ordinary_words_count_for_their_pattern(spark):
+    names = ["".join(letters) for letters in product("abc", repeat=4)]
+    docs = table(spark, enumerate(f"my name is {name}" for name in names))
+    seeds = table(spark, zip(names[5:]), "value string")
+    found = personal_data.find_personal_data(docs, 1, seeds=seeds)
+    assert_rows(found.patterns, [("my name is {}", 76 / 82)])
+
+
 def test_redaction_replaces_the_spans_and_nothing_else(spark):
     nested = "a_1.2.3.4_5.6.7.8_z@example.org"
     docs = table(spark, [(1, f"😀 mail {nested} or 10.0.0.1."), (None, "a@b.c"), *ODD_ROWS])

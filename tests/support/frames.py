@@ -5,12 +5,13 @@ from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from placeharvest import session
+from placeharvest import cluster, session
 from placeharvest.schemas import TABLES
 
 
@@ -50,6 +51,20 @@ def configured(spark: SparkSession, settings: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stored_sizes():
+    """A list that gains the number of rows of each table that is stored meanwhile."""
+    sizes, write_table = [], cluster.write_table
+
+    def write_and_count(frame: DataFrame, location: str) -> DataFrame:
+        stored = write_table(frame, location)
+        sizes.append(stored.count())
+        return stored
+
+    with patch.object(cluster, "write_table", write_and_count):
+        yield sizes
+
+
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples, with instants in UTC."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
