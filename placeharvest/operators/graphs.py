@@ -14,22 +14,27 @@ _STEPS_PER_PASS = 8
 
 
 def follow_chains(
-    steps: DataFrame, within: Sequence[str] = (), max_hops: int | None = None
+    steps: DataFrame,
+    within: Sequence[str] = (),
+    max_hops: int | None = None,
+    summed: Sequence[str] = (),
 ) -> DataFrame:
     """Follow ``source -> target`` to the first target that is no source itself.
 
     ``steps`` should be a stored table, with one row per source in each group of ``within``. The
     result has the chain's last ``target`` and its ``hops``; both are null if the chain never
-    ends or is longer than ``max_hops``.
+    ends or is longer than ``max_hops``. The steps' ``summed`` columns are added up like the hops.
 
     Pointer jumping: each pass makes all pointers six times as long, so 35 hops take two passes
     and a million take eight.
     """
-    chains = steps.select(*within, "source", "target", F.lit(1).cast("bigint").alias("hops"))
+    sums = ["hops", *summed]
+    steps = steps.withColumn("hops", F.lit(1).cast("bigint"))
+    chains = steps.select(*within, "source", "target", *sums)
     hops, reach = F.col("hops"), 1
     while True:
         # A chain has ended exactly if it is shorter than the pointers could have grown.
-        extended = _jump(chains.where(hops == reach), chains, within)
+        extended = _jump(chains.where(hops == reach), chains, within, sums)
         chains = chains.where(hops < reach).unionByName(extended)
         earlier_reach, reach = reach, reach * (_JUMPS_PER_PASS + 1)
         if max_hops is not None and reach > max_hops:
@@ -42,7 +47,7 @@ def follow_chains(
         if longest != reach or shortest == reach:
             break
     ends = hops < (reach if max_hops is None else min(reach, max_hops + 1))
-    return chains.withColumns({name: F.when(ends, F.col(name)) for name in ("target", "hops")})
+    return chains.withColumns({name: F.when(ends, F.col(name)) for name in ("target", *sums)})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -91,16 +96,18 @@ def breadth_first(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, layers)
 
 
-def _jump(chains: DataFrame, pointers: DataFrame, within: Sequence[str]) -> DataFrame:
+def _jump(
+    chains: DataFrame, pointers: DataFrame, within: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
     """Extend each chain several times by the same pointers, which are shuffled only once."""
-    onward = pointers.select(*within, "source", "target", "hops").toDF(
-        *within, "target", "further", "further_hops"
+    onward = pointers.select(*within, "source", "target", *sums).toDF(
+        *within, "target", "further", *(f"further_{name}" for name in sums)
     )
     target = F.coalesce("further", "target").alias("target")
-    hops = (F.col("hops") + F.coalesce("further_hops", F.lit(0))).alias("hops")
+    totals = [(F.col(name) + F.coalesce(f"further_{name}", F.lit(0))).alias(name) for name in sums]
     for _ in range(_JUMPS_PER_PASS):
         joined = skew_join(chains, onward, [*within, "target"], "left")
-        chains = joined.select(*within, "source", target, hops)
+        chains = joined.select(*within, "source", target, *totals)
     return chains
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from placeharvest import cluster
 from placeharvest.functions import status
 from placeharvest.operators.graphs import follow_chains
+from placeharvest.operators.membership import BloomFilter
 from placeharvest.operators.skew import least_per_key, skew_join
 from placeharvest.schemas import VISIT_ORDER
 from placeharvest.sources.journal import Journal
@@ -22,18 +23,25 @@ _LOOK_AHEAD = 8
 
 
 class _Index(NamedTuple):
-    """Each URL's ``answers`` in order, and where its redirects end in each of the ``attempts``."""
+    """Each URL's ``answers`` in order, and where its redirects lead during the ``attempts``.
+
+    ``steady`` has one row for a URL that redirects alike in all of them, and leads to the first URL
+    that doesn't. Only those whose target is ``changing`` have a row per attempt, which leads to the
+    very end. To change that late takes as many responses, so the recording's size bounds both.
+    """
 
     attempts: range
     answers: DataFrame
-    redirects: DataFrame
+    steady: DataFrame
+    changing: DataFrame
 
 
 class RecordedWeb:
     """In attempt n, a URL gives its n-th recorded response, or its last if it has fewer.
 
     An unknown URL answers 404. The recording is indexed once, on its narrow columns, for all
-    later fetches. Bodies are read only by whoever uses the successful responses.
+    later fetches, which shuffle only the entries that they need. Bodies are read only by whoever
+    uses the successful responses.
 
     Each such use scans the recording, unless there is a ``page_table``. That is brought up to date
     before the first fetch, and pays off from the second one on, or in later runs.
@@ -75,47 +83,89 @@ def _build_index(responses: DataFrame, attempts: range) -> _Index:
     answer = ("response_id", "http_status", "error", "target")
     visits = responses.withColumn("target", F.when(status.is_redirect(), F.col("redirect_to")))
     # Spark applies the limit on the rank before the shuffle too, so a hot URL sends few rows.
-    rank = F.row_number().over(Window.partitionBy("url").orderBy(*VISIT_ORDER))
+    # Copies share a rank. URLs all begin alike, and sort much faster behind their hash.
+    rank = F.dense_rank().over(Window.partitionBy("hash", "url").orderBy(*VISIT_ORDER))
     answers = cluster.keep(
-        visits.select("url", "fetched_at", *answer)
-        .distinct()
+        visits.select(F.hash("url").alias("hash"), "url", "fetched_at", *answer)
         .withColumn("rank", rank)
         .where(F.col("rank") <= attempts[-1])
-        .groupBy("url")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", *answer))).alias("answers"))
+        .groupBy("hash", "url")
+        .agg(F.sort_array(F.collect_set(F.struct("rank", *answer))).alias("answers"))
+        .drop("hash")
     )
-    steps = (
-        answers.where("exists(answers, answer -> answer.target IS NOT NULL)")
-        .withColumn("attempts", _each_of(attempts))
-        .select("attempts", F.col("url").alias("source"), _answer()["target"].alias("target"))
-        .where(F.col("target").isNotNull())
+    moved = answers.where("exists(answers, answer -> answer.target IS NOT NULL)")
+    is_steady = F.size(F.array_distinct(_during(attempts, "target"))) == 1
+    with cluster.scratch_space(responses.sparkSession):
+        steps = _steps(moved.where(is_steady), attempts[:1]).drop("attempts")
+        steady = cluster.keep(_chains(steps.where("n_redirects > 0")))
+        steps = _steps(moved.where(~is_steady), attempts)
+        changing = _chains(_moved_along(steps.where("n_redirects > 0"), steady), "attempts")
+        changing = cluster.keep(changing.unionByName(steps.where("n_redirects = 0")))
+    return _Index(attempts, answers, steady, changing)
+
+
+def _steps(answers: DataFrame, attempts: range) -> DataFrame:
+    """Each ``source``'s ``target`` in each of the ``attempts``: itself, if it doesn't redirect."""
+    target = _answer()["target"]
+    return answers.withColumn("attempts", _each_of(attempts)).select(
+        "attempts",
+        F.col("url").alias("source"),
+        F.coalesce(target, "url").alias("target"),
+        target.isNotNull().cast("bigint").alias("n_redirects"),
     )
-    chains = follow_chains(steps, ["attempts"], status.MAX_REDIRECTS)
-    redirects = chains.selectExpr("source AS link", "attempts", "struct(target) AS redirect")
-    return _Index(attempts, answers, cluster.keep(redirects))
+
+
+def _chains(steps: DataFrame, *within: str) -> DataFrame:
+    """Each ``source`` with its last ``target`` and ``n_redirects``, which are null in a loop."""
+    steps = cluster.stash(steps)
+    if steps.isEmpty():
+        return steps
+    return follow_chains(steps, within, status.MAX_REDIRECTS, ["n_redirects"]).drop("hops")
+
+
+def _moved_along(rows: DataFrame, chains: DataFrame) -> DataFrame:
+    """Replace a ``target`` by the end of each chain that starts there, and add its redirects."""
+    end = F.struct("target", "n_redirects")
+    ends = chains.withColumns({"end": end, "target": F.col("source")}).drop("source", "n_redirects")
+    moved = {
+        "target": F.when(F.col("end").isNull(), F.col("target")).otherwise(F.col("end.target")),
+        "n_redirects": F.col("n_redirects") + F.coalesce("end.n_redirects", F.lit(0)),
+    }
+    return skew_join(rows, ends, ["target"], "left").withColumns(moved).drop("end")
+
+
+def _requests(links: DataFrame, attempts: range, index: _Index) -> DataFrame:
+    """The ``url`` at which each link ends; null after too many redirects.
+
+    A link that ends alike in all attempts has one row, whose ``attempts`` is null.
+    """
+    starts = links.selectExpr("link", "link AS target", "0L AS n_redirects")
+    moved = _moved_along(starts, BloomFilter(links).candidates(index.steady, "source"))
+    changing = index.changing.where(F.col("attempts").between(attempts[0], attempts[-1]))
+    url = F.when(F.col("n_redirects") <= status.MAX_REDIRECTS, F.col("target")).alias("url")
+    return _moved_along(moved, changing).select("link", "attempts", url)
 
 
 def _outcomes(links: DataFrame, attempts: range, index: _Index) -> DataFrame:
     """How each link's first successful attempt ends, or else its last attempt."""
-    url = F.when(F.col("redirect").isNull(), F.col("link")).otherwise(F.col("redirect.target"))
-    requests = (
-        links.withColumn("attempts", _each_of(attempts))
-        .join(index.redirects, ["link", "attempts"], "left")
-        .select("link", "attempts", url.alias("url"))
-    )
+    requests = cluster.stash(_requests(links, attempts, index))
+    answers = BloomFilter(requests.select("url")).candidates(index.answers)
     is_endless = F.col("url").isNull()
     is_unknown = ~is_endless & F.col("answers").isNull()
     http_status = F.when(is_unknown, status.NOT_FOUND).otherwise(F.col("answer.http_status"))
     error = F.when(is_endless, "too many redirects").otherwise(F.col("answer.error"))
+    place = F.array_position(_during(attempts, "http_status"), status.PAGE_STATUS).cast("int")
+    last_made = F.when(place > 0, place + attempts[0] - 1).otherwise(attempts[-1])
     answered = (
-        skew_join(requests, index.answers, ["url"], "left")
+        skew_join(requests, answers, ["url"], "left")
+        .withColumn("attempts", F.coalesce("attempts", last_made))
         .withColumn("answer", _answer())
         .withColumns({"http_status": http_status, "error": error})
         .select("link", "attempts", "url", "answer.response_id", "http_status", "error")
     )
     deciding = answered.where(status.has_page() | (F.col("attempts") == attempts[-1]))
     return (
-        least_per_key(deciding, ["link"], ["attempts"])
+        least_per_key(deciding.withColumn("hash", F.hash("link")), ["hash", "link"], ["attempts"])
         .withColumn("status", status.outcome_status())
         .withColumn("final_url", F.when(status.has_page(), F.col("url")))
         .select(*OUTCOME_COLUMNS)
@@ -126,5 +176,11 @@ def _each_of(attempts: range) -> Column:
     return F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1])))
 
 
+def _during(attempts: range, field: str) -> Column:
+    """A field of the answers that a URL gives in the ``attempts``; its last answer only once."""
+    start = F.least(F.size("answers"), F.lit(attempts[0]))
+    return F.slice(f"answers.{field}", start, len(attempts))
+
+
 def _answer() -> Column:
     return F.expr("get(answers, least(attempts, size(answers)) - 1)")
