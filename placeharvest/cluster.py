@@ -23,6 +23,9 @@ from pyspark.sql.types import StructType
 
 from placeharvest.sources import filesystem
 
+# How much of an Arrow batch becomes Python objects at a time. These take several times the space.
+SLICE_BYTES = 1 << 18
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 _applied_settings: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
@@ -193,6 +196,15 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_batches([batch]), struct)
 
 
+def slices(batch: pa.Array | pa.RecordBatch) -> Iterator:
+    """Consecutive views of at most ``SLICE_BYTES`` each. A larger row comes alone and whole."""
+    if len(batch) <= 1 or batch.nbytes <= SLICE_BYTES:
+        yield batch
+    else:
+        yield from slices(batch[: len(batch) // 2])
+        yield from slices(batch[len(batch) // 2 :])
+
+
 def map_rows(
     rows: DataFrame,
     transform: Callable[[Iterator[dict]], Iterable[tuple]],
