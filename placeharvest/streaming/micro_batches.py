@@ -19,6 +19,9 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Python workers serve a stream for long, and keep the memory that their largest batch has taken.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * cluster.SLICE_BYTES}
+
 
 def read_stream(
     spark: SparkSession, path: str, table: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
@@ -56,7 +59,7 @@ def start(
             apply_batch(cluster.read_parquet(spark, batch.schema, location), batch_id + 1)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with cluster.settings(spark, _state_settings(spark)):
+    with cluster.settings(spark, _state_settings(spark) | _SMALL_BATCHES):
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", filesystem.join(state_location, "checkpoint"))
