@@ -230,7 +230,8 @@ def expand_rows(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in transform(row for batch in batches for row in batch.to_pylist()):
+        parts = (part for batch in batches for part in slices(batch))
+        for columns in transform(row for part in parts for row in part.to_pylist()):
             yield pa.record_batch(columns, schema=arrow_schema)
 
     return rows.mapInArrow(run, struct)

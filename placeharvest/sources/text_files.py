@@ -199,14 +199,14 @@ def _read_ends(line_end: str, files: Iterator[dict]) -> Iterator[tuple]:
         yield file["file"], file["location"], size, "" if last_byte in b"\r\n" else line_end
 
 
-def _spool(folder: str, pieces: Iterator[dict]) -> list[tuple]:
-    spool, written, end = filesystem.join(folder, uuid.uuid4().hex), [], 0
+def _spool(folder: str, pieces: Iterator[dict]) -> Iterator[tuple]:
+    """The rows pass a shuffle before they are used, so by then the spool file is complete."""
+    spool, end = filesystem.join(folder, uuid.uuid4().hex), 0
     with filesystem.create_file(spool) as stream:
         for piece in pieces:
             start, end = end, end + stream.write(piece["content"])
             lines = piece["n_lines"], piece["last_line"]
-            written.append((*itemgetter(*_PIECE_KEY)(piece), spool, start, end, *lines))
-    return written
+            yield *itemgetter(*_PIECE_KEY)(piece), spool, start, end, *lines
 
 
 def _assemble(header: bytes, work_folder: str, all_pieces: Iterator[dict]) -> Iterator[tuple]:
