@@ -32,6 +32,8 @@ _WEB_URL = r"\A((?i:https?)://([A-Za-z0-9.-]++)(?::[0-9]++)?)(?=[/?#]|\z)/?([^#]
 _DEFAULT_PORT = r"\A(?:(http://[^:]++):80|(https://[^:]++):443)\z"
 # Scheme, authority, path and query of any URI (RFC 3986, appendix B), each with its delimiter.
 _URI = r"\A([A-Za-z][A-Za-z0-9+.-]*+:)?(//[^/?#]*+)?([^?#]*+)(\?[^#]*+)?"
+_OTHER_SCHEME = r"\A(?!https?:)[A-Za-z][A-Za-z0-9+.-]*+:"
+_PLAIN_ORIGIN = r"\Ahttps?://[^/?#\[\]]*+(?![\[\]])"
 _STRAY_BRACKET = r"\A//(?!(?:[^\[\]]*@)?\[[^\[\]]+\](?::[0-9]*)?\z).*[\[\]]"
 
 
@@ -52,6 +54,16 @@ def canonical_url(link: Column | str) -> Column:
     return F.concat(F.nullif(plain_origin, F.lit("")), F.lit("/"), rest)
 
 
+def has_other_scheme(uri: Column) -> Column:
+    """Whether a reference leads to no http(s) URL, whatever it is resolved against."""
+    return uri.rlike(_OTHER_SCHEME)
+
+
+def needs_no_resolving(uri: Column) -> Column:
+    """True only of http(s) URLs from which ``resolve_uri`` would just take the fragment."""
+    return uri.rlike(_PLAIN_ORIGIN) & ~uri.contains("/.")
+
+
 def uri_parts(uri: Column | str) -> Column:
     """A struct of scheme, authority, path and query. An absent part is empty."""
     groups = enumerate(("scheme", "authority", "path", "query"), 1)

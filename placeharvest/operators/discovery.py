@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeharvest.functions import xpath
 from placeharvest.functions.evaluation import evaluated_once
+from placeharvest.functions.markup import attribute_values
 from placeharvest.functions.status import has_page, is_redirect
 from placeharvest.functions.text import strip
-from placeharvest.functions.urls import resolve_uri, uri_parts
+from placeharvest.functions.urls import has_other_scheme, needs_no_resolving, resolve_uri, uri_parts
 from placeharvest.operators.extraction import pages_of, repair_pages
 from placeharvest.operators.graphs import breadth_first
 
@@ -15,7 +15,7 @@ HREFS = "//a/@href"
 
 
 def hrefs() -> Column:
-    return F.array_distinct(xpath.all_matches(F.col("xml"), HREFS))
+    return F.array_distinct(attribute_values(F.col("xml"), "a", "href"))
 
 
 def page_links(responses: DataFrame) -> DataFrame:
@@ -27,11 +27,15 @@ def page_links(responses: DataFrame) -> DataFrame:
 def link_targets(pages: DataFrame) -> DataFrame:
     """Replace ``hrefs`` by a row for each ``target`` on another web page than ``url``."""
     page = pages.drop("hrefs").columns
-    target = resolve_uri(F.col("base"), F.col("relative"))
+    href, relative = strip("href"), F.col("relative")
+    parts = F.when(~needs_no_resolving(href), uri_parts(href))
+    resolved = resolve_uri(F.col("base"), relative)
+    target = F.when(relative.isNull(), F.substring_index(href, "#", 1)).otherwise(resolved)
     return (
         pages.withColumn("base", uri_parts("url"))
         .select(*page, "base", F.explode("hrefs").alias("href"))
-        .select(*page, "base", evaluated_once(uri_parts(strip("href"))).alias("relative"))
+        .where(~has_other_scheme(F.col("href")))
+        .select(*page, "base", "href", evaluated_once(parts).alias("relative"))
         .select(*page, evaluated_once(target).alias("target"))
         .where(F.col("target").rlike(r"\Ahttps?://") & (F.col("target") != F.col("url")))
     )

@@ -44,10 +44,11 @@ def skew_join(
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     later relies on the join's partitioning. An aggregate on the same key, before or after the
     join, rules that out. Joining on the key's hash as well gives the join shuffles of its own,
-    and costs nothing when Spark finds a side small enough to broadcast.
+    and costs nothing when Spark finds a side small enough to broadcast. The hash comes first, as
+    Spark sorts fastest by a key's first bytes, in which URLs and paths don't differ.
     """
     left, right = (side.withColumn("_key_hash", F.hash(*on)) for side in (left, right))
-    return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
 def fan_out_join(

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeharvest import cluster
+from placeharvest.functions.evaluation import evaluated_once
 from placeharvest.functions.urls import url_host
 from placeharvest.operators import discovery
 from placeharvest.operators.extraction import PLACE_PATHS, extract_places, pages_of, repair_pages
-from placeharvest.operators.fetching import portions
+from placeharvest.operators.fetching import portions, with_outcomes
+from placeharvest.operators.membership import BloomFilter
 from placeharvest.operators.skew import skew_join
 from placeharvest.schemas import PLACE
 from placeharvest.sources import filesystem
@@ -51,17 +53,16 @@ class Crawler:
 
     def _finish_round(self, number: int, hosts: DataFrame) -> bool:
         """Visit what is left of a round and queue the next. False if the round is empty."""
-        in_round = F.col("round") == number
-        held = self.queue.read(after_version=number).where(in_round)
+        held = _of_round(self.queue, number)
         if held.isEmpty():
             return False
         with cluster.scratch_space(self._spark):
-            due = cluster.stash(held.join(self.visits.read().where(in_round), "link", "left_anti"))
+            due = cluster.stash(held.join(_of_round(self.visits, number), "link", "left_anti"))
             size = self._rows_per_commit
             for portion, journal in portions(due, due.count(), size, ["link"], self.visits):
                 with cluster.scratch_space(self._spark):
                     self.visits.append(self._visit(portion, journal))
-            found = self._new_targets(self.visits.read().where(in_round), hosts)
+            found = self._new_targets(_of_round(self.visits, number), hosts)
             self.queue.append(found.withColumn("round", F.lit(number + 1)))
         return True
 
@@ -69,15 +70,22 @@ class Crawler:
         outcomes, responses = self._web.fetch(links, journal=journal)
         pages = repair_pages(pages_of(responses), [*PLACE_PATHS.values(), discovery.HREFS])
         contents = extract_places(pages.withColumn("hrefs", discovery.hrefs())).distinct()
-        return links.join(skew_join(outcomes, contents, ["response_id"], "left"), "link")
+        return skew_join(with_outcomes(links, outcomes), contents, ["response_id"], "left")
 
     def _new_targets(self, visits: DataFrame, hosts: DataFrame) -> DataFrame:
         pages = visits.selectExpr("link AS found_on", "final_url AS url", "hrefs")
+        # This aggregate sorts, and URLs sort much faster behind their hash.
         targets = (
             discovery.link_targets(pages)
-            .groupBy(F.col("target").alias("link"))
+            .groupBy(F.hash("target"), F.col("target").alias("link"))
             .agg(F.min("found_on").alias("found_on"))
-            .withColumn("host", url_host("link"))
+            .select("link", "found_on", evaluated_once(url_host("link")).alias("host"))
         )
         on_site = cluster.stash(skew_join(targets, hosts, ["host"], "left_semi"))
-        return on_site.join(self.queue.read_near(on_site), "link", "left_anti")
+        queued = BloomFilter(on_site.select("link")).candidates(self.queue.read_near(on_site))
+        return skew_join(on_site, queued, ["link"], "left_anti")
+
+
+def _of_round(table: Table, number: int) -> DataFrame:
+    """Each earlier round has made a commit at least, and those are not opened."""
+    return table.read(after_version=number).where(F.col("round") == number)

@@ -17,7 +17,7 @@ from placeharvest.functions import xpath
 from placeharvest.functions.markup import Parts, repair_html, well_formed
 from placeharvest.functions.places import place_fields
 from placeharvest.functions.text import WHITE_SPACE
-from placeharvest.operators import extraction
+from placeharvest.operators import discovery, extraction
 from placeharvest.operators.selectors import judge_path
 from placeharvest.queries import pages as page_queries
 from tests.support.frames import assert_rows, plan_of, rows
@@ -95,6 +95,28 @@ def test_any_text_is_repaired_to_well_formed_xml(html):
         assert ElementTree.fromstring(well_formed(html, only)).tag == "html"
 
 
+def test_links_are_read_as_by_xpath_but_without_a_parse(spark):
+    anchors = [
+        '<a title="x href=" href=real>',
+        "<A data-href=no HREF='a&amp;lt;b&quot;<>&#9;&#10;&#13;\u2028店' href=second>",
+        "<a href>",
+        "<a hreflang=zh>",
+        "<abbr href=no>",
+        """<a title='<a href="no">'>""",
+        '<script><a href="no"></script>',
+        '<!-- <a href="no"> -->',
+        '<a href="?a=1&copy=2">',
+    ]
+    dice = random.Random(0)
+    soups = ["".join(dice.choices(FRAGMENTS + anchors * 3, k=30)) for _ in range(500)]
+    soups += [*anchors, "", f"<a {' '.join(f'n{n}=1' for n in range(9_000))} href=last>"]
+    pages = extraction.repair_pages(pages_table(spark, soups), [discovery.HREFS])
+    by_xpath = F.array_distinct(F.xpath("xml", F.lit(discovery.HREFS)))
+    found, expected = zip(*rows(pages.select(discovery.hrefs(), by_xpath)))
+    assert found == expected and ["real"] in found and ["last"] in found
+    assert "xpath" not in plan_of(pages.select(discovery.hrefs())).lower()
+
+
 def test_leaving_out_unreachable_parts_changes_no_match(spark):
     dice = random.Random(0)
     fragments = FRAGMENTS + [tag for tag in FRAGMENTS if tag.strip("</")[:1] in set("dulpbA")] * 6
