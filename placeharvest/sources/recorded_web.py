@@ -99,7 +99,9 @@ def _build_index(responses: DataFrame, attempts: range) -> _Index:
         steps = _steps(moved.where(is_steady), attempts[:1]).drop("attempts")
         steady = cluster.keep(_chains(steps.where("n_redirects > 0")))
         steps = _steps(moved.where(~is_steady), attempts)
-        changing = _chains(_moved_along(steps.where("n_redirects > 0"), steady), "attempts")
+        onward = _moved_along(steps.where("n_redirects > 0"), steady)
+        # A step into an endless chain becomes a loop, so that all that lead to it are endless too.
+        changing = _chains(onward.withColumn("target", F.coalesce("target", "source")), "attempts")
         changing = cluster.keep(changing.unionByName(steps.where("n_redirects = 0")))
     return _Index(attempts, answers, steady, changing)
 

@@ -42,6 +42,7 @@ def test_steady_and_changing_redirects_count_towards_one_limit(spark, attempts):
         onward = f"step{n - 1}"
         answers[f"step{n}"] = [onward] if n % 7 else [503, onward, onward] * 2
     answers |= {"step0": [200], "loop": ["loop"], "into": [503, "loop"] * 3, "flip": ["flip", 503]}
+    answers["behind"] = [503, "into"] * 3
     links = local_table(spark, zip(answers), "link string")
     outcomes = RecordedWeb(recording(spark, answers)).fetch(links, attempts).outcomes
     assert_rows(
